@@ -77,7 +77,8 @@ def _add_database_options(command: argparse.ArgumentParser) -> None:
 def _add_job_options(command: argparse.ArgumentParser, function: Callable) -> None:
     command.add_argument("--source", required=True, help="folder of the input tables")
     command.add_argument(
-        "--table",
+        "--input",
+        dest="inputs",
         nargs=2,
         action="append",
         default=[],
@@ -104,9 +105,9 @@ def _run_database_extract(spark: SparkSession, connection: Path, **parameters) -
 
 
 def _run_job(
-    function: Callable, spark: SparkSession, source: str, table: list[list[str]], **parameters
+    function: Callable, spark: SparkSession, source: str, inputs: list[list[str]], **parameters
 ) -> DataFrame:
-    others = {name: _read_table(spark, name, path) for name, path in table}
+    others = {name: _read_table(spark, name, path) for name, path in inputs}
     return function(spark, open_tables(spark, source).replacing(**others), **parameters)
 
 

@@ -23,7 +23,8 @@ def agent_peer_groups(spark: SparkSession, source: Source, groups: int = 4) -> D
     clusters come from k-means and are numbered from 0 in the order of their centres.
     """
     shares = materialize(_tariff_group_shares(financial_lines(spark, source)))
-    if shares.isEmpty():
+    if len(shares.drop("agent_id").distinct().take(2)) < 2:
+        # There is nothing to tell apart, and k-means fails on a single point.
         return shares.withColumn("peer_group", F.lit(0))
     features = array_to_vector(F.array(*shares.drop("agent_id").columns))
     points = shares.withColumn("features", features)

@@ -29,7 +29,7 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def assert_matches_sql(rows: DataFrame, folder: Path | str, sql: str) -> None:
     """Names, types and rows must agree. Only doubles get a tolerance."""
-    actual, expected = rows.toArrow(), duckdb_over(folder).execute(sql).to_arrow_table()
+    actual, expected = rows.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
