@@ -25,14 +25,14 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def exact_difference(minuend: Column | str, subtrahend: Column | str) -> Column:
-    """Subtract two amounts or totals.
+def exact_sum(left: Column | str, right: Column | str) -> Column:
+    """Add two amounts or totals."""
+    return _with_room_to_carry(left) + _with_room_to_carry(right)
 
-    Spark drops a decimal place from the difference of two 38-digit numbers to make room for a
-    carry. Narrowing both sides by one digit keeps all ten places.
-    """
-    narrow = "decimal(37,10)"
-    return as_column(minuend).cast(narrow) - as_column(subtrahend).cast(narrow)
+
+def exact_difference(left: Column | str, right: Column | str) -> Column:
+    """Subtract one amount or total from another."""
+    return _with_room_to_carry(left) - _with_room_to_carry(right)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -43,3 +43,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def percent_change(new: Column | str, old: Column | str, base: Column | None = None) -> Column:
     """The step from `old` to `new` in percent of `base`, which defaults to `old`."""
     return 100 * ratio(exact_difference(new, old), old if base is None else base)
+
+
+def _with_room_to_carry(value: Column | str) -> Column:
+    """Give up one leading digit, or Spark drops a decimal place from the sum of two totals."""
+    return as_column(value).cast("decimal(37,10)")

@@ -23,8 +23,9 @@ def in_months(date: str, months: Iterable[tuple[int, int]]) -> Column:
         for year, month in months
         if month in MONTHS and dt.MINYEAR <= year <= dt.MAXYEAR
     }
+    column = F.col(date)
     return any_of(
-        F.col(date).between(_first_day(first), F.last_day(_first_day(last)))
+        (column >= _first_day(first)) & (column < _first_day(last + 1))
         for first, last in _runs(numbers)
     )
 
@@ -56,6 +57,6 @@ def _runs(numbers: Iterable[int]) -> Iterable[tuple[int, int]]:
         yield run[0], run[-1]
 
 
-def _first_day(number: int) -> Column:
-    # Built by Spark, since a Python date with a year as short as 23 cannot be passed to the JVM.
-    return F.expr(f"make_date({number // 12:d}, {number % 12 + 1:d}, 1)")
+def _first_day(number: int) -> str:
+    # A string value, since a Python date with a year as short as 23 cannot be passed to the JVM.
+    return f"{number // 12:04d}-{number % 12 + 1:02d}-01"

@@ -33,8 +33,8 @@ def process_type_prediction(spark: SparkSession, source: Source, year: int = 202
     """
     tables = open_tables(spark, source)
     described = _with_features(_processes(tables["facts"], tables["uploads"]))
-    processes = materialize(described.join(_stated_types(tables["petitions"]), list(PROCESS), "left"))
-    processes = processes.withColumn("features", array_to_vector("features"))
+    labelled = described.join(_stated_types(tables["petitions"]), list(PROCESS), "left")
+    processes = materialize(labelled).withColumn("features", array_to_vector("features"))
     is_earlier = F.year("process_date") < year
     training, recent = processes.where(is_earlier), processes.where(~is_earlier)
 

@@ -82,7 +82,7 @@ def _signals(tables: Tables) -> DataFrame:
         with_earlier_line(with_scale_check(lines))
         .groupBy(*PROCESS)
         .agg(
-            *((F.count_if(fault) / F.count("*")).alias(name) for name, fault in line_faults.items()),
+            *((F.count_if(test) / F.count("*")).alias(name) for name, test in line_faults.items()),
             F.count("*").alias("lines"),
             F.sum("facts").alias("facts"),
             F.max("registered_at").alias("facts_at"),

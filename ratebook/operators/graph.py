@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     links = materialize(_undirected(edges))
     while not links.isEmpty():
-        renaming = materialize(_lowest_neighbours(links, seed=len(renamings)))
+        # A hash serves two passes: a hub first takes its lowest leaf's name, then passes it on.
+        renaming = materialize(_lowest_neighbours(links, seed=len(renamings) // 2))
         renamings.append(renaming)
         links = materialize(
             _undirected(_renamed(_renamed(links, "source", renaming), "target", renaming))
@@ -82,9 +83,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the `name` with the lowest hash among itself and its neighbours."""
     source_hash, target_hash = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
+    lower_end = F.when(source_hash <= target_hash, F.col("source")).otherwise(F.col("target"))
     offers = links.select(
         F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_hash <= target_hash, F.col("source")).otherwise(F.col("target")).alias("name"),
+        lower_end.alias("name"),
         F.least(source_hash, target_hash).alias("hash"),
     )
     return offers.groupBy("node").agg(F.min_by("name", "hash").alias("name"))

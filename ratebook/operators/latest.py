@@ -28,17 +28,13 @@ def latest_per_group(
     return rows.join(greatest, [order, *keys], "left_semi").select(*rows.columns)
 
 
-def lookback_max(
+def latest_in_lookback(
     rows: DataFrame, keys: Sequence[str], order: str, year: Column, years_back: int = 1
 ) -> DataFrame:
-    """For each group and `req_year`, its greatest `order` in that year or the `years_back` before."""
+    """For each `req_year`, every group's latest rows of that year or the `years_back` before.
+
+    A row is returned once for each `req_year` that it serves.
+    """
     served_years = F.array(*(F.try_add(year, F.lit(ahead)) for ahead in range(years_back + 1)))
     serving = rows.select(*keys, order, F.explode(served_years).alias("req_year"))
-    return group_max(serving, [*keys, "req_year"], order)
-
-
-def latest_in_lookback(
-    rows: DataFrame, keys: Sequence[str], order: str, year: Column, years_back: int = 1
-) -> DataFrame:
-    """The rows that `lookback_max` points at, once for each `req_year` that they serve."""
-    return rows.join(lookback_max(rows, keys, order, year, years_back), [*keys, order])
+    return rows.join(group_max(serving, [*keys, "req_year"], order), [*keys, order])

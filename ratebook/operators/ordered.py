@@ -20,22 +20,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratebook.functions.numbers import TOTAL_TYPE, exact_sum
 from ratebook.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 65_535
 
-# Segments are on average no shorter than this, and a group with fewer cut points stays whole.
-MIN_SEGMENT_ROWS = 1024
+# A group with fewer cut points stays whole.
 MIN_CUTS_PER_GROUP = 4
 
+# The candidates for cut points meet in one task. They are thinned out until that task gets this
+# many times fewer rows than an ordinary shuffle partition of the table.
+CANDIDATE_THINNING = 128
+
 
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
     """Add the sum of `weight` over the earlier rows of the group, which is 0 for its first row."""
     scanned = _scan(rows, keys, order, weight, reduce_segment=F.sum("_value"), running=F.sum)
-    total = F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    inside, carried = F.coalesce("_inside", F.lit(0)), F.coalesce("_carried", F.lit(0))
+    is_money = dict(scanned.dtypes)["_inside"] == TOTAL_TYPE
+    total = exact_sum(inside, carried) if is_money else inside + carried
     return scanned.select(*rows.columns, total.alias(name))
 
 
@@ -66,10 +72,11 @@ def _scan(
 
     Both broadcasts are bounded by the number of cut points, whatever the size of the table.
     """
-    cut_count = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    cut_count = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
     group = F.struct(*keys) if keys else F.lit(0)
     placed = rows.withColumns({"_group": group, "_position": F.struct(*order), "_value": value})
-    cuts = F.broadcast(_cut_points(placed, cut_count))
+    cuts = F.broadcast(_cut_points(placed, cut_count, one_in=CANDIDATE_THINNING * partitions))
     segmented = _with_segment(placed.join(cuts, "_group", "left"), cut_count)
 
     carried = (
@@ -88,9 +95,9 @@ def _scan(
     )
 
 
-def _cut_points(placed: DataFrame, cut_count: int) -> DataFrame:
+def _cut_points(placed: DataFrame, cut_count: int, one_in: int) -> DataFrame:
     """The sorted cut points of each large group; at most `cut_count` over all groups."""
-    lowest_hashes = -(2**63) + 2**64 // MIN_SEGMENT_ROWS
+    lowest_hashes = -(2**63) + 2**64 // one_in
     return (
         placed.select(F.xxhash64("_group", "_position").alias("_hash"), "_group", "_position")
         .where(F.col("_hash") < lowest_hashes)

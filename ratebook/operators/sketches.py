@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.joins import skew_join
+from ratebook.storage.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 HLL_BITS = 14
@@ -44,9 +45,9 @@ def decimal_quantiles(
     kind = rows.schema[value].dataType
     wide, offset_type = f"decimal(37,{kind.scale})", f"decimal({kind.scale + 5},{kind.scale})"
     as_double = F.col(value).cast("double")
-    coarse = rows.groupBy(*keys).agg(
-        F.percentile_approx(as_double, list(fractions.values()), QUANTILE_ACCURACY).alias("_coarse")
-    )
+    sketch = F.percentile_approx(as_double, list(fractions.values()), QUANTILE_ACCURACY)
+    # Once stored, its size is known before the join is planned, which spares `rows` a shuffle.
+    coarse = materialize(rows.groupBy(*keys).agg(sketch.alias("_coarse")))
     grid = F.expr(f"array({', '.join(f'{i / _TIE_STEPS}D' for i in range(_TIE_STEPS + 1))})")
 
     aggregates, quantiles = [], []

@@ -24,9 +24,9 @@ def profile_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.year("process_date").alias("year"), "agent_id")
         .agg(F.count("*").alias("facts"), passed.cast("array<bigint>").alias("passed"))
     )
-    by_profile = F.map_from_arrays(F.lit(names).cast("array<string>"), "passed")
+    by_profile = F.explode(F.map_from_arrays(F.lit(names).cast("array<string>"), "passed"))
     return (
-        by_agent.select("year", "agent_id", "facts", F.explode(by_profile).alias("profile", "passed"))
+        by_agent.select("year", "agent_id", "facts", by_profile.alias("profile", "passed"))
         .groupBy("profile", "year")
         .agg(
             F.sum("facts").alias("fact_rows"),

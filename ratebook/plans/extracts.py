@@ -99,7 +99,7 @@ def current_network_tariffs(spark: SparkSession, source: Source) -> DataFrame:
 def period_extract(
     spark: SparkSession, source: Source, year: int = 2023, month: int = 7
 ) -> DataFrame:
-    """Extract one month's facts as `process_facts` does, but for all agents and without requests."""
+    """Extract one month's facts as `process_facts` does, but for all agents."""
     if month not in MONTHS:
         raise ValueError(f"month must be from 1 to 12, not {month!r}")
     tables = open_tables(spark, source)

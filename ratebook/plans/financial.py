@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from ratebook import rules
 from ratebook.catalog import job
-from ratebook.functions.numbers import exact_difference, percent_change, ratio, sum_or_zero
+from ratebook.functions.numbers import (
+    exact_difference,
+    exact_sum,
+    percent_change,
+    ratio,
+    sum_or_zero,
+)
 from ratebook.functions.tariffs import is_late
 from ratebook.operators.joins import skew_join
+from ratebook.operators.ordered import with_total_before
 from ratebook.plans.extracts import process_month_keys
 from ratebook.plans.requests import AGENT_MONTH, listed_slots
-from ratebook.plans.revisions import current_amounts, revision, valued
+from ratebook.plans.revisions import current_amounts, registrations, revision, valued
 from ratebook.sources.schemas import LINE, PROCESS
 from ratebook.sources.tables import Source, open_tables
+from ratebook.storage.scratch import materialize
 
 # The tariff groups that get a column of their own in the cross-tabulation.
 TARIFF_GROUPS = (1, 2, 3, 4, 99)
@@ -24,6 +32,8 @@ TARIFF_GROUPS = (1, 2, 3, 4, 99)
 # The codes that identify a row of a technical note's variation table.
 ITEM = ("nature", "det1", "unit")
 
+TOP_COMPONENTS = 5
+
 
 def financial_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The current amount of each line that passes the financial profile."""
@@ -65,8 +75,8 @@ def financial_by_tariff_group(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     facts = tables.in_requested_months("facts").where(tables.profiles.passes(rules.FINANCIAL))
-    amount = F.col("amount")
-    cells = {f"group_{code}": F.when(F.col("tariff_group") == code, amount) for code in TARIFF_GROUPS}
+    group, amount = F.col("tariff_group"), F.col("amount")
+    cells = {f"group_{code}": F.when(group == code, amount) for code in TARIFF_GROUPS}
     cells["total"] = amount
     by_agent = (
         current_amounts(facts)
@@ -85,14 +95,19 @@ def financial_by_tariff_group(spark: SparkSession, source: Source) -> DataFrame:
 
 
 @job
-def top_financial_components(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
+def top_financial_components(
+    spark: SparkSession, source: Source, count: int = TOP_COMPONENTS
+) -> DataFrame:
     """Name the financial components (`det3`) that weigh most in each process, with their shares.
 
     Weight is the absolute total, since a large credit matters as much as a large charge.
     """
-    components = (
-        financial_lines(spark, source).groupBy(*PROCESS, "det3").agg(F.sum("amount").alias("total"))
-    )
+    return weightiest_components(financial_lines(spark, source), count)
+
+
+def weightiest_components(lines: DataFrame, count: int = TOP_COMPONENTS) -> DataFrame:
+    """The rows of `top_financial_components` for the given current lines."""
+    components = lines.groupBy(*PROCESS, "det3").agg(F.sum("amount").alias("total"))
     # A process has at most as many components as the profile lists.
     process, weight = Window.partitionBy(*PROCESS), F.abs("total")
     return components.select(
@@ -131,6 +146,28 @@ def late_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
+def financial_total_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Trace each process's financial total from one registration to the next.
+
+    A total that still moves much shows that the calculation has not settled. Facts without a time
+    have no place in the history and are left out.
+    """
+    facts = open_tables(spark, source).facts_passing(rules.FINANCIAL)
+    replaced = F.coalesce("previous.amount", F.lit(0))
+    moves = materialize(
+        registrations(facts)
+        .groupBy(*PROCESS, "registered_at")
+        .agg(
+            F.count_if(F.isnull("previous")).alias("new_lines"),
+            F.count_if(F.col("amount") != F.col("previous.amount")).alias("changed_lines"),
+            F.sum(F.col("amount") - replaced).alias("movement"),
+        )
+    )
+    totals = with_total_before(moves, PROCESS, ["registered_at"], F.col("movement"), "before")
+    return totals.select(*moves.columns, exact_sum("before", "movement").alias("net_total"))
+
+
 @job
 def component_variation(spark: SparkSession, source: Source) -> DataFrame:
     """Set each item of a process against the agent's last process of the year before.
@@ -139,15 +176,20 @@ def component_variation(spark: SparkSession, source: Source) -> DataFrame:
     relative to the size of the prior total, so a shrinking credit shows as a rise.
     """
     facts = valued(open_tables(spark, source).facts_passing(rules.GENERAL))
+    # Scanning the facts again for their dates is cheaper than resolving the lines twice.
+    return item_variation(current_amounts(facts), processes=facts)
+
+
+def item_variation(lines: DataFrame, processes: DataFrame) -> DataFrame:
+    """The rows of `component_variation` for current lines, given any rows of their processes."""
     year = F.year("process_date")
-    prior_dates = facts.groupBy("agent_id", (year + 1).alias("year")).agg(
+    prior_dates = processes.groupBy("agent_id", (year + 1).alias("year")).agg(
         F.max("process_date").alias("prior_date")
     )
     # One row per date, so the calendar bounds the window.
     year_before = Window.partitionBy("agent_id", *ITEM).orderBy("year").rangeBetween(-1, -1)
     items = (
-        current_amounts(facts)
-        .groupBy(*PROCESS, *ITEM)
+        lines.groupBy(*PROCESS, *ITEM)
         .agg(F.sum("amount").alias("total"))
         .withColumn("year", year)
         .withColumn("last_seen", F.max(F.struct("process_date", "total")).over(year_before))

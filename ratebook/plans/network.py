@@ -48,7 +48,7 @@ def supply_groups(spark: SparkSession, source: Source) -> DataFrame:
 def upstream_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Trace, per year, every network owner whose tariffs reach an agent, and in how few hops."""
     paths = shortest_hops(_links(spark, source), ["ref_year"])
-    return paths.selectExpr("ref_year", "source AS tariff_agent_id", "target AS upstream_id", "hops")
+    return paths.withColumnsRenamed({"source": "tariff_agent_id", "target": "upstream_id"})
 
 
 def _links(spark: SparkSession, source: Source) -> DataFrame:

@@ -45,7 +45,7 @@ def with_scale_check(
 
 
 def with_earlier_line(lines: DataFrame) -> DataFrame:
-    """Add the date of the series' line before (`seen_on`), and whether the amount is `unchanged`."""
+    """Add when the series was last `seen_on`, and whether the amount is `unchanged` since."""
     by_date = Window.partitionBy(*SERIES).orderBy("process_date")
     return lines.withColumns(
         {

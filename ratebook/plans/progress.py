@@ -96,6 +96,24 @@ def process_register(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@job
+def unrequested_processes(spark: SparkSession, source: Source) -> DataFrame:
+    """Find calculations that no report shows, because no request lists their agent and month."""
+    tables = open_tables(spark, source)
+    calculated = (
+        tables.facts_passing(rules.GENERAL)
+        .where(filled(*PROCESS))
+        .groupBy(*PROCESS)
+        .agg(F.count("*").alias("fact_rows"), F.max("registered_at").alias("updated_at"))
+    )
+    requested = listed_slots(tables["requests"]).select(*AGENT_MONTH).distinct()
+    return (
+        calculated.select("*", *extracts.process_month_keys())
+        .join(requested, list(AGENT_MONTH), "left_anti")
+        .drop(*AGENT_MONTH)
+    )
+
+
 @job
 def b1_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Explain for each requested year why an agent is missing from the B1 resolution list.
@@ -125,7 +143,8 @@ def b1_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _agents_by_requested_year(tables)
         .join(latest, ["req_year", "agent_id"], "left")
-        .select("req_year", "agent_id", F.col("process_date").alias("act_date"), reason.alias("reason"))
+        .withColumn("reason", reason)
+        .selectExpr("req_year", "agent_id", "process_date AS act_date", "reason")
         .where(filled("reason"))
     )
 

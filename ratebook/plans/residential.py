@@ -63,7 +63,8 @@ def monthly_b1_in_force(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns({"first_month": first_month, "last_month": last_month})
         .where(F.col("first_month") <= F.col("last_month"))
         .withColumn("month", F.explode(F.sequence("first_month", "last_month")))
-        .select("agent_id", month_start(F.col("month")).alias("month_start"), "process_date", "amount")
+        .withColumn("month_start", month_start(F.col("month")))
+        .select("agent_id", "month_start", "process_date", "amount")
     )
 
 
@@ -108,8 +109,9 @@ def b1_ranking(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
         .transform(skew_join, requested_years(tables["requests"]), ["req_year"])
     )
-    values = current_amounts(extracts.recent_b1_facts(tables).where(tariffs.is_on_b1_list()), PROCESS)
-    listed = materialize(published.join(values, list(PROCESS)).select("req_year", "agent_id", "amount"))
+    facts = extracts.recent_b1_facts(tables).where(tariffs.is_on_b1_list())
+    values = published.join(current_amounts(facts, PROCESS), list(PROCESS))
+    listed = materialize(values.select("req_year", "agent_id", "amount"))
     years = listed.groupBy("req_year").agg(
         F.count("*").alias("agent_count"), ratio(F.sum("amount"), F.count("*")).alias("mean")
     )

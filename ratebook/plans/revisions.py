@@ -34,6 +34,17 @@ def current_amounts(facts: DataFrame, keys: Sequence[str] = LINE) -> DataFrame:
     return current.selectExpr(*keys, "current.amount", "current.registered_at")
 
 
+def registrations(facts: DataFrame) -> DataFrame:
+    """Each line's greatest amount at each of its times, with the `previous` such revision."""
+    amounts = (
+        valued(facts)
+        .where(filled("registered_at"))
+        .groupBy(*LINE, "registered_at")
+        .agg(F.max("amount").alias("amount"))
+    )
+    return with_previous(amounts, LINE, ["registered_at"], revision(), "previous")
+
+
 @job
 def latest_fact_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Keep every fact of the latest registration of its line, ties and repeats included.
@@ -49,17 +60,13 @@ def fact_revision_changes(spark: SparkSession, source: Source) -> DataFrame:
 
     Of several amounts registered at the same time, the greatest counts.
     """
-    registrations = (
-        valued(open_tables(spark, source)["facts"])
-        .where(filled("registered_at"))
-        .groupBy(*LINE, "registered_at")
-        .agg(F.max("amount").alias("amount"))
-    )
     return (
-        with_previous(registrations, LINE, ["registered_at"], revision(), "previous")
+        registrations(open_tables(spark, source)["facts"])
         .where(F.col("amount") != F.col("previous.amount"))
         .select(
-            *registrations.columns,
+            *LINE,
+            "registered_at",
+            "amount",
             F.col("previous.registered_at").alias("previous_at"),
             F.col("previous.amount").alias("previous_amount"),
             exact_difference("amount", "previous.amount").alias("difference"),

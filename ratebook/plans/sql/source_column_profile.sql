@@ -1,20 +1,26 @@
 WITH cells AS (
-    SELECT 'facts' AS table_name, * FROM (SELECT [COLUMNS(*)::VARCHAR] FROM facts)
+    SELECT 'facts' AS table_name, *
+    FROM (SELECT [COLUMNS(*)::VARCHAR] FROM facts)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'uploads' AS table_name, * FROM (SELECT [COLUMNS(*)::VARCHAR] FROM uploads)
+    SELECT 'uploads' AS table_name, *
+    FROM (SELECT [COLUMNS(*)::VARCHAR] FROM uploads)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'acts' AS table_name, * FROM (SELECT [COLUMNS(*)::VARCHAR] FROM acts)
+    SELECT 'acts' AS table_name, *
+    FROM (SELECT [COLUMNS(*)::VARCHAR] FROM acts)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'applied_tariffs' AS table_name, * FROM (SELECT [COLUMNS(*)::VARCHAR] FROM applied_tariffs)
+    SELECT 'applied_tariffs' AS table_name, *
+    FROM (SELECT [COLUMNS(*)::VARCHAR] FROM applied_tariffs)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'petitions' AS table_name, * FROM (SELECT [COLUMNS(*)::VARCHAR] FROM petitions)
+    SELECT 'petitions' AS table_name, *
+    FROM (SELECT [COLUMNS(*)::VARCHAR] FROM petitions)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'network_tariffs' AS table_name, * FROM (SELECT [COLUMNS(*)::VARCHAR] FROM network_tariffs)
+    SELECT 'network_tariffs' AS table_name, *
+    FROM (SELECT [COLUMNS(*)::VARCHAR] FROM network_tariffs)
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 ), declared AS (
     SELECT table_name, column_name FROM information_schema.columns

@@ -7,8 +7,9 @@ from ratebook.catalog import job
 from ratebook.functions.logic import fails, filled
 from ratebook.functions.tariffs import days_ahead, is_eligible_upload
 from ratebook.operators.asof import asof_join
-from ratebook.operators.joins import union_all
+from ratebook.operators.joins import skew_join, union_all
 from ratebook.operators.ordered import with_previous
+from ratebook.plans.revisions import current_amounts, valued
 from ratebook.sources.schemas import LINE, PROCESS
 from ratebook.sources.tables import Source, open_tables
 
@@ -75,7 +76,10 @@ def upload_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     moments = (
         union_all([uploads, facts])
         .groupBy(*moment)
-        .agg(F.bool_or("is_upload").alias("uploaded"), F.count_if(~F.col("is_upload")).alias("facts"))
+        .agg(
+            F.bool_or("is_upload").alias("uploaded"),
+            F.count_if(~F.col("is_upload")).alias("facts"),
+        )
     )
     upload_time = F.when(F.col("uploaded"), F.col("registered_at"))
     processes = moments.groupBy(*PROCESS).agg(
@@ -106,3 +110,21 @@ def facts_with_versions(spark: SparkSession, source: Source) -> DataFrame:
     facts = tables["facts"].select(*LINE, "amount", "registered_at")
     uploads = eligible_uploads(tables["uploads"]).withColumn("uploaded_at", F.col("registered_at"))
     return asof_join(facts, uploads, PROCESS, "registered_at")
+
+
+@job
+def lines_at_version(spark: SparkSession, source: Source, version: int = 2) -> DataFrame:
+    """Rebuild each calculation as it stood before any upload later than `version`.
+
+    An upload holds only the lines that it revised, so each line takes its newest amount up to that
+    point. A process that never got past the version shows its current amounts.
+    """
+    tables = open_tables(spark, source)
+    cutoffs = (
+        eligible_uploads(tables["uploads"])
+        .where(F.col("version") > version)
+        .groupBy(*PROCESS)
+        .agg(F.min("registered_at").alias("superseded_at"))
+    )
+    facts = skew_join(valued(tables["facts"]), cutoffs, PROCESS, "left")
+    return current_amounts(facts.where(fails(F.col("registered_at") >= F.col("superseded_at"))))

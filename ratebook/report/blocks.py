@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame
 
 from ratebook.functions.numbers import AMOUNT_TYPE
 from ratebook.plans import extracts
+from ratebook.session import run_for_each
 from ratebook.sources.schemas import CODE_COLUMNS, Table
 from ratebook.sources.tables import Tables
 
 _SLOT_COLUMNS = {"request_id": "bigint", "slot": "int"}
-_AGENT_COLUMNS = {"agent_name": "string", "year": "int", "agent_id": "bigint", "agent_alt_id": "int"}
+_AGENT_COLUMNS = {
+    "agent_name": "string",
+    "year": "int",
+    "agent_id": "bigint",
+    "agent_alt_id": "int",
+}
 _FACT_COLUMNS = {
     **_SLOT_COLUMNS,
     **_AGENT_COLUMNS,
@@ -102,5 +108,5 @@ def build_block(tables: Tables, name: str, served: DataFrame | None = None) -> D
 
 def build_blocks(tables: Tables, served: DataFrame | None = None) -> dict[str, DataFrame]:
     """All seven blocks, by name."""
-    tables = tables.checked()
-    return {name: build_block(tables, name, served) for name in BLOCKS}
+    tables = tables.checked().with_filters_loaded()
+    return run_for_each(tables.spark, BLOCKS, lambda name: build_block(tables, name, served))

@@ -28,9 +28,12 @@ class Export:
     def write(self, source: Source) -> None:
         """Export the blocks of all requests in `source`, whether valid or not."""
         blocks = build_blocks(open_tables(self._spark, source))
-        blocks[B1_RESOLUTIONS.name] = blocks[B1_RESOLUTIONS.name].orderBy("request_id", "agent_name")
+        b1_list = blocks[B1_RESOLUTIONS.name]
+        blocks[B1_RESOLUTIONS.name] = b1_list.orderBy("request_id", "agent_name")
         with self.versions.next_version() as folder:
-            run_for_each(self._spark, blocks, lambda name: self._save(blocks[name], f"{folder}/{name}"))
+            run_for_each(
+                self._spark, blocks, lambda name: self._save(blocks[name], f"{folder}/{name}")
+            )
 
     def read(self, name: str) -> DataFrame:
         """A block of the latest export, read against its declared schema."""

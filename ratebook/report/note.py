@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook import rules
 from ratebook.catalog import job
 from ratebook.functions.numbers import TOTAL_TYPE, as_column
 from ratebook.functions.periods import month_number
 from ratebook.operators.joins import skew_join, union_all
 from ratebook.plans import extracts, financial, residential
 from ratebook.plans.requests import AGENT_MONTH, VALID, listed_slots, with_status
+from ratebook.plans.revisions import current_amounts
 from ratebook.sources.tables import Source, Tables, open_tables
 from ratebook.storage.scratch import materialize
 
@@ -55,7 +57,8 @@ def technical_note_dataset(spark: SparkSession, source: Source) -> DataFrame:
         _tariff_group_totals(tables),
     ]
     kind = F.when(F.col("section").isin(*CHART_SECTIONS), "chart").otherwise("table")
-    return union_all(sections).select("request_id", "section", kind.alias("kind"), "agent_id", *CELLS)
+    note = union_all(sections).withColumn("kind", kind)
+    return note.select("request_id", "section", "kind", "agent_id", *CELLS)
 
 
 def _section(name: str, **cells: Column | str) -> list[Column]:
@@ -93,9 +96,13 @@ def _yearly_sections(tables: Tables) -> DataFrame:
 
 def _process_sections(tables: Tables, listed: DataFrame) -> DataFrame:
     """The sections about a process of the requested month, from the listed agents' facts only."""
+    is_general, is_financial = map(tables.profiles.passes, (rules.GENERAL, rules.FINANCIAL))
     recent = tables.in_requested_years("facts", extracts.THIS_OR_LAST_YEAR)
-    agents = listed.select("agent_id").distinct()
-    tables = tables.replacing(facts=skew_join(recent, agents, ["agent_id"], "left_semi"))
+    lines = materialize(
+        current_amounts(recent.where(is_general | is_financial)).transform(
+            skew_join, listed.select("agent_id").distinct(), ["agent_id"], "left_semi"
+        )
+    )
     keys = ["agent_id", *extracts.process_month_keys()]
     variation = _section(
         "component_variation",
@@ -113,10 +120,11 @@ def _process_sections(tables: Tables, listed: DataFrame) -> DataFrame:
         percent=100 * F.col("share"),
         remark="position",
     )
+    reported = lines.where(is_general)
     return union_all(
         [
-            financial.component_variation(tables.spark, tables).select(*keys, *variation),
-            financial.top_financial_components(tables.spark, tables).select(*keys, *top),
+            financial.item_variation(reported, processes=reported).select(*keys, *variation),
+            financial.weightiest_components(lines.where(is_financial)).select(*keys, *top),
         ]
     )
 

@@ -35,7 +35,7 @@ class Report:
 
     def read_request(self, name: str, request_id: int) -> DataFrame:
         """One request's rows of a table, from the one bucket that holds them."""
-        wanted = self.store.spark.range(1).select(F.lit(request_id).cast("bigint").alias("request_id"))
+        wanted = self.store.spark.sql("SELECT bigint(?) AS request_id", [request_id])
         rows = self.store.read(name, self.store.buckets_of(wanted))
         return rows.where(F.col("request_id") == request_id)
 

@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Joins and writes rely on adaptive execution to split oversized partitions. Capturing a call site
-# for every column expression slows down the building of wide plans.
 SETTINGS = {
+    # Joins and writes rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A report generates more classes than the default cache holds, and streams reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Capturing a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Collection, Iterable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +37,30 @@ class Tables:
     ):
         self.spark = spark
         self._folder = folder
-        self._frames = {
+        self._given = {
             name: INPUT_TABLES[name].check(rows) for name, rows in (frames or {}).items()
         }
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name).selectExpr(*INPUT_TABLES[name].columns)
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, except for the given ones."""
-        other = Tables(self.spark, self._folder, {**self._frames, **frames})
+        other = Tables(self.spark, self._folder, {**self._given, **frames})
+        other._opened = self._opened
         if "profiles" in vars(self) and "code_profiles" not in frames:
             other.profiles = self.profiles
         return other
 
     def checked(self, names: Iterable[str] = INPUT_TABLES) -> Tables:
         """Open the tables now, so that a bad schema stops a job before it writes anything."""
-        run_for_each(self.spark, set(names) - set(self._frames), self._open)
+        run_for_each(self.spark, set(names).difference(self._given, self._opened), self._open)
+        return self
+
+    def with_filters_loaded(self) -> Tables:
+        """Fetch the allow-lists and requested periods now, before several threads need them."""
+        run_for_each(self.spark, ["profiles", "_requested_periods"], partial(getattr, self))
         return self
 
     @cached_property
@@ -95,6 +102,8 @@ class Tables:
         table = INPUT_TABLES[name]
         if self._open(name).isStreaming:
             return self[name]
+        if name in self._given:
+            raise TypeError(f"table {name} was given as a batch frame, but a stream is needed")
         path = self._path(name)
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
@@ -117,12 +126,14 @@ class Tables:
         return f"{self._folder}/{name}.parquet"
 
     def _open(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = INPUT_TABLES[name].check(self._read(name))
-        return self._frames[name]
+        if name in self._given:
+            return self._given[name]
+        if name not in self._opened:
+            self._opened[name] = INPUT_TABLES[name].check(self._read(name))
+        return self._opened[name]
 
     def _read(self, name: str) -> DataFrame:
-        """Read with the files' own schema: a declared one would turn a missing column into nulls."""
+        """Read with the files' own schema: a declared one would hide a missing column."""
         try:
             return self.spark.read.parquet(self._path(name))
         except AnalysisException as error:

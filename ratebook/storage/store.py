@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ratebook.session import run_for_each
 from ratebook.sources.schemas import Table
 from ratebook.storage.files import Location
-from ratebook.storage.versions import VersionedFolder
+from ratebook.storage.versions import Version, VersionedFolder
 
 BUCKETS_SETTING = "spark.ratebook.store.buckets"
 MAX_DEFAULT_BUCKETS = 4096
@@ -27,12 +28,14 @@ class Change:
     """What one commit does, by table name.
 
     The frames in `replace` become the whole content of `buckets`, or of their tables if `buckets`
-    is None. The frames in `append` are added to their tables.
+    is None. The frames in `append` are added to their tables. `shared` names frames that several of
+    these derive from, which are cached for the length of the commit.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     buckets: Collection[str] | None = None
+    shared: Sequence[DataFrame] = ()
 
 
 class TableStore:
@@ -102,28 +105,38 @@ class TableStore:
     def commit(self, change: Change, batch_id: int | None = None) -> None:
         """Apply a change to all its tables in one step, noting the stream batch it came from."""
         draft = self._versions.draft(self._version)
-
-        def write(name: str) -> Layout:
-            layout = self._layout(name)
-            if name in change.replace:
-                rewritten = layout if change.buckets is None else change.buckets
-                rows = change.replace[name]
-            else:
-                rewritten = {bucket for bucket in layout if len(layout[bucket]) >= MAX_APPENDS}
-                rows = change.append[name].unionByName(self.read(name, rewritten))
-            kept = {bucket: layout[bucket] for bucket in layout if bucket not in rewritten}
-            for bucket in self._write(name, rows, f"{self._versions.path(draft)}/{name}"):
-                kept[bucket] = [*kept.get(bucket, ()), draft.folder]
-            return kept
-
-        written = run_for_each(self.spark, [*change.replace, *change.append], write)
+        try:
+            for rows in change.shared:
+                rows.persist()
+            names = [*change.replace, *change.append]
+            changed = run_for_each(self.spark, names, partial(self._apply, change, draft))
+        finally:
+            for rows in change.shared:
+                rows.unpersist()
+        tables = {**(self._detail("tables") or {}), **changed}
+        folders = {folder for t in tables.values() for bucket in t.values() for folder in bucket}
         self._version = self._versions.publish(
             draft,
+            builds_on=folders - {draft.folder},
             bucket_count=self._bucket_count,
             batch_id=self.last_batch if batch_id is None else batch_id,
-            tables={**(self._detail("tables") or {}), **written},
+            tables=tables,
         )
 
+    def _apply(self, change: Change, draft: Version, name: str) -> Layout:
+        """Write one table's part of a change, and return the layout that results."""
+        layout = self._layout(name)
+        if name in change.replace:
+            rewritten = layout if change.buckets is None else change.buckets
+            rows = change.replace[name]
+        else:
+            rewritten = {bucket for bucket in layout if len(layout[bucket]) >= MAX_APPENDS}
+            rows = change.append[name].unionByName(self.read(name, rewritten))
+        kept = {bucket: layout[bucket] for bucket in layout if bucket not in rewritten}
+        for bucket in self._write(name, rows, f"{self._versions.path(draft)}/{name}"):
+            kept[bucket] = [*kept.get(bucket, ()), draft.folder]
+        return kept
+
     def _write(self, name: str, rows: DataFrame, path: str) -> list[str]:
         """Write rows by bucket and name the buckets that got any. Hot buckets get many files."""
         table = self._tables[name]

@@ -11,9 +11,10 @@ can simply be repeated. Superseded folders are left to the owner's retention pol
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -24,13 +25,20 @@ from ratebook.storage.files import Location
 
 log = logging.getLogger(__name__)
 
+_FOLDER = re.compile(r"v(?P<number>\d{8})-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Version:
-    """One run's result: its number, its folder under the root and what its writer recorded."""
+    """One run's result.
+
+    `builds_on` lists the folders of earlier versions whose files it still uses, and `details` holds
+    whatever its writer recorded.
+    """
 
     number: int
     folder: str
+    builds_on: Sequence[str] = ()
     details: dict[str, Any] = field(default_factory=dict)
 
 
@@ -47,7 +55,7 @@ class VersionedFolder:
 
     def version(self, number: int) -> Version:
         """A published version."""
-        return Version(number, **json.loads(self._record(number).read_text()))
+        return Version(**json.loads(self._record(number).read_text()))
 
     def latest(self) -> Version | None:
         """The version in force, if any. Numbers have no gaps, so it is found without a listing."""
@@ -77,12 +85,28 @@ class VersionedFolder:
         number = after.number + 1 if after else 1
         return Version(number, f"v{number:08d}-{uuid.uuid4().hex[:8]}")
 
-    def publish(self, draft: Version, **details: Any) -> Version:
+    def publish(self, draft: Version, builds_on: Iterable[str] = (), **details: Any) -> Version:
         """Put a draft in force. Raises `FileExistsError` if another writer got there first."""
-        record = json.dumps({"folder": draft.folder, "details": details})
-        self._record(draft.number).create_text(record)
-        log.info("published %s", self.path(draft))
-        return replace(draft, details=details)
+        version = replace(draft, builds_on=sorted(builds_on), details=details)
+        self._record(version.number).create_text(json.dumps(vars(version)))
+        log.info("published %s", self.path(version))
+        return version
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that the last `keep` versions do not need, and that a clean-up may remove.
+
+        They include the leftovers of stopped runs, but no draft that may still be published.
+        """
+        if keep < 1:
+            raise ValueError("the version in force must be kept")
+        latest = self.latest()
+        if latest is None:
+            return []
+        kept = map(self.version, range(1, latest.number + 1)[-keep:])
+        needed = {folder for version in kept for folder in (version.folder, *version.builds_on)}
+        found = filter(None, map(_FOLDER.fullmatch, Location(self._spark, self.root).children()))
+        settled = {match.string for match in found if int(match["number"]) <= latest.number}
+        return [f"{self.root}/{folder}" for folder in sorted(settled - needed)]
 
     def _record(self, number: int) -> Location:
         return Location(self._spark, f"{self.root}/_published/{number:08d}.json")

@@ -13,7 +13,7 @@ from ratebook.operators.joins import union_all
 from ratebook.plans.acts import labelled_acts
 from ratebook.sources.schemas import PROCESS, PROCESS_COLUMNS, Table
 from ratebook.sources.tables import Source, open_tables
-from ratebook.storage.scratch import materialize, scratch_folder
+from ratebook.storage.scratch import scratch_folder
 from ratebook.storage.store import Change, TableStore
 from ratebook.streaming.runner import follow
 
@@ -51,13 +51,13 @@ def stream_financial_totals(
 
     def change_for(batch: DataFrame) -> Change:
         lines, buckets = merged_lines(store, batch)
-        lines = materialize(lines)
         totals = lines.groupBy(*PROCESS).agg(
             F.count("*").alias("line_count"),
             F.sum("amount").alias("net_total"),
             F.max("registered_at").alias("updated_at"),
         )
-        return Change(replace={CURRENT_FACTS.name: lines, TOTALS.name: totals}, buckets=buckets)
+        contents = {CURRENT_FACTS.name: lines, TOTALS.name: totals}
+        return Change(replace=contents, buckets=buckets, shared=[lines])
 
     facts = tables.stream("facts", files_per_batch).where(tables.profiles.passes(rules.FINANCIAL))
     follow(facts.selectExpr(*CURRENT_FACTS.columns), store, change_for, interval)
@@ -82,9 +82,9 @@ def stream_b1_publications(
 
     def change_for(batch: DataFrame) -> Change:
         earlier = store.read(ARRIVALS.name, store.buckets_of(batch))
-        new = materialize(batch.distinct().subtract(earlier))
+        new = batch.distinct().subtract(earlier)
         announced = _pairs(new, earlier.union(new)).union(_pairs(earlier, new))
-        return Change(append={ARRIVALS.name: new, PUBLICATIONS.name: announced})
+        return Change(append={ARRIVALS.name: new, PUBLICATIONS.name: announced}, shared=[new])
 
     facts = tables.stream("facts", files_per_batch).where(tables.profiles.passes(rules.B1))
     acts = labelled_acts(tables.stream("acts", files_per_batch).where(is_ordinary_act()))

@@ -11,7 +11,7 @@ from ratebook.report.blocks import PROCESS_FACTS, build_blocks
 from ratebook.report.stored import Report
 from ratebook.sources.schemas import REQUESTS
 from ratebook.sources.tables import Source, open_tables
-from ratebook.storage.scratch import materialize, scratch_folder
+from ratebook.storage.scratch import scratch_folder
 from ratebook.storage.store import Change
 from ratebook.streaming.runner import follow
 
@@ -55,8 +55,7 @@ def stream_request_reports(
     tables = open_tables(spark, source).checked()
     report = Report(spark, target or scratch_folder(spark, "report"))
 
-    def change_for(batch: DataFrame) -> Change:
-        requests = materialize(batch)
+    def change_for(requests: DataFrame) -> Change:
         stored = report.store.read(REQUESTS.name, report.store.buckets_of(requests))
         arrived = requests.select("request_id").distinct()
         served = skew_join(stored, arrived, ["request_id"], "left_semi")

@@ -20,8 +20,9 @@ def follow(
     store records the batch number in the same step as the data, so such a replay is skipped.
     """
     checkpoint = f"{store.root}/_stream"
-    if store.last_batch is not None and not Location(store.spark, checkpoint).exists():
-        raise FileNotFoundError(f"{store.root} was fed by a stream whose checkpoint is gone")
+    if store.version and not Location(store.spark, checkpoint).exists():
+        # Starting from the first file would add to the store what it already holds.
+        raise FileNotFoundError(f"{store.root} holds data but no checkpoint to resume from")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.last_batch is None or batch_id > store.last_batch:

@@ -24,8 +24,8 @@ def test_job_that_needs_a_target_says_so(capsys):
 
 
 def test_options_become_typed_parameters(spark, source_of, target):
-    source = str(source_of(facts=[fact(5)]))
-    main(["period_extract", "--source", source, "--year", "2020", "--month", "4", "--output", target])
+    source, period = str(source_of(facts=[fact(5)])), ["--year", "2020", "--month", "4"]
+    main(["period_extract", "--source", source, *period, "--output", target])
     assert bag(spark.read.parquet(target), "amount") == {(5,): 1}
 
 

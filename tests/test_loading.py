@@ -60,7 +60,8 @@ def test_years_and_agents_are_filtered_by_the_database(spark, database, awkward_
     load(database, "uploads", uploads, table="staging.log")
     renamed = Database(database.url, table_names={"uploads": "staging.log"}, connections=3)
     rows = renamed.read(spark, "uploads", years=[2019, 2020], agents=[7, 8])
-    assert bag(rows) == bag(uploads.where("year(process_date) IN (2019, 2020) AND agent_id IN (7, 8)"))
+    expected = uploads.where("year(process_date) IN (2019, 2020) AND agent_id IN (7, 8)")
+    assert bag(rows) == bag(expected)
     plan = plan_of(rows)
     assert "[numPartitions=3]" in plan
     assert "*GreaterThanOrEqual(datarevrea,2019-01-01)" in plan and "*In(idagente" in plan

@@ -27,7 +27,7 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 @pytest.fixture
 def lopsided(spark, monkeypatch):
     """Rows of which one key holds a third and the null key another, in very short segments."""
-    monkeypatch.setattr(ordered, "MIN_SEGMENT_ROWS", 8)
+    monkeypatch.setattr(ordered, "CANDIDATE_THINNING", 1)
     return spark.range(3000).selectExpr(
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS key",
         "nullif(hash(id) % 50, 0) AS time",

@@ -63,7 +63,10 @@ def test_rejected_rows_are_quarantined_with_their_status(spark, source_of, targe
     source = source_of(requests=request(7) + request(7, None, request_id=2, month=13))
     request_validation(spark, source, target)
     rows = spark.read.parquet(f"{VersionedFolder(spark, target).current_path()}/rejected_requests")
-    assert bag(rows) == {(2, 2020, 13, 0, 7, "bad_month"): 1, (2, 2020, 13, 1, None, "bad_month"): 1}
+    assert bag(rows) == {
+        (2, 2020, 13, 0, 7, "bad_month"): 1,
+        (2, 2020, 13, 1, None, "bad_month"): 1,
+    }
 
 
 def test_stopped_refresh_is_finished_by_a_rerun(spark, source_of, target):

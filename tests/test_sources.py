@@ -41,6 +41,12 @@ def test_table_that_was_not_given_is_named(spark):
         open_tables(spark, {})["facts"]
 
 
+def test_batch_frame_is_not_taken_for_a_stream(spark, small_source):
+    tables = open_tables(spark, small_source)
+    with pytest.raises(TypeError, match="stream"):
+        tables.replacing(uploads=tables["uploads"].limit(1)).stream("uploads")
+
+
 @pytest.mark.parametrize(
     "query", [extracts.process_facts, allow_lists.profile_coverage, allow_lists.profile_rejections]
 )

@@ -61,6 +61,16 @@ def test_only_touched_buckets_are_rewritten(spark, open_store):
     assert open_store(version=1).read("first").count() == 100
 
 
+def test_superseded_folders_exclude_all_that_are_still_needed(spark, open_store, target):
+    store, versions = open_store(), VersionedFolder(spark, target)
+    for name in ("first", "second", "second", "second"):
+        store.commit(Change(replace={name: spark.range(3)}))
+    Path(versions.path(versions.draft(after=versions.latest()))).mkdir()
+    second, third = (versions.path(versions.version(number)) for number in (2, 3))
+    assert versions.superseded() == [second, third]
+    assert versions.superseded(keep=2) == [second]
+
+
 def test_commit_that_fails_in_one_table_changes_none(spark, open_store):
     store = open_store()
     store.commit(Change(replace={"first": spark.range(3)}))
