@@ -14,15 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.catalog import all_jobs
 from ratebook.loading.snapshot import database_extract
+from ratebook.report.blocks import BLOCKS
+from ratebook.report.export import FORMATS
 from ratebook.session import build_session
 from ratebook.sources.database import Database
-from ratebook.sources.schemas import INPUT_TABLES
+from ratebook.sources.schemas import INPUT_TABLES, SOURCE_TABLES
 from ratebook.sources.tables import open_tables
 from ratebook.storage.csv_files import write_csv
 
 # How an option's text becomes a value, by the annotation of the job's parameter.
 _PARSERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
 
+# Parameters that several jobs share.
+_HELP = {
+    "target": "folder of the stored result; if left out, a new scratch folder",
+    "files_per_batch": "most files to read in one micro-batch",
+    "interval": "keep polling at this interval, such as '1 minute'",
+    "exact_text": "compare texts exactly, not ignoring case and trailing spaces",
+}
+_CHOICES = {"block": list(BLOCKS), "file_format": FORMATS, "table": list(SOURCE_TABLES)}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result or write all of them."""
@@ -86,20 +97,24 @@ def _add_job_options(command: argparse.ArgumentParser, function: Callable) -> No
         help="take one input table from another Parquet path or from a .csv file",
     )
     for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[2:]:
-        flag = "--" + parameter.name.replace("_", "-")
-        members = typing.get_args(parameter.annotation)
-        kind = members[0] if type(None) in members else parameter.annotation
-        if kind is bool:
-            command.add_argument(flag, action="store_true")
-        elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=_PARSERS[kind], required=True)
-        elif kind in _PARSERS:
-            command.add_argument(
-                flag, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s"
-            )
+        _add_parameter(command, parameter)
     command.set_defaults(run=partial(_run_job, function))
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a parameter as an option, unless its type has no text form."""
+    name, members = parameter.name, typing.get_args(parameter.annotation)
+    kind = members[0] if type(None) in members else parameter.annotation
+    add = partial(command.add_argument, "--" + name.replace("_", "-"))
+    if kind is bool:
+        add(action="store_true", help=_HELP.get(name))
+    elif parameter.default is parameter.empty:
+        add(type=_PARSERS[kind], required=True)
+    elif kind in _PARSERS:
+        text = _HELP.get(name, "default: %(default)s")
+        add(type=_PARSERS[kind], default=parameter.default, choices=_CHOICES.get(name), help=text)
+
+
 def _run_database_extract(spark: SparkSession, connection: Path, **parameters) -> DataFrame:
     return database_extract(spark, Database(**json.loads(connection.read_text())), **parameters)
 
@@ -113,6 +128,8 @@ def _run_job(
 
 def _read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Requests and allow-lists are kept by hand, so they may come as a sheet saved as CSV."""
+    if name not in INPUT_TABLES:
+        raise SystemExit(f"unknown input {name!r}; choose from {', '.join(INPUT_TABLES)}")
     if not path.endswith(".csv"):
         return spark.read.parquet(path)
     schema = INPUT_TABLES[name].ddl

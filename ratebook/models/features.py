@@ -1,4 +1,6 @@
-"""Descriptions of a process that more than one model uses."""
+"""Preparation of training data that more than one model needs."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +25,13 @@ def upload_behaviour(uploads: DataFrame) -> DataFrame:
             F.max(F.when(eligible, F.col("registered_at"))).alias("upload_at"),
         )
     )
+
+
+def in_fixed_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows over the cores by their unique keys.
+
+    Learners draw their samples by position, so a seed gives the same model only if the same rows
+    come in the same order, whatever plan produced them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys).sortWithinPartitions(*keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.catalog import job
 from ratebook.functions.numbers import ratio, sum_or_zero
+from ratebook.models.features import in_fixed_order
 from ratebook.plans.financial import financial_lines
 from ratebook.sources.tables import Source
 from ratebook.storage.scratch import materialize
@@ -28,7 +29,7 @@ def agent_peer_groups(spark: SparkSession, source: Source, groups: int = 4) -> D
         return shares.withColumn("peer_group", F.lit(0))
     features = array_to_vector(F.array(*shares.drop("agent_id").columns))
     points = shares.withColumn("features", features)
-    model = KMeans(k=groups, seed=1, tol=1e-3).fit(points)
+    model = KMeans(k=groups, seed=1, tol=1e-3).fit(in_fixed_order(points, ["agent_id"]))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     peer_group = F.get(numbers, "prediction").alias("peer_group")

@@ -10,7 +10,7 @@ from ratebook.functions.logic import filled
 from ratebook.functions.numbers import ratio
 from ratebook.functions.tariffs import days_ahead
 from ratebook.functions.text import folded
-from ratebook.models.features import upload_behaviour
+from ratebook.models.features import in_fixed_order, upload_behaviour
 from ratebook.sources.schemas import CODES, PROCESS
 from ratebook.sources.tables import Source, open_tables
 from ratebook.storage.scratch import materialize
@@ -44,8 +44,8 @@ def process_type_prediction(spark: SparkSession, source: Source, year: int = 202
     else:
         label = F.array_position(F.lit(types), F.col("stated_type")) - 1
         forest = RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, seed=1)
-        model = forest.fit(training.withColumn("label", label).where(F.col("label") >= 0))
-        recent = model.transform(recent)
+        examples = training.withColumn("label", label).where(F.col("label") >= 0)
+        recent = forest.fit(in_fixed_order(examples, PROCESS)).transform(recent)
         predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
     return recent.select(*PROCESS, "stated_type", predicted.alias("predicted_type"))
 

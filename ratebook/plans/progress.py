@@ -185,7 +185,10 @@ def network_tariff_fallbacks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _agents_by_requested_year(tables: Tables) -> DataFrame:
-    """Every agent that has a fact or an act, once for each requested year."""
+    """Every agent that has a fact or an act, once for each requested year.
+
+    The years travel as one array, which is as long as a single agent's share of the result.
+    """
     years = requested_years(tables["requests"]).agg(F.collect_list("req_year")).scalar()
     agents = union_all(tables[name].select("agent_id") for name in ("facts", "acts"))
     return (

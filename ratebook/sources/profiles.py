@@ -1,5 +1,6 @@
 """Allow-lists of fact codes, turned into filter conditions."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ratebook.functions.logic import all_of
 from ratebook.sources.schemas import CODES
 
+log = logging.getLogger(__name__)
+
 MAX_INLINE_ENTRIES = 50_000
 
 
@@ -43,6 +46,7 @@ class CodeProfiles:
             return F.col(dimension).isin(self._entries.where(listed).select("code"))
         codes = sorted(self._codes.get((profile, dimension), ()))
         if not codes:
+            log.warning("profile %r lists no %s, so no fact passes it", profile, dimension)
             return F.lit(False)
         # One parsed expression spares the call into the JVM that `isin` makes for every value.
         return F.expr(f"{dimension} IN ({', '.join(f'{code:d}' for code in codes)})")

@@ -31,19 +31,20 @@ def assert_matches_sql(rows: DataFrame, folder: Path | str, sql: str) -> None:
     """Names, types and rows must agree. Only doubles get a tolerance."""
     actual, expected = rows.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
+    assert actual.num_rows == expected.num_rows, folder
+    actual, expected = _in_order(actual), _in_order(expected)
+    if actual.columns != expected.columns:
+        for got, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+            assert all(map(_agree, got.values(), wanted.values())), f"{folder}: {got} != {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table):
+def _in_order(table: pa.Table) -> pa.Table:
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in doubles_last])
-    return zip(*(column.to_pylist() for column in ordered.columns))
+    return table.sort_by([(field.name, "ascending") for field in doubles_last])
 
 
 def _agree(got, wanted) -> bool:
