@@ -1,4 +1,7 @@
-"""Approximate aggregates whose memory does not grow with the data."""
+"""Approximate aggregates whose memory does not grow with the data.
+
+Spark interprets the arguments of a sketch row by row, so they are computed in a projection first.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,11 +19,20 @@ QUANTILE_ACCURACY = 2000
 _TIE_STEPS = 200
 
 
-def distinct_sketch(names: Sequence[str]) -> Column:
-    """Aggregate: a mergeable sketch of the distinct value combinations; null is a value too."""
-    # The hash skips nulls, so each column also contributes whether it is null.
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in names)
-    return F.hll_sketch_agg(F.expr(f"xxhash64({parts})"), HLL_BITS)
+def distinct_sketches(
+    rows: DataFrame, keys: Sequence[str], counted: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Each group's `row_count` and, by name, mergeable sketches of some columns' combinations.
+
+    Null is a value too. The hash skips nulls, so each column also contributes whether it is null.
+    """
+    hashes = (
+        f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)}) AS {name}"
+        for name, columns in counted.items()
+    )
+    sketches = (F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in counted)
+    hashed = rows.selectExpr(*keys, *hashes)
+    return hashed.groupBy(*keys).agg(F.count("*").alias("row_count"), *sketches)
 
 
 def distinct_estimate(sketch: Column) -> Column:
@@ -44,7 +56,7 @@ def decimal_quantiles(
     """
     kind = rows.schema[value].dataType
     wide, offset_type = f"decimal(37,{kind.scale})", f"decimal({kind.scale + 5},{kind.scale})"
-    as_double = F.col(value).cast("double")
+    rows, as_double = rows.withColumn("_double", F.col(value).cast("double")), F.col("_double")
     sketch = F.percentile_approx(as_double, list(fractions.values()), QUANTILE_ACCURACY)
     # Once stored, its size is known before the join is planned, which spares `rows` a shuffle.
     coarse = materialize(rows.groupBy(*keys).agg(sketch.alias("_coarse")))

@@ -1,27 +1,46 @@
 """Getting to know a source database that declares no constraints and has no agent table."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.catalog import job
-from ratebook.functions.logic import any_of, filled
+from ratebook.functions.logic import filled
 from ratebook.functions.numbers import sum_or_zero
 from ratebook.functions.text import folded
 from ratebook.operators.joins import union_all
-from ratebook.operators.sketches import decimal_quantiles, distinct_estimate, distinct_sketch
+from ratebook.operators.sketches import decimal_quantiles, distinct_estimate, distinct_sketches
 from ratebook.sources.schemas import CODES, PROCESS, SERIES, SOURCE_TABLES
-from ratebook.sources.tables import Source, open_tables
+from ratebook.sources.tables import Source, Tables, open_tables
 
 PLAUSIBILITY_BAND = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+# Every source column as (table, column, type). Its place in this list stands for it in a shuffle.
+_COLUMNS = [
+    (table.name, *column) for table in SOURCE_TABLES.values() for column in table.columns.items()
+]
+
 
 @job
 def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows, nulls and exact distinct values of every column of the six source tables."""
     tables = open_tables(spark, source).checked(SOURCE_TABLES)
-    return union_all(
-        _column_profile(tables[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in SOURCE_TABLES
+    # Listing the columns themselves keeps them in the profile of an empty table.
+    declared = spark.range(len(_COLUMNS), numPartitions=1).selectExpr("int(id) AS place")
+    kinds = dict.fromkeys(kind for _, _, kind in _COLUMNS)
+    table_names, column_names, _ = map(list, zip(*_COLUMNS))
+    return (
+        union_all([declared, *(_value_counts(tables, kind) for kind in kinds)])
+        .groupBy("place")
+        .agg(
+            F.get(F.lit(table_names), "place").alias("table_name"),
+            F.get(F.lit(column_names), "place").alias("column_name"),
+            sum_or_zero("copies").alias("row_count"),
+            sum_or_zero(F.when(~F.col("has_value"), F.col("copies"))).alias("null_count"),
+            F.count_if("has_value").alias("distinct_count"),
+        )
+        .drop("place")
     )
 
 
@@ -44,15 +63,8 @@ def approx_distinct_series(spark: SparkSession, source: Source) -> DataFrame:
     the yearly sketches, so the facts are read once.
     """
     counted = {"approx_agents": ["agent_id"], "approx_combinations": CODES, "approx_series": SERIES}
-    yearly = (
-        open_tables(spark, source)["facts"]
-        .where(filled(*PROCESS))
-        .groupBy(F.year("process_date").alias("year"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(distinct_sketch(columns).alias(name) for name, columns in counted.items()),
-        )
-    )
+    facts = open_tables(spark, source)["facts"].where(filled(*PROCESS))
+    yearly = distinct_sketches(facts.withColumn("year", F.year("process_date")), ["year"], counted)
     return (
         yearly.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
         .groupBy("period")
@@ -95,32 +107,18 @@ def agent_name_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _column_profile(rows: DataFrame) -> DataFrame:
-    """Profile all columns in one scan, by counting the table's cells by column and value.
+def _value_counts(tables: Tables, kind: str) -> DataFrame:
+    """One row per distinct value of each column of one data type, with its number of copies.
 
-    A cell has one field per data type rather than per column, which keeps the shuffled rows narrow.
+    Going type by type keeps a cell down to two narrow fields, and still reads each column once.
     """
-    kinds = list(dict.fromkeys(kind for _, kind in rows.dtypes))
-    fields = [f"value_{index}" for index in range(len(kinds))]
-    cells = [
-        ", ".join([str(index), *(name if kind == own else f"NULL::{kind}" for kind in kinds)])
-        for index, (name, own) in enumerate(rows.dtypes)
-    ]
-    has_value = any_of(filled(field) for field in fields)
-    by_column = (
-        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, {', '.join(fields)})")
-        .groupBy("place", *fields)
-        .agg(F.count("*").alias("copies"))
-        .select("place", "copies", has_value.alias("has_value"))
-    )
-    # Listing the columns themselves keeps them in the profile of an empty table.
-    places = rows.sparkSession.range(len(cells), numPartitions=1).selectExpr("int(id) AS place")
-    return (
-        union_all([by_column, places])
-        .groupBy(F.get(F.lit(rows.columns), "place").alias("column_name"))
-        .agg(
-            sum_or_zero("copies").alias("row_count"),
-            sum_or_zero(F.when(~F.col("has_value"), F.col("copies"))).alias("null_count"),
-            F.count_if("has_value").alias("distinct_count"),
-        )
+    cells = defaultdict(list)
+    for place, (table, column, own_kind) in enumerate(_COLUMNS):
+        if own_kind == kind:
+            cells[table].append(f"{place}, {column}")
+    stacked = union_all(
+        tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (place, value)")
+        for table, pairs in cells.items()
     )
+    counts = stacked.groupBy("place", "value").agg(F.count("*").alias("copies"))
+    return counts.select("place", "copies", filled("value").alias("has_value"))

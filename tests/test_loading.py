@@ -67,6 +67,14 @@ def test_years_and_agents_are_filtered_by_the_database(spark, database, awkward_
     assert "*GreaterThanOrEqual(datarevrea,2019-01-01)" in plan and "*In(idagente" in plan
 
 
+def test_stray_date_does_not_unbalance_the_connections(spark, database, source_of):
+    dates = [dt.date(1900, 1, 1), *(dt.date(2020, 4, day) for day in range(1, 30))]
+    acts = open_tables(spark, source_of(acts=[act(effective_date=date) for date in dates]))["acts"]
+    load(database, "acts", acts)
+    sizes = database.read(spark, "acts").groupBy(F.spark_partition_id()).count()
+    assert bag(sizes, "count") == {(10,): 3}
+
+
 def test_time_of_day_in_a_date_is_refused_rather_than_cut_off(spark, database, source_of):
     acts = open_tables(spark, source_of(acts=[act(), act(agent_id=8)]))["acts"]
     stored = F.expr("effective_date::timestamp_ntz + make_dt_interval(0, int(agent_id) - 7)")
