@@ -25,6 +25,7 @@ from ratebook.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 65_535
+NODE_WIDTH = 64
 
 # A group with fewer cut points stays whole.
 MIN_CUTS_PER_GROUP = 4
@@ -70,17 +71,17 @@ def _scan(
 ) -> DataFrame:
     """Add `running` over the segment's earlier rows (`_inside`) and earlier segments (`_carried`).
 
-    Both broadcasts are bounded by the number of cut points, whatever the size of the table.
+    All broadcasts are bounded by the number of cut points, whatever the size of the table.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     cut_count = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
     group = F.struct(*keys) if keys else F.lit(0)
     placed = rows.withColumns({"_group": group, "_position": F.struct(*order), "_value": value})
-    cuts = F.broadcast(_cut_points(placed, cut_count, one_in=CANDIDATE_THINNING * partitions))
-    segmented = _with_segment(placed.join(cuts, "_group", "left"), cut_count)
+    cuts = _cut_points(placed, cut_count, one_in=CANDIDATE_THINNING * partitions)
 
     carried = (
-        segmented.where(F.isnotnull("_cuts"))
+        placed.join(F.broadcast(cuts), "_group", "left_semi")
+        .transform(_with_segment, cuts, cut_count)
         .groupBy("_group", "_segment")
         .agg(reduce_segment.alias("_value"))
         .withColumn("_carried", running("_value").over(_earlier(["_group"], ["_segment"])))
@@ -88,7 +89,8 @@ def _scan(
     )
     inside = running("_value").over(_earlier([*keys, "_segment"], order))
     return (
-        segmented.drop("_group", "_position", "_cuts")
+        _with_segment(placed, cuts, cut_count)
+        .drop("_group", "_position")
         .withColumn("_inside", inside)
         .withColumn("_group", group)
         .join(F.broadcast(carried), ["_group", "_segment"], "left")
@@ -103,21 +105,44 @@ def _cut_points(placed: DataFrame, cut_count: int, one_in: int) -> DataFrame:
         .where(F.col("_hash") < lowest_hashes)
         .orderBy("_hash", "_group", "_position")
         .limit(cut_count)
+        # Spark computes a shuffle once, however many parts of the plan read it.
+        .repartition("_group")
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") >= MIN_CUTS_PER_GROUP)
     )
 
 
-def _with_segment(rows: DataFrame, cut_count: int) -> DataFrame:
-    """Count the cut points up to each row, by a binary search unrolled into generated code."""
+def _with_segment(rows: DataFrame, cuts: DataFrame, cut_count: int) -> DataFrame:
+    """Add the number of the group's cut points up to each row, by descending a search tree.
+
+    Each level is one join, so a row only ever meets a node's worth of cut points.
+    """
+    strides = [1]
+    while strides[-1] * NODE_WIDTH <= cut_count:
+        strides.append(strides[-1] * NODE_WIDTH)
+    passed = F.array_size(F.filter("_node", lambda cut: cut <= F.col("_position")))
     rows = rows.withColumn("_segment", F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
-        further = f"_segment + {2**power}"
-        step = f"IF(try_element_at(_cuts, {further}) <= _position, {further}, _segment)"
-        rows = rows.withColumn("_segment", F.expr(step))
+    for stride in reversed(strides):
+        rows = (
+            rows.join(F.broadcast(_tree_level(cuts, stride)), ["_group", "_segment"], "left")
+            .withColumn("_segment", F.col("_segment") + stride * F.coalesce(passed, F.lit(0)))
+            .drop("_node")
+        )
     return rows
 
 
+def _tree_level(cuts: DataFrame, stride: int) -> DataFrame:
+    """For rows that have passed `_segment` cut points, a `_node` of the next ones at `stride`."""
+
+    def node(start: Column) -> Column:
+        places = F.sequence(start + stride, start + stride * (NODE_WIDTH - 1), F.lit(stride))
+        points = F.transform(places, lambda place: F.try_element_at("_cuts", place))
+        return F.struct(start.alias("_segment"), F.array_compact(points).alias("_node"))
+
+    starts = F.sequence(F.lit(0), F.size("_cuts"), F.lit(stride * NODE_WIDTH))
+    return cuts.select("_group", F.inline(F.transform(starts, node)))
+
+
 def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.catalog import all_jobs
+from ratebook.operators import ordered
 from ratebook.operators.joins import skew_join
 from ratebook.operators.latest import latest_per_group
 from ratebook.operators.ordered import with_total_before
@@ -108,6 +109,13 @@ def test_hot_group_is_numbered_by_many_tasks(hot_rows):
     assert largest_task_share(numbered) < 0.15
 
 
+def test_as_many_cut_points_as_a_large_cluster_uses(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "CUTS_PER_PARTITION", ordered.MAX_CUTS)
+    monkeypatch.setattr(ordered, "CANDIDATE_THINNING", 1)
+    numbered = with_total_before(spark.range(600_000), [], ["id"], F.lit(1), "index")
+    assert numbered.agg(F.count_if(F.col("index") == F.col("id"))).first()[0] == 600_000
+
+
 def test_hot_bucket_is_written_by_many_tasks(spark, hot_rows, target):
     table = Table("rows", dict.fromkeys(hot_rows.columns, "bigint"))
     store = TableStore(spark, target, [table], "key")
