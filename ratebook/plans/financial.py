@@ -75,15 +75,18 @@ def financial_by_tariff_group(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     facts = tables.in_requested_months("facts").where(tables.profiles.passes(rules.FINANCIAL))
+    return tariff_group_crosstab(current_amounts(facts), tables["requests"])
+
+
+def tariff_group_crosstab(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of `financial_by_tariff_group` for the given current lines."""
     group, amount = F.col("tariff_group"), F.col("amount")
     cells = {f"group_{code}": F.when(group == code, amount) for code in TARIFF_GROUPS}
     cells["total"] = amount
-    by_agent = (
-        current_amounts(facts)
-        .groupBy(*process_month_keys(), "det3")
-        .agg(*(F.sum(cell).alias(name) for name, cell in cells.items()))
+    by_agent = lines.groupBy(*process_month_keys(), "det3").agg(
+        *(F.sum(cell).alias(name) for name, cell in cells.items())
     )
-    listed = listed_slots(tables["requests"]).select("request_id", *AGENT_MONTH).distinct()
+    listed = listed_slots(requests).select("request_id", *AGENT_MONTH).distinct()
     return (
         by_agent.join(listed, list(AGENT_MONTH))
         .groupBy("request_id", "det3")

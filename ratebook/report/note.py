@@ -48,19 +48,32 @@ def technical_note_dataset(spark: SparkSession, source: Source) -> DataFrame:
     tables = tables.replacing(requests=materialize(valid))
     listed = listed_slots(tables["requests"]).select("request_id", *AGENT_MONTH).distinct()
     listed = listed.withColumnRenamed("listed_agent", "agent_id")
+    # The facts are scanned twice, and all sections work from these two much smaller tables.
+    lines = materialize(_recent_lines(tables, listed))
+    b1_only = tables.replacing(facts=materialize(tables.facts_passing(rules.B1)))
+    reported = lines.where(tables.profiles.passes(rules.GENERAL))
+    components = lines.where(tables.profiles.passes(rules.FINANCIAL))
 
     sections = [
-        _yearly_sections(tables).join(listed, ["agent_id", "req_year"]),
-        _process_sections(tables, listed).join(listed, ["agent_id", "req_year", "req_month"]),
-        _history(tables, listed),
-        _headline(tables),
-        _tariff_group_totals(tables),
+        _yearly_sections(b1_only).join(listed, ["agent_id", "req_year"]),
+        _process_sections(reported, components).join(listed, ["agent_id", "req_year", "req_month"]),
+        _history(b1_only, listed),
+        _headline(b1_only),
+        _tariff_group_totals(components, tables["requests"]),
     ]
     kind = F.when(F.col("section").isin(*CHART_SECTIONS), "chart").otherwise("table")
     note = union_all(sections).withColumn("kind", kind)
     return note.select("request_id", "section", "kind", "agent_id", *CELLS)
 
 
+def _recent_lines(tables: Tables, listed: DataFrame) -> DataFrame:
+    """The listed agents' reported and financial lines of the requested years and those before."""
+    is_reported, is_financial = map(tables.profiles.passes, (rules.GENERAL, rules.FINANCIAL))
+    recent = tables.in_requested_years("facts", extracts.THIS_OR_LAST_YEAR)
+    lines = current_amounts(recent.where(is_reported | is_financial))
+    return skew_join(lines, listed.select("agent_id").distinct(), ["agent_id"], "left_semi")
+
+
 def _section(name: str, **cells: Column | str) -> list[Column]:
     """The select list that puts values into a section's cells."""
     filled_cells = (as_column(value).cast(CELLS[cell]).alias(cell) for cell, value in cells.items())
@@ -94,15 +107,8 @@ def _yearly_sections(tables: Tables) -> DataFrame:
     ).distinct()
 
 
-def _process_sections(tables: Tables, listed: DataFrame) -> DataFrame:
-    """The sections about a process of the requested month, from the listed agents' facts only."""
-    is_general, is_financial = map(tables.profiles.passes, (rules.GENERAL, rules.FINANCIAL))
-    recent = tables.in_requested_years("facts", extracts.THIS_OR_LAST_YEAR)
-    lines = materialize(
-        current_amounts(recent.where(is_general | is_financial)).transform(
-            skew_join, listed.select("agent_id").distinct(), ["agent_id"], "left_semi"
-        )
-    )
+def _process_sections(reported: DataFrame, components: DataFrame) -> DataFrame:
+    """The sections about one process, from its reported and its financial lines."""
     keys = ["agent_id", *extracts.process_month_keys()]
     variation = _section(
         "component_variation",
@@ -120,11 +126,10 @@ def _process_sections(tables: Tables, listed: DataFrame) -> DataFrame:
         percent=100 * F.col("share"),
         remark="position",
     )
-    reported = lines.where(is_general)
     return union_all(
         [
             financial.item_variation(reported, processes=reported).select(*keys, *variation),
-            financial.weightiest_components(lines.where(is_financial)).select(*keys, *top),
+            financial.weightiest_components(components).select(*keys, *top),
         ]
     )
 
@@ -153,8 +158,8 @@ def _headline(tables: Tables) -> DataFrame:
     return changes.select("request_id", "agent_id", *cells).distinct()
 
 
-def _tariff_group_totals(tables: Tables) -> DataFrame:
-    crosstab = financial.financial_by_tariff_group(tables.spark, tables).drop("agent_count")
+def _tariff_group_totals(components: DataFrame, requests: DataFrame) -> DataFrame:
+    crosstab = financial.tariff_group_crosstab(components, requests).drop("agent_count")
     totals = crosstab.unpivot(["request_id", "det3"], None, "heading", "amount").dropna()
     item = F.format_string("component %d, %s", "det3", "heading")
     return totals.select(

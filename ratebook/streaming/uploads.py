@@ -10,7 +10,7 @@ from ratebook.operators.sessions import merge_sessions, time_slice
 from ratebook.plans.uploads import eligible_uploads, last_upload, timed
 from ratebook.sources.schemas import PROCESS, PROCESS_COLUMNS, UPLOADS, Table
 from ratebook.sources.tables import Source, open_tables
-from ratebook.storage.scratch import scratch_folder
+from ratebook.storage.scratch import materialize, scratch_folder
 from ratebook.storage.store import Change, TableStore
 from ratebook.streaming.runner import follow
 
@@ -97,7 +97,7 @@ def stream_upload_activity(
 
     def change_for(batch: DataFrame) -> Change:
         buckets = store.buckets_of(batch)
-        unseen = batch.distinct().subtract(store.read(SEEN_UPLOADS.name, buckets))
+        unseen = materialize(batch.distinct().subtract(store.read(SEEN_UPLOADS.name, buckets)))
         counts = (F.when(test, 1).otherwise(0).alias(name) for name, test in tests.items())
         activity = (
             unseen.select("upload_date", *counts)
@@ -106,10 +106,7 @@ def stream_upload_activity(
             .agg(*(F.sum(name).alias(name) for name in tests))
         )
         return Change(
-            replace={ACTIVITY.name: activity},
-            append={SEEN_UPLOADS.name: unseen},
-            buckets=buckets,
-            shared=[unseen],
+            replace={ACTIVITY.name: activity}, append={SEEN_UPLOADS.name: unseen}, buckets=buckets
         )
 
     uploads = open_tables(spark, source).stream("uploads", files_per_batch)
