@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.logic import filled
-from ratebook.operators.joins import union_all
+from ratebook.operators.joins import salted_join, union_all
 from ratebook.operators.ordered import with_previous
 
 
@@ -31,4 +31,4 @@ def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: st
     in_force = with_previous(timeline, keys, [time], F.col("_entry"), "_earlier").select(
         *moment, F.coalesce("_entry", "_earlier").alias("_entry")
     )
-    return rows.join(in_force, moment, "left").select(*rows.columns, "_entry.*")
+    return salted_join(rows, in_force, moment, "left").select(*rows.columns, "_entry.*")

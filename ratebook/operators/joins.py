@@ -1,11 +1,23 @@
 """Joining and stacking frames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.session import shuffle_partitions, will_be_broadcast
+
+# Hot keys are found in a sample, which only decides where rows go. A key must be seen often enough
+# to rule out chance. Keys after the hottest hold under one percent each and are left to Spark.
+HOT_KEY_SAMPLE = 0.001
+MIN_SIGHTINGS = 10
+MAX_HOT_KEYS = 128
+
+# A hot key is cut into pieces of this part of an even partition, so that pieces may share a task.
+PIECE_SIZE = 0.25
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,6 +35,40 @@ def skew_join(
     return routed.join(lookup.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `skew_join` for `rows` in which a hot key may consist of copies of one row.
+
+    Spark judges skew by compressed bytes, and copies compress to almost nothing. So unless `lookup`
+    is small enough to be broadcast, hot keys are found by counting rows. Their rows are spread over
+    several salts, and their `lookup` rows repeated for each. Unmatched `lookup` rows are not kept.
+    """
+    if will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    pieces = _pieces_of_hot_keys(rows, keys)
+    if not pieces:
+        return skew_join(rows, lookup, keys, how)
+    by_hash = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
+    salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    # Content tells different rows apart and the partition tells copies apart. Unlike a random
+    # number, both are the same when a lost task runs again.
+    variety = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    spread = rows.withColumn("_salt", F.when(salts > 1, F.pmod(variety, salts)).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces each hot key should be cut, by the key's hash."""
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(HOT_KEY_SAMPLE, seed=1)
+    sightings = sample.rollup("hash").count().where(F.col("count") >= MIN_SIGHTINGS)
+    counts = dict(sightings.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    even_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    piece = max(PIECE_SIZE * even_partition, 1)
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.logic import filled
+from ratebook.operators.joins import salted_join
 
 
 def group_max(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -25,7 +26,7 @@ def latest_per_group(
     Only `eligible` rows decide what the greatest value is, but any row that has it is returned.
     """
     greatest = group_max(rows if eligible is None else rows.where(eligible), keys, order)
-    return rows.join(greatest, [order, *keys], "left_semi").select(*rows.columns)
+    return salted_join(rows, greatest, [*keys, order], "left_semi").select(*rows.columns)
 
 
 def latest_in_lookback(
@@ -37,4 +38,4 @@ def latest_in_lookback(
     """
     served_years = F.array(*(F.try_add(year, F.lit(ahead)) for ahead in range(years_back + 1)))
     serving = rows.select(*keys, order, F.explode(served_years).alias("req_year"))
-    return rows.join(group_max(serving, [*keys, "req_year"], order), [*keys, order])
+    return salted_join(rows, group_max(serving, [*keys, "req_year"], order), [*keys, order])

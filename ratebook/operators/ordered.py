@@ -121,17 +121,27 @@ def _with_segment(rows: DataFrame, cuts: DataFrame, cut_count: int) -> DataFrame
     strides = [1]
     while strides[-1] * NODE_WIDTH <= cut_count:
         strides.append(strides[-1] * NODE_WIDTH)
-    passed = F.array_size(F.filter("_node", lambda cut: cut <= F.col("_position")))
     rows = rows.withColumn("_segment", F.lit(0))
     for stride in reversed(strides):
         rows = (
             rows.join(F.broadcast(_tree_level(cuts, stride)), ["_group", "_segment"], "left")
-            .withColumn("_segment", F.col("_segment") + stride * F.coalesce(passed, F.lit(0)))
+            .withColumn("_segment", F.col("_segment") + stride * _passed_in_node())
             .drop("_node")
         )
     return rows
 
 
+def _passed_in_node() -> Column:
+    """How many of the cut points in `_node` lie at or before the row, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at("_node", passed + step) <= F.col("_position")
+        return F.when(reached, passed + step).otherwise(passed)
+
+    halves = F.lit([NODE_WIDTH >> shift for shift in range(1, NODE_WIDTH.bit_length())])
+    return F.when(F.isnull("_node"), 0).otherwise(F.aggregate(halves, F.lit(0), advance))
+
+
 def _tree_level(cuts: DataFrame, stride: int) -> DataFrame:
     """For rows that have passed `_segment` cut points, a `_node` of the next ones at `stride`."""
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import skew_join
+from ratebook.operators.joins import salted_join
 from ratebook.storage.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
@@ -81,7 +81,7 @@ def decimal_quantiles(
         quantiles.append(exact.cast(kind).alias(name))
 
     return (
-        skew_join(rows, coarse, keys)
+        salted_join(rows, coarse, keys)
         .groupBy(*keys)
         .agg(F.count("*").alias("row_count"), *aggregates)
         .select(*keys, "row_count", *quantiles)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratebook.catalog import job
 from ratebook.functions.logic import filled
 from ratebook.functions.tariffs import is_ordinary_act, resolution_label
+from ratebook.operators.joins import salted_join
 from ratebook.sources.schemas import LINE, PROCESS
 from ratebook.sources.tables import Source, open_tables
 
@@ -25,7 +26,7 @@ def facts_with_resolutions(spark: SparkSession, source: Source) -> DataFrame:
     """Label each fact with every act that took effect for its agent on its process date."""
     tables = open_tables(spark, source)
     facts = tables["facts"].select(*LINE, "amount")
-    return facts.join(labelled_acts(tables["acts"]), list(PROCESS))
+    return salted_join(facts, labelled_acts(tables["acts"]), PROCESS)
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratebook.catalog import job
 from ratebook.functions.logic import filled
 from ratebook.functions.numbers import whole_number
-from ratebook.operators.joins import skew_join
+from ratebook.operators.joins import salted_join, skew_join
 from ratebook.operators.ordered import with_total_before
 from ratebook.sources.schemas import REQUESTS, Table
 from ratebook.sources.tables import Source, open_tables
@@ -46,7 +46,7 @@ def for_each_slot(offered: DataFrame, requests: DataFrame) -> DataFrame:
     """
     keys = [key for key in AGENT_MONTH if key in offered.columns]
     columns = [column for column in offered.columns if column not in keys]
-    return offered.join(listed_slots(requests), keys).selectExpr(*SLOT, *columns)
+    return salted_join(offered, listed_slots(requests), keys).selectExpr(*SLOT, *columns)
 
 
 def validate(requests: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from ratebook.catalog import job
 from ratebook.functions import tariffs
 from ratebook.functions.numbers import whole_number
 from ratebook.functions.periods import previous_year
-from ratebook.operators.joins import skew_join
+from ratebook.operators.joins import salted_join, skew_join
 from ratebook.operators.latest import group_max, latest_per_group
 from ratebook.plans import extracts
 from ratebook.plans.acts import labelled_acts
@@ -100,7 +100,7 @@ def b1_facts_with_acts(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each B1 fact with the acts of its process, before any is chosen as the latest."""
     tables = open_tables(spark, source)
     facts = tables.facts_passing(rules.B1).select(*PROCESS, "agent_alt_id", "amount")
-    return facts.join(labelled_acts(tables["acts"]), list(PROCESS))
+    return salted_join(facts, labelled_acts(tables["acts"]), PROCESS)
 
 
 @job

@@ -7,7 +7,7 @@ from ratebook.catalog import job
 from ratebook.functions.logic import fails, filled
 from ratebook.functions.tariffs import days_ahead, is_eligible_upload
 from ratebook.operators.asof import asof_join
-from ratebook.operators.joins import skew_join, union_all
+from ratebook.operators.joins import salted_join, union_all
 from ratebook.operators.ordered import with_previous
 from ratebook.plans.revisions import current_amounts, valued
 from ratebook.sources.schemas import LINE, PROCESS
@@ -126,5 +126,5 @@ def lines_at_version(spark: SparkSession, source: Source, version: int = 2) -> D
         .groupBy(*PROCESS)
         .agg(F.min("registered_at").alias("superseded_at"))
     )
-    facts = skew_join(valued(tables["facts"]), cutoffs, PROCESS, "left")
+    facts = salted_join(valued(tables["facts"]), cutoffs, PROCESS, "left")
     return current_amounts(facts.where(fails(F.col("registered_at") >= F.col("superseded_at"))))

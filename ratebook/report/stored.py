@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.catalog import job
 from ratebook.functions.numbers import sum_or_zero
-from ratebook.operators.joins import skew_join, union_all
+from ratebook.operators.joins import salted_join, union_all
 from ratebook.plans.requests import REJECTED_REQUESTS, VALID, with_status
 from ratebook.report.blocks import BLOCKS, build_blocks
 from ratebook.sources.schemas import REQUESTS
@@ -52,7 +52,8 @@ class Report:
         buckets = self.store.buckets_of(edited)
         contents = {}
         for name, rows in _answers(tables).items():
-            others = skew_join(self.store.read(name, buckets), edited, ["request_id"], "left_anti")
+            stored = self.store.read(name, buckets)
+            others = salted_join(stored, edited, ["request_id"], "left_anti")
             contents[name] = others.unionByName(rows)
         self.store.commit(Change(replace=contents, buckets=buckets))
 

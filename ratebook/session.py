@@ -1,11 +1,11 @@
-"""Creating a Spark session and running independent actions on it."""
+"""Creating a Spark session, asking how it is sized, and running independent actions on it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -37,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def run_for_each(
     spark: SparkSession, names: Iterable[str], action: Callable[[str], T]
 ) -> dict[str, T]:

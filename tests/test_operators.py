@@ -10,10 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ratebook.operators import ordered
+from ratebook.operators import joins, ordered
 from ratebook.operators.asof import asof_join
 from ratebook.operators.graph import connected_components, shortest_hops
-from ratebook.operators.joins import skew_join
 from ratebook.operators.latest import latest_in_lookback, latest_per_group
 from ratebook.operators.layout import side_by_side
 from ratebook.operators.ranking import exact_median, with_descending_rank, with_row_index
@@ -78,9 +77,12 @@ def test_lookback_reaches_back_as_far_as_asked(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_join_equals_a_plain_join(lopsided, how):
-    lookup = lopsided.where("id < 300").groupBy("key").count()
-    assert bag(skew_join(lopsided, lookup, ["key"], how)) == bag(lopsided.join(lookup, "key", how))
+@pytest.mark.parametrize("join", [joins.skew_join, joins.salted_join])
+def test_join_for_hot_keys_equals_a_plain_join(lopsided, configure, monkeypatch, join, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+    lookup = lopsided.where("id < 12").selectExpr("key", "id AS partner")
+    assert bag(join(lopsided, lookup, ["key"], how)) == bag(lopsided.join(lookup, "key", how))
 
 
 def test_running_total_equals_a_window(lopsided):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.catalog import all_jobs
 from ratebook.operators import ordered
-from ratebook.operators.joins import skew_join
+from ratebook.operators.joins import salted_join, skew_join
 from ratebook.operators.latest import latest_per_group
 from ratebook.operators.ordered import with_total_before
 from ratebook.plans import extracts, progress
@@ -87,6 +87,18 @@ def test_skew_join_splits_a_key_that_a_plain_join_leaves_in_one_task(hot_rows):
     assert largest_task_share(skew_join(hot_rows, counts, ["key"], "left")) < 0.1
 
 
+def test_salted_join_splits_copies_without_help_from_spark(spark, hot_rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies, lookup = hot_rows.select("key"), spark.range(5000).toDF("key")
+    assert largest_task_share(skew_join(copies, lookup, ["key"])) > 0.33
+    assert largest_task_share(salted_join(copies, lookup, ["key"])) < 0.15
+
+
+def test_salted_join_splits_a_hot_key_that_comes_from_one_file(spark, hot_rows):
+    lookup = spark.range(5000).toDF("key")
+    assert largest_task_share(salted_join(hot_rows.coalesce(1), lookup, ["key"])) < 0.15
+
+
 def test_hot_agent_is_split_when_matched_to_requests(spark, hot_rows):
     offered = hot_rows.selectExpr("key AS listed_agent", "int(2020 + key % 2) AS req_year", "*")
     requests = spark.range(5000).selectExpr(
