@@ -40,7 +40,7 @@ def salted_join(
 ) -> DataFrame:
     """A `skew_join` for `rows` in which a hot key may consist of copies of one row.
 
-    Spark judges skew by compressed bytes, and copies compress to almost nothing. So unless `lookup`
+    Spark detects skew by compressed size, and copies compress to almost nothing. So unless `lookup`
     is small enough to be broadcast, hot keys are found by counting rows. Their rows are spread over
     several salts, and their `lookup` rows repeated for each. Unmatched `lookup` rows are not kept.
     """

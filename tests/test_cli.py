@@ -23,6 +23,11 @@ def test_job_that_needs_a_target_says_so(capsys):
     assert "--target" in capsys.readouterr().err
 
 
+def test_unknown_input_table_is_refused(spark, empty_source):
+    with pytest.raises(SystemExit, match="unknown input 'upload'"):
+        main(["upload_history", "--source", str(empty_source), "--input", "upload", "log.csv"])
+
+
 def test_options_become_typed_parameters(spark, source_of, target):
     source, period = str(source_of(facts=[fact(5)])), ["--year", "2020", "--month", "4"]
     main(["period_extract", "--source", source, *period, "--output", target])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ratebook.definitions import definition
 from ratebook.plans.requests import request_validation
 from ratebook.report.blocks import BLOCKS
-from ratebook.report.export import Export
+from ratebook.report.export import Export, export_report
 from ratebook.report.note import technical_note_dataset
 from ratebook.report.sheet import report_sheet, sorted_block
 from ratebook.report.stored import Report, consolidated_report, refresh_report, resubmit_requests
@@ -115,6 +115,25 @@ def test_csv_export_reads_back_whole_and_supersedes_the_last(
             assert_matches_sql(export.read(name), source, definition(name))
 
 
+def test_csv_export_has_the_same_control_totals_as_parquet(spark, awkward_source, target):
+    totals = export_report(spark, awkward_source, target, file_format="csv")
+    assert_matches_sql(totals, awkward_source, definition("export_report"))
+
+
+def test_stored_b1_list_is_in_order_of_name(spark, source_of, target):
+    facts = [b1_fact(agent_name=name) for name in ("GAMA", None, "ALFA", "BETA")]
+    consolidated_report(spark, source_of(requests=request(7), facts=facts, acts=[act()]), target)
+    rows = Report(spark, target).read_request("b1_resolutions", 1).collect()
+    assert [row.agent_name for row in rows] == [None, "ALFA", "BETA", "GAMA"]
+
+
+def test_request_gets_the_same_rows_alone_as_among_others(spark, awkward_source):
+    tables = open_tables(spark, awkward_source)
+    alone = tables.replacing(requests=tables["requests"].where("request_id = 5"))
+    together = consolidated_report(spark, tables).where("request_id = 5")
+    assert bag(consolidated_report(spark, alone)) == bag(together)
+
+
 def test_unknown_export_format_is_refused(spark, target):
     with pytest.raises(ValueError, match="format"):
         Export(spark, target, "xlsx")

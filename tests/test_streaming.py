@@ -1,3 +1,4 @@
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -70,6 +71,16 @@ def test_late_upload_joins_two_sessions(spark, source_of, target):
     assert bag(sessions) == {(at(8), at(10), 3, 2): 1, (at(11, 0, 1), at(11, 0, 1), 1, 3): 1}
 
 
+def test_file_with_an_old_date_is_not_skipped(spark, source_of, target):
+    source = source_of(uploads=[upload(2, at(11))])
+    stream_latest_uploads(spark, source, target)
+    add_file(source, "uploads", [upload(1)])
+    last_year = time.time() - 400 * 24 * 3600
+    os.utime(source / "uploads.parquet" / "part-1.parquet", (last_year, last_year))
+    board = stream_latest_uploads(spark, source, target)
+    assert bag(board, "version", "upload_count") == {(2, 2): 1}
+
+
 def test_revision_replaces_its_line_unless_it_is_older(spark, source_of, target):
     source = source_of(facts=[financial_fact(10), financial_fact(5, det3=2)])
     assert stream_financial_totals(spark, source, target).first().net_total == 15
