@@ -10,7 +10,7 @@ from html.parser import HTMLParser
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     """a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt
-    ruby s samp script small span strike strong style sub sup svg time tt u var wbr""".split()
+    ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 
 # Elements whose content a reader does not see as text.
@@ -21,7 +21,7 @@ _UNSEEN = frozenset(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements, roles and words in classes and ids that mark the furniture of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
@@ -35,6 +35,8 @@ _FURNITURE_NAMES = frozenset(
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that the next one of their kind closes, if they are the innermost open block.
@@ -45,6 +47,7 @@ class Within(IntFlag):
     """What surrounds a piece of text."""
 
     ARTICLE = auto()
+    FORM = auto()
     FURNITURE = auto()
     HEADER = auto()
     HEADING = auto()
@@ -54,7 +57,7 @@ class Within(IntFlag):
 
 @dataclass(frozen=True)
 class Block:
-    """The text between two block boundaries, its white space collapsed."""
+    """The text between two block boundaries, and the share of its letters that lie in links."""
 
     text: str
     link_density: float
@@ -64,8 +67,9 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Broken and unclosed markup is tolerated."""
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, where the parser may refuse it.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser may refuse a marked section or an endless number. Browsers read the first as a
+    # comment and the second as the replacement character.
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -81,7 +85,7 @@ class _BlockReader(HTMLParser):
         self._pieces: list[tuple[str, Within]] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in _INLINE:
+        if self._is_block(tag):
             self.end_block()
             if self._open[-1][2] == "p":
                 self.handle_endtag("p")
@@ -95,11 +99,11 @@ class _BlockReader(HTMLParser):
             _, within, block = self._open[-1]
             marks = _marks(tag, dict(attrs))
             within = within | marks if marks else within
-            self._open.append((tag, within, block if tag in _INLINE else tag))
+            self._open.append((tag, within, block if tag in _INLINE or block in _UNSEEN else tag))
             self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE:
+        if self._is_block(tag):
             self.end_block()
         closed = None
         while closed != tag and self._open_count[tag]:
@@ -121,9 +125,17 @@ class _BlockReader(HTMLParser):
             pieces = content
         text = " ".join("".join(data for data, _ in pieces).split())
         if text:
-            linked = sum(len(data.strip()) for data, within in pieces if Within.LINK in within)
+            linked = sum(_letters(data) for data, within in pieces if Within.LINK in within)
             within = next(within for data, within in pieces if data.strip())
-            self.blocks.append(Block(text, min(linked / len(text), 1.0), within))
+            self.blocks.append(Block(text, linked and linked / _letters(text), within))
+
+    def _is_block(self, tag: str) -> bool:
+        """Whether a tag interrupts the text. None does within a drawing, a button or the like."""
+        return tag not in _INLINE and tag not in _UNSEEN and self._open[-1][2] not in _UNSEEN
+
+
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
 
 
 def _marks(tag: str, attributes: dict[str, str | None]) -> Within | None:
@@ -140,6 +152,8 @@ def _marks(tag: str, attributes: dict[str, str | None]) -> Within | None:
     names = _names(attributes)
     if not _FURNITURE_NAMES.isdisjoint(names):
         return Within.FURNITURE
+    if tag == "form":
+        return Within.FORM
     if tag in _HEADINGS:
         return Within.HEADING
     if tag == "header" or "header" in names:

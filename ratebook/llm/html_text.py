@@ -10,7 +10,7 @@ boilerplate, and the edges of an article element count as content for the blocks
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 import pyarrow as pa
@@ -47,6 +47,9 @@ class BlockRules:
     def main_blocks(self, html: str) -> list[str]:
         """The texts of a page's content blocks, in page order."""
         blocks = split_blocks(html)
+        if all(Within.FORM in block.within for block in blocks):
+            # Some web frameworks wrap the whole page in one form.
+            blocks = [replace(block, within=block.within & ~Within.FORM) for block in blocks]
         article = [block for block in blocks if Within.ARTICLE in block.within]
         article = [block for block in article if not _is_furniture(block)]
         if article:
@@ -127,7 +130,7 @@ def _is_furniture(block: Block) -> bool:
     """Of a header, only the heading of an article is content."""
     if Within.HEADER in block.within and (Within.ARTICLE | Within.HEADING) not in block.within:
         return True
-    return Within.FURNITURE in block.within
+    return Within.FURNITURE in block.within or Within.FORM in block.within
 
 
 def _length(texts: Sequence[str]) -> int:

@@ -28,6 +28,7 @@ from ratebook.llm.license_templates import CUES, TEMPLATES, Template
 WINNING_SHARE = 0.5
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_LONGEST_WORD = 64
 
 # The optimal parser with the shortest matches, so that a notice of two words still shows.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "search_log": 4}
@@ -67,6 +68,17 @@ def scan_licenses(
     return scanned.select("doc_id", licenses, "findings")
 
 
+class Finding(NamedTuple):
+    """A confirmed notice. Each difference is a pair of the words expected and the words found."""
+
+    license: str
+    start: int
+    end: int
+    bytes_saved: int
+    similarity: float
+    differences: list[tuple[str, str]]
+
+
 class _Wording(NamedTuple):
     license: str
     words: list[str]
@@ -97,7 +109,7 @@ class LicenseMatcher:
         self._plain = _compressor([])
         self._longest = max(len(wording.words) for wording in self._wordings)
 
-    def find(self, text: str) -> list[tuple]:
+    def find(self, text: str) -> list[Finding]:
         """The findings of a text, in order."""
         tokens = list(_WORD.finditer(text))
         words = [token[0].lower() for token in tokens]
@@ -109,7 +121,7 @@ class LicenseMatcher:
             if found:
                 name, saved, match = found
                 span = tokens[match.start].start(), tokens[match.stop - 1].end()
-                findings.append((name, *span, saved, match.similarity, match.differences))
+                findings.append(Finding(name, *span, saved, match.similarity, match.differences))
                 done = match.stop
         return findings
 
@@ -172,8 +184,10 @@ def _words(text: str) -> list[str]:
 
 
 def _spelled(words: list[str]) -> bytes:
+    """What the compressor sees. An endless word would push the dictionary out of its window."""
+    text = " ".join(["", *(word if len(word) <= _LONGEST_WORD else "?" for word in words), ""])
     # Zstandard stores very short inputs as they are, and finds no match in an input's last bytes.
-    return " ".join(["", *words, ""]).encode() + bytes(32)
+    return text.encode() + bytes(32)
 
 
 def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
