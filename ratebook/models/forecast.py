@@ -3,9 +3,11 @@
 The model splits an agent's yearly growth, on a log scale, into the growth of the whole market, a
 lasting drift of the agent and noise. An agent's observed drift is trusted in proportion to how much
 history it has, with the proportion estimated from the data (Bühlmann credibility).
-"""
 
-import math
+Typing errors make some steps absurd, so the estimates are robust. The market's growth is a median,
+and a step counts toward an agent's drift only up to a multiple of the median step. None is left
+out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,13 +16,15 @@ from ratebook import rules
 from ratebook.catalog import job
 from ratebook.functions.numbers import ratio
 from ratebook.operators.joins import skew_join
+from ratebook.operators.ranking import exact_median
 from ratebook.plans.residential import closing_amount
 from ratebook.plans.revisions import valued
 from ratebook.sources.tables import Source, open_tables
 from ratebook.storage.scratch import materialize
 
-# A tariff that doubles or halves within a year is taken for a typing error, not for growth.
-MAX_GROWTH = math.log(2)
+# Growth above or below the market's is winsorised at this many times its median size, which is
+# about three standard deviations of normal noise.
+WINSOR_LIMIT = 4.5
 
 
 @job
@@ -31,12 +35,9 @@ def b1_forecast(spark: SparkSession, source: Source, year: int = 2024) -> DataFr
     tariff in both `year` and the year before. Nothing from `year` on enters the model.
     """
     yearly = materialize(_yearly_tariffs(open_tables(spark, source).facts_passing(rules.B1)))
-    history = (
-        yearly.where(F.col("year") < year)
-        .withColumn("growth", F.log(ratio("amount", "prior_amount")))
-        .where(F.abs("growth") < MAX_GROWTH)
-    )
-    market = history.groupBy("year").agg(F.avg("growth").alias("market"))
+    step = F.log(ratio("amount", "prior_amount"))
+    history = yearly.where(F.col("year") < year).withColumn("growth", step)
+    market = materialize(exact_median(history, ["year"], "growth", "market"))
     latest_market = market.agg(F.max_by("market", "year")).scalar()
     growth = F.coalesce(latest_market, F.lit(0)) + F.coalesce("drift", F.lit(0))
     return (
@@ -67,11 +68,14 @@ def _yearly_tariffs(b1_facts: DataFrame) -> DataFrame:
 
 def _credible_drifts(history: DataFrame, market: DataFrame) -> DataFrame:
     """Each agent's mean growth above the market, shrunk toward 0 by how noisy that mean is."""
-    excess = F.col("growth") - F.col("market")
+    above_market = F.col("growth") - F.col("market")
+    steps = skew_join(history, market, ["year"])
+    sizes = steps.select(F.lit("all").alias("scope"), F.abs(above_market).alias("size"))
+    median_size = exact_median(sizes, ["scope"], "size", "median").first()
+    limit = F.lit(WINSOR_LIMIT * median_size.median if median_size else 0.0)
+    excess = F.greatest(-limit, F.least(above_market, limit))
     agents = materialize(
-        skew_join(history, market, ["year"])
-        .groupBy("agent_id")
-        .agg(
+        steps.groupBy("agent_id").agg(
             F.count("*").alias("years"),
             F.avg(excess).alias("mean"),
             F.var_pop(excess).alias("variance"),

@@ -1,7 +1,7 @@
 """Telling a process's type from the way it was calculated."""
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,25 +11,40 @@ from ratebook.functions.numbers import ratio
 from ratebook.functions.tariffs import days_ahead
 from ratebook.functions.text import folded
 from ratebook.models.features import in_fixed_order, upload_behaviour
+from ratebook.operators.joins import salted_join, skew_join
 from ratebook.sources.schemas import CODES, PROCESS
 from ratebook.sources.tables import Source, open_tables
 from ratebook.storage.scratch import materialize
 
-# Types are free text. The model learns the common spellings and treats rare ones as unlabelled.
-MAX_TYPES = 20
-MIN_SHARE_OF_COMMONEST = 0.01
+# Types are free text, so there may be any number of them, whereas a forest takes few classes. The
+# commonest types are a class each, and the others share as many classes again by their hash.
+# Classes only guide where the trees split; the leaves vote for the types themselves.
+OWN_CLASSES = 32
 
 # Measures of effort, which are also given relative to the agent's own average.
 EFFORT = ("facts", "lines", "most_revisions", "first_fact_lead", "uploads", "first_upload_lead")
 
+# Entropy halves a set of many classes where Gini would peel off one at a time, and fine bins let a
+# split isolate a rare one.
+FOREST = {
+    "numTrees": 20,
+    "maxDepth": 9,
+    "maxBins": 128,
+    "minInstancesPerNode": 3,
+    "impurity": "entropy",
+    "featureSubsetStrategy": "0.5",
+}
+LEAF = ("tree", "leaf")
+
 
 @job
 def process_type_prediction(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
     """Predict the type of each process from `year` on, beside the type its petitions state.
 
-    This fills in missing types and questions wrong ones. A random forest learns from the earlier
-    processes whose petitions agree on a type. It sees only facts and uploads: a full review takes
-    more uploads over a longer time, and an extraordinary one is small and off the agent's schedule.
+    This fills in missing types and questions wrong ones. A random forest learns from all earlier
+    processes whose petitions agree on a type, however rare. It sees only facts and uploads: a full
+    review takes more uploads over a longer time, and an extraordinary one is small and off the
+    agent's schedule. Each leaf that a process falls into votes for the types of its examples.
     """
     tables = open_tables(spark, source)
     described = _with_features(_processes(tables["facts"], tables["uploads"]))
@@ -38,16 +53,31 @@ def process_type_prediction(spark: SparkSession, source: Source, year: int = 202
     is_earlier = F.year("process_date") < year
     training, recent = processes.where(is_earlier), processes.where(~is_earlier)
 
-    types = _common_types(training)
-    if len(types) < 2:
-        predicted = F.lit(types[0] if types else None).cast("string")
-    else:
-        label = F.array_position(F.lit(types), F.col("stated_type")) - 1
-        forest = RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=3, seed=1)
-        examples = training.withColumn("label", label).where(F.col("label") >= 0)
-        recent = forest.fit(in_fixed_order(examples, PROCESS)).transform(recent)
-        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
-    return recent.select(*PROCESS, "stated_type", predicted.alias("predicted_type"))
+    examples, classes = _with_classes(training.where(filled("stated_type")))
+    if not classes:
+        return recent.select(
+            *PROCESS, "stated_type", F.lit(None).cast("string").alias("predicted_type")
+        )
+    learner = RandomForestClassifier(**FOREST, leafCol="leaves", seed=1)
+    forest = learner.fit(in_fixed_order(examples, PROCESS))
+
+    def in_leaves(rows: DataFrame) -> DataFrame:
+        leaves = F.posexplode(vector_to_array("leaves")).alias(*LEAF)
+        return forest.transform(rows).select(*PROCESS, "stated_type", leaves)
+
+    counts = in_leaves(examples).groupBy(*LEAF, F.col("stated_type").alias("type")).count()
+    counts = materialize(counts)
+    sizes = counts.groupBy(*LEAF).agg(F.sum("count").alias("size"))
+    # Votes are decimals, so that their sum does not depend on the order of the rows.
+    share = (F.col("count") / F.col("size")).cast("decimal(13,12)")
+    votes = materialize(skew_join(counts, sizes, LEAF).select(*LEAF, "type", share.alias("vote")))
+    return (
+        salted_join(in_leaves(recent), votes, LEAF)
+        .groupBy(*PROCESS, "stated_type", "type")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy(*PROCESS, "stated_type")
+        .agg(F.max(F.struct("votes", "type"))["type"].alias("predicted_type"))
+    )
 
 
 def _stated_types(petitions: DataFrame) -> DataFrame:
@@ -57,10 +87,13 @@ def _stated_types(petitions: DataFrame) -> DataFrame:
     return petitions.groupBy(*PROCESS).agg(agreed.alias("stated_type"))
 
 
-def _common_types(training: DataFrame) -> list[str]:
-    counts = training.where(filled("stated_type")).groupBy("stated_type").count()
-    top = counts.orderBy(F.desc("count"), "stated_type").take(MAX_TYPES)
-    return [name for name, count in top if count >= MIN_SHARE_OF_COMMONEST * top[0]["count"]]
+def _with_classes(examples: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All examples with their class as `label`, and the types that have a class of their own."""
+    counts = examples.groupBy("stated_type").count().orderBy(F.desc("count"), "stated_type")
+    commonest = [row.stated_type for row in counts.take(OWN_CLASSES)]
+    own = F.array_position(F.lit(commonest).cast("array<string>"), F.col("stated_type")) - 1
+    shared = OWN_CLASSES + F.pmod(F.xxhash64("stated_type"), F.lit(OWN_CLASSES))
+    return examples.withColumn("label", F.when(own >= 0, own).otherwise(shared)), commonest
 
 
 def _processes(facts: DataFrame, uploads: DataFrame) -> DataFrame:

@@ -62,6 +62,18 @@ def test_forecast_follows_each_agents_steady_growth(spark, source_of):
     assert dict(rows.collect()) == pytest.approx({7: 1464.1, 8: 2073.6})
 
 
+def test_forecast_follows_a_market_that_triples_and_shrugs_off_a_unit_slip(spark, source_of):
+    tariffs = {agent: [100, 300, 900, 2700, 1] for agent in range(5)}
+    tariffs[0][0] *= 1000
+    facts = [
+        b1_fact(amount, agent_id=agent, process_date=april(year))
+        for agent, amounts in tariffs.items()
+        for year, amount in enumerate(amounts, start=2020)
+    ]
+    rows = b1_forecast(spark, source_of(facts=facts)).collect()
+    assert [row.predicted_amount for row in rows] == pytest.approx([8100] * 5)
+
+
 def test_forecast_without_history_repeats_last_year(spark, source_of):
     facts = [b1_fact(500, process_date=april(2023)), b1_fact(600, process_date=april(2024))]
     assert bag(b1_forecast(spark, source_of(facts=facts))) == {(7, 500, 600, 500.0): 1}
@@ -101,6 +113,23 @@ def test_type_prediction_beats_the_commonest_type_without_seeing_its_year(spark,
     assert bag(blind.drop("stated_type")) == bag(predictions.drop("stated_type"))
 
 
+def test_rare_types_and_more_types_than_classes_are_predicted(spark, source_of):
+    # A process of type n has n + 1 facts and as many uploads. The last type is under 1% of them.
+    earlier = [0] * 600 + [*range(1, 39)] * 8 + [39] * 6
+    examples = [(2023, kind) for kind in earlier] + [(2024, kind) for kind in range(40)]
+    facts, uploads, petitions = [], [], []
+    for agent, (year, kind) in enumerate(examples):
+        process = {"agent_id": agent, "process_date": april(year)}
+        time = dt.datetime(year, 4, 1)
+        facts += [fact(registered_at=time, **process)] * (kind + 1)
+        uploads += [upload(1, time, **process)] * (kind + 1)
+        petitions.append(petition(process_type=f"type {kind}", **process))
+    rows = process_type_prediction(
+        spark, source_of(facts=facts, uploads=uploads, petitions=petitions)
+    )
+    assert bag(rows, "stated_type", "predicted_type") == {(f"type {n}",) * 2: 1 for n in range(40)}
+
+
 def test_type_is_stated_only_if_the_petitions_agree(spark, source_of):
     facts = [fact(), *(fact(agent_id=agent, process_date=april(2024)) for agent in (1, 2, 3))]
     types = [(1, "Revisão"), (1, "REVISÃO "), (1, None), (2, "Revisão"), (2, "Reajuste")]
