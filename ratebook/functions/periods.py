@@ -6,7 +6,7 @@ ranges themselves, whereas a test on `year(date)` has to read every row.
 
 import datetime as dt
 from collections.abc import Iterable
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,24 +15,47 @@ from ratebook.functions.logic import any_of
 
 MONTHS = range(1, 13)
 
+# The `around_*` tests bridge their narrowest gaps until they consist of this many ranges.
+MAX_RANGES = 64
+
 
 def in_months(date: str, months: Iterable[tuple[int, int]]) -> Column:
     """True for dates in any of the `(year, month)` pairs. Impossible pairs match nothing."""
-    numbers = {
-        12 * year + month - 1
-        for year, month in months
-        if month in MONTHS and dt.MINYEAR <= year <= dt.MAXYEAR
-    }
-    column = F.col(date)
-    return any_of(
-        (column >= _first_day(first)) & (column < _first_day(last + 1))
-        for first, last in _runs(numbers)
-    )
+    return _in_month_runs(date, _runs(_month_numbers(months)))
 
 
 def in_years(date: str, years: Iterable[int]) -> Column:
     """True for dates in any of the years."""
-    return in_months(date, ((year, month) for year in years for month in MONTHS))
+    return in_months(date, whole_years(years))
+
+
+def around_months(date: str, months: Iterable[tuple[int, int]]) -> Column:
+    """A test of bounded size that is true at least where `in_months` is."""
+    return _in_month_runs(date, _bridged(_runs(_month_numbers(months))))
+
+
+def around_years(year: str, years: Iterable[int]) -> Column:
+    """A test of bounded size on a year column that is true at least for the given years.
+
+    A year at either end of the calendar stands for all that lie beyond it.
+    """
+    return any_of(
+        ((F.col(year) >= first) | (first <= dt.MINYEAR))
+        & ((F.col(year) <= last) | (last >= dt.MAXYEAR))
+        for first, last in _bridged(_runs(set(years)))
+    )
+
+
+def whole_years(years: Iterable[int]) -> Iterable[tuple[int, int]]:
+    """The `(year, month)` pairs of these years."""
+    return ((year, month) for year in years for month in MONTHS)
+
+
+def checked_month(month: int) -> int:
+    """A month that a caller gave, if there is such a month."""
+    if month not in MONTHS:
+        raise ValueError(f"month must be from 1 to 12, not {month!r}")
+    return month
 
 
 def previous_year(year: Column | str) -> Column:
@@ -50,6 +73,32 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12), F.pmod(number, 12) + 1, F.lit(1))
 
 
+def _month_numbers(months: Iterable[tuple[int, int]]) -> set[int]:
+    return {
+        12 * year + month - 1
+        for year, month in months
+        if month in MONTHS and dt.MINYEAR <= year <= dt.MAXYEAR
+    }
+
+
+def _in_month_runs(date: str, runs: Iterable[tuple[int, int]]) -> Column:
+    column = F.col(date)
+    return any_of(
+        (column >= _first_day(first)) & (column < _first_day(last + 1)) for first, last in runs
+    )
+
+
+def _bridged(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most `MAX_RANGES` runs that cover the given ones, keeping the widest gaps."""
+    runs = list(runs)
+    if not runs:
+        return []
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(runs)]
+    kept = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
+    ends = [runs[0][0], *(end for gap in kept for end in gap), runs[-1][1]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _runs(numbers: Iterable[int]) -> Iterable[tuple[int, int]]:
     """The first and last member of each stretch of consecutive numbers."""
     for _, members in groupby(enumerate(sorted(numbers)), key=lambda pair: pair[1] - pair[0]):

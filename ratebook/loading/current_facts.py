@@ -1,12 +1,15 @@
 """A stored table of each line's current amount, kept up to date from batches of facts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratebook.catalog import job
 from ratebook.functions.numbers import AMOUNT_TYPE
+from ratebook.operators.joins import skew_join
 from ratebook.plans.revisions import current_amounts, valued
-from ratebook.sources.schemas import CODE_COLUMNS, PROCESS_COLUMNS, Table
+from ratebook.sources.schemas import CODE_COLUMNS, LINE, PROCESS, PROCESS_COLUMNS, Table
 from ratebook.sources.tables import Source, open_tables
+from ratebook.storage.scratch import materialize
 from ratebook.storage.store import Change, TableStore
 
 CURRENT_FACTS = Table(
@@ -15,11 +18,28 @@ CURRENT_FACTS = Table(
 )
 
 
-def merged_lines(store: TableStore, facts: DataFrame) -> tuple[DataFrame, set[str] | None]:
-    """The buckets of `current_facts` that a batch touches, and their lines after merging it."""
+def current_facts_store(spark: SparkSession, target: str) -> TableStore:
+    """The store that `upsert_current_facts` keeps."""
+    folds = {CURRENT_FACTS.name: current_amounts}
+    return TableStore(spark, target, [CURRENT_FACTS], "process_date", ["agent_id"], folds=folds)
+
+
+def merged_lines(store: TableStore, facts: DataFrame) -> DataFrame:
+    """The lines of a batch's processes after merging it, and whether each has `changed`."""
     batch = valued(facts).selectExpr(*CURRENT_FACTS.columns)
-    buckets = store.buckets_of(batch)
-    return current_amounts(batch.unionByName(store.read(CURRENT_FACTS.name, buckets))), buckets
+    if not store.version:
+        return current_amounts(batch).withColumn("changed", F.lit(True))
+    touched = materialize(batch.select(*PROCESS).distinct())
+    stored = store.read_layers(CURRENT_FACTS.name, store.buckets_of(touched))
+    stored = skew_join(stored, touched, PROCESS, "left_semi")
+    # On a tie the stored revision wins, so a replayed batch changes nothing.
+    return (
+        batch.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy(*LINE)
+        .agg(F.max(F.struct("registered_at", "amount", "is_stored")).alias("top"))
+        .selectExpr(*LINE, "top.amount", "top.registered_at", "NOT top.is_stored AS changed")
+    )
 
 
 @job
@@ -27,9 +47,10 @@ def upsert_current_facts(spark: SparkSession, source: Source, target: str) -> Da
     """Merge a batch of new, revised or replayed facts into the stored current amounts.
 
     New lines are inserted, and a stored line changes only for a newer revision. Batches may
-    therefore come in any order and any number of times. Returns the stored table.
+    therefore come in any order and any number of times. Only the lines that change are written.
+    Returns the stored table.
     """
-    store = TableStore(spark, target, [CURRENT_FACTS], cluster_by="process_date")
-    lines, buckets = merged_lines(store, open_tables(spark, source)["facts"])
-    store.commit(Change(replace={CURRENT_FACTS.name: lines}, buckets=buckets))
+    store = current_facts_store(spark, target)
+    lines = merged_lines(store, open_tables(spark, source)["facts"])
+    store.commit(Change(append={CURRENT_FACTS.name: lines.where("changed").drop("changed")}))
     return store.read(CURRENT_FACTS.name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.logic import filled
 from ratebook.operators.joins import salted_join, union_all
 from ratebook.operators.ordered import with_previous
+from ratebook.storage.scratch import materialize
 
 
 def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -16,19 +17,21 @@ def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: st
     Among entries of one time the greatest wins, comparing their columns from left to right. A row
     without such an entry, or with a null key or time, gets nulls.
 
-    The search runs on a timeline of the distinct times of both sides, and its answers return to
-    the rows through an equi-join. No row is ever paired with more than one entry.
+    The search runs on a stored timeline of the distinct times of both sides, and its answers return
+    to the rows through an equi-join. So `rows` is read twice, and no row is ever paired with more
+    than one entry.
     """
     moment = [*keys, time]
     payload = [name for name in history.columns if name not in moment]
     entries = history.select(*moment, F.struct(*payload).alias("_entry"))
-    timeline = (
-        union_all([rows.select(*moment).distinct(), entries])
-        .where(filled(*moment))
+    timeline = materialize(
+        union_all([rows.select(*moment).groupBy(*moment).count(), entries])
         .groupBy(*moment)
-        .agg(F.max("_entry").alias("_entry"))
+        .agg(F.max("_entry").alias("_entry"), F.sum("count").alias("count"))
     )
-    in_force = with_previous(timeline, keys, [time], F.col("_entry"), "_earlier").select(
+    known = timeline.where(filled(*moment)).drop("count")
+    in_force = with_previous(known, keys, [time], F.col("_entry"), "_earlier").select(
         *moment, F.coalesce("_entry", "_earlier").alias("_entry")
     )
-    return salted_join(rows, in_force, moment, "left").select(*rows.columns, "_entry.*")
+    joined = salted_join(rows, in_force, moment, "left", key_counts=timeline)
+    return joined.select(*rows.columns, "_entry.*")

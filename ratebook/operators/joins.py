@@ -15,8 +15,10 @@ HOT_KEY_SAMPLE = 0.001
 MIN_SIGHTINGS = 10
 MAX_HOT_KEYS = 128
 
-# A hot key is cut into pieces of this part of an even partition, so that pieces may share a task.
-PIECE_SIZE = 0.25
+# A key is hot if it fills this part of an even partition. Its pieces are far smaller, because they
+# are placed by hash and several of them will share a task.
+HOT_SIZE = 1 / 4
+PIECE_SIZE = 1 / 32
 
 
 def skew_join(
@@ -36,17 +38,24 @@ def skew_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A `skew_join` for `rows` in which a hot key may consist of copies of one row.
 
     Spark detects skew by compressed size, and copies compress to almost nothing. So unless `lookup`
     is small enough to be broadcast, hot keys are found by counting rows. Their rows are spread over
     several salts, and their `lookup` rows repeated for each. Unmatched `lookup` rows are not kept.
+    A caller that has already counted `rows` by `keys` saves a scan by passing each key's `count`.
     """
     if will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    pieces = _pieces_of_hot_keys(rows, keys)
+    if key_counts is None:
+        key_counts = rows.select(*keys, F.lit(1).alias("count")).sample(HOT_KEY_SAMPLE, seed=1)
+    pieces = _pieces_of_hot_keys(key_counts, keys)
     if not pieces:
         return skew_join(rows, lookup, keys, how)
     by_hash = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
@@ -59,16 +68,33 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
+    """An inner join on keys with few values, whose result is far larger than either side.
+
+    Spark sizes tasks by their input, so it would leave such a join to a single one. Here `rows` are
+    dealt over all partitions by `owner`, and each partition gets its own copy of `lookup`. Nothing
+    has to be broadcast, and all the result rows of one owner lie in one partition.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_part", F.pmod(F.hash(owner), F.lit(partitions)))
+    copied = lookup.repartition(partitions, *lookup.columns).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1)))
+    )
+    dealt, copied = (side.repartitionById(partitions, "_part") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), ["_part", *keys]).drop("_part")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _pieces_of_hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many pieces each hot key should be cut, by the key's hash."""
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(HOT_KEY_SAMPLE, seed=1)
-    sightings = sample.rollup("hash").count().where(F.col("count") >= MIN_SIGHTINGS)
-    counts = dict(sightings.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    even_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    piece = max(PIECE_SIZE * even_partition, 1)
-    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+    hashed = key_counts.select(F.xxhash64(*keys).alias("hash"), "count")
+    sightings = hashed.rollup("hash").agg(F.sum("count").alias("count"))
+    hottest = sightings.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"))
+    counts = dict(hottest.take(MAX_HOT_KEYS + 1))
+    even_partition = counts.pop(None, 0) / shuffle_partitions(key_counts.sparkSession)
+    hot, piece = (max(size * even_partition, 1) for size in (HOT_SIZE, PIECE_SIZE))
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > hot}

@@ -25,6 +25,7 @@ from ratebook.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 8
 MAX_CUTS = 65_535
+MAX_CUT_BYTES = 16 << 20
 NODE_WIDTH = 64
 
 # A group with fewer cut points stays whole.
@@ -71,7 +72,7 @@ def _scan(
 ) -> DataFrame:
     """Add `running` over the segment's earlier rows (`_inside`) and earlier segments (`_carried`).
 
-    All broadcasts are bounded by the number of cut points, whatever the size of the table.
+    Only cut points are broadcast, and they are bounded in number and in bytes.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     cut_count = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
@@ -87,24 +88,30 @@ def _scan(
         .withColumn("_carried", running("_value").over(_earlier(["_group"], ["_segment"])))
         .drop("_value")
     )
-    inside = running("_value").over(_earlier([*keys, "_segment"], order))
+    # The window and the join share one shuffle and one sort, which a leading number speeds up.
+    segment, route = ["_route", "_group", "_segment"], F.xxhash64("_group", "_segment")
     return (
         _with_segment(placed, cuts, cut_count)
-        .drop("_group", "_position")
-        .withColumn("_inside", inside)
-        .withColumn("_group", group)
-        .join(F.broadcast(carried), ["_group", "_segment"], "left")
+        .drop("_position")
+        .withColumn("_route", route)
+        .withColumn("_inside", running("_value").over(_earlier(segment, order)))
+        .join(carried.withColumn("_route", route), segment, "left")
     )
 
 
 def _cut_points(placed: DataFrame, cut_count: int, one_in: int) -> DataFrame:
-    """The sorted cut points of each large group; at most `cut_count` over all groups."""
+    """The sorted cut points of each large group; at most `cut_count` and `MAX_CUT_BYTES` in all."""
+    size = F.octet_length(F.struct("_group", "_position").cast("string"))
+    # The constant key says that these few rows are meant to be in one task.
+    bytes_so_far = F.sum(size).over(Window.partitionBy(F.col("_hash") * 0).orderBy("_hash"))
     lowest_hashes = -(2**63) + 2**64 // one_in
     return (
         placed.select(F.xxhash64("_group", "_position").alias("_hash"), "_group", "_position")
         .where(F.col("_hash") < lowest_hashes)
         .orderBy("_hash", "_group", "_position")
         .limit(cut_count)
+        .withColumn("_bytes", bytes_so_far)
+        .where(F.col("_bytes") <= MAX_CUT_BYTES)
         # Spark computes a shuffle once, however many parts of the plan read it.
         .repartition("_group")
         .groupBy("_group")

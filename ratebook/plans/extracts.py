@@ -17,10 +17,10 @@ from ratebook import rules
 from ratebook.catalog import job
 from ratebook.functions import tariffs
 from ratebook.functions.logic import fails, filled
-from ratebook.functions.periods import MONTHS, previous_year
+from ratebook.functions.periods import checked_month, previous_year
+from ratebook.operators.joins import fan_out_join, salted_join
 from ratebook.operators.latest import latest_in_lookback, latest_per_group
-from ratebook.plans.requests import for_each_slot
-from ratebook.session import shuffle_partitions
+from ratebook.plans.requests import AGENT_MONTH, for_each_slot, listed_slots
 from ratebook.sources.schemas import CODES, PROCESS
 from ratebook.sources.tables import Source, Tables, open_tables
 
@@ -68,7 +68,7 @@ def b1_resolutions(spark: SparkSession, source: Source, exact_text: bool = False
     not an ordinary one. A request's rows are distinct and come in order of agent name.
     """
     rows = b1_list_by_request(open_tables(spark, source), exact_text)
-    return rows.orderBy("request_id", "agent_name")
+    return rows.sortWithinPartitions("request_id", "agent_name")
 
 
 @job
@@ -100,13 +100,24 @@ def period_extract(
     spark: SparkSession, source: Source, year: int = 2023, month: int = 7
 ) -> DataFrame:
     """Extract one month's facts as `process_facts` does, but for all agents."""
-    if month not in MONTHS:
-        raise ValueError(f"month must be from 1 to 12, not {month!r}")
-    tables = open_tables(spark, source)
-    facts = tables.in_months("facts", [(year, month)]).where(tables.profiles.passes(rules.GENERAL))
+    period, tables = (year, checked_month(month)), open_tables(spark, source)
+    facts = tables.in_months("facts", [period]).where(tables.profiles.passes(rules.GENERAL))
     return with_recoded_units(facts).select(*_fact_columns())
 
 
+def reported_facts(tables: Tables) -> DataFrame:
+    """From one scan, the facts that the two fact blocks and the B1 list need."""
+    passes = tables.profiles.passes
+    for_b1_list = passes(rules.B1) & tariffs.is_on_b1_list()
+    for_slots = tables.may_be_requested("facts") & (passes(rules.GENERAL) | passes(rules.FINANCIAL))
+    facts = tables.in_requested_years("facts", THIS_OR_LAST_YEAR).where(for_slots | for_b1_list)
+    listed = listed_slots(tables["requests"]).select(*AGENT_MONTH, F.lit(True).alias("is_listed"))
+    matched = salted_join(
+        facts.select("*", *process_month_keys()), listed.distinct(), AGENT_MONTH, "left"
+    )
+    return matched.where(F.col("is_listed") | for_b1_list).select(*facts.columns)
+
+
 def process_facts_of(
     facts: DataFrame, requests: DataFrame, recodes: Mapping[int, int] = rules.CONSUMER_UNIT_RECODES
 ) -> DataFrame:
@@ -185,11 +196,12 @@ def recent_b1_facts(tables: Tables) -> DataFrame:
 def b1_list_by_request(
     tables: Tables, exact_text: bool = False, served: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of `b1_resolutions` in no order, without those that `served` request rows have got.
+    """The rows of `b1_resolutions`, unsorted, without those that `served` request rows have got.
 
     The result grows as requests times agents, so it is made distinct before that fan-out. A request
     that states two years could still get a row through both. To prevent it, requests are matched
-    once per process year, through the first requested year that looks at it.
+    once per process year, through the first requested year that looks at it. All rows of a request
+    lie in one partition.
     """
     wanted = _process_years(tables["requests"], "wanted_from")
     is_due = F.col("wanted_from") <= F.col("serves_until")
@@ -197,10 +209,8 @@ def b1_list_by_request(
         wanted = wanted.join(_process_years(served, "served_from"), ["request_id", "year"], "left")
         is_due &= fails(F.col("served_from") <= F.col("serves_until"))
     b1_list = _b1_list(tables, exact_text)
-    # A fixed number of partitions, since the requests are small but their fan-out is not.
-    spread = wanted.repartition(shuffle_partitions(tables.spark), "request_id")
-    columns = b1_list.drop("serves_until").columns
-    return spread.join(b1_list, "year").where(is_due).select("request_id", *columns)
+    matched = fan_out_join(wanted, b1_list, ["year"], owner="request_id")
+    return matched.where(is_due).select("request_id", *b1_list.drop("serves_until").columns)
 
 
 def _b1_list(tables: Tables, exact_text: bool) -> DataFrame:

@@ -178,24 +178,20 @@ def component_variation(spark: SparkSession, source: Source) -> DataFrame:
     An item is the total of the reported lines of one nature, `det1` and unit. The change is
     relative to the size of the prior total, so a shrinking credit shows as a rise.
     """
-    facts = valued(open_tables(spark, source).facts_passing(rules.GENERAL))
-    # Scanning the facts again for their dates is cheaper than resolving the lines twice.
-    return item_variation(current_amounts(facts), processes=facts)
+    return item_variation(current_amounts(open_tables(spark, source).facts_passing(rules.GENERAL)))
 
 
-def item_variation(lines: DataFrame, processes: DataFrame) -> DataFrame:
-    """The rows of `component_variation` for current lines, given any rows of their processes."""
+def item_variation(lines: DataFrame) -> DataFrame:
+    """The rows of `component_variation` for the given current lines, which are read once."""
+    totals = materialize(lines.groupBy(*PROCESS, *ITEM).agg(F.sum("amount").alias("total")))
     year = F.year("process_date")
-    prior_dates = processes.groupBy("agent_id", (year + 1).alias("year")).agg(
+    prior_dates = totals.groupBy("agent_id", (year + 1).alias("year")).agg(
         F.max("process_date").alias("prior_date")
     )
     # One row per date, so the calendar bounds the window.
     year_before = Window.partitionBy("agent_id", *ITEM).orderBy("year").rangeBetween(-1, -1)
-    items = (
-        lines.groupBy(*PROCESS, *ITEM)
-        .agg(F.sum("amount").alias("total"))
-        .withColumn("year", year)
-        .withColumn("last_seen", F.max(F.struct("process_date", "total")).over(year_before))
+    items = totals.withColumn("year", year).withColumn(
+        "last_seen", F.max(F.struct("process_date", "total")).over(year_before)
     )
     on_prior_date = F.col("last_seen.process_date") == F.col("prior_date")
     return (

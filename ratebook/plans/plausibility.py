@@ -66,7 +66,13 @@ def amount_outliers(
 
     These are mostly unit slips, such as a figure typed in thousands.
     """
-    lines = current_amounts(open_tables(spark, source)["facts"])
+    return outlying_lines(current_amounts(open_tables(spark, source)["facts"]), factor, min_lines)
+
+
+def outlying_lines(
+    lines: DataFrame, factor: int = OUTLIER_FACTOR, min_lines: int = MIN_SERIES_LINES
+) -> DataFrame:
+    """The rows of `amount_outliers` for the given current lines."""
     return (
         with_scale_check(lines, factor, min_lines)
         .where(filled("direction"))
@@ -81,7 +87,11 @@ def process_line_turnover(spark: SparkSession, source: Source) -> DataFrame:
     Many dropped lines suggest that something was forgotten, and many unchanged ones that amounts
     were copied over.
     """
-    lines = current_amounts(open_tables(spark, source).facts_passing(rules.GENERAL))
+    return line_turnover(current_amounts(open_tables(spark, source).facts_passing(rules.GENERAL)))
+
+
+def line_turnover(lines: DataFrame) -> DataFrame:
+    """The rows of `process_line_turnover` for the given current lines."""
     # A line continues the previous process exactly if it was last seen on that date, and no line
     # can have been seen later. So only the lines with the latest `seen_on` need to be kept apart.
     processes = (

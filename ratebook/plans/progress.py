@@ -9,7 +9,15 @@ from ratebook.functions import tariffs
 from ratebook.functions.logic import all_of, fails, filled
 from ratebook.operators.joins import skew_join, union_all
 from ratebook.plans import extracts
-from ratebook.plans.requests import AGENT_MONTH, AGENT_YEAR, SLOT, listed_slots, requested_years
+from ratebook.plans.requests import (
+    AGENT_MONTH,
+    AGENT_YEAR,
+    SLOT,
+    VALID,
+    listed_slots,
+    requested_years,
+    validate,
+)
 from ratebook.sources.schemas import PROCESS, SOURCE_TABLES
 from ratebook.sources.tables import Source, Tables, open_tables
 
@@ -98,7 +106,11 @@ def process_register(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def unrequested_processes(spark: SparkSession, source: Source) -> DataFrame:
-    """Find calculations that no report shows, because no request lists their agent and month."""
+    """Find calculations that no stored report shows, and say why.
+
+    The `reason` is `not_requested` if no request lists their agent and month, and
+    `request_rejected` if only invalid ones do.
+    """
     tables = open_tables(spark, source)
     calculated = (
         tables.facts_passing(rules.GENERAL)
@@ -106,11 +118,18 @@ def unrequested_processes(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*PROCESS)
         .agg(F.count("*").alias("fact_rows"), F.max("registered_at").alias("updated_at"))
     )
-    requested = listed_slots(tables["requests"]).select(*AGENT_MONTH).distinct()
+    statuses = validate(tables["requests"]).select("request_id", "status")
+    requested = (
+        skew_join(listed_slots(tables["requests"]), statuses, ["request_id"])
+        .groupBy(*AGENT_MONTH)
+        .agg(F.bool_or(F.col("status") == VALID).alias("is_served"))
+    )
+    reason = F.when(F.isnull("is_served"), "not_requested").otherwise("request_rejected")
     return (
         calculated.select("*", *extracts.process_month_keys())
-        .join(requested, list(AGENT_MONTH), "left_anti")
-        .drop(*AGENT_MONTH)
+        .join(requested, list(AGENT_MONTH), "left")
+        .where(fails(F.col("is_served")))
+        .select(*calculated.columns, reason.alias("reason"))
     )
 
 

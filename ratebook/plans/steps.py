@@ -13,7 +13,7 @@ from ratebook import rules
 from ratebook.catalog import job
 from ratebook.functions import tariffs
 from ratebook.functions.numbers import whole_number
-from ratebook.functions.periods import previous_year
+from ratebook.functions.periods import checked_month, previous_year
 from ratebook.operators.joins import salted_join, skew_join
 from ratebook.operators.latest import group_max, latest_per_group
 from ratebook.plans import extracts
@@ -66,7 +66,7 @@ def facts_of_period(
     tables = open_tables(spark, source)
     if month is None:
         return tables.in_years("facts", [year])
-    return tables.in_months("facts", [(year, month)])
+    return tables.in_months("facts", [(year, checked_month(month))])
 
 
 @job

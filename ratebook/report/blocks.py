@@ -7,6 +7,7 @@ from ratebook.plans import extracts
 from ratebook.session import run_for_each
 from ratebook.sources.schemas import CODE_COLUMNS, Table
 from ratebook.sources.tables import Tables
+from ratebook.storage.scratch import materialize
 
 _SLOT_COLUMNS = {"request_id": "bigint", "slot": "int"}
 _AGENT_COLUMNS = {
@@ -95,6 +96,11 @@ _SLOT_EXTRACTS = {
 }
 
 
+def order_within_request(name: str) -> str:
+    """The column by which a block lists a request's rows."""
+    return "agent_name" if name == B1_RESOLUTIONS.name else "slot"
+
+
 def build_block(tables: Tables, name: str, served: DataFrame | None = None) -> DataFrame:
     """One block for all requests, lazy and unordered.
 
@@ -107,6 +113,7 @@ def build_block(tables: Tables, name: str, served: DataFrame | None = None) -> D
 
 
 def build_blocks(tables: Tables, served: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All seven blocks, by name."""
+    """All seven blocks, by name. The three that show facts share one scan of them."""
     tables = tables.checked().with_filters_loaded()
+    tables = tables.replacing(facts=materialize(extracts.reported_facts(tables)))
     return run_for_each(tables.spark, BLOCKS, lambda name: build_block(tables, name, served))

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from ratebook.catalog import job
 from ratebook.operators.joins import union_all
-from ratebook.report.blocks import AGENT_PETITIONS, B1_RESOLUTIONS, BLOCKS, build_blocks
+from ratebook.report.blocks import (
+    AGENT_PETITIONS,
+    B1_RESOLUTIONS,
+    BLOCKS,
+    build_blocks,
+    order_within_request,
+)
 from ratebook.session import run_for_each
 from ratebook.sources.tables import Source, open_tables
 from ratebook.storage.csv_files import read_csv, write_csv
@@ -16,7 +22,11 @@ FORMATS = ("parquet", "csv")
 
 
 class Export:
-    """One folder of files per block. Each export supersedes the one before as a whole."""
+    """One folder of files per block. Each export supersedes the one before as a whole.
+
+    A file holds its rows by request and in the order of the agent list. A very large request is
+    spread over several files.
+    """
 
     def __init__(self, spark: SparkSession, location: str, file_format: str):
         if file_format not in FORMATS:
@@ -28,12 +38,8 @@ class Export:
     def write(self, source: Source) -> None:
         """Export the blocks of all requests in `source`, whether valid or not."""
         blocks = build_blocks(open_tables(self._spark, source))
-        b1_list = blocks[B1_RESOLUTIONS.name]
-        blocks[B1_RESOLUTIONS.name] = b1_list.orderBy("request_id", "agent_name")
         with self.versions.next_version() as folder:
-            run_for_each(
-                self._spark, blocks, lambda name: self._save(blocks[name], f"{folder}/{name}")
-            )
+            run_for_each(self._spark, blocks, lambda name: self._save(name, blocks[name], folder))
 
     def read(self, name: str) -> DataFrame:
         """A block of the latest export, read against its declared schema."""
@@ -42,11 +48,14 @@ class Export:
             return read_csv(self._spark, path, schema)
         return self._spark.read.schema(schema).parquet(path)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _save(self, name: str, rows: DataFrame, folder: str) -> None:
+        # The B1 list is made request by request, and needs no further shuffle.
+        together = rows if name == B1_RESOLUTIONS.name else rows.hint("rebalance", "request_id")
+        ordered = together.sortWithinPartitions("request_id", order_within_request(name))
         if self._is_csv:
-            write_csv(rows, path)
+            write_csv(ordered, f"{folder}/{name}")
         else:
-            rows.write.parquet(path)
+            ordered.write.parquet(f"{folder}/{name}")
 
 
 @job

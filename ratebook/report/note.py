@@ -11,6 +11,7 @@ from ratebook.operators.joins import skew_join, union_all
 from ratebook.plans import extracts, financial, residential
 from ratebook.plans.requests import AGENT_MONTH, VALID, listed_slots, with_status
 from ratebook.plans.revisions import current_amounts
+from ratebook.sources.labels import CodeLabels
 from ratebook.sources.tables import Source, Tables, open_tables
 from ratebook.storage.scratch import materialize
 
@@ -22,6 +23,7 @@ CELLS = {
     "prior_value": TOTAL_TYPE,
     "percent": "double",
     "remark": "string",
+    "label": "string",
 }
 CHART_SECTIONS = ("b1_history", "top_financial_components")
 
@@ -42,6 +44,8 @@ def technical_note_dataset(spark: SparkSession, source: Source) -> DataFrame:
     top_financial_components   chart: the weightiest components, with their shares in percent
     financial_by_tariff_group  totals over all listed agents, so without an agent_id
     network_tariffs            the tariffs paid to other agents, with their year (remark)
+
+    If the source has a `code_labels` table, `label` gives the codes of an item in words.
     """
     tables = open_tables(spark, source).checked()
     valid = with_status(tables["requests"]).where(F.col("status") == VALID).drop("status")
@@ -53,13 +57,15 @@ def technical_note_dataset(spark: SparkSession, source: Source) -> DataFrame:
     b1_only = tables.replacing(facts=materialize(tables.facts_passing(rules.B1)))
     reported = lines.where(tables.profiles.passes(rules.GENERAL))
     components = lines.where(tables.profiles.passes(rules.FINANCIAL))
+    labels = CodeLabels(tables)
 
+    by_process = _process_sections(reported, components, labels)
     sections = [
         _yearly_sections(b1_only).join(listed, ["agent_id", "req_year"]),
-        _process_sections(reported, components).join(listed, ["agent_id", "req_year", "req_month"]),
+        by_process.join(listed, ["agent_id", "req_year", "req_month"]),
         _history(b1_only, listed),
         _headline(b1_only),
-        _tariff_group_totals(components, tables["requests"]),
+        _tariff_group_totals(components, tables["requests"], labels),
     ]
     kind = F.when(F.col("section").isin(*CHART_SECTIONS), "chart").otherwise("table")
     note = union_all(sections).withColumn("kind", kind)
@@ -107,7 +113,7 @@ def _yearly_sections(tables: Tables) -> DataFrame:
     ).distinct()
 
 
-def _process_sections(reported: DataFrame, components: DataFrame) -> DataFrame:
+def _process_sections(reported: DataFrame, components: DataFrame, labels: CodeLabels) -> DataFrame:
     """The sections about one process, from its reported and its financial lines."""
     keys = ["agent_id", *extracts.process_month_keys()]
     variation = _section(
@@ -126,11 +132,10 @@ def _process_sections(reported: DataFrame, components: DataFrame) -> DataFrame:
         percent=100 * F.col("share"),
         remark="position",
     )
+    items = labels.describe(financial.item_variation(reported), financial.ITEM)
+    weightiest = labels.describe(financial.weightiest_components(components), ["det3"])
     return union_all(
-        [
-            financial.item_variation(reported, processes=reported).select(*keys, *variation),
-            financial.weightiest_components(components).select(*keys, *top),
-        ]
+        [items.select(*keys, *variation, "label"), weightiest.select(*keys, *top, "label")]
     )
 
 
@@ -158,10 +163,12 @@ def _headline(tables: Tables) -> DataFrame:
     return changes.select("request_id", "agent_id", *cells).distinct()
 
 
-def _tariff_group_totals(components: DataFrame, requests: DataFrame) -> DataFrame:
+def _tariff_group_totals(
+    components: DataFrame, requests: DataFrame, labels: CodeLabels
+) -> DataFrame:
     crosstab = financial.tariff_group_crosstab(components, requests).drop("agent_count")
     totals = crosstab.unpivot(["request_id", "det3"], None, "heading", "amount").dropna()
     item = F.format_string("component %d, %s", "det3", "heading")
-    return totals.select(
-        "request_id", *_section("financial_by_tariff_group", item=item, value="amount")
+    return labels.describe(totals, ["det3"]).select(
+        "request_id", *_section("financial_by_tariff_group", item=item, value="amount"), "label"
     )

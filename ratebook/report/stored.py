@@ -13,7 +13,11 @@ from ratebook.report.blocks import BLOCKS, build_blocks
 from ratebook.sources.schemas import REQUESTS
 from ratebook.sources.tables import Source, Tables, open_tables
 from ratebook.storage.scratch import materialize, scratch_folder
-from ratebook.storage.store import Change, TableStore
+from ratebook.storage.store import DEFAULT_BUCKETS, Change, TableStore
+
+# A resubmission rewrites the buckets of its requests, so a rebuild sizes them by the request rows.
+REQUEST_ROWS_PER_BUCKET = 50_000
+MAX_BUCKETS = 4096
 
 
 class Report:
@@ -41,7 +45,9 @@ class Report:
 
     def rebuild(self, tables: Tables) -> None:
         """Replace the whole report with the answers to the requests in `tables`."""
-        self.store.commit(Change(replace=_answers(tables)))
+        answers = _answers(tables)
+        wanted = DEFAULT_BUCKETS + answers[REQUESTS.name].count() // REQUEST_ROWS_PER_BUCKET
+        self.store.commit(Change(replace=answers, bucket_count=min(wanted, MAX_BUCKETS)))
 
     def resubmit(self, tables: Tables) -> None:
         """Replace the requests in `tables`, or add them, leaving all others as they are.

@@ -59,13 +59,17 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def check(self, rows: DataFrame) -> DataFrame:
-        """Return `rows` if it has every declared column with its type. Extra columns may exist."""
+    def check(self, rows: DataFrame, timed_dates: bool = True) -> DataFrame:
+        """Return `rows` if it has every declared column with its type. Extra columns may exist.
+
+        With `timed_dates`, a date may carry a time of day. It is then matched and grouped whole.
+        """
         found = dict(rows.dtypes)
         problems = [
             f"{name} is {found[name]}, expected {kind}" if name in found else f"{name} is missing"
             for name, kind in self.columns.items()
             if found.get(name) != kind
+            and not (timed_dates and (kind, found.get(name)) == ("date", "timestamp_ntz"))
         ]
         if problems:
             raise SchemaError(f"table {self.name}: " + "; ".join(problems))
@@ -171,10 +175,12 @@ REQUESTS = Table(
     },
 )
 CODE_PROFILES = Table("code_profiles", {"profile": "string", "dimension": "string", "code": "int"})
+CODE_LABELS = Table("code_labels", {"dimension": "string", "code": "int", "label": "string"})
 
 # The six tables that come from the tariff database.
 SOURCE_TABLES = {
     table.name: table
     for table in (FACTS, UPLOADS, ACTS, APPLIED_TARIFFS, PETITIONS, NETWORK_TARIFFS)
 }
-INPUT_TABLES = {**SOURCE_TABLES, REQUESTS.name: REQUESTS, CODE_PROFILES.name: CODE_PROFILES}
+REPORT_INPUTS = {**SOURCE_TABLES, REQUESTS.name: REQUESTS, CODE_PROFILES.name: CODE_PROFILES}
+INPUT_TABLES = {**REPORT_INPUTS, CODE_LABELS.name: CODE_LABELS}

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Collection, Iterable, Mapping
 from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.logic import filled
-from ratebook.functions.periods import in_months
+from ratebook.functions.periods import around_months, around_years, in_months, whole_years
 from ratebook.session import run_for_each
 from ratebook.sources.profiles import CodeProfiles
-from ratebook.sources.schemas import INPUT_TABLES, YEAR_FOLDER
+from ratebook.sources.schemas import INPUT_TABLES, REPORT_INPUTS, YEAR_FOLDER
 from ratebook.storage.files import Location
 from ratebook.storage.versions import VersionedFolder
 
-# Requests for more periods than this cover so much that narrowing the scans would gain nothing.
-MAX_PRUNED_PERIODS = 240
-
 
 class Tables:
     """The input tables of a job, each opened on first use and checked against its schema.
@@ -45,15 +43,21 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name).selectExpr(*INPUT_TABLES[name].columns)
 
+    def __contains__(self, name: str) -> bool:
+        if name in self._given:
+            return True
+        return self._folder is not None and Location(self.spark, self._path(name)).exists()
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, except for the given ones."""
         other = Tables(self.spark, self._folder, {**self._given, **frames})
         other._opened = self._opened
-        if "profiles" in vars(self) and "code_profiles" not in frames:
-            other.profiles = self.profiles
+        for loaded, table in (("profiles", "code_profiles"), ("_requested_periods", "requests")):
+            if loaded in vars(self) and table not in frames:
+                setattr(other, loaded, getattr(self, loaded))
         return other
 
-    def checked(self, names: Iterable[str] = INPUT_TABLES) -> Tables:
+    def checked(self, names: Iterable[str] = REPORT_INPUTS) -> Tables:
         """Open the tables now, so that a bad schema stops a job before it writes anything."""
         run_for_each(self.spark, set(names).difference(self._given, self._opened), self._open)
         return self
@@ -87,15 +91,21 @@ class Tables:
 
     def in_requested_years(self, name: str, offsets: Collection[int] = (0,)) -> DataFrame:
         """At least the rows whose year is a requested year plus one of the offsets."""
-        periods = self._requested_periods
-        if periods is None:
-            return self[name]
-        return self.in_years(name, {year + offset for year, _ in periods for offset in offsets})
+        table = INPUT_TABLES[name]
+        years = {year + offset for year, _ in self._requested_periods for offset in offsets}
+        rows = self._year_folders(name, years)
+        if table.is_dated:
+            return rows.where(around_months(table.period, whole_years(years)))
+        return rows.where(around_years(table.period, years))
 
     def in_requested_months(self, name: str) -> DataFrame:
         """At least the rows of the requested months."""
-        periods = self._requested_periods
-        return self[name] if periods is None else self.in_months(name, periods)
+        years = {year for year, month in self._requested_periods if month}
+        return self._year_folders(name, years).where(self.may_be_requested(name))
+
+    def may_be_requested(self, name: str) -> Column:
+        """True at least for a table's rows of the requested months, in a form that scans apply."""
+        return around_months(INPUT_TABLES[name].period, self._requested_periods)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the given streaming frame, or the files arriving at its path."""
@@ -108,17 +118,29 @@ class Tables:
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self._folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(table.ddl)
+        reader = self.spark.readStream.schema(self[name].schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default a file is skipped if it is dated a week before the newest one already seen.
         return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*table.columns)
 
     @cached_property
-    def _requested_periods(self) -> list[tuple[int, int]] | None:
+    def _requested_periods(self) -> list[tuple[int, int | None]]:
+        """The distinct periods, of which the calendar allows only so many.
+
+        An impossible month is None, and a year outside the calendar is moved to its nearer end.
+        """
+        year = F.least(F.greatest("req_year", F.lit(dt.MINYEAR - 1)), F.lit(dt.MAXYEAR + 1))
+        month = F.when(F.col("req_month").between(1, 12), F.col("req_month"))
         requests = self["requests"].where(filled("req_year"))
-        periods = requests.select("req_year", "req_month").distinct().take(MAX_PRUNED_PERIODS + 1)
-        return [tuple(row) for row in periods] if len(periods) <= MAX_PRUNED_PERIODS else None
+        return [tuple(row) for row in requests.select(year, month).distinct().collect()]
+
+    def _year_folders(self, name: str, years: Collection[int]) -> DataFrame:
+        """A table without the folders that these years do not need, if it is stored by year."""
+        rows = self._open(name)
+        if YEAR_FOLDER in rows.columns:
+            rows = rows.where(around_years(YEAR_FOLDER, years))
+        return rows.selectExpr(*INPUT_TABLES[name].columns)
 
     def _path(self, name: str) -> str:
         if self._folder is None:

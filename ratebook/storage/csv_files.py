@@ -26,10 +26,10 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header."""
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a new folder of CSV files, each with a header. A limit of 0 rows means none."""
     plain = rows.select(*map(_without_exponent, rows.schema))
-    plain.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    plain.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

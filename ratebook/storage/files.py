@@ -20,6 +20,10 @@ class Location:
         """Whether there is a file at the path."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in the folder."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]

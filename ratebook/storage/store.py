@@ -1,7 +1,7 @@
 """Parquet tables that change together, and only where a change touches them."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -14,12 +14,15 @@ from ratebook.storage.files import Location
 from ratebook.storage.versions import Version, VersionedFolder
 
 BUCKETS_SETTING = "spark.ratebook.store.buckets"
-MAX_DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 8
 
-# A bucket that has been appended to this often is rewritten, to keep its files few.
+# Once a bucket has been appended to this often, its newer layers are merged to keep its files few.
 MAX_APPENDS = 32
 
-# For each bucket of a table, the version folders that hold its rows.
+# The writer of every commit that does not come from a stream.
+BATCH_JOB = "a batch job"
+
+# For each bucket of a table, the version folders that hold its rows, oldest first.
 Layout = dict[str, list[str]]
 
 
@@ -28,24 +31,30 @@ class Change:
     """What one commit does, by table name.
 
     The frames in `replace` become the whole content of `buckets`, or of their tables if `buckets`
-    is None. The frames in `append` are added to their tables.
+    is None. The frames in `append` are added to their tables. A change that replaces every table
+    whole may propose a new `bucket_count`.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     buckets: Collection[str] | None = None
+    bucket_count: int | None = None
 
 
 class TableStore:
-    """A group of tables, each split into the same hash buckets of one column.
+    """A group of tables, each split into the same buckets of one column.
 
     `cluster_by` should be the column by which changes come: a batch of facts concerns few process
-    dates, an edit few requests. A commit writes only the buckets concerned and takes over the rest
-    from the previous version, so its cost follows the change rather than the table.
+    dates, an edit few requests. Dates are bucketed by year and other values by hash, into as many
+    buckets as `spark.ratebook.store.buckets` says at the first commit. A commit writes only its own
+    rows and takes over the rest from the previous version.
+
+    A table with an entry in `folds` is updated by appending. Its fold reduces the rows of a key, in
+    any order and grouping, to the key's current rows, and is applied when the table is read or
+    compacted. The rows of one commit must already be folded.
 
-    The number of buckets is fixed by the first commit. It is `spark.ratebook.store.buckets` if
-    set, and else the number of cores. Rows are stored in order of `cluster_by` and those
-    `sort_by` columns that a table has. Passing `version` opens the store as it once was.
+    Rows are stored in order of `cluster_by` and those `sort_by` columns that a table has. Passing
+    `version` opens the store as it once was.
     """
 
     def __init__(
@@ -56,14 +65,15 @@ class TableStore:
         cluster_by: str,
         sort_by: Sequence[str] = (),
         version: int | None = None,
+        folds: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
     ):
         self.spark = spark
         self._tables = {table.name: table for table in tables}
         self._cluster_by = cluster_by
         self._sort_by = sort_by
+        self._folds = folds or {}
         self._versions = VersionedFolder(spark, root)
         self._version = self._versions.version(version) if version else self._versions.latest()
-        self._bucket_count = self._detail("bucket_count") or _default_bucket_count(spark)
 
     @property
     def root(self) -> str:
@@ -76,67 +86,97 @@ class TableStore:
         return self._version.number if self._version else 0
 
     @property
-    def last_batch(self) -> int | None:
-        """The last stream batch that was committed."""
-        return self._detail("batch_id")
+    def writers(self) -> set[str]:
+        """Who wrote the rows that are now in force."""
+        return set(self._detail("writers", ["an unnamed job"])) if self._version else set()
+
+    def last_batch(self, writer: str) -> int | None:
+        """The last batch that a stream has committed."""
+        return self._detail("batches", {}).get(writer)
 
     def read(self, name: str, buckets: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its buckets. Later commits do not affect the returned frame."""
-        paths = [
-            f"{self.root}/{folder}/{name}/bucket={bucket}"
-            for bucket, folders in self._layout(name).items()
-            if buckets is None or bucket in buckets
-            for folder in folders
-        ]
-        table = self._tables[name]
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.columns.items())
-            return self.spark.range(0).selectExpr(*nulls).where(F.lit(False))
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        layout = self._layout(name, buckets)
+        layered = {bucket for bucket in layout if len(layout[bucket]) > 1}
+        if name not in self._folds or not layered:
+            return self._scan(name, layout)
+        folded = self._folds[name](self.read_layers(name, layered))
+        return self.read_layers(name, layout.keys() - layered).unionByName(folded)
+
+    def read_layers(self, name: str, buckets: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are stored, for a caller that narrows them down before folding."""
+        return self._scan(name, self._layout(name, buckets))
 
     def buckets_of(self, rows: DataFrame) -> set[str] | None:
         """The buckets that `rows` fall into. For an empty store it is None, which means all."""
         if not self._version:
             return None
-        return {str(row.bucket) for row in rows.select(self._bucket()).distinct().collect()}
+        buckets = rows.select(self._bucket(self._detail("bucket_count"))).distinct()
+        return {str(row.bucket) for row in buckets.collect()}
 
-    def commit(self, change: Change, batch_id: int | None = None) -> None:
-        """Apply a change to all its tables in one step, noting the stream batch it came from."""
+    def commit(self, change: Change, writer: str = BATCH_JOB, batch_id: int | None = None) -> None:
+        """Apply a change to all its tables in one step, noting who made it and in which batch."""
         draft = self._versions.draft(self._version)
-        names = [*change.replace, *change.append]
-        changed = run_for_each(self.spark, names, partial(self._apply, change, draft))
-        tables = {**(self._detail("tables") or {}), **changed}
+        frames = {**change.replace, **change.append}
+        is_whole = change.buckets is None and change.replace.keys() == self._tables.keys()
+        earlier = {} if is_whole or not self._version else self._version.details
+        types = dict(earlier.get("types", {}))
+        for name, rows in frames.items():
+            # The first rows of a table settle whether its dates carry a time of day.
+            table = replace(self._tables[name], columns=types.get(name, self._tables[name].columns))
+            checked = table.check(rows, timed_dates=name not in types)
+            types[name] = {column: dict(checked.dtypes)[column] for column in table.columns}
+        proposed = self.spark.conf.get(BUCKETS_SETTING, None) or change.bucket_count
+        bucket_count = earlier.get("bucket_count") or int(proposed or DEFAULT_BUCKETS)
+        apply = partial(self._apply, change, draft, self._bucket(bucket_count))
+        tables = {**earlier.get("tables", {}), **run_for_each(self.spark, frames, apply)}
         folders = {folder for t in tables.values() for bucket in t.values() for folder in bucket}
         self._version = self._versions.publish(
             draft,
             builds_on=folders - {draft.folder},
-            bucket_count=self._bucket_count,
-            batch_id=self.last_batch if batch_id is None else batch_id,
+            bucket_count=bucket_count,
+            writers=[writer] if is_whole else sorted({*self.writers, writer}),
+            batches={**self._detail("batches", {}), writer: batch_id},
+            types=types,
             tables=tables,
         )
 
-    def _apply(self, change: Change, draft: Version, name: str) -> Layout:
+    def _apply(self, change: Change, draft: Version, bucket_of: Column, name: str) -> Layout:
         """Write one table's part of a change, and return the layout that results."""
         layout = self._layout(name)
         if name in change.replace:
-            rewritten = layout if change.buckets is None else change.buckets
-            rows = change.replace[name]
+            dropped, rows = self._layout(name, change.buckets), change.replace[name]
         else:
-            rewritten = {bucket for bucket in layout if len(layout[bucket]) >= MAX_APPENDS}
-            rows = change.append[name].unionByName(self.read(name, rewritten))
-        kept = {bucket: layout[bucket] for bucket in layout if bucket not in rewritten}
-        for bucket in self._write(name, rows, f"{self._versions.path(draft)}/{name}"):
+            crowded = [bucket for bucket in layout if len(layout[bucket]) >= MAX_APPENDS]
+            dropped = {bucket: self._newer_layers(name, bucket) for bucket in crowded}
+            rows = change.append[name]
+            if dropped:
+                rows = rows.unionByName(self._scan(name, dropped))
+                rows = self._folds[name](rows) if name in self._folds else rows
+        kept = {
+            bucket: [folder for folder in folders if folder not in dropped.get(bucket, ())]
+            for bucket, folders in layout.items()
+        }
+        for bucket in self._write(name, rows, bucket_of, f"{self._versions.path(draft)}/{name}"):
             kept[bucket] = [*kept.get(bucket, ()), draft.folder]
-        return kept
-
-    def _write(self, name: str, rows: DataFrame, path: str) -> list[str]:
+        return {bucket: folders for bucket, folders in kept.items() if folders}
+
+    def _newer_layers(self, name: str, bucket: str) -> list[str]:
+        """The layers to merge. An old one stays until those after it have grown as large."""
+        folders = self._layout(name)[bucket]
+        sizes = [Location(self.spark, self._path(name, bucket, each)).size() for each in folders]
+        first = 0
+        while first < len(folders) // 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        return folders[first:]
+
+    def _write(self, name: str, rows: DataFrame, bucket_of: Column, path: str) -> list[str]:
         """Write rows by bucket and name the buckets that got any. Hot buckets get many files."""
         table = self._tables[name]
         order = [column for column in self._sort_by if column in table.columns]
         (
-            table.check(rows)
-            .selectExpr(*table.columns)
-            .select("*", self._bucket())
+            rows.selectExpr(*table.columns)
+            .select("*", bucket_of)
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", self._cluster_by, *order)
             .write.partitionBy("bucket")
@@ -145,16 +185,25 @@ class TableStore:
         folders = Location(self.spark, path).children()
         return [name.removeprefix("bucket=") for name in folders if name.startswith("bucket=")]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._cluster_by), F.lit(self._bucket_count)).alias("bucket")
+    def _scan(self, name: str, layout: Layout) -> DataFrame:
+        columns = self._detail("types", {}).get(name, self._tables[name].columns)
+        paths = [self._path(name, bucket, folder) for bucket in layout for folder in layout[bucket]]
+        if not paths:
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
+            return self.spark.range(0).selectExpr(*nulls).where(F.lit(False))
+        return self.spark.read.schema(Table(name, columns).ddl).parquet(*paths)
 
-    def _layout(self, name: str) -> Layout:
-        return (self._detail("tables") or {}).get(name, {})
+    def _bucket(self, bucket_count: int) -> Column:
+        if any(table.columns[self._cluster_by] == "date" for table in self._tables.values()):
+            return F.coalesce(F.year(self._cluster_by), F.lit(0)).alias("bucket")
+        return F.pmod(F.xxhash64(self._cluster_by), F.lit(bucket_count)).alias("bucket")
 
-    def _detail(self, key: str) -> Any:
-        return self._version.details[key] if self._version else None
+    def _path(self, name: str, bucket: str, folder: str) -> str:
+        return f"{self.root}/{folder}/{name}/bucket={bucket}"
 
+    def _layout(self, name: str, buckets: Collection[str] | None = None) -> Layout:
+        layout = self._detail("tables", {}).get(name, {})
+        return {bucket: layout[bucket] for bucket in layout if buckets is None or bucket in buckets}
 
-def _default_bucket_count(spark: SparkSession) -> int:
-    configured = spark.conf.get(BUCKETS_SETTING, None)
-    return int(configured or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS))
+    def _detail(self, key: str, default: Any = None) -> Any:
+        return self._version.details.get(key, default) if self._version else default

@@ -2,7 +2,7 @@
 
 Rows reach the tariff database a year or more late, and none may be dropped, so no watermark could
 ever expire state. The jobs therefore keep their state in the stored tables instead of on the
-executors, and merge each micro-batch into the buckets that it touches. That also gives them the
+executors, and write only what each micro-batch changes in them. That also gives them the
 partial aggregation and skew handling of batch queries, which stateful streaming joins lack.
 
 Every job takes the same options. `target` holds the result and the stream's checkpoint; running

@@ -9,8 +9,9 @@ from ratebook.functions.logic import filled
 from ratebook.functions.numbers import AMOUNT_TYPE, TOTAL_TYPE
 from ratebook.functions.tariffs import is_ordinary_act
 from ratebook.loading.current_facts import CURRENT_FACTS, merged_lines
-from ratebook.operators.joins import union_all
+from ratebook.operators.joins import skew_join, union_all
 from ratebook.plans.acts import labelled_acts
+from ratebook.plans.revisions import current_amounts
 from ratebook.sources.schemas import PROCESS, PROCESS_COLUMNS, Table
 from ratebook.sources.tables import Source, open_tables
 from ratebook.storage.scratch import materialize, scratch_folder
@@ -24,6 +25,7 @@ TOTALS = Table(
         "line_count": "bigint",
         "net_total": TOTAL_TYPE,
         "updated_at": "timestamp_ntz",
+        "store_version": "int",
     },
 )
 PUBLICATIONS = Table(
@@ -47,21 +49,24 @@ def stream_financial_totals(
     """
     tables = open_tables(spark, source)
     location = target or scratch_folder(spark, "totals")
-    store = TableStore(spark, location, [CURRENT_FACTS, TOTALS], "process_date")
+    folds = {CURRENT_FACTS.name: current_amounts, TOTALS.name: _newest_totals}
+    store = TableStore(spark, location, [CURRENT_FACTS, TOTALS], "process_date", folds=folds)
 
     def change_for(batch: DataFrame) -> Change:
-        lines, buckets = merged_lines(store, batch)
-        lines = materialize(lines)
+        lines = merged_lines(store, batch)
         totals = lines.groupBy(*PROCESS).agg(
             F.count("*").alias("line_count"),
             F.sum("amount").alias("net_total"),
             F.max("registered_at").alias("updated_at"),
+            F.lit(store.version).alias("store_version"),
         )
-        return Change(replace={CURRENT_FACTS.name: lines, TOTALS.name: totals}, buckets=buckets)
+        changed = lines.where("changed").drop("changed")
+        return Change(append={CURRENT_FACTS.name: changed, TOTALS.name: totals})
 
     facts = tables.stream("facts", files_per_batch).where(tables.profiles.passes(rules.FINANCIAL))
-    follow(facts.selectExpr(*CURRENT_FACTS.columns), store, change_for, interval)
-    return store.read(TOTALS.name)
+    revisions = facts.selectExpr(*CURRENT_FACTS.columns)
+    follow("stream_financial_totals", revisions, store, change_for, interval)
+    return store.read(TOTALS.name).drop("store_version")
 
 
 @job
@@ -89,11 +94,16 @@ def stream_b1_publications(
     facts = tables.stream("facts", files_per_batch).where(tables.profiles.passes(rules.B1))
     acts = labelled_acts(tables.stream("acts", files_per_batch).where(is_ordinary_act()))
     arrivals = union_all([facts.where(filled(*PROCESS)), acts]).select(*ARRIVALS.columns)
-    follow(arrivals, store, change_for, interval)
+    follow("stream_b1_publications", arrivals, store, change_for, interval)
     return store.read(PUBLICATIONS.name)
 
 
+def _newest_totals(totals: DataFrame) -> DataFrame:
+    figures = F.struct("store_version", "line_count", "net_total", "updated_at")
+    return totals.groupBy(*PROCESS).agg(F.max(figures).alias("newest")).select(*PROCESS, "newest.*")
+
+
 def _pairs(amounts_from: DataFrame, acts_from: DataFrame) -> DataFrame:
     """The amounts among some arrivals, joined with the acts among others."""
     amounts = amounts_from.where(F.isnull("resolution")).drop("resolution")
-    return amounts.join(acts_from.where(filled("resolution")).drop("amount"), list(PROCESS))
+    return skew_join(amounts, acts_from.where(filled("resolution")).drop("amount"), PROCESS)

@@ -7,12 +7,13 @@ from ratebook import rules
 from ratebook.catalog import job
 from ratebook.operators.joins import skew_join
 from ratebook.plans.extracts import process_facts_of
+from ratebook.plans.requests import SLOT
 from ratebook.report.blocks import PROCESS_FACTS, build_blocks
 from ratebook.report.stored import Report
 from ratebook.sources.schemas import REQUESTS
 from ratebook.sources.tables import Source, open_tables
-from ratebook.storage.scratch import scratch_folder
-from ratebook.storage.store import Change
+from ratebook.storage.scratch import materialize, scratch_folder
+from ratebook.storage.store import BATCH_JOB, Change
 from ratebook.streaming.runner import follow
 
 
@@ -26,7 +27,9 @@ def stream_process_facts(
 ) -> DataFrame:
     """Append arriving facts to the `process_facts` block of the standing requests.
 
-    However the facts are cut into batches, the block ends up equal to the batch extract.
+    However the facts are cut into batches, the block ends up equal to the batch extract. Facts have
+    no identity by which a stored one could be recognised, so the job refuses a target that another
+    job has written to.
     """
     tables = open_tables(spark, source)
     report = Report(spark, target or scratch_folder(spark, "report"))
@@ -35,7 +38,7 @@ def stream_process_facts(
         return Change(append={PROCESS_FACTS.name: process_facts_of(batch, tables["requests"])})
 
     facts = tables.stream("facts", files_per_batch).where(tables.profiles.passes(rules.GENERAL))
-    follow(facts, report.store, change_for, interval)
+    follow("stream_process_facts", facts, report.store, change_for, interval)
     return report.read(PROCESS_FACTS.name)
 
 
@@ -50,7 +53,9 @@ def stream_request_reports(
     """Answer request rows as they arrive, adding their seven blocks to the stored report.
 
     A request may come in pieces and is never known to be complete, so none is rejected. It gets the
-    B1 list once, with its first row. Returns the row counts of the non-empty blocks.
+    B1 list once, with its first row. Slots that the report already answers are skipped, so the job
+    can continue a report that was built or rebuilt in a batch. Returns the row counts of the
+    non-empty blocks.
     """
     tables = open_tables(spark, source).checked()
     report = Report(spark, target or scratch_folder(spark, "report"))
@@ -59,8 +64,10 @@ def stream_request_reports(
         stored = report.store.read(REQUESTS.name, report.store.buckets_of(requests))
         arrived = requests.select("request_id").distinct()
         served = skew_join(stored, arrived, ["request_id"], "left_semi")
-        blocks = build_blocks(tables.replacing(requests=requests), served)
-        return Change(append={**blocks, REQUESTS.name: requests})
+        new = materialize(requests.join(served, list(SLOT), "left_anti"))
+        blocks = build_blocks(tables.replacing(requests=new), served)
+        return Change(append={**blocks, REQUESTS.name: new})
 
-    follow(tables.stream("requests", files_per_batch), report.store, change_for, interval)
+    arrivals = tables.stream("requests", files_per_batch)
+    follow("stream_request_reports", arrivals, report.store, change_for, interval, [BATCH_JOB])
     return report.control_totals().where(F.col("row_count") > 0).drop("value_sum")

@@ -1,6 +1,6 @@
 """Applying each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
@@ -8,25 +8,41 @@ from ratebook.storage.files import Location
 from ratebook.storage.store import Change, TableStore
 
 
+class ForeignRowsError(RuntimeError):
+    """A target holds rows of another job, which a stream could not tell from those it is to add."""
+
+
 def follow(
+    name: str,
     stream: DataFrame,
     store: TableStore,
     change_for: Callable[[DataFrame], Change],
     interval: str | None = None,
+    continues: Collection[str] = (),
 ) -> None:
     """Commit `change_for(batch)` for every batch, until caught up or, with an interval, stopped.
 
     Spark replays the last batch if a run stops between the commit and its own bookkeeping. The
     store records the batch number in the same step as the data, so such a replay is skipped.
+
+    A stream's checkpoint and batch numbers go by its `name`, and say nothing about what other jobs
+    have stored. It therefore refuses their rows, except from the writers that it `continues`, whose
+    rows `change_for` must recognise.
     """
-    checkpoint = f"{store.root}/_stream"
-    if store.version and not Location(store.spark, checkpoint).exists():
+    strangers = store.writers - {name, *continues}
+    if strangers:
+        raise ForeignRowsError(
+            f"{store.root} holds rows written by {', '.join(sorted(strangers))}, which {name} might"
+            " add a second time; give it a target of its own"
+        )
+    checkpoint = f"{store.root}/_stream/{name}"
+    if store.last_batch(name) is not None and not Location(store.spark, checkpoint).exists():
         # Starting from the first file would add to the store what it already holds.
         raise FileNotFoundError(f"{store.root} holds data but no checkpoint to resume from")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.last_batch is None or batch_id > store.last_batch:
-            store.commit(change_for(batch), batch_id)
+        if store.last_batch(name) is None or batch_id > store.last_batch(name):
+            store.commit(change_for(batch), name, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

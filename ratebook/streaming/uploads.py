@@ -57,21 +57,14 @@ def stream_latest_uploads(
 
     An older upload that arrives late is counted but does not displace a newer one.
     """
-    store = TableStore(spark, target or scratch_folder(spark, "board"), [BOARD], "process_date")
+    location = target or scratch_folder(spark, "board")
+    store = TableStore(spark, location, [BOARD], "process_date", folds={BOARD.name: _board})
 
     def change_for(batch: DataFrame) -> Change:
-        buckets = store.buckets_of(batch)
-        board = (
-            batch.withColumn("upload_count", F.lit(1))
-            .unionByName(store.read(BOARD.name, buckets))
-            .groupBy(*PROCESS)
-            .agg(last_upload().alias("last"), F.sum("upload_count").alias("upload_count"))
-            .select(*PROCESS, "last.*", "upload_count")
-        )
-        return Change(replace={BOARD.name: board}, buckets=buckets)
+        return Change(append={BOARD.name: _board(batch.withColumn("upload_count", F.lit(1)))})
 
     uploads = open_tables(spark, source).stream("uploads", files_per_batch)
-    follow(eligible_uploads(uploads), store, change_for, interval)
+    follow("stream_latest_uploads", eligible_uploads(uploads), store, change_for, interval)
     return store.read(BOARD.name)
 
 
@@ -112,7 +105,7 @@ def stream_upload_activity(
     uploads = open_tables(spark, source).stream("uploads", files_per_batch)
     upload_date = F.col("registered_at").cast("date")
     dated = uploads.where(filled("registered_at")).withColumn("upload_date", upload_date)
-    follow(dated, store, change_for, interval)
+    follow("stream_upload_activity", dated, store, change_for, interval)
     return store.read(ACTIVITY.name)
 
 
@@ -129,26 +122,33 @@ def stream_upload_sessions(
 
     A pause of more than `gap_minutes` ends a burst. A late upload may join two bursts into one.
     """
-    location = target or scratch_folder(spark, "sessions")
-    store = TableStore(spark, location, [SESSIONS], "process_date")
+
+    def merged(spans: DataFrame) -> DataFrame:
+        counts = F.sum("upload_count").alias("upload_count")
+        return merge_sessions(
+            spans, PROCESS, gap_minutes, counts, F.max("top_version").alias("top_version")
+        )
 
     def change_for(batch: DataFrame) -> Change:
-        buckets = store.buckets_of(batch)
         bursts = batch.groupBy(*PROCESS, time_slice("registered_at", gap_minutes)).agg(
             F.min("registered_at").alias("first_at"),
             F.max("registered_at").alias("last_at"),
             F.count("*").alias("upload_count"),
             F.max(F.when(is_eligible_upload(), F.col("version"))).alias("top_version"),
         )
-        sessions = merge_sessions(
-            bursts.select(*SESSIONS.columns).unionByName(store.read(SESSIONS.name, buckets)),
-            PROCESS,
-            gap_minutes,
-            F.sum("upload_count").alias("upload_count"),
-            F.max("top_version").alias("top_version"),
-        )
-        return Change(replace={SESSIONS.name: sessions}, buckets=buckets)
+        return Change(append={SESSIONS.name: merged(bursts.select(*SESSIONS.columns))})
 
+    location = target or scratch_folder(spark, "sessions")
+    store = TableStore(spark, location, [SESSIONS], "process_date", folds={SESSIONS.name: merged})
     uploads = open_tables(spark, source).stream("uploads", files_per_batch)
-    follow(timed(uploads), store, change_for, interval)
+    follow("stream_upload_sessions", timed(uploads), store, change_for, interval)
     return store.read(SESSIONS.name)
+
+
+def _board(entries: DataFrame) -> DataFrame:
+    """One entry per process, from uploads or from earlier entries."""
+    return (
+        entries.groupBy(*PROCESS)
+        .agg(last_upload().alias("last"), F.sum("upload_count").alias("upload_count"))
+        .select(*PROCESS, "last.*", "upload_count")
+    )

@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.ratebook.store.buckets": "4",
     }
-    return build_session("local[*]", settings)
+    return build_session(f"local[{os.environ.get('TEST_CORES', 4)}]", settings)
 
 
 @pytest.fixture

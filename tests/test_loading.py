@@ -12,7 +12,7 @@ from ratebook.sources.schemas import SOURCE_TABLES, SchemaError
 from ratebook.sources.tables import open_tables
 from ratebook.storage.versions import VersionedFolder
 from tests.awkward_data import awkward_tables
-from tests.builders import act, fact
+from tests.builders import act, applied_tariff, fact
 from tests.compare import assert_matches_sql, bag
 from tests.plan_text import plan_of
 
@@ -75,12 +75,30 @@ def test_stray_date_does_not_unbalance_the_connections(spark, database, source_o
     assert bag(sizes, "count") == {(10,): 3}
 
 
-def test_time_of_day_in_a_date_is_refused_rather_than_cut_off(spark, database, source_of):
-    acts = open_tables(spark, source_of(acts=[act(), act(agent_id=8)]))["acts"]
-    stored = F.expr("effective_date::timestamp_ntz + make_dt_interval(0, int(agent_id) - 7)")
-    load(database, "acts", acts.withColumn("effective_date", stored))
-    assert bag(database.read(spark, "acts", agents=[7])) == bag(acts.where("agent_id = 7"))
-    with pytest.raises(Exception, match="effective_date does not fit"):
+def test_single_year_is_read_through_all_connections(spark, database, source_of):
+    agents = [None, 5_000_000_001, *range(-14, 0), *range(1, 15)]
+    source = source_of(applied_tariffs=[applied_tariff(agent_id=agent) for agent in agents])
+    applied = open_tables(spark, source)["applied_tariffs"]
+    load(database, "applied_tariffs", applied)
+    rows = database.read(spark, "applied_tariffs", years=[2019])
+    assert bag(rows) == bag(applied)
+    assert bag(rows.groupBy(F.spark_partition_id()).count(), "count") == {(10,): 3}
+
+
+def test_time_of_day_in_a_date_is_kept_up_to_the_end_of_a_year(spark, database, source_of):
+    dated = [act(agent_id=agent, effective_date=dt.date(2020, 12, 31)) for agent in (0, 1)]
+    time = "effective_date::timestamp_ntz + agent_id * INTERVAL '23:59:59.999999' HOUR TO SECOND"
+    acts = open_tables(spark, source_of(acts=dated))["acts"].withColumn(
+        "effective_date", F.expr(time)
+    )
+    load(database, "acts", acts)
+    assert bag(database.read(spark, "acts", years=[2020])) == bag(acts)
+
+
+def test_fraction_in_an_id_is_refused_rather_than_cut_off(spark, database, source_of):
+    acts = open_tables(spark, source_of(acts=[act()]))["acts"]
+    load(database, "acts", acts.withColumn("agent_id", F.lit(7.5)))
+    with pytest.raises(Exception, match="agent_id does not fit"):
         database.read(spark, "acts").collect()
 
 

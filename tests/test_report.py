@@ -1,5 +1,7 @@
+import csv
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from ratebook.plans.requests import request_validation
 from ratebook.report.blocks import BLOCKS
 from ratebook.report.export import Export, export_report
 from ratebook.report.note import technical_note_dataset
+from ratebook.report.paste import NUMBERED_BLOCKS, ordered_report_export, read_pasted_block
 from ratebook.report.sheet import report_sheet, sorted_block
 from ratebook.report.stored import Report, consolidated_report, refresh_report, resubmit_requests
 from ratebook.sources.schemas import SchemaError
@@ -115,6 +118,64 @@ def test_csv_export_reads_back_whole_and_supersedes_the_last(
             assert_matches_sql(export.read(name), source, definition(name))
 
 
+@pytest.mark.parametrize("to_paste", [False, True])
+def test_csv_files_hold_each_request_in_list_order(spark, awkward_source, target, to_paste):
+    if to_paste:
+        ordered_report_export(spark, awkward_source, target)
+    else:
+        Export(spark, target, "csv").write(awkward_source)
+    folder = VersionedFolder(spark, target).current_path()
+    for name in BLOCKS:
+        files_of = defaultdict(set)
+        for file in Path(folder, name).glob("*.csv"):
+            with file.open(encoding="utf-8", newline="") as lines:
+                records = list(csv.DictReader(lines))
+            places = [
+                (int(row["request_id"]), int(row["slot"]) if "slot" in row else row["agent_name"])
+                for row in records
+            ]
+            assert places == sorted(places)
+            heights = Counter()
+            for row in records:
+                files_of[row["request_id"]].add(file)
+                if to_paste and name in NUMBERED_BLOCKS:
+                    assert next(iter(row.items())) == ("row_index", str(heights[row["request_id"]]))
+                heights[row["request_id"]] += 1
+        assert files_of and all(len(files) == 1 for files in files_of.values())
+        if to_paste:
+            rows = read_pasted_block(spark, folder, name).drop("row_index")
+            assert_matches_sql(rows, awkward_source, definition(name))
+
+
+def test_dates_with_a_time_of_day_are_matched_whole(spark, source_of):
+    last_day = dt.date(2020, 12, 31)
+    source = source_of(
+        requests=request(7, month=12),
+        facts=[b1_fact(process_date=last_day)],
+        uploads=[upload(version, at(version), process_date=last_day) for version in (1, 2)],
+        acts=[act(act_number=number, effective_date=last_day) for number in (1, 2)],
+    )
+    tables = open_tables(spark, source)
+
+    def timed(name: str, date: str, late: str):
+        time = f"{date}::timestamp_ntz + int({late}) * INTERVAL '23:59:59.999999' HOUR TO SECOND"
+        return tables[name].withColumn(date, F.expr(time))
+
+    totals = consolidated_report(
+        spark,
+        tables.replacing(
+            facts=timed("facts", "process_date", "true"),
+            uploads=timed("uploads", "process_date", "version = 1"),
+            acts=timed("acts", "effective_date", "act_number = 1"),
+        ),
+    )
+    assert bag(totals.where("row_count > 0"), "block", "row_count") == {
+        ("process_facts", 1): 1,
+        ("latest_uploads", 2): 1,
+        ("b1_resolutions", 1): 1,
+    }
+
+
 def test_csv_export_has_the_same_control_totals_as_parquet(spark, awkward_source, target):
     totals = export_report(spark, awkward_source, target, file_format="csv")
     assert_matches_sql(totals, awkward_source, definition("export_report"))
@@ -198,6 +259,20 @@ def test_technical_note_has_every_section_once_per_agent(spark, source_of):
     )
 
 
+def test_technical_note_gives_codes_in_their_commonest_words(spark, source_of):
+    words = [("nature", 2, name) for name in ("FINANCE", "Finance", "Finance\t", None, None, None)]
+    words += [("det3", 1, "Losses"), ("det3", 1, "Charges"), ("unit", 1, " "), ("det2", 1, "Other")]
+    labels = [dict(zip(("dimension", "code", "label"), entry)) for entry in words]
+    source = source_of(requests=request(7), facts=[financial_fact()], code_labels=labels)
+    assert bag(
+        technical_note_dataset(spark, source).dropna(subset="label"), "section", "label"
+    ) == {
+        ("component_variation", "Finance / det1 1 / unit 1"): 1,
+        ("top_financial_components", "Charges"): 1,
+        ("financial_by_tariff_group", "Charges"): 2,
+    }
+
+
 def test_technical_note_copes_with_awkward_tables(spark, awkward_source):
     sections = {row.section for row in technical_note_dataset(spark, awkward_source).collect()}
     assert len(sections) == 9

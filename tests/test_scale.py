@@ -1,21 +1,30 @@
 """The shape of the plans: what reaches the scans, and how hot keys are spread."""
 
+import datetime as dt
 import re
+from collections import Counter
+from itertools import groupby
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratebook.catalog import all_jobs
+from ratebook.loading.current_facts import upsert_current_facts
 from ratebook.operators import ordered
 from ratebook.operators.joins import salted_join, skew_join
 from ratebook.operators.latest import latest_per_group
 from ratebook.operators.ordered import with_total_before
 from ratebook.plans import extracts, progress
 from ratebook.plans.requests import for_each_slot
+from ratebook.plans.uploads import facts_with_versions
+from ratebook.report.stored import consolidated_report
 from ratebook.sources.schemas import Table
 from ratebook.sources.tables import open_tables
 from ratebook.storage.store import Change, TableStore
-from tests.builders import fact, request
+from ratebook.storage.versions import VersionedFolder
+from tests.builders import act, at, b1_fact, fact, request, upload
+from tests.compare import bag
 from tests.plan_text import plan_of
 
 ROWS = 240_000
@@ -55,6 +64,24 @@ def fact_scans(rows) -> list[str]:
     return [node for node in plan_of(rows).split("\n\n") if "facts.parquet" in node]
 
 
+@pytest.fixture
+def fact_passes(spark, monkeypatch) -> list[str]:
+    """Grows by one entry for each scan of the facts in any plan that is written or collected."""
+    passes, write, collect = [], DataFrameWriter.parquet, type(spark.range(0)).collect
+
+    def recording_write(writer, *args, **options):
+        passes.extend(fact_scans(writer._df))
+        write(writer, *args, **options)
+
+    def recording_collect(rows):
+        passes.extend(fact_scans(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    monkeypatch.setattr(type(spark.range(0)), "collect", recording_collect)
+    return passes
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_has_no_cross_join_and_no_python_stage(spark, small_tables, name):
     plan = plan_of(all_jobs()[name](spark, small_tables))
@@ -70,6 +97,86 @@ def test_period_and_allow_lists_reach_a_single_scan(spark, source_of):
     assert "In(nature, [1,2,7])" in scan
 
 
+def test_hundreds_of_impossible_periods_leave_the_date_filter_as_it_was(spark, source_of):
+    bad = [request(7, request_id=n, year=2000 + 2 * n, month=13 + n)[0] for n in range(2, 302)]
+    rows = extracts.process_facts(spark, source_of(requests=request(7) + bad, facts=[fact()]))
+    (scan,) = fact_scans(rows)
+    assert set(re.findall(r"Than\w*\(process_date,([\d-]+)", scan)) == {"2020-04-01", "2020-05-01"}
+
+
+def test_hundreds_of_real_periods_still_narrow_the_scan(spark, source_of):
+    requests = [request(7, request_id=year, year=year)[0] for year in range(1721, 2021)]
+    facts = [fact(1), fact(2, process_date=dt.date(2021, 4, 22))]
+    rows = open_tables(
+        spark, source_of(requests=requests, facts=facts)
+    ).in_requested_months("facts")
+    assert "LessThan(process_date,2020-05-01)" in fact_scans(rows)[0]
+    assert bag(rows, "amount") == {(1,): 1}
+
+
+def test_report_scans_the_facts_once(spark, small_source, fact_passes):
+    consolidated_report(spark, small_source).collect()
+    assert len(fact_passes) == 1
+
+
+def test_versions_of_a_hot_process_take_two_fact_scans(spark, source_of, hot_rows, fact_passes):
+    facts = [fact(registered_at=at(10, 0, max(n, 10_000))) for n in range(30_000)]
+    rows = facts_with_versions(
+        spark, source_of(facts=facts, uploads=[upload(1), upload(2, at(10, 0, 20_000))])
+    )
+    assert Counter(row.version for row in rows.collect()) == {1: 20_000, 2: 10_000}
+    assert len(fact_passes) == 2
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_b1_list_fans_out_in_many_tasks_and_in_order(
+    spark, source_of, configure, broadcast_threshold
+):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_threshold,
+        }
+    )
+    dates = {agent: dt.date(2019 + agent % 2, 4, 22) for agent in range(20)}
+    source = source_of(
+        requests=[request(7, request_id=number)[0] for number in range(3000)],
+        facts=[
+            b1_fact(agent_id=n, agent_name=f"{n:02}", process_date=day) for n, day in dates.items()
+        ],
+        acts=[act(agent_id=agent, effective_date=day) for agent, day in dates.items()],
+    )
+    rows = extracts.b1_resolutions(spark, source)
+    assert largest_task_share(rows) < 0.06
+    assert "rangepartitioning" not in plan_of(rows)
+    by_request = groupby(rows.toArrow().to_pylist(), lambda row: row["request_id"])
+    names = [[row["agent_name"] for row in run] for _, run in by_request]
+    assert names == [[f"{agent:02}" for agent in dates]] * 3000
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("upsert_current_facts", "facts"),
+        ("stream_financial_totals", "facts"),
+        ("stream_latest_uploads", "uploads"),
+        ("stream_upload_sessions", "uploads"),
+    ],
+)
+def test_merging_one_week_writes_little_of_the_table(spark, sample_source, tmp_path, name, table):
+    rows, target, written = open_tables(spark, sample_source)[table], str(tmp_path / "target"), []
+    in_week = F.col("registered_at").between("2023-06-05", "2023-06-12").eqNullSafe(True)
+    profiles = open_tables(spark, sample_source)["code_profiles"]
+    for batch in (rows.where(~in_week), rows.where(in_week)):
+        batch.write.parquet(str(tmp_path / f"{table}.parquet"), mode="append")
+        arrived = open_tables(spark, tmp_path).replacing(code_profiles=profiles)
+        is_upsert = all_jobs()[name] is upsert_current_facts
+        all_jobs()[name](spark, {table: batch} if is_upsert else arrived, target)
+        folder = VersionedFolder(spark, target).current_path()
+        written.append(spark.read.parquet(folder, recursiveFileLookup=True).count())
+    assert 0 < written[1] < 0.05 * written[0]
+
+
 def test_small_requests_are_broadcast_and_large_ones_are_not(spark, small_tables, configure):
     assert "hashpartitioning" not in plan_of(extracts.process_facts(spark, small_tables))
     configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
@@ -128,6 +235,12 @@ def test_as_many_cut_points_as_a_large_cluster_uses(spark, monkeypatch):
     assert numbered.agg(F.count_if(F.col("index") == F.col("id"))).first()[0] == 600_000
 
 
+def test_cut_points_of_long_rows_are_bounded_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_CUT_BYTES", 10_000)
+    placed = spark.range(500).selectExpr("0 AS _group", "struct(repeat('x', 990), id) AS _position")
+    assert len(ordered._cut_points(placed, 100, one_in=2).first()["_cuts"]) == 9
+
+
 def test_hot_bucket_is_written_by_many_tasks(spark, hot_rows, target):
     table = Table("rows", dict.fromkeys(hot_rows.columns, "bigint"))
     store = TableStore(spark, target, [table], "key")

@@ -3,8 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook.functions import periods
 from ratebook.plans import allow_lists, extracts, progress
-from ratebook.sources import tables as tables_module
 from ratebook.sources.profiles import CodeProfiles
 from ratebook.sources.schemas import SchemaError
 from ratebook.sources.tables import open_tables
@@ -62,9 +62,9 @@ def test_coverage_without_any_profile_is_empty(spark, source_of):
 
 
 @pytest.mark.parametrize("query", [progress.request_readiness, extracts.b1_resolutions])
-def test_too_many_periods_to_prune_give_the_same_result(spark, awkward_source, monkeypatch, query):
+def test_coarser_period_filters_give_the_same_result(spark, awkward_source, monkeypatch, query):
     pruned = bag(query(spark, awkward_source))
-    monkeypatch.setattr(tables_module, "MAX_PRUNED_PERIODS", 1)
+    monkeypatch.setattr(periods, "MAX_RANGES", 1)
     assert bag(query(spark, awkward_source)) == pruned
 
 

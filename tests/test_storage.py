@@ -102,6 +102,19 @@ def test_many_appends_are_compacted(spark, open_store, monkeypatch):
     assert len(store.read("first").inputFiles()) <= 2
 
 
+def test_folded_table_is_compacted_without_rewriting_its_large_first_layer(
+    spark, open_store, monkeypatch
+):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    store = open_store(folds={"first": lambda rows: rows.distinct()})
+    store.commit(Change(append={"first": spark.range(10_000)}))
+    first_layer = set(store.read("first").inputFiles())
+    for _ in range(3):
+        store.commit(Change(append={"first": spark.range(1)}))
+    assert (store.read("first").count(), store.read_layers("first").count()) == (10_000, 10_001)
+    assert first_layer < set(store.read_layers("first").inputFiles())
+
+
 def test_bucket_count_stays_as_first_committed(spark, open_store, configure):
     open_store().commit(Change(replace={"first": spark.range(50)}))
     configure({store_module.BUCKETS_SETTING: "7"})

@@ -5,17 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ratebook.catalog import all_jobs
 from ratebook.definitions import definition
+from ratebook.report.blocks import BLOCKS
+from ratebook.report.stored import Report, consolidated_report
 from ratebook.sources.schemas import UPLOADS
 from ratebook.storage.store import Change, TableStore
 from ratebook.storage.versions import VersionedFolder
 from ratebook.streaming.facts import stream_b1_publications, stream_financial_totals
-from ratebook.streaming.reports import stream_request_reports
+from ratebook.streaming.reports import stream_process_facts, stream_request_reports
+from ratebook.streaming.runner import ForeignRowsError
 from ratebook.streaming.uploads import BOARD, stream_latest_uploads, stream_upload_sessions
 from tests.awkward_data import awkward_tables
-from tests.builders import act, add_file, at, b1_fact, financial_fact, request, upload
+from tests.builders import act, add_file, at, b1_fact, fact, financial_fact, request, upload
 from tests.compare import assert_matches_sql, bag
 
 STREAMED_TABLES = {
@@ -133,6 +137,52 @@ def test_job_with_an_interval_follows_a_given_stream_until_stopped(spark, source
 
 
 def test_store_whose_checkpoint_is_gone_is_refused(spark, source_of, target):
-    TableStore(spark, target, [BOARD], "process_date").commit(Change(), batch_id=4)
+    store = TableStore(spark, target, [BOARD], "process_date")
+    store.commit(Change(), "stream_latest_uploads", batch_id=4)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         stream_latest_uploads(spark, source_of(uploads=[upload()]), target)
+
+
+def test_fact_stream_refuses_to_resume_after_a_rebuild(spark, source_of, target):
+    source = source_of(requests=request(7), facts=[fact(1)])
+    stream_process_facts(spark, source, target)
+    add_file(source, "facts", [fact(2)])
+    consolidated_report(spark, source, target)
+    with pytest.raises(ForeignRowsError, match="a batch job"):
+        stream_process_facts(spark, source, target)
+    assert bag(Report(spark, target).read("process_facts"), "amount") == {(1,): 1, (2,): 1}
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_report_streams_refuse_each_others_target(spark, source_of, target, step):
+    first, second = [stream_process_facts, stream_request_reports][::step]
+    source = source_of(requests=request(7), facts=[fact()])
+    first(spark, source, target)
+    with pytest.raises(ForeignRowsError, match=first.__name__):
+        second(spark, source, target)
+    assert Report(spark, target).store.version == 1
+
+
+@pytest.mark.parametrize("streamed_first", [False, True])
+def test_request_stream_continues_a_batch_report(spark, source_of, target, streamed_first):
+    first, second, third = request(7, 7, 7)
+    source = source_of(requests=[first], facts=[b1_fact()], acts=[act()], uploads=[upload()])
+    if streamed_first:
+        stream_request_reports(spark, source, target)
+    add_file(source, "requests", [second])
+    consolidated_report(spark, source, target)
+    add_file(source, "requests", [third, *request(7, request_id=2)])
+    stream_request_reports(spark, source, target)
+    for name in BLOCKS:
+        assert_matches_sql(Report(spark, target).read(name), source, definition(name))
+
+
+def test_stored_board_keeps_the_time_of_day_of_a_process(spark, source_of, tmp_path, target):
+    uploads = spark.read.parquet(str(source_of(uploads=[upload(1), upload(2)]) / "uploads.parquet"))
+    timed = F.expr("process_date::timestamp_ntz + make_dt_interval(0, version)")
+    for _ in range(2):
+        uploads.withColumn("process_date", timed).write.parquet(
+            f"{tmp_path}/uploads.parquet", "append"
+        )
+        board = stream_latest_uploads(spark, tmp_path, target)
+    assert bag(board.selectExpr("hour(process_date)", "upload_count")) == {(1, 2): 1, (2, 2): 1}
