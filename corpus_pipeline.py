@@ -23,18 +23,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many documents share. Every row stays, a null text as an empty one."""
+    """Take out lines that many documents share. Every row stays, a null text as an empty one."""
     shortened = LineIndex.empty(spark).insert(docs).filter(docs)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group. Repeated rows, and all texts without words, are groups."""
+    """Keep the smallest id of each group. Repeated rows, and texts without words, are groups."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop documents that quote ten consecutive words of a benchmark item, or a shorter item."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     return Decontaminator(benchmark, containment=1.0, verbatim=True).filter(docs)
 
