@@ -1,13 +1,13 @@
 """Finding benchmark text in a corpus with a prefix-filtered set join (Xiao and others, 2008).
 
-Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. Each benchmark item
-is cut into overlapping windows, and a window is the set of its shingles. It is found in a stretch of
-a document, as long as the window, that holds a given share of those shingles.
+Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased. Each benchmark
+item is cut into overlapping windows, and a window is the set of its shingles. It is found in a
+stretch of a document, as long as the window, that holds a given share of those shingles.
 
 A stretch that holds that many cannot miss all of the window's rarest few shingles, its prefix. So
 only prefixes are joined with the corpus. Bounds on length and position discard most candidates, and
-the rest are verified on their words. Before any of this, a Bloom filter of fixed size lets each task
-drop the shingles that no item has, so that the bulk of the corpus is never shuffled.
+the rest are verified on their words. Before any of this, a Bloom filter of fixed size lets each
+task drop the shingles that no item has, so that the bulk of the corpus is never shuffled.
 """
 
 from dataclasses import dataclass
@@ -47,10 +47,10 @@ MAX_SCREEN_BITS = 1 << 28
 class Decontaminator:
     """Looks for the windows of `benchmark`, a table of `item_id` and `text`.
 
-    An item of fewer than `window_words` words is one window, and one of fewer than `shingle_words` is
-    one shingle. Items without words, and repeated items, add nothing. An item without an id marks
-    words like any other but is not listed. With `verbatim`, a stretch must also be the window word
-    for word.
+    An item of fewer than `window_words` words is one window, and one of fewer than `shingle_words`
+    is one shingle. Items without words, and repeated items, add nothing. An item without an id
+    marks words like any other but is not listed. With `verbatim`, a stretch must also be the window
+    word for word.
     """
 
     benchmark: DataFrame
@@ -85,7 +85,7 @@ class Decontaminator:
         )
 
     def matches(self, docs: DataFrame) -> DataFrame:
-        """Each stretch (`doc_id`, `start`, `length` in words) and `item_id`, with the `containment`."""
+        """Each stretch (`doc_id`, `start`, `length` in words), `item_id` and `containment`."""
         return (
             self._search(docs)[1]
             .groupBy("document.doc_id", "start", "length", "item_id")
@@ -232,7 +232,8 @@ def _sightings(chunk: pa.RecordBatch, screen: np.ndarray, reaches: dict[int, int
     bounds = offsets_of(n_words)
 
     def joined(starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        return pc.binary_join(as_lists(words.take(ranges(starts, stops - starts)), stops - starts), " ")
+        lengths = stops - starts
+        return pc.binary_join(as_lists(words.take(ranges(starts, lengths)), lengths), " ")
 
     number, text = pa.nulls(len(chunk), pa.int64()), pa.nulls(len(chunk), pa.string())
     parts = [(np.arange(len(chunk)), number, text, number, number, text)]

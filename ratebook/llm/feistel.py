@@ -1,8 +1,9 @@
 """A keyed permutation of mixed-radix numbers, built from Spark's own functions.
 
-It is an alternating Feistel network with place-wise addition, as in the FFX mode of Bellare, Rogaway
-and Spies (2010). The even and the odd places are the two halves. A step adds to each place of one
-half a keyed hash of the other half, modulo the place's radix, and so can be undone by subtracting.
+It is an alternating Feistel network with place-wise addition, as in the FFX mode of Bellare,
+Rogaway and Spies (2010). The even and the odd places are the two halves. A step adds to each place
+of one half a keyed hash of the other half, modulo the place's radix, and so can be undone by
+subtracting.
 """
 
 from pyspark.sql import Column
@@ -22,7 +23,7 @@ def permute(digits: Column, radices: Column, key: Column, inverse: bool = False)
     def mix(state: Column, step: Column) -> Column:
         resting = F.filter(state, lambda _, place: (place + step) % 2 == 1)
         seed = F.concat_ws("|", key, step, F.size(state), resting.cast("array<string>"))
-        return let(F.sha2(seed, 256), lambda secret: _shifted(state, radices, step, secret, inverse))
+        return let(F.sha2(seed, 256), lambda mixed: _shifted(state, radices, step, mixed, inverse))
 
     steps = F.sequence(F.lit(0), F.lit(STEPS - 1))
     return F.aggregate(F.reverse(steps) if inverse else steps, digits.cast("array<bigint>"), mix)

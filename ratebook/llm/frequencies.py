@@ -43,7 +43,7 @@ def count_items(docs: DataFrame, split: Callable[[pa.Array], Items], item_type:
 
 
 def most_common(table: DataFrame, limit: int) -> pa.Table:
-    """The `item` and `value` of at most `limit` rows: those whose `count` reaches a power of two."""
+    """The `item` and `value` of up to `limit` rows: those whose `count` reaches a power of two."""
     magnitude = F.length(F.bin("count"))
     lowest, taken = 64, 0
     for bits, rows in sorted(table.groupBy(magnitude).count().collect(), reverse=True):

@@ -23,14 +23,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Elements, roles and words in classes and ids that mark the furniture of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar signup social sponsor
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies footer masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+
 # A class such as "has-sidebar" describes the layout around the content.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -52,6 +55,7 @@ class Within(IntFlag):
     HEADER = auto()
     HEADING = auto()
     LINK = auto()
+    MAIN = auto()
     UNSEEN = auto()
 
 
@@ -98,7 +102,9 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID:
             _, within, block = self._open[-1]
             marks = _marks(tag, dict(attrs))
-            within = within | marks if marks else within
+            if marks:
+                # What declares itself the main content is so, whatever its wrappers are called.
+                within = marks | (within & Within.UNSEEN if Within.MAIN in marks else within)
             self._open.append((tag, within, block if tag in _INLINE or block in _UNSEEN else tag))
             self._open_count[tag] += 1
 
@@ -146,7 +152,7 @@ def _marks(tag: str, attributes: dict[str, str | None]) -> Within | None:
     if tag in ("html", "body"):
         return None
     if tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody":
-        return Within.ARTICLE
+        return Within.MAIN | Within.ARTICLE
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         return Within.FURNITURE
     names = _names(attributes)
@@ -158,9 +164,10 @@ def _marks(tag: str, attributes: dict[str, str | None]) -> Within | None:
         return Within.HEADING
     if tag == "header" or "header" in names:
         return Within.HEADER
-    if tag == "article" or role == "article":
-        return Within.ARTICLE
-    return Within.LINK if tag == "a" and "href" in attributes else None
+    if tag in _INLINE:
+        return Within.LINK if tag == "a" and "href" in attributes else None
+    is_article = "article" in (tag, role) or not _ARTICLE_NAMES.isdisjoint(names)
+    return Within.ARTICLE if is_article else None
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -16,6 +16,7 @@ from enum import Enum, auto
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ratebook.llm.batches import map_chunks
 from ratebook.llm.corpus import whole_text
@@ -38,7 +39,8 @@ class BlockRules:
 
     short_below: int = 70
     long_from: int = 200
-    few_stop_words: float = 0.1
+    hardly_any_stop_words: float = 0.03
+    some_stop_words: float = 0.1
     many_stop_words: float = 0.18
     max_link_density: float = 0.33
     max_article_link_density: float = 0.75
@@ -72,14 +74,17 @@ class BlockRules:
             return Label.UNCLEAR if is_title else Label.BOILERPLATE
         if len(block.text) < self.short_below:
             return Label.UNCLEAR
-        words = block.text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if density >= self.many_stop_words and len(block.text) >= self.long_from:
+        words = block.text.lower().replace(",", "").replace(".", "").split()
+        density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
+        is_long = len(block.text) >= self.long_from
+        if density >= self.many_stop_words and is_long:
             return Label.CONTENT
-        if density >= self.few_stop_words:
+        if density >= self.some_stop_words:
             return Label.PROMISING
-        # In an article, this is a table, a listing or a language that the stop words do not cover.
-        return Label.UNCLEAR if in_article else Label.BOILERPLATE
+        # In an article, such a block is a table, a listing or in a language without stop words
+        # here.
+        is_keywords = is_long and density < self.hardly_any_stop_words
+        return Label.BOILERPLATE if is_keywords and not in_article else Label.UNCLEAR
 
     def _content(self, blocks: Sequence[Block], edge: Label) -> list[str]:
         """Both passes. `edge` is what lies before the first block and after the last."""
@@ -120,7 +125,7 @@ def extract_main_text(
     def extract(chunk: pa.RecordBatch) -> list:
         return [*chunk.columns[:-1], list(map(rules.main_blocks, chunk["html"].to_pylist()))]
 
-    schema = rows.drop("html").withColumn("blocks", F.lit(None).cast("array<string>")).schema.toDDL()
+    schema = StructType(rows.schema.fields[:-1]).add("blocks", ArrayType(StringType())).toDDL()
     return map_chunks(rows, extract, schema, text="html").select(
         *carry, F.array_join("blocks", separator).alias("text"), F.size("blocks").alias("n_blocks")
     )

@@ -47,22 +47,22 @@ restriction, including without limitation the rights to use, copy, modify, merge
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
-IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
-LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
-WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: 1. Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: 1. Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
+of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
 
 _BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
@@ -70,14 +70,14 @@ permission."""
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
-http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
-software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
-CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
-governing permissions and limitations under the License."""
-
-_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the GNU
-{name} Public License as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version."""
+http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
+GNU {name} Public License as published by the Free Software Foundation, either version {version} of
+the License, or (at your option) any later version."""
 _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
     "GPL-2.0": ("General", "2"),
@@ -104,7 +104,8 @@ def _templates() -> Iterator[Template]:
             core = name.removeprefix("the ")
             yield Template(license_id, core, core.lower().replace("version", ""))
     for license_id, (name, version) in _GNU_LICENSES.items():
-        yield Template(license_id, _GNU_HEADER.format(name=name, version=version), f"{name} {version}")
+        header = _GNU_HEADER.format(name=name, version=version)
+        yield Template(license_id, header, f"{name} {version}")
     yield Template("Apache-2.0", _APACHE_HEADER, "Apache")
     yield Template("BSD-2-Clause", _BSD_CONDITIONS)
     yield Template("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}", "endorse promote")

@@ -1,10 +1,10 @@
 """Finding license notices by conditional compression.
 
-A passage compresses better when the compressor has already seen its wording. So each candidate block
-is compressed with every template as a raw Zstandard dictionary, and the templates are ranked by the
-bytes that they save. That is fast and indifferent to line wrapping and small edits, but it is only
-an estimate. The winners are therefore compared with the block word by word, which confirms them and
-shows exactly where a notice departs from the standard wording.
+A passage compresses better when the compressor has already seen its wording. So each candidate
+block is compressed with every template as a raw Zstandard dictionary, and the templates are ranked
+by the bytes that they save. That is fast and indifferent to line wrapping and small edits, but it
+is only an estimate. The winners are therefore compared with the block word by word, which confirms
+them and shows exactly where a notice departs from the standard wording.
 """
 
 import re
@@ -48,10 +48,11 @@ def scan_licenses(
     A finding has the `license`, its `start` and `end` in code points, the `bytes_saved`, the
     `similarity` of the words, and their `differences`. Case and punctuation are ignored. Where
     templates compete for a passage, the one with the most equal words less differing ones gets it,
-    and the first listed on a tie. A null or empty text has no findings. Rows are independent of each
-    other, so repeated rows and null ids pass through.
+    and the first listed on a tie. A null or empty text has no findings. Rows are independent of
+    each other, so repeated rows and null ids pass through.
     """
-    LicenseMatcher(templates, cues, min_similarity)
+    if not templates or not all(re.search(cues, each.text, re.IGNORECASE) for each in templates):
+        raise ValueError("there must be templates, and each must contain a cue")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         matcher = LicenseMatcher(templates, cues, min_similarity)
@@ -100,14 +101,11 @@ class LicenseMatcher:
     def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float):
         self._cues = re.compile(cues, re.IGNORECASE)
         self._min_similarity = min_similarity
-        if not templates or not all(self._cues.search(each.text) for each in templates):
-            raise ValueError("there must be templates, and each must contain a cue")
         self._wordings = [
             _Wording(each.license, words, set(_words(each.essential)), _compressor(words))
             for each, words in ((each, _words(each.text)) for each in templates)
         ]
         self._plain = _compressor([])
-        self._longest = max(len(wording.words) for wording in self._wordings)
 
     def find(self, text: str) -> list[Finding]:
         """The findings of a text, in order."""
@@ -161,7 +159,9 @@ class LicenseMatcher:
         matches = (self._judge(wording, block, _runs(expected, block, a, at), low) for a in anchors)
         return max(filter(None, matches), default=None)
 
-    def _judge(self, wording: _Wording, block: list[str], runs: list[tuple], low: int) -> _Match | None:
+    def _judge(
+        self, wording: _Wording, block: list[str], runs: list[tuple], low: int
+    ) -> _Match | None:
         expected = wording.words
         start, stop = runs[0][1], runs[-1][1] + runs[-1][2]
         equal = [word for place, _, size in runs for word in expected[place : place + size]]
@@ -210,7 +210,7 @@ def _runs(expected: list[str], block: list[str], place: int, at: int) -> list[tu
 
 
 def _leading_runs(expected: list[str], found: list[str]) -> list[tuple[int, int, int]]:
-    """The equal runs from the start, up to where the rest would add more stray words than equal ones."""
+    """The equal runs from the start, until the rest would add more stray words than equal ones."""
     found = found[: len(expected) + len(expected) // 2 + 2]
     runs = SequenceMatcher(None, expected, found, autojunk=False).get_matching_blocks()[:-1]
     equal = np.cumsum([0, *(run.size for run in runs)])

@@ -119,9 +119,8 @@ class LineIndex:
         leaving = materialize(doc_ids.select(doc_id()).distinct())
         staying = self.references.join(leaving, "doc_id", "left_anti").select("line_key", "doc_id")
         lost = self.references.join(leaving, "doc_id", "left_semi").select("line_key").distinct()
-        touched = materialize(
-            self.counts.join(lost, "line_key").select("line_key", F.col("documents").alias("before"))
-        )
+        before = self.counts.select("line_key", F.col("documents").alias("before"))
+        touched = materialize(before.join(lost, "line_key"))
         recount = (
             salted_join(staying, touched, ["line_key"], "left_semi")
             .groupBy("line_key")
@@ -133,10 +132,10 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs` without the repeated lines of which it is not the keeper.
 
-        The columns are `doc_id`, `text` (the lines that stay), `n_lines` (before) and `dropped` (the
-        `number`, from 0, and `line` of each that went). A null or empty text is one empty line. A
-        row that loses every line stays, with an empty text. A row without an id keeps no repeated
-        line. Repeated rows are all returned.
+        The columns are `doc_id`, `text` (the lines that stay), `n_lines` (before) and `dropped`
+        (the `number`, from 0, and `line` of each that went). A null or empty text is one empty
+        line. A row that loses every line stays, with an empty text. A row without an id keeps no
+        repeated line. Repeated rows are all returned.
         """
         rows, parts = self._with_parts(docs.select(doc_id(), "text"))
         return rows.select("doc_id", F.inline(F.array(parts)))
@@ -180,9 +179,10 @@ class LineIndex:
         counted = replace(self, counts=counts)
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
         crossings = self._addressed(changes.where(was != now), now.alias("enters"))
+        affected = self.filters.join(crossings.select("shard").distinct(), "shard", "left_semi")
         updated = materialize(
             crossings.groupBy("shard")
-            .cogroup(self.filters.join(crossings.select("shard"), "shard", "left_semi").groupBy("shard"))
+            .cogroup(affected.groupBy("shard"))
             .applyInArrow(_updated_filter, _TABLES["filters"])
         )
         overflowing = updated.where(F.col("slots").isNull())
@@ -204,7 +204,7 @@ class LineIndex:
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
-    """Index `docs` and deduplicate them against each other, as `LineIndex.deduplicate` describes."""
+    """Index `docs` and deduplicate them against each other; see `LineIndex.deduplicate`."""
     index = LineIndex.empty(docs.sparkSession, min_chars, min_documents)
     return index.insert(docs).deduplicate(docs)
 
@@ -213,7 +213,9 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
     """Put the `dropped` lines back into `text`, which undoes `LineIndex.deduplicate`."""
     numbers = F.array_except(indexes(F.col("n_lines").cast("int")), F.col("dropped.number"))
     lines = F.slice(F.split("text", "\n"), 1, F.size(numbers))
-    kept = F.zip_with(numbers, lines, lambda n, line: F.struct(n.alias("number"), line.alias("line")))
+    kept = F.zip_with(
+        numbers, lines, lambda n, line: F.struct(n.alias("number"), line.alias("line"))
+    )
     text = F.array_join(F.sort_array(F.concat(kept, "dropped"))["line"], "\n")
     return deduplicated.withColumn("text", text).drop("n_lines", "dropped")
 

@@ -1,9 +1,9 @@
 """Packing documents into training sequences of several permitted lengths.
 
 This is best-fit decreasing for bins of variable size (Friesen and Langston, 1986; Kang and Park,
-2003). Pieces are placed from the longest down, each in the open sequence that it fills most tightly,
-whatever that sequence's length. If none has room, the length with the least cost per token is opened.
-In the end, each sequence is downsized to the cheapest length that holds its contents.
+2003). Pieces are placed from the longest down, each in the open sequence that it fills most
+tightly, whatever that sequence's length. If none has room, the length with the least cost per token
+is opened. In the end, each sequence is downsized to the cheapest length that holds its contents.
 
 A document is cut only if it exceeds the greatest length. Only token counts are shuffled: the pieces
 are dealt by hash into shards of bounded size, which are packed independently.
@@ -23,8 +23,8 @@ from ratebook.llm.expressions import indexes
 from ratebook.llm.tokens import Tokenizer
 from ratebook.storage.scratch import materialize
 
-# The cost of a training step by sequence length, in tokens: a fixed overhead, the tokens themselves,
-# and attention, which grows with their square.
+# The cost of a training step by sequence length, in tokens: a fixed overhead, the tokens
+# themselves, and attention, which grows with their square.
 SEQUENCE_COSTS = MappingProxyType(
     {length: 512 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)}
 )
@@ -40,10 +40,10 @@ def pack_documents(
 ) -> DataFrame:
     """Give every token of every row a place in a sequence whose length is a key of `costs`.
 
-    There is one row per piece. `document`, `doc_id`, `copy`, `token_start` and `n_tokens` say what it
-    is; `sequence_id`, `offset` and `sequence_length` where it goes. A null or empty text is just the
-    end token. Repeated rows are all packed, as `copy` 0, 1 and so on. Ties are broken by id, so the
-    result does not depend on how the input is partitioned.
+    There is one row per piece. `document`, `doc_id`, `copy`, `token_start` and `n_tokens` say what
+    it is; `sequence_id`, `offset` and `sequence_length` where it goes. A null or empty text is just
+    the end token. Repeated rows are all packed, as `copy` 0, 1 and so on. Ties are broken by id, so
+    the result does not depend on how the input is partitioned.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0 or shard_pieces < 1:
         raise ValueError("sequence lengths, their costs and shard_pieces must be positive")
@@ -76,18 +76,17 @@ def pack_documents(
 def token_sequences(docs: DataFrame, tokenizer: Tokenizer, packed: DataFrame) -> DataFrame:
     """The sequences that `pack_documents` planned for `docs`, ready for training.
 
-    `tokens` is padded to `sequence_length` with the end token. `doc_ids` and `piece_lengths` describe
-    the pieces in order, for masking attention across them and for leaving the padding out of the loss.
+    `tokens` is padded to `sequence_length` with the end token. `doc_ids` and `piece_lengths`
+    describe the pieces in order, for masking attention across them and for leaving the padding out
+    of the loss.
     """
     encoded = tokenizer.encode(docs).dropDuplicates(["document"])
     tokens = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "n_tokens", tokens)))
     sequences = (
         packed.join(encoded, "document")
         .groupBy("sequence_id", "sequence_length")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("offset", "doc_id", "n_tokens", tokens))).alias("pieces"),
-            F.sum("n_tokens").alias("n_tokens"),
-        )
+        .agg(pieces.alias("pieces"), F.sum("n_tokens").alias("n_tokens"))
     )
     unused = (F.col("sequence_length") - F.col("n_tokens")).cast("int")
     padding = F.array_repeat(F.lit(tokenizer.end_token), unused)
@@ -101,7 +100,7 @@ def token_sequences(docs: DataFrame, tokenizer: Tokenizer, packed: DataFrame) ->
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list, list, list]:
-    """The sequence and offset of each size, placed in the order given, and each sequence's length."""
+    """The sequence and offset of each size, placed in this order, and each sequence's length."""
     sequences, offsets, filled = [], [], []
     by_room: list[tuple[int, int]] = []
     unplaced = sum(sizes)
@@ -122,7 +121,7 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list, li
 
 
 def _cheapest_length(costs: Mapping[int, float], needed: int, available: int) -> int:
-    """Of the lengths that hold `needed`, the one that costs least per token that it could be given."""
+    """Of the lengths that hold `needed`, the cheapest per token that it could be given."""
     fitting = sorted(length for length in costs if length >= needed)
     return min(fitting, key=lambda length: costs[length] / min(length, available))
 

@@ -16,7 +16,7 @@ from ratebook.llm.expressions import let
 
 @dataclass(frozen=True)
 class Format(ABC):
-    """A `kind` of value and the Java regular expression, without capturing groups, of one spelling."""
+    """A `kind` of value, and a Java regular expression for one spelling of it."""
 
     kind: str
     pattern: str
@@ -91,7 +91,8 @@ class SocialSecurityNumber(Format):
 
     def read(self, value):
         area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
-        return F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1), F.lit([898, 99, 9999])
+        areas_before = area - 1 - (area > 666).cast("int")
+        return F.array(areas_before, group - 1, serial - 1), F.lit([898, 99, 9999])
 
     def write(self, value, digits):
         area = digits[0] + 1 + (digits[0] >= 665).cast("int")
@@ -137,7 +138,9 @@ class Date(Format):
 
 
 class Email(Format):
-    """An e-mail address. Up to its top-level domain, digits become digits and letters become letters
+    """An e-mail address.
+
+    Up to its top-level domain, digits become digits and letters become letters
     of the same alphabet and case. Letters of other alphabets than those listed here stay.
     """
 

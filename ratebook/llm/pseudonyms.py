@@ -1,9 +1,9 @@
 """Replacing personal data by keyed pseudonyms of the same format.
 
-A card number becomes another valid card number, a date another date, and so on. Under one key, equal
-values get equal pseudonyms in every document and every run, and different values get different
-ones. No table of values is kept and nothing is shuffled: it is one expression of Spark's own
-functions. Whoever holds the key can undo it, so the result is pseudonymous, not anonymous.
+A card number becomes another valid card number, a date another date, and so on. Under one key,
+equal values get equal pseudonyms in every document and every run, and different values get
+different ones. No table of values is kept and nothing is shuffled: it is one expression of Spark's
+own functions. Whoever holds the key can undo it, so the result is pseudonymous, not anonymous.
 
 A secret derived from the key appears in query plans. Set `spark.sql.redaction.string.regex` to
 `secret:[0-9a-f]+` to keep it out of logs.
@@ -31,8 +31,8 @@ _TELLTALE = r"[\d@]"
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """For each row: `doc_id`, the new `text`, and `replacements` (`kind` and `pseudonym`) in order.
 
-    A value that fails its format's validation stays, like all other text. A null text stays null and
-    has no replacements. Rows are independent of each other, so repeated rows and null ids pass
+    A value that fails its format's validation stays, like all other text. A null text stays null
+    and has no replacements. Rows are independent of each other, so repeated rows and null ids pass
     through. A value must have a digit or an @, and lie within one line.
     """
     return _rewrite(docs, key, formats, inverse=False)
@@ -55,16 +55,16 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool
 
     def rewrite_line(line: Column) -> Column:
         def spliced(changes: Column) -> Column:
-            pieces = F.zip_with(
-                F.split(line, pattern), changes, lambda gap, new: F.concat_ws("", gap, new["pseudonym"])
-            )
+            gaps, values = F.split(line, pattern), changes["pseudonym"]
+            pieces = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
             text = F.when(F.size(changes) == 0, line).otherwise(F.concat_ws("", pieces))
             replaced = F.filter(changes, lambda change: change["kind"].isNotNull())
             return F.struct(text.alias("text"), replaced.alias("replacements"))
 
         found = F.regexp_extract_all(line, F.lit(pattern), 0)
-        values = F.when(line.rlike(_TELLTALE), found).otherwise(F.array())
-        return let(F.transform(values, lambda v: _replacement(v, formats, secret, inverse)), spliced)
+        matches = F.when(line.rlike(_TELLTALE), found).otherwise(F.array())
+        changes = F.transform(matches, lambda match: _replacement(match, formats, secret, inverse))
+        return let(changes, spliced)
 
     def joined(lines: Column) -> Column:
         return F.struct(
@@ -78,11 +78,11 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool
 
 
 def _replacement(value: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
-    """The `kind` and `pseudonym` of a match. One that is not valid has no kind and stands for itself."""
+    """The `kind` and `pseudonym` of a match. An invalid one has no kind and stands for itself."""
     first_valid = F.coalesce(
         *(
-            F.when(value.rlike(f"^(?:{spelling.pattern})$"), F.when(spelling.is_valid(value), number))
-            for number, spelling in enumerate(formats)
+            F.when(value.rlike(f"^(?:{each.pattern})$"), F.when(each.is_valid(value), number))
+            for number, each in enumerate(formats)
         )
     )
 
@@ -99,8 +99,9 @@ def _replacement(value: Column, formats: Sequence[Format], secret: str, inverse:
         def write(number: Column) -> Column:
             key = F.concat_ws("|", F.lit(secret), number["kind"])
             permuted = permute(number["digits"], number["radices"], key, inverse)
-            written = let(permuted, lambda digits: by_format(lambda each: each.write(value, digits)))
-            return F.struct(number["kind"].alias("kind"), F.coalesce(written, value).alias("pseudonym"))
+            written = let(permuted, lambda new: by_format(lambda each: each.write(value, new)))
+            pseudonym = F.coalesce(written, value).alias("pseudonym")
+            return F.struct(number["kind"].alias("kind"), pseudonym)
 
         return let(by_format(read), write)
 

@@ -8,7 +8,7 @@ model's size is fixed by `hash_bits`, whatever the corpus.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -87,7 +87,9 @@ class Ftrl:
         shrunk = np.sign(adjusted) * np.maximum(np.abs(adjusted) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(squared)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update `state` in place with one example."""
         active = state[features]
         weights = self.weights(active)
@@ -123,7 +125,9 @@ class QualityClassifier:
         Without any label, the model scores every text 0.5.
         """
         if not (0 < max_training_rows <= MAX_TRAINING_ROWS and shard_rows > 0):
-            raise ValueError(f"expected 0 < max_training_rows <= {MAX_TRAINING_ROWS}, shard_rows > 0")
+            raise ValueError(
+                f"expected 0 < max_training_rows <= {MAX_TRAINING_ROWS}, shard_rows > 0"
+            )
         turn = F.xxhash64("doc_id")
         sample = (
             labels.where(F.col("quality").isin(0, 1))
@@ -166,8 +170,9 @@ class QualityClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
-        row = (self.features.hash_bits, self.features.max_ngram, self.weights.astype("<f8").tobytes())
-        spark.createDataFrame([row], "hash_bits int, max_ngram int, weights binary").write.parquet(path)
+        row = (*astuple(self.features), self.weights.astype("<f8").tobytes())
+        table = spark.createDataFrame([row], "hash_bits int, max_ngram int, weights binary")
+        table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
@@ -180,7 +185,9 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
 
 
-def _summed_changes(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
+def _summed_changes(
+    examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl
+) -> np.ndarray:
     """One epoch: the sum of what each shard's examples do to `state`."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 

@@ -2,8 +2,8 @@
 
 Two fixed base rules reject texts that are very short or mostly repeat themselves. The other rules
 each compare a signal with a cutoff, and the cutoffs are calibrated per stratum by "learn then test"
-(Angelopoulos and others, 2021). Every candidate is a hypothesis, "these cutoffs reject more than the
-permitted share of good documents", and is tested on labelled documents with the exact binomial
+(Angelopoulos and others, 2021). Every candidate is a hypothesis, "these cutoffs reject more than
+the permitted share of good documents", and is tested on labelled documents with the exact binomial
 distribution. Refuting it is the same as the Clopper-Pearson upper bound lying within that share.
 
 Two corrections keep the chance of any false certificate within `error_probability`: Bonferroni's
@@ -67,8 +67,8 @@ class QualityRules:
 
     Strata are the values of the column `stratum`, null being one of them. A stratum with too few
     good labels to certify any candidate is subject to the base rules alone. Labels are rows of
-    `doc_id` and `quality`, 1 for good and 0 for bad. Null ids and labels are ignored, and a document
-    with conflicting labels counts as good.
+    `doc_id` and `quality`, 1 for good and 0 for bad. Null ids and labels are ignored, and a
+    document with conflicting labels counts as good.
     """
 
     stratum: str = "lang"
@@ -98,9 +98,8 @@ class QualityRules:
 
     def measure(self, docs: DataFrame) -> DataFrame:
         """For each row: `document`, `doc_id`, `stratum`, the `MEASURES` and `base_failed`."""
-        measured = docs.select(
-            document_key(), doc_id(), self._stratum(), let(whole_text(), _measures).alias("measures")
-        ).select("document", "doc_id", "stratum", "measures.*")
+        measures = F.inline(F.array(let(whole_text(), _measures)))
+        measured = docs.select(document_key(), doc_id(), self._stratum(), measures)
         repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
         return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
@@ -126,10 +125,10 @@ class QualityRules:
         best = certified.withColumn(
             "place", F.rank().over(stratum.orderBy(rejected - F.col("bad_rejected")))
         ).where(F.col("place") == 1)
-        middle = F.row_number().over(stratum.orderBy("step")) == F.ceil(F.count("*").over(stratum) / 2)
+        middle = F.ceil(F.count("*").over(stratum) / 2)
         cutoffs = [(F.lit(rule.name), _cutoff(rule, F.col("step"))) for rule in self.rules]
         return (
-            best.withColumn("chosen", middle)
+            best.withColumn("chosen", F.row_number().over(stratum.orderBy("step")) == middle)
             .where("chosen")
             .select(
                 "stratum",
@@ -166,7 +165,7 @@ class QualityRules:
         return self.apply(measured, materialize(self.calibrate(measured, labels)))
 
     def _candidate_tallies(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
-        """How many good and bad labelled documents each candidate `step` rejects in each stratum."""
+        """How many good and bad documents each candidate `step` rejects in each stratum."""
         verdicts = (
             labels.where(F.col("quality").isin(0, 1))
             .groupBy(doc_id())
@@ -228,7 +227,9 @@ def _measures(text: Column) -> Column:
             F.size(lines) - F.size(F.array_distinct(lines)),
             _repeated_words(words),
         )
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(MEASURES, values)))
+        return F.struct(
+            *(value.cast("bigint").alias(name) for name, value in zip(MEASURES, values))
+        )
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

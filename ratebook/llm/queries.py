@@ -55,7 +55,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How many lines each document loses as repeated across the corpus, and a digest of the rest."""
+    """How many repeated lines each document loses, and a digest of the rest."""
     return deduplicate_lines(read_table(spark, folder, "documents")).select(
         "doc_id",
         "n_lines",
@@ -73,7 +73,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page, on one line."""
     extracted = extract_main_text(read_table(spark, folder, "pages"), separator=" ")
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +86,7 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of benchmark items, and of which."""
     benchmark = read_table(spark, folder, "benchmark")
     search = Decontaminator(benchmark, containment=1.0, verbatim=True)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")

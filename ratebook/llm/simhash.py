@@ -72,8 +72,8 @@ def drop_near_duplicates(
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles.
 
-    Words are runs between ASCII white space, with A-Z lower-cased. Shingles are joined by spaces and
-    count as often as they occur. A text with too few words is a single shingle.
+    Words are runs between ASCII white space, with A-Z lower-cased. Shingles are joined by spaces
+    and count as often as they occur. A text with too few words is a single shingle.
     """
     words = text.lower().split()
     size = min(shingle_words, len(words))
@@ -125,7 +125,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
 
     texts = docs.select(document_key(), whole_text())
     signed = materialize(map_chunks(texts, sign, f"{DOCUMENT_KEY}, fingerprint bigint"))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first")))
+    distinct = materialize(
+        signed.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first"))
+    )
     links = materialize(link_fingerprints(distinct, max_distance, block_size))
     components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
     linked = materialize(distinct.join(components, "fingerprint"))

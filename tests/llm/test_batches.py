@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from ratebook.llm.batches import cut_by_weight, hash_ngrams, hash_words, ranges, split_words
 from tests.llm.texts import words_of
 
-TEXTS = st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85 \x00", max_size=12), max_size=5)
+TEXTS = st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85\xa0\x00", max_size=12), max_size=5)
 
 
 @settings(deadline=None)

@@ -47,6 +47,14 @@ CASES = {
         "<span class=sponsored>Buy!</span></p></article>",
         ["Title", "One.", KEYWORDS, "Two."],
     ),
+    "the main element overrules the name of its wrapper": (
+        f"<div class=sidebar-layout><p>{SECOND}</p><main><p>Only this.</p></main></div>",
+        ["Only this."],
+    ),
+    "a class can name the article": (
+        f"<div>Top</div><div class=post-body><p>Short.</p><p>{FIRST}</p><p>End.</p></div><p>Legal",
+        ["Short.", FIRST, "End."],
+    ),
     "a teaser does not hide the text": (
         f"<div>{FIRST}</div><article>Read next</article>",
         [FIRST],
@@ -80,7 +88,9 @@ def test_main_blocks(case):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a <![ <!-- & &# < > x <article> </b> <nav> ' \0".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <a <![ <!-- & &# < > x <article> </b> <nav> ' \0".split()))
+)
 def test_no_markup_is_too_broken(pieces):
     assert all(block == block.strip() != "" for block in BlockRules().main_blocks("".join(pieces)))
 

@@ -14,7 +14,9 @@ from ratebook.llm.unigram import UnigramModel
 from tests.llm.texts import ODD_ROWS, ascii_lower, documents, duckdb_over, prose, words_of
 
 END = 255
-TRAINING = [(n, prose(n, 30)) for n in range(8)] + [(8, None), (9, "École ÉCOLE"), (9, "École ÉCOLE")]
+TRAINING = [(n, prose(n, 30)) for n in range(8)] + [
+    (8, None), (9, "École ÉCOLE"), (9, "École ÉCOLE")
+]
 SCORED = TRAINING[:3] + [(20, prose(20, 30)), (21, "Qq 7 \U0001f4a1 THE the"), (22, ""), (23, None)]
 
 
@@ -69,7 +71,9 @@ def test_textbook_model_is_a_distribution():
 
 
 @pytest.mark.parametrize(
-    ("order", "method", "broadcast_grams"), [(4, "D", 10**6), (2, "C", 40), (6, "A", 0), (0, "D", 5)]
+    ("order", "method", "broadcast_grams"), [
+        (4, "D", 10**6), (2, "C", 40), (6, "A", 0), (0, "D", 5)
+    ]
 )
 def test_partial_matching_equals_the_textbook_walk(spark, order, method, broadcast_grams):
     textbook = TextbookPpm([text for _, text in TRAINING], order, method)
@@ -95,7 +99,9 @@ def test_stored_trie_finds_unseen_prose_likelier_than_its_shuffled_letters(spark
     text = prose(1000)
     shuffled = "".join(random.Random(1).sample(text, len(text)))
     PpmModel.train(documents(spark, [(n, prose(n)) for n in range(60)])).trie.write.parquet(target)
-    scored = PpmModel(spark.read.parquet(target), 4).score(documents(spark, [(0, text), (1, shuffled)]))
+    scored = PpmModel(spark.read.parquet(target), 4).score(
+        documents(spark, [(0, text), (1, shuffled)])
+    )
     bits = dict(scored.select("doc_id", "bits_per_symbol").collect())
     assert bits[0] < 2.6 and bits[1] > 2 * bits[0]
 

@@ -61,10 +61,10 @@ def test_deleting_forgets_only_what_was_deleted_even_among_equal_marks():
 
 
 def test_thresholds_keys_and_keeper(spark):
-    nineteen, twenty = "é" * 19, "é" * 20
+    nineteen, twenty, shouted = "é" * 19, "é" * 20, f"\t{FOOTER.upper()} \r"
     rows = [
         (1, f"{FOOTER}\n{nineteen}\n{twenty}\nonly in two documents\n{FOOTER}"),
-        (2, f"\t{FOOTER.upper()} \r\n{nineteen}\n{twenty}\nonly in two documents\n{twenty.upper()}"),
+        (2, f"{shouted}\n{nineteen}\n{twenty}\nonly in two documents\n{twenty.upper()}"),
         (3, f"{FOOTER}\n{nineteen}\n{FOOTER}\n"),
         (-4, twenty),
     ]
@@ -106,7 +106,9 @@ def test_insertions_and_deletions_equal_an_index_built_afresh(spark, tmp_path):
 
     def assert_holds(index, indexed):
         assert bag(index.deduplicate(docs), "doc_id", "text") == expected_texts(indexed, rows)
-        marks = sum(np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in index.filters.collect())
+        marks = sum(
+            np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in index.filters.collect()
+        )
         assert marks == index.counts.where("documents >= 3").count()
 
     small = stored(LineIndex.empty(spark, shards=2).insert(documents(spark, rows[:10])), "small")

@@ -52,7 +52,9 @@ def test_pieces_never_overlap_and_no_cheaper_length_would_do(sizes):
 
 def test_several_lengths_cost_less_than_the_longest_alone():
     rng = random.Random(1)
-    sizes = sorted((min(int(rng.lognormvariate(6.5, 1)) + 1, 8192) for _ in range(3000)), reverse=True)
+    sizes = sorted(
+        (min(int(rng.lognormvariate(6.5, 1)) + 1, 8192) for _ in range(3000)), reverse=True
+    )
     mixed, single = (
         sum(SEQUENCE_COSTS[length] for length in best_fit(sizes, costs)[2])
         for costs in (SEQUENCE_COSTS, {8192: SEQUENCE_COSTS[8192]})
@@ -63,7 +65,9 @@ def test_several_lengths_cost_less_than_the_longest_alone():
 def test_sequences_give_back_every_odd_row(spark, byte_tokenizer):
     docs = documents(spark, ODD_ROWS + [(1, "x" * 8191), (2, "x" * 8192)])
     packed = pack_documents(docs, byte_tokenizer, shard_pieces=30)
-    sequences = {row.sequence_id: row for row in token_sequences(docs, byte_tokenizer, packed).collect()}
+    sequences = {
+        row.sequence_id: row for row in token_sequences(docs, byte_tokenizer, packed).collect()
+    }
     assert all(len(row.tokens) == row.sequence_length for row in sequences.values())
     tokens = defaultdict(list)
     for piece in packed.orderBy("token_start").collect():
@@ -85,7 +89,9 @@ def test_ties_are_packed_alike_however_the_input_is_partitioned(spark, byte_toke
 
 
 def test_copies_of_one_row_are_spread_over_the_shards(spark, byte_tokenizer):
-    packed = pack_documents(documents(spark, [(1, "ab")] * 900), byte_tokenizer, COSTS, shard_pieces=100)
+    packed = pack_documents(
+        documents(spark, [(1, "ab")] * 900), byte_tokenizer, COSTS, shard_pieces=100
+    )
     assert max(bag(packed.selectExpr("shiftright(sequence_id, 32)")).values()) < 150
 
 

@@ -73,7 +73,9 @@ def test_binomial_tail_is_exact(spark):
     table = spark.createDataFrame(cases, "successes bigint, trials bigint")
     found = table.select(binomial_cdf(F.col("successes"), F.col("trials"), 0.05)).collect()
     exact = [
-        Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n) for k, n in cases
+        Fraction(
+            sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n
+        ) for k, n in cases
     ]
     assert [value for (value,) in found] == pytest.approx(list(map(float, exact)), rel=1e-9)
 
@@ -104,7 +106,9 @@ def test_each_stratum_gets_its_own_cutoff(spark):
     rows = [(n, prose(n)) for n in range(80)] + [(n, marked(n, 2)) for n in range(80, 200)]
     docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") >= 100, "code"))
     labels = [(n, int(not 80 <= n < 100)) for n in range(200) if n % 20 != 19]
-    judged = QualityRules().judge(docs, label_table(spark, labels + [(None, 1), (19, None), (0, 0)]))
+    judged = QualityRules().judge(
+        docs, label_table(spark, labels + [(None, 1), (19, None), (0, 0)])
+    )
     rejected = {row.doc_id: row.failed_rules for row in judged.collect() if not row.kept}
     assert rejected == {doc_id: ["symbols"] for doc_id in range(80, 100)}
 
@@ -113,7 +117,9 @@ def test_without_labels_only_the_base_rules_filter_odd_rows(spark):
     docs = in_english(spark, ODD_ROWS + [(908, "short under a shared id")])
     kept = QualityRules().filter(docs, label_table(spark, []))
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter(r for r in ODD_ROWS if not plain_measures(r[1])[-1])
+    assert bag(kept, "doc_id", "text") == Counter(
+        r for r in ODD_ROWS if not plain_measures(r[1])[-1]
+    )
 
 
 def test_empty_table_and_bad_settings(spark):

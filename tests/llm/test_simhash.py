@@ -36,7 +36,9 @@ def partition(nodes, edges) -> dict:
 
 def close_groups(values, max_distance=3) -> dict:
     pairs = combinations(set(values), 2)
-    return partition(values, ((a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= max_distance))
+    return partition(
+        values, ((a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= max_distance)
+    )
 
 
 def expected_groups(rows) -> Counter:
@@ -64,7 +66,9 @@ def test_groups_of_near_copies_and_odd_rows(spark):
     assert len({value for _, value, group in expected if group == 0}) > 5
 
 
-@pytest.mark.parametrize(("max_distance", "block_size"), [(0, 384), (1, 384), (3, 384), (3, 7), (6, 50)])
+@pytest.mark.parametrize(
+    ("max_distance", "block_size"), [(0, 384), (1, 384), (3, 384), (3, 7), (6, 50)]
+)
 def test_no_link_is_lost_and_none_invented(spark, max_distance, block_size):
     rng, values = random.Random(max_distance), set()
     for distance in [max_distance, max_distance + 1] * 150:
@@ -92,7 +96,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == docs.columns
     stayed = [(row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()]
     groups = close_groups([plain_fingerprint(text) for _, text in rows])
-    assert sorted(min(groups[value]) for _, value in stayed) == sorted(set(map(min, groups.values())))
+    assert sorted(min(groups[value]) for _, value in stayed) == sorted(
+        set(map(min, groups.values()))
+    )
     assert {(doc_id, value, doc_id) for doc_id, value in stayed} <= set(expected_groups(rows))
 
 

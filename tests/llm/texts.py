@@ -13,9 +13,9 @@ FUNCTION_WORDS = "the of and to a in is that it for".split()
 SYLLABLES = "ba be ko ku la li mo na ne ri sa so ta te vi zu".split()
 
 # Names that the operators use for their own working and result columns.
-CLASHING_COLUMNS = """document _document row item count value words shard position start number parts
-    fingerprint group copy judged stratum kept quality label score blocks tokens n_tokens n_words
-    measures findings replacements window item_id""".split()
+CLASHING_COLUMNS = """document _document row item count value words shard position start number
+    parts fingerprint group copy judged stratum kept quality label score blocks tokens n_tokens
+    n_words measures findings replacements window item_id""".split()
 
 
 def prose(seed: int, words: int = 80) -> str:
@@ -44,7 +44,9 @@ ODD_ROWS = [
 ]
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], id_name="doc_id", text_name="text") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[tuple], id_name="doc_id", text_name="text"
+) -> DataFrame:
     """A table of `(id, text)` rows."""
     rows = list(rows)
     ids, texts = ([row[place] for row in rows] for place in (0, 1))
