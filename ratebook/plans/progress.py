@@ -18,6 +18,7 @@ from ratebook.plans.requests import (
     requested_years,
     validate,
 )
+from ratebook.plans.uploads import timed
 from ratebook.sources.schemas import PROCESS, SOURCE_TABLES
 from ratebook.sources.tables import Source, Tables, open_tables
 
@@ -53,19 +54,20 @@ def request_readiness(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*extracts.process_month_keys())
         .agg(F.count_if(general).alias("fact_rows"), F.count_if(financial).alias("financial_rows"))
     )
-    yearly_blocks = {
-        "upload_rows": extracts.offered_uploads(tables),
-        "prior_tariff_rows": extracts.offered_prior_tariffs(tables),
-        "petition_rows": extracts.offered_petitions(tables),
-        "network_rows": extracts.offered_network_tariffs(tables),
+    one = F.lit(1)
+    yearly_counts = {
+        "upload_rows": (_latest_upload_counts(tables), F.col("tied_rows")),
+        "prior_tariff_rows": (extracts.offered_prior_tariffs(tables), one),
+        "petition_rows": (extracts.offered_petitions(tables), one),
+        "network_rows": (_network_tariff_years(tables), F.col("kept_rows")),
     }
     by_year = (
         union_all(
-            rows.select(*AGENT_YEAR, F.lit(True).alias(count))
-            for count, rows in yearly_blocks.items()
+            rows.select(*AGENT_YEAR, count.alias(name))
+            for name, (rows, count) in yearly_counts.items()
         )
         .groupBy(*AGENT_YEAR)
-        .agg(*(F.count(count).alias(count) for count in yearly_blocks))
+        .agg(*(F.sum(name).alias(name) for name in yearly_counts))
     )
     return (
         listed_slots(tables["requests"])
@@ -176,18 +178,7 @@ def network_tariff_fallbacks(spark: SparkSession, source: Source) -> DataFrame:
     tariffs that the report does not show.
     """
     tables = open_tables(spark, source)
-    served_year = F.explode(F.array("ref_year", F.try_add("ref_year", F.lit(1))))
-    used = (
-        tables.in_requested_years("network_tariffs", extracts.THIS_OR_LAST_YEAR)
-        .groupBy(F.col("tariff_agent_id").alias("listed_agent"), "ref_year")
-        .agg(F.count_if(tariffs.is_reported_network_tariff()).alias("kept_rows"))
-        .withColumn("req_year", served_year)
-        .groupBy(*AGENT_YEAR)
-        .agg(
-            F.max("ref_year").alias("used_year"),
-            F.max_by("kept_rows", "ref_year").alias("kept_rows"),
-        )
-    )
+    used = _network_tariff_years(tables)
     status = (
         F.when(F.isnull("used_year"), "no_rows")
         .when(F.col("kept_rows") == 0, "filtered_out")
@@ -203,6 +194,34 @@ def network_tariff_fallbacks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _latest_upload_counts(tables: Tables) -> DataFrame:
+    """For each process, under its agent and year, how many uploads are tied for the latest."""
+    return (
+        timed(tables.in_requested_years("uploads"))
+        .groupBy(*PROCESS, "registered_at")
+        .agg(F.count("*").alias("rows"), F.bool_or(tariffs.is_eligible_upload()).alias("eligible"))
+        .where("eligible")
+        .groupBy(*PROCESS)
+        .agg(F.max_by("rows", "registered_at").alias("tied_rows"))
+        .select(*extracts.process_month_keys(), "tied_rows")
+    )
+
+
+def _network_tariff_years(tables: Tables) -> DataFrame:
+    """For each agent and requested year, the `used_year` and its `kept_rows`."""
+    return (
+        tables.in_requested_years("network_tariffs", extracts.THIS_OR_LAST_YEAR)
+        .groupBy(F.col("tariff_agent_id").alias("listed_agent"), "ref_year")
+        .agg(F.count_if(tariffs.is_reported_network_tariff()).alias("kept_rows"))
+        .withColumn("req_year", F.explode(F.array("ref_year", F.try_add("ref_year", F.lit(1)))))
+        .groupBy(*AGENT_YEAR)
+        .agg(
+            F.max("ref_year").alias("used_year"),
+            F.max_by("kept_rows", "ref_year").alias("kept_rows"),
+        )
+    )
+
+
 def _agents_by_requested_year(tables: Tables) -> DataFrame:
     """Every agent that has a fact or an act, once for each requested year.
 

@@ -32,7 +32,7 @@ class CodeLabels:
             )
 
     def describe(self, rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-        """Add a `label` that names each row's codes. A code without a word is given as a number."""
+        """Add a `label` that names each row's codes. It is null if none of them has a word."""
         if self._words is None:
             return rows.withColumn("label", F.lit(None).cast("string"))
         described, parts = rows, []
@@ -42,4 +42,6 @@ class CodeLabels:
             )
             described = skew_join(described, words, [dimension], "left")
             parts.append(F.coalesce(f"_{dimension}", F.format_string(f"{dimension} %d", dimension)))
-        return described.select(*rows.columns, F.concat_ws(" / ", *parts).alias("label"))
+        has_word = F.coalesce(*(f"_{dimension}" for dimension in dimensions)).isNotNull()
+        label = F.when(has_word, F.concat_ws(" / ", *parts))
+        return described.select(*rows.columns, label.alias("label"))
