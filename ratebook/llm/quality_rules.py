@@ -36,6 +36,7 @@ STEPS_PER_DOUBLING = 8
 STRICTEST_STEP, MOST_LENIENT_STEP = -16, 64
 
 _POSITION_BITS = 32
+_TERMS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -208,9 +209,15 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
         total = F.greatest(term, sums["total"]) + F.log1p(F.exp(-F.abs(term - sums["total"])))
         return F.struct(term.alias("term"), total.alias("total"))
 
+    def add_block(sums: Column, block: Column) -> Column:
+        first = block * _TERMS_AT_ONCE
+        last = F.least(first + _TERMS_AT_ONCE, successes) - 1
+        return F.aggregate(F.sequence(first, last), sums, add_term)
+
     none = trials * F.log1p(F.lit(-chance))
     start = F.struct(none.alias("term"), none.alias("total"))
-    return F.exp(F.aggregate(indexes(successes), start, add_term)["total"])
+    blocks = indexes(F.ceil(successes / _TERMS_AT_ONCE))
+    return F.exp(F.aggregate(blocks, start, add_block)["total"])
 
 
 def _cutoff(rule: Rule, step: Column) -> Column:

@@ -1,5 +1,7 @@
 """Each operator applied to a corpus folder with its standard settings, as a report per document."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from ratebook.llm.simhash import near_duplicate_groups
 from ratebook.llm.tokens import Tokenizer
 from ratebook.llm.unigram import UnigramModel
 
+log = logging.getLogger(__name__)
+
 PSEUDONYM_KEY_SETTING = "spark.ratebook.pseudonyms.secret"
 
 # This key is public, so pseudonyms made with it protect nobody. It serves for trying things out.
@@ -81,6 +85,8 @@ def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its personal data replaced, under the key in `PSEUDONYM_KEY_SETTING`."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_PSEUDONYM_KEY)
+    if key == EXAMPLE_PSEUDONYM_KEY:
+        log.warning("anyone can undo these pseudonyms; set %s", PSEUDONYM_KEY_SETTING)
     replaced = pseudonymise(read_table(spark, folder, "documents"), key)
     return replaced.withColumn("n_replaced", F.size("replacements").cast("bigint"))
 
