@@ -6,6 +6,8 @@ of one half a keyed hash of the other half, modulo the place's radix, and so can
 subtracting.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from ratebook.llm.expressions import let
 
 STEPS = 10
 
+# With half of the numbers allowed, a longer walk has a chance of about 1e-19.
+MAX_WALK = 64
+
 
 def permute(digits: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
     """Another array of `digits`, each below its radix. Different inputs give different results.
@@ -29,6 +34,18 @@ def permute(digits: Column, radices: Column, key: Column, inverse: bool = False)
     return F.aggregate(F.reverse(steps) if inverse else steps, digits.cast("array<bigint>"), mix)
 
 
+def permute_within(
+    digits: Column, radices: Column, key: Column, allows: Callable[[Column], Column], inverse: bool
+) -> Column:
+    """Permute the allowed numbers among themselves, by following a cycle until it meets one."""
+
+    def advance(state: Column, steps: Column) -> Column:
+        moved = permute(state, radices, key, inverse)
+        return F.when((steps > 0) & allows(state), state).otherwise(moved)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_WALK - 1)), digits, advance)
+
+
 def _shifted(state: Column, radices: Column, step: Column, secret: Column, inverse: bool) -> Column:
     def shift(digit: Column, place: Column) -> Column:
         # Sixty bits leave no measurable bias after the reduction to a radix.

@@ -25,6 +25,10 @@ class Format(ABC):
         """Whether a match of the pattern passes the checks that a pattern cannot make."""
         return F.lit(True)
 
+    def allows(self, digits: Column) -> Column:
+        """Whether these digits stand for a value of the format. If not, they are permuted again."""
+        return F.lit(True)
+
     @abstractmethod
     def read(self, value: Column) -> tuple[Column, Column]:
         """The digits of a valid value, and the radix of each."""
@@ -133,15 +137,25 @@ class Date(Format):
         return F.array(F.floor(day / low), day % low), F.lit(list(self._RADICES))
 
     def write(self, value, digits):
+        return F.date_format(self._date(digits), self.layout)
+
+    def _date(self, digits: Column) -> Column:
         day = (digits[0] * self._RADICES[1] + digits[1]).cast("int")
-        return F.date_format(F.date_add(F.lit(self._FIRST_DAY), day), self.layout)
+        return F.date_add(F.lit(self._FIRST_DAY), day)
+
+
+class DayFirstDate(Date):
+    """A date whose first number is too large for a month. Its pseudonym is as unambiguous."""
+
+    def allows(self, digits):
+        return F.day(self._date(digits)) > 12
 
 
 class Email(Format):
     """An e-mail address.
 
-    Up to its top-level domain, digits become digits and letters become letters
-    of the same alphabet and case. Letters of other alphabets than those listed here stay.
+    Up to its top-level domain, digits become digits and letters become letters of the same alphabet
+    and case. Letters of other alphabets than those listed here stay.
     """
 
     _ALPHABETS = (
@@ -177,10 +191,33 @@ _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
 
+# The countries that have bank account numbers of each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    23: "AE|IL",
+    24: "CZ|ES|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 # Where several patterns match at one place, the first valid one counts.
 FORMATS = (
-    Email("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Iban("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"),
+    Email("email", r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    Iban("iban", _IBAN),
     Card("card", r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     IpAddress("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}"),
     SocialSecurityNumber("social_security_number", r"\d{3}-\d\d-\d{4}"),
@@ -190,6 +227,7 @@ FORMATS = (
     Date("date", r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     Date("date", r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     Date("date", r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    DayFirstDate("date", r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
     Date("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     Date("date", rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
 )

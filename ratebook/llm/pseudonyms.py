@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.expressions import let
-from ratebook.llm.feistel import permute
+from ratebook.llm.feistel import permute_within
 from ratebook.llm.personal_formats import FORMATS, Format
 
 # A value stands alone: it is no part of a longer word, or of a number with a decimal point.
@@ -96,11 +96,14 @@ def _replacement(value: Column, formats: Sequence[Format], secret: str, inverse:
                 F.lit(spelling.kind).alias("kind"), digits.alias("digits"), radices.alias("radices")
             )
 
+        def allows(digits: Column) -> Column:
+            return by_format(lambda each: each.allows(digits))
+
         def write(number: Column) -> Column:
             key = F.concat_ws("|", F.lit(secret), number["kind"])
-            permuted = permute(number["digits"], number["radices"], key, inverse)
+            permuted = permute_within(number["digits"], number["radices"], key, allows, inverse)
             written = let(permuted, lambda new: by_format(lambda each: each.write(value, new)))
-            pseudonym = F.coalesce(written, value).alias("pseudonym")
+            pseudonym = F.when(chosen.isNull(), value).otherwise(written).alias("pseudonym")
             return F.struct(number["kind"].alias("kind"), pseudonym)
 
         return let(by_format(read), write)

@@ -33,6 +33,7 @@ VALID = {
     "02/29/2020": "date",
     "February 29, 2020": "date",
     "29 February 2020": "date",
+    "_x1@example.org": "email",
     "José.Ruiz7@mail.example.com": "email",
 }
 HARMLESS = (
@@ -60,9 +61,8 @@ def test_network_permutes_a_whole_domain_and_can_be_inverted(spark):
     radices, key = F.lit([7, 10, 12]), F.lit(KEY)
     numbers = spark.range(840).selectExpr("array(id % 7, id div 7 % 10, id div 70) AS digits")
     rows = numbers.withColumn("permuted", permute(F.col("digits"), radices, key))
-    rows = rows.withColumn(
-        "restored", permute(F.col("permuted"), radices, key, inverse=True)
-    ).collect()
+    restored = permute(F.col("permuted"), radices, key, inverse=True)
+    rows = rows.withColumn("restored", restored).collect()
     assert sorted(row.permuted for row in rows) == sorted(row.digits for row in rows)
     assert all(row.restored == row.digits for row in rows)
     assert sum(row.permuted[1] == row.digits[1] for row in rows) < 0.15 * len(rows)
@@ -90,9 +90,8 @@ def test_spellings_of_one_value_stay_linked(pseudonyms):
     assert re.sub(r"\D", "", new("+1 (017) 555-0113")) == "1" + new("017-555-0113").replace("-", "")
     layouts = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y")
     dates = [value for value, kind in VALID.items() if kind == "date"]
-    assert len(
-        {dt.datetime.strptime(new(date), layout) for date, layout in zip(dates, layouts)}
-    ) == 1
+    days = {dt.datetime.strptime(new(date), layout) for date, layout in zip(dates, layouts)}
+    assert len(days) == 1
 
 
 def test_many_values_stay_valid_distinct_and_reversible(spark):
@@ -115,6 +114,13 @@ def test_many_values_stay_valid_distinct_and_reversible(spark):
     assert reidentify(documents(spark, replaced), KEY).collect() == rows
 
 
+def test_day_first_dates_stay_unambiguous_and_an_account_ends_at_its_length(spark):
+    rows = [(day, f"{day}/01/1990 BE68 5390 0754 7034 1234") for day in range(13, 32)]
+    replaced = pseudonymise(documents(spark, rows), KEY).collect()
+    assert all(len(row.replacements) == 2 and int(row.text[:2]) > 12 for row in replaced)
+    assert reidentify(documents(spark, replaced), KEY).collect() == rows
+
+
 def test_harmless_and_odd_rows_are_left_alone(spark):
     rows = ODD_ROWS + [(1, HARMLESS), (2, "7" * 100_000), (3, "a.b-" * 20_000 + "@")]
     replaced = pseudonymise(documents(spark, rows), KEY)
