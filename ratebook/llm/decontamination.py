@@ -11,6 +11,7 @@ task drop the shingles that no item has, so that the bulk of the corpus is never
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from ratebook.llm.batches import (
 )
 from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text, without_documents
 from ratebook.llm.expressions import indexes, let
-from ratebook.operators.joins import salted_join
+from ratebook.operators.joins import salted_join, skew_join
 from ratebook.storage.scratch import materialize
 
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
@@ -43,6 +44,18 @@ SCREEN_BITS_PER_WORD = 1024
 MAX_SCREEN_BITS = 1 << 28
 
 
+class _Search(NamedTuple):
+    """The words per row, the stretches with the window found in each, and the windows' items."""
+
+    sizes: DataFrame
+    stretches: DataFrame
+    windows: DataFrame
+
+    def with_items(self) -> DataFrame:
+        owners = self.windows.select("window", "item_id").distinct()
+        return skew_join(self.stretches, owners, ["window"])
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Looks for the windows of `benchmark`, a table of `item_id` and `text`.
@@ -68,7 +81,8 @@ class Decontaminator:
 
         A null or empty text has no words. Repeated rows are all returned.
         """
-        sizes, matches = self._search(docs)
+        search = self._search(docs)
+        matches = search.with_items()
         stretch = F.struct("start", "length")
         findings = matches.groupBy("document").agg(
             F.collect_set(stretch).alias("stretches"), F.collect_set("item_id").alias("item_ids")
@@ -77,7 +91,7 @@ class Decontaminator:
             "stretches", lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1)
         )
         hit_words = F.array_distinct(F.flatten(positions))
-        return sizes.join(findings, "document", "left").select(
+        return search.sizes.join(findings, "document", "left").select(
             "document.doc_id",
             "n_words",
             F.sort_array(F.coalesce(hit_words, F.array())).alias("hit_words"),
@@ -87,18 +101,18 @@ class Decontaminator:
     def matches(self, docs: DataFrame) -> DataFrame:
         """Each stretch (`doc_id`, `start`, `length` in words), `item_id` and `containment`."""
         return (
-            self._search(docs)[1]
+            self._search(docs)
+            .with_items()
             .groupBy("document.doc_id", "start", "length", "item_id")
             .agg(F.max("containment").alias("containment"))
         )
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` in which no window is found, with all their columns."""
-        leaks = self._search(docs)[1].select("document").distinct()
+        leaks = self._search(docs).stretches.select("document").distinct()
         return without_documents(docs, materialize(leaks))
 
-    def _search(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The number of words of each row, and the verified matches."""
+    def _search(self, docs: DataFrame) -> _Search:
         windows = materialize(self._windows())
         scanned = materialize(self._scan(docs, windows))
         sightings = scanned.where(F.col("position").isNotNull())
@@ -111,8 +125,8 @@ class Decontaminator:
             .where(F.col("n_words") - F.col("shingle_size") + 1 >= needed)
             .where(F.col("nearby") >= needed)
         )
-        matches = self._verified(candidates).join(windows.select("window", "item_id"), "window")
-        return scanned.where(F.col("position").isNull()).select("document", "n_words"), matches
+        sizes = scanned.where(F.col("position").isNull()).select("document", "n_words")
+        return _Search(sizes, self._verified(candidates), windows)
 
     def _windows(self) -> DataFrame:
         """Each `item_id` and `window`, with the `window_size` and `shingle_size` in words."""

@@ -81,8 +81,7 @@ class BlockRules:
             return Label.CONTENT
         if density >= self.some_stop_words:
             return Label.PROMISING
-        # In an article, such a block is a table, a listing or in a language without stop words
-        # here.
+        # In an article, such a block is rather a table, a listing or in an unlisted language.
         is_keywords = is_long and density < self.hardly_any_stop_words
         return Label.BOILERPLATE if is_keywords and not in_article else Label.UNCLEAR
 

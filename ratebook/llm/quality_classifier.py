@@ -129,15 +129,17 @@ class QualityClassifier:
                 f"expected 0 < max_training_rows <= {MAX_TRAINING_ROWS}, shard_rows > 0"
             )
         turn = F.xxhash64("doc_id")
-        sample = (
+        labelled = (
             labels.where(F.col("quality").isin(0, 1))
             .groupBy(doc_id())
             .agg(F.max("quality").cast("int").alias("label"))
             .join(docs.select(doc_id()), "doc_id", "left_semi")
-            .orderBy(turn)
-            .limit(max_training_rows)
         )
-        shards = max(math.ceil(sample.count() / shard_rows), 1)
+        available = max(labelled.count(), 1)
+        # Only about twice the rows needed have to meet in the task that picks the lowest hashes.
+        is_low = turn / 2.0**64 + 0.5 <= (2 * max_training_rows + 100) / available
+        sample = labelled.where(is_low).orderBy(turn).limit(max_training_rows)
+        shards = math.ceil(min(available, max_training_rows) / shard_rows)
         examples = (
             docs.select(doc_id(), whole_text())
             .join(F.broadcast(sample), "doc_id")

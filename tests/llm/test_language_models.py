@@ -14,9 +14,7 @@ from ratebook.llm.unigram import UnigramModel
 from tests.llm.texts import ODD_ROWS, ascii_lower, documents, duckdb_over, prose, words_of
 
 END = 255
-TRAINING = [(n, prose(n, 30)) for n in range(8)] + [
-    (8, None), (9, "École ÉCOLE"), (9, "École ÉCOLE")
-]
+TRAINING = [(n, prose(n, 30)) for n in range(8)] + [(8, None)] + [(9, "École ÉCOLE")] * 2
 SCORED = TRAINING[:3] + [(20, prose(20, 30)), (21, "Qq 7 \U0001f4a1 THE the"), (22, ""), (23, None)]
 
 
@@ -71,9 +69,8 @@ def test_textbook_model_is_a_distribution():
 
 
 @pytest.mark.parametrize(
-    ("order", "method", "broadcast_grams"), [
-        (4, "D", 10**6), (2, "C", 40), (6, "A", 0), (0, "D", 5)
-    ]
+    ("order", "method", "broadcast_grams"),
+    [(4, "D", 10**6), (2, "C", 40), (6, "A", 0), (0, "D", 5)],
 )
 def test_partial_matching_equals_the_textbook_walk(spark, order, method, broadcast_grams):
     textbook = TextbookPpm([text for _, text in TRAINING], order, method)

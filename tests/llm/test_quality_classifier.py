@@ -12,9 +12,8 @@ from tests.llm.texts import ODD_ROWS, documents, prose
 
 
 def label_table(spark, rows):
-    return spark.createDataFrame(
-        list(rows), "doc_id bigint, quality int"
-    ).selectExpr("*", "'' AS text")
+    labels = spark.createDataFrame(list(rows), "doc_id bigint, quality int")
+    return labels.selectExpr("*", "'' AS text")
 
 
 def ordered_or_not(doc_id: int) -> str:

@@ -73,9 +73,8 @@ def test_binomial_tail_is_exact(spark):
     table = spark.createDataFrame(cases, "successes bigint, trials bigint")
     found = table.select(binomial_cdf(F.col("successes"), F.col("trials"), 0.05)).collect()
     exact = [
-        Fraction(
-            sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n
-        ) for k, n in cases
+        Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)
+        for k, n in cases
     ]
     assert [value for (value,) in found] == pytest.approx(list(map(float, exact)), rel=1e-9)
 
