@@ -76,19 +76,21 @@ class PpmModel:
         scored on their own, whatever their ids. `broadcast_grams` affects only the speed: it bounds
         how many of the trie's commonest leaves the tasks look up without a join.
         """
-        common = most_common(self._leaves(), broadcast_grams)
+        leaves = self._leaves()
+        common = most_common(leaves, broadcast_grams)
         sums = sum_common_items(docs, partial(_grams, order=self.order), "bigint", common)
-        paths = _with_contexts(sums.select("row", F.explode("rare").alias("item")), self.order)
-        nodes = self.trie.select("depth", "context", "gains", "escape")
-        step = F.coalesce(F.try_element_at("gains", F.col("symbol")), "escape")
-        walks = (
-            salted_join(paths, nodes, ["depth", "context"])
+        rare = sums.select("row", F.explode("rare").alias("item"))
+        # Each distinct rare gram is valued once, and only one that is no leaf needs the walk.
+        grams = materialize(rare.groupBy("item").count().join(leaves.drop("count"), "item", "left"))
+        escaping = grams.where(F.col("value").isNull()).select("item")
+        values = grams.dropna().drop("count").unionByName(self._walked(escaping))
+        rare_sums = (
+            salted_join(rare, values, ["item"], key_counts=grams)
             .groupBy("row")
-            .agg(F.sum(step).alias("walked"))
+            .agg(F.sum("value").alias("rare_sum"))
         )
-        start = F.col("common_sum") + F.size("rare") * UNIFORM
-        totals = sums.withColumn("start", start).join(walks, "row", "left")
-        log10_probability = F.col("start") + F.coalesce("walked", F.lit(0.0))
+        totals = sums.join(rare_sums, "row", "left")
+        log10_probability = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0))
         code_bits = log10_probability * -math.log2(10)
         return totals.select(
             "document",
@@ -99,6 +101,14 @@ class PpmModel:
             (code_bits / F.col("n_items")).alias("bits_per_symbol"),
         )
 
+    def _walked(self, grams: DataFrame) -> DataFrame:
+        """The log probability, `value`, of each gram `item` from the nodes on its path."""
+        paths = _with_contexts(grams, self.order)
+        nodes = self.trie.select("depth", "context", "gains", "escape")
+        step = F.coalesce(F.try_element_at("gains", F.col("symbol")), "escape", F.lit(0.0))
+        visits = salted_join(paths, nodes, ["depth", "context"], "left")
+        return visits.groupBy("item").agg((UNIFORM + F.sum(step)).alias("value"))
+
     def _leaves(self) -> DataFrame:
         """The grams that need no escape, with their count and log probability."""
         edges = self.trie.where(F.col("depth") == self.order).select(
@@ -120,12 +130,11 @@ def _grams(texts: pa.Array, order: int) -> Items:
 
 
 def _with_contexts(grams: DataFrame, order: int) -> DataFrame:
-    """Replace each gram `item` by its `symbol` and the nodes on its path, one row per `depth`."""
+    """Add to each gram `item` its `symbol` and the nodes on its path, one row per `depth`."""
     return (
         grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
         .withColumn("context", _last_bytes(F.shiftright("item", 8), F.col("depth")))
         .withColumn("symbol", (F.col("item") % ALPHABET).cast("int"))
-        .drop("item")
     )
 
 
