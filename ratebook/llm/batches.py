@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # Working arrays take some tens of bytes for each byte of text.
 CHUNK_BYTES = 2 << 20
 
+# A batch is held several times over, outside the executor's heap, on its way to a task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,13 +31,20 @@ class Items(NamedTuple):
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields lists of columns, which are cast to `schema`."""
+    """`mapInArrow` for a function that yields lists of columns, which are cast to `schema`.
+
+    A session that has not chosen a size for its Arrow batches is given a small one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
