@@ -4,7 +4,13 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntFlag, auto
-from html.parser import HTMLParser
+from itertools import count
+from typing import NamedTuple
+
+from ratebook.llm.html_tokens import tokens
+
+# The container of the blocks that stand directly in the page.
+PAGE = 0
 
 # Elements that never have content, and elements that do not interrupt a block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,8 +44,6 @@ _ARTICLE_NAMES = frozenset("article entry post story".split())
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that the next one of their kind closes, if they are the innermost open block.
@@ -61,63 +65,74 @@ class Within(IntFlag):
 
 @dataclass(frozen=True)
 class Block:
-    """The text between two block boundaries, and the share of its letters that lie in links."""
+    """The text between two block boundaries, and the share of its letters that lie in links.
+
+    Blocks whose elements are children of the same element have the same `container`.
+    """
 
     text: str
     link_density: float
     within: Within
+    container: int
 
 
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Broken and unclosed markup is tolerated."""
     reader = _BlockReader()
-    # The parser may refuse a marked section or an endless number. Browsers read the first as a
-    # comment and the second as the replacement character.
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
-    reader.close()
+    for token in tokens(html):
+        if isinstance(token, str):
+            reader.add_text(token)
+        elif token.attributes is None:
+            reader.close(token.name)
+        else:
+            reader.open(*token)
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _Element(NamedTuple):
+    """An open element. The last three fields describe the innermost block element at that place."""
+
+    tag: str
+    within: Within
+    block: str
+    number: int
+    container: int
+
+
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
-        # Each open element, what surrounds its content, and the innermost block element there.
-        self._open = [("", Within(0), "")]
+        self._open = [_Element("", Within(0), "", PAGE, PAGE)]
         self._open_count = Counter()
+        self._numbers = count(PAGE + 1)
         self._pieces: list[tuple[str, Within]] = []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if self._is_block(tag):
             self.end_block()
-            if self._open[-1][2] == "p":
-                self.handle_endtag("p")
-            if tag in _SELF_ENDING and self._open[-1][2] == tag:
-                self.handle_endtag(tag)
+            if self._open[-1].block == "p":
+                self.close("p")
+            if tag in _SELF_ENDING and self._open[-1].block == tag:
+                self.close(tag)
         elif tag == "a":
-            self.handle_endtag(tag)
+            self.close(tag)
         elif tag == "br":
-            self.handle_data(" ")
-        if tag not in _VOID:
-            _, within, block = self._open[-1]
-            marks = _marks(tag, dict(attrs))
-            if marks:
-                # What declares itself the main content is so, whatever its wrappers are called.
-                within = marks | (within & Within.UNSEEN if Within.MAIN in marks else within)
-            self._open.append((tag, within, block if tag in _INLINE or block in _UNSEEN else tag))
+            self.add_text(" ")
+        if tag not in _VOID and tag not in ("html", "head", "body"):
+            self._open.append(self._inside(self._open[-1], tag, _marks(tag, attributes)))
             self._open_count[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if self._is_block(tag):
             self.end_block()
         closed = None
         while closed != tag and self._open_count[tag]:
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_count[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        within = self._open[-1][1]
+    def add_text(self, data: str) -> None:
+        within = self._open[-1].within
         if Within.UNSEEN not in within:
             self._pieces.append((data, within))
 
@@ -133,24 +148,32 @@ class _BlockReader(HTMLParser):
         if text:
             linked = sum(_letters(data) for data, within in pieces if Within.LINK in within)
             within = next(within for data, within in pieces if data.strip())
-            self.blocks.append(Block(text, linked and linked / _letters(text), within))
+            link_density = linked and linked / _letters(text)
+            self.blocks.append(Block(text, link_density, within, self._open[-1].container))
+
+    def _inside(self, outer: _Element, tag: str, marks: Within | None) -> _Element:
+        within = outer.within
+        if marks:
+            # What declares itself the main content is so, whatever its wrappers are called.
+            within = marks | (within & Within.UNSEEN if Within.MAIN in marks else within)
+        if tag in _INLINE or outer.block in _UNSEEN:
+            return _Element(tag, within, outer.block, outer.number, outer.container)
+        return _Element(tag, within, tag, next(self._numbers), outer.number)
 
     def _is_block(self, tag: str) -> bool:
         """Whether a tag interrupts the text. None does within a drawing, a button or the like."""
-        return tag not in _INLINE and tag not in _UNSEEN and self._open[-1][2] not in _UNSEEN
+        return tag not in _INLINE and tag not in _UNSEEN and self._open[-1].block not in _UNSEEN
 
 
 def _letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _marks(tag: str, attributes: dict[str, str | None]) -> Within | None:
+def _marks(tag: str, attributes: dict[str, str]) -> Within | None:
     """What an element says about its content."""
     role = attributes.get("role")
     if tag in _UNSEEN or (attributes and _is_hidden(attributes)):
         return Within.UNSEEN
-    if tag in ("html", "body"):
-        return None
     if tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody":
         return Within.MAIN | Within.ARTICLE
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
@@ -170,12 +193,12 @@ def _marks(tag: str, attributes: dict[str, str | None]) -> Within | None:
     return Within.ARTICLE if is_article else None
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _names(attributes: dict[str, str | None]) -> list[str]:
+def _names(attributes: dict[str, str]) -> list[str]:
     if "class" not in attributes and "id" not in attributes:
         return []
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     return [part.lower() for part in _NAME_PARTS.findall(_LAYOUT_CLASS.sub("", names))]

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ratebook.llm.batches import map_chunks
 from ratebook.llm.corpus import whole_text
-from ratebook.llm.html_blocks import Block, Within, split_blocks
+from ratebook.llm.html_blocks import PAGE, Block, Within, split_blocks
 from ratebook.llm.stop_words import STOP_WORDS
 
 
@@ -93,17 +93,24 @@ class BlockRules:
             promising = (at for at, label in enumerate(labels) if label is Label.PROMISING)
             labels[max(promising, key=lambda at: len(blocks[at].text))] = Label.CONTENT
 
-        # A promising block needs content on one side only, and a heading needs it to follow.
+        homes = {block.container for block, label in zip(blocks, labels) if label is Label.CONTENT}
+
+        # A block follows its neighbours. Where they disagree, it needs content among its siblings.
+        # Promising blocks go first, with the headings that content follows, and then count as
+        # decided.
         for at, (before, after) in enumerate(_decided_neighbours(labels, edge)):
             if labels[at] is Label.PROMISING:
-                labels[at] = before if before is Label.CONTENT else after
+                at_border = Label.CONTENT if blocks[at].container in homes else edge
+                labels[at] = before if before is after else at_border
             elif labels[at] is Label.UNCLEAR and Within.HEADING in blocks[at].within:
                 labels[at] = after if after is Label.CONTENT else Label.UNCLEAR
 
-        # Any other block needs it on both sides. If the sides disagree, the surroundings decide.
+        # For the rest, it is no evidence to share just the page with content.
+        homes.discard(PAGE)
         for at, (before, after) in enumerate(_decided_neighbours(labels, edge)):
             if labels[at] is Label.UNCLEAR:
-                labels[at] = before if before is after else edge
+                at_border = Label.CONTENT if blocks[at].container in homes else edge
+                labels[at] = before if before is after else at_border
         return [block.text for block, label in zip(blocks, labels) if label is Label.CONTENT]
 
 

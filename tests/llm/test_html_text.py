@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,6 +31,10 @@ CASES = {
         f"{LINKS}<p>{MEDIUM} No.</p>{LINKS}<p>{FIRST}</p><p>So.</p><p>{MEDIUM}</p>{LINKS}",
         [FIRST, "So.", MEDIUM],
     ),
+    "at the border of the content, its siblings stay and others go": (
+        f"{LINKS}<div>{MEDIUM}</div><div><p>Short.<p>{FIRST}<p>End.</div><div>{MEDIUM}</div>",
+        ["Short.", FIRST, "End."],
+    ),
     "long text without stop words or full of links is boilerplate": (
         f"<p>{KEYWORDS}</p><p>{FIRST}</p><p><a href=/more>{SECOND}</a></p>",
         [FIRST],
@@ -77,6 +82,10 @@ CASES = {
         "</div><nav><ul><li><a href=/>Up<li>Down</nav><article><p><b>One<br><p>Two</i></span>",
         ["One", "Two"],
     ),
+    "quoted brackets, capitals and self-closing tags": (
+        "<MAIN><P title='a>b' CLASS = lead>One<BR/>two<svg/> three<!--></p><DIV Class=AD>Buy</DIV>",
+        ["One two three"],
+    ),
     "nothing but menus": (f"<nav>{LINKS}</nav><footer>Legal</footer>", []),
 }
 
@@ -95,6 +104,15 @@ def test_no_markup_is_too_broken(pieces):
     assert all(block == block.strip() != "" for block in BlockRules().main_blocks("".join(pieces)))
 
 
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "&a", "<b></i>", "<br>x", "<style>"]
+)
+def test_long_run_of_broken_markup_takes_linear_time(piece):
+    start = time.process_time()
+    assert BlockRules().main_blocks(f"<p>{FIRST}</p>{piece * 50_000}") == [FIRST]
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages(spark):
     long_page = "<article>" + "<div><b>word" * 30_000
     rows = [(1, None), (2, ""), (None, f"<p>{FIRST}"), (3, long_page), (4, FIRST), (4, FIRST)]
