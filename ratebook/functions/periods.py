@@ -34,6 +34,15 @@ def around_months(date: str, months: Iterable[tuple[int, int]]) -> Column:
     return _in_month_runs(date, _bridged(_runs(_month_numbers(months))))
 
 
+def around_days(date: str, days: Iterable[int]) -> Column:
+    """A test of bounded size that is true at least on the given days, counted from 1970."""
+    return any_of(
+        (F.col(date) >= F.date_from_unix_date(F.lit(first)))
+        & (F.col(date) < F.date_from_unix_date(F.lit(last + 1)))
+        for first, last in _bridged(_runs(set(days)))
+    )
+
+
 def around_years(year: str, years: Iterable[int]) -> Column:
     """A test of bounded size on a year column that is true at least for the given years.
 

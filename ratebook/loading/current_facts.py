@@ -30,8 +30,9 @@ def merged_lines(store: TableStore, facts: DataFrame) -> DataFrame:
     if not store.version:
         return current_amounts(batch).withColumn("changed", F.lit(True))
     touched = materialize(batch.select(*PROCESS).distinct())
-    stored = store.read_layers(CURRENT_FACTS.name, store.buckets_of(touched))
-    stored = skew_join(stored, touched, PROCESS, "left_semi")
+    stored = skew_join(
+        store.read_around(CURRENT_FACTS.name, touched), touched, PROCESS, "left_semi"
+    )
     # On a tie the stored revision wins, so a replayed batch changes nothing.
     return (
         batch.withColumn("is_stored", F.lit(False))

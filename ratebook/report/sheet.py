@@ -1,6 +1,7 @@
 """The report as a worksheet shows it: rows in a fixed order, and blocks next to each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ratebook.catalog import job
 from ratebook.operators.layout import side_by_side
@@ -12,13 +13,17 @@ from ratebook.sources.tables import Source, open_tables
 SHEET_ROW = ("request_id", "row_index")
 
 
-def numbered(block: DataFrame) -> DataFrame:
+def numbered(name: str, block: DataFrame) -> DataFrame:
     """Add each row's `row_index` within its request, counted from 0.
 
     Rows are ordered by all their columns from left to right. That follows the agent list, or the
     agent name in the B1 list, and does not depend on how the data happens to be partitioned.
     """
     order = block.drop("request_id").columns
+    if name == blocks.B1_RESOLUTIONS.name:
+        # All requests of a year get the same list, so none is hot, and one shuffle is enough.
+        number = F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
+        return block.select("request_id", (number - 1).cast("bigint").alias("row_index"), *order)
     return with_row_index(block, ["request_id"], order).selectExpr(*SHEET_ROW, *order)
 
 
@@ -27,7 +32,7 @@ def numbered_block(
     spark: SparkSession, source: Source, block: str = blocks.PROCESS_FACTS.name
 ) -> DataFrame:
     """Give one block with the position that each row has on its request's sheet."""
-    return numbered(blocks.build_block(open_tables(spark, source), block))
+    return numbered(block, blocks.build_block(open_tables(spark, source), block))
 
 
 @job
@@ -41,7 +46,8 @@ def sorted_block(
 @job
 def sorted_b1_list(spark: SparkSession, source: Source) -> DataFrame:
     """Deliver each request's B1 list numbered by agent name, with nameless rows first."""
-    return sorted_block(spark, source, blocks.B1_RESOLUTIONS.name)
+    b1_list = numbered_block(spark, source, blocks.B1_RESOLUTIONS.name)
+    return b1_list.sortWithinPartitions(*SHEET_ROW)
 
 
 @job
@@ -51,4 +57,5 @@ def report_sheet(spark: SparkSession, source: Source) -> DataFrame:
     The blocks are related by row position only. A sheet is as long as its longest block.
     """
     built = blocks.build_blocks(open_tables(spark, source))
-    return side_by_side(run_for_each(spark, built, lambda name: numbered(built[name])), SHEET_ROW)
+    placed = run_for_each(spark, built, lambda name: numbered(name, built[name]))
+    return side_by_side(placed, SHEET_ROW)

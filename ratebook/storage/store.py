@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.functions.periods import around_days
 from ratebook.session import run_for_each
 from ratebook.sources.schemas import Table
 from ratebook.storage.files import Location
@@ -70,6 +71,7 @@ class TableStore:
         self.spark = spark
         self._tables = {table.name: table for table in tables}
         self._cluster_by = cluster_by
+        self._is_dated = any(table.columns[cluster_by] == "date" for table in self._tables.values())
         self._sort_by = sort_by
         self._folds = folds or {}
         self._versions = VersionedFolder(spark, root)
@@ -97,15 +99,21 @@ class TableStore:
     def read(self, name: str, buckets: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its buckets. Later commits do not affect the returned frame."""
         layout = self._layout(name, buckets)
-        layered = {bucket for bucket in layout if len(layout[bucket]) > 1}
+        layered = {bucket: folders for bucket, folders in layout.items() if len(folders) > 1}
         if name not in self._folds or not layered:
             return self._scan(name, layout)
-        folded = self._folds[name](self.read_layers(name, layered))
-        return self.read_layers(name, layout.keys() - layered).unionByName(folded)
+        settled = self._scan(name, self._layout(name, layout.keys() - layered.keys()))
+        return settled.unionByName(self._folds[name](self._scan(name, layered)))
 
-    def read_layers(self, name: str, buckets: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are stored, for a caller that narrows them down before folding."""
-        return self._scan(name, self._layout(name, buckets))
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """In a store of dates, at least the stored rows on the days of `rows`, not yet folded."""
+        if not self._version:
+            return self.read(name)
+        date = self._cluster_by
+        day = F.unix_date(F.col(date).cast("date"))
+        years = dict(rows.select(day, F.year(date)).distinct().collect())
+        stored = self._scan(name, self._layout(name, set(map(str, years.values()))))
+        return stored.where(around_days(date, years.keys() - {None}))
 
     def buckets_of(self, rows: DataFrame) -> set[str] | None:
         """The buckets that `rows` fall into. For an empty store it is None, which means all."""
@@ -177,7 +185,7 @@ class TableStore:
         (
             rows.selectExpr(*table.columns)
             .select("*", bucket_of)
-            .hint("rebalance", "bucket")
+            .hint("rebalance", self._cluster_by if self._is_dated else "bucket")
             .sortWithinPartitions("bucket", self._cluster_by, *order)
             .write.partitionBy("bucket")
             .parquet(path)
@@ -194,7 +202,7 @@ class TableStore:
         return self.spark.read.schema(Table(name, columns).ddl).parquet(*paths)
 
     def _bucket(self, bucket_count: int) -> Column:
-        if any(table.columns[self._cluster_by] == "date" for table in self._tables.values()):
+        if self._is_dated:
             return F.coalesce(F.year(self._cluster_by), F.lit(0)).alias("bucket")
         return F.pmod(F.xxhash64(self._cluster_by), F.lit(bucket_count)).alias("bucket")
 

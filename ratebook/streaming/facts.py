@@ -86,7 +86,7 @@ def stream_b1_publications(
     store = TableStore(spark, location, [ARRIVALS, PUBLICATIONS], "process_date")
 
     def change_for(batch: DataFrame) -> Change:
-        earlier = store.read(ARRIVALS.name, store.buckets_of(batch))
+        earlier = store.read_around(ARRIVALS.name, batch)
         new = materialize(batch.distinct().subtract(earlier))
         announced = _pairs(new, earlier.union(new)).union(_pairs(earlier, new))
         return Change(append={ARRIVALS.name: new, PUBLICATIONS.name: announced})

@@ -89,8 +89,8 @@ def stream_upload_activity(
     }
 
     def change_for(batch: DataFrame) -> Change:
-        buckets = store.buckets_of(batch)
-        unseen = materialize(batch.distinct().subtract(store.read(SEEN_UPLOADS.name, buckets)))
+        unseen = materialize(batch.distinct().subtract(store.read_around(SEEN_UPLOADS.name, batch)))
+        buckets = store.buckets_of(unseen)
         counts = (F.when(test, 1).otherwise(0).alias(name) for name, test in tests.items())
         activity = (
             unseen.select("upload_date", *counts)

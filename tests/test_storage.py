@@ -14,6 +14,7 @@ from ratebook.storage.scratch import SCRATCH_SETTING, materialize, scratch_folde
 from ratebook.storage.store import Change, TableStore
 from ratebook.storage.versions import VersionedFolder
 from tests.compare import bag
+from tests.plan_text import plan_of
 
 TABLES = [Table("first", {"id": "bigint"}), Table("second", {"id": "bigint"})]
 
@@ -111,8 +112,20 @@ def test_folded_table_is_compacted_without_rewriting_its_large_first_layer(
     first_layer = set(store.read("first").inputFiles())
     for _ in range(3):
         store.commit(Change(append={"first": spark.range(1)}))
-    assert (store.read("first").count(), store.read_layers("first").count()) == (10_000, 10_001)
-    assert first_layer < set(store.read_layers("first").inputFiles())
+    unfolded = open_store().read("first")
+    assert (store.read("first").count(), unfolded.count()) == (10_000, 10_001)
+    assert first_layer < set(unfolded.inputFiles())
+
+
+def test_batch_reads_only_the_stored_rows_of_its_own_days(spark, target):
+    store = TableStore(spark, target, [Table("days", {"day": "date"})], "day")
+    days = spark.range(1000).selectExpr("date_add(DATE '2020-01-01', int(id)) AS day")
+    store.commit(Change(append={"days": days}))
+    batch = days.where("day IN ('2020-02-29', '2020-12-31')")
+    found = store.read_around("days", batch)
+    assert bag(found) == bag(batch)
+    assert all("bucket=2020" in file for file in found.inputFiles())
+    assert "GreaterThanOrEqual(day,2020-02-29)" in plan_of(found)
 
 
 def test_bucket_count_stays_as_first_committed(spark, open_store, configure):
