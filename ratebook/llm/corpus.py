@@ -27,6 +27,15 @@ def document_key() -> Column:
 DOCUMENT_KEY = "document struct<doc_id: bigint, text_hash: bigint>"
 
 
+def as_lookup(verdicts: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row for a fixed share of the documents, before joining it to them.
+
+    It grows with the corpus, so it is not to be broadcast. As the hashed side of the join it lets
+    the texts stream past, where a merge join would sort and spill them.
+    """
+    return verdicts.hint("shuffle_hash")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose key is not a `document` of `unwanted`."""
     name = unused_name(docs, "document")

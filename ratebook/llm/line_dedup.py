@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import as_bytes, map_batches, map_chunks
-from ratebook.llm.corpus import DOCUMENT_KEY, doc_id, document_key, unused_name, whole_text
+from ratebook.llm.corpus import (
+    DOCUMENT_KEY,
+    as_lookup,
+    doc_id,
+    document_key,
+    unused_name,
+    whole_text,
+)
 from ratebook.llm.cuckoo import CuckooFilter
 from ratebook.llm.expressions import indexes, let
 from ratebook.operators.joins import salted_join, union_all
@@ -159,7 +166,7 @@ class LineIndex:
         )
         numbers = F.coalesce(parts, F.array())
         taken_out = let(F.split(whole_text(), "\n"), lambda split: _take_out(split, numbers))
-        joined = docs.withColumn(key, document_key()).join(drops, key, "left").drop(key)
+        joined = docs.withColumn(key, document_key()).join(as_lookup(drops), key, "left").drop(key)
         return joined.withColumn(parts, taken_out), parts
 
     def _repeated(self) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.corpus import doc_id, document_key, unused_name, whole_text
+from ratebook.llm.corpus import as_lookup, doc_id, document_key, unused_name, whole_text
 from ratebook.llm.expressions import indexes, let
 from ratebook.operators.joins import salted_join
 from ratebook.storage.scratch import materialize
@@ -95,7 +95,7 @@ class QualityRules:
         rejected = self._verdicts(docs, labels).where(~F.col("kept"))
         keys = rejected.select(F.struct("document", "stratum").alias(key)).distinct()
         keyed = docs.withColumn(key, F.struct(document_key(), self._stratum()))
-        return keyed.join(materialize(keys), key, "left_anti").drop(key)
+        return keyed.join(as_lookup(keys), key, "left_anti").drop(key)
 
     def measure(self, docs: DataFrame) -> DataFrame:
         """For each row: `document`, `doc_id`, `stratum`, the `MEASURES` and `base_failed`."""

@@ -19,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import as_bytes, cut_by_weight, map_batches, map_chunks, ranges
-from ratebook.llm.corpus import DOCUMENT_KEY, document_key, unused_name, whole_text
+from ratebook.llm.corpus import DOCUMENT_KEY, as_lookup, document_key, unused_name, whole_text
 from ratebook.operators.graph import connected_components
 from ratebook.operators.joins import salted_join, skew_join
 from ratebook.storage.scratch import materialize
@@ -57,16 +57,20 @@ def drop_near_duplicates(
 
     Among different texts under that id, a hash of the text decides.
     """
-    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
-    keepers = (
+    key = unused_name(docs, "document")
+    keepers = materialize(
         _grouped(docs, shingle_words, max_distance, block_size)
         .where(F.col("document.doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("group")
-        .agg(F.min("document").alias(key))
+        .agg(F.min("document").alias(key), (F.count("*") > 1).alias("is_tied"))
     )
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    keyed = docs.withColumn(key, document_key())
+    kept = keyed.join(as_lookup(keepers.where("NOT is_tied")), key, "left_semi")
+    tied = keepers.where("is_tied")
+    if not tied.isEmpty():
+        # Only where several rows have the smallest id can the one that stays be a repeated row.
+        kept = kept.unionByName(keyed.join(tied, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
