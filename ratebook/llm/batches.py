@@ -62,7 +62,9 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
         yield from cut_by_weight(batch, pc.binary_length(batch[text]).to_numpy(), CHUNK_BYTES)
 
 
-def cut_by_weight(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+def cut_by_weight(
+    batch: pa.RecordBatch, weights: np.ndarray, limit: int
+) -> Iterator[pa.RecordBatch]:
     """Runs of rows that weigh no more than `limit` plus their first row."""
     cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit, prepend=-1))
     for start, stop in pairwise([*cuts, batch.num_rows]):

@@ -70,11 +70,12 @@ class PpmModel:
         return cls(materialize(_with_probabilities(nodes, escape_method)), order)
 
     def score(self, docs: DataFrame, broadcast_grams: int = 500_000) -> DataFrame:
-        """For each row: `doc_id`, `n_symbols`, `log10_probability`, `code_bits`, `bits_per_symbol`.
+        """The `n_symbols`, `log10_probability`, `code_bits` and `bits_per_symbol` of each row.
 
-        The symbols are the bytes of the text and its end, so a null or empty text has one. Rows are
-        scored on their own, whatever their ids. `broadcast_grams` affects only the speed: it bounds
-        how many of the trie's commonest leaves the tasks look up without a join.
+        They come with its `doc_id` and `document` key. The symbols are the bytes of the text and
+        its end, so a null or empty text has one. Rows are scored on their own, whatever their ids.
+        `broadcast_grams` affects only the speed: it bounds how many of the trie's commonest leaves
+        the tasks look up without a join.
         """
         leaves = self._leaves()
         common = most_common(leaves, broadcast_grams)
@@ -143,7 +144,7 @@ def _last_bytes(context: Column, count: Column) -> Column:
 
 
 def _with_probabilities(nodes: DataFrame, escape_method: str) -> DataFrame:
-    """Add `gains` and `escape`. A node has at most 256 children, so the self-join has no hot key."""
+    """Add `gains` and `escape`. A node has at most 256 children, so the join has no hot key."""
     discount, escape_constant, escape_per_symbol = ESCAPE_METHODS[escape_method]
     n_symbols = F.size("counts")
     escape_weight = escape_constant + escape_per_symbol * n_symbols
@@ -155,7 +156,8 @@ def _with_probabilities(nodes: DataFrame, escape_method: str) -> DataFrame:
         F.col("counts").alias("parent_counts"),
         F.col("mass").alias("parent_mass"),
     )
-    linked = weighed.withColumn("parent", _last_bytes(F.col("context"), F.greatest(F.col("depth") - 1, F.lit(0))))
+    parent_depth = F.greatest(F.col("depth") - 1, F.lit(0))
+    linked = weighed.withColumn("parent", _last_bytes(F.col("context"), parent_depth))
 
     # The root's parent is the uniform distribution, which gives every byte a weight of one.
     parent_mass = F.coalesce("parent_mass", F.lit(float(ALPHABET)))

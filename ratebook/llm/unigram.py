@@ -39,9 +39,10 @@ class UnigramModel:
         return cls(counts, tokens or 0, distinct_tokens)
 
     def score(self, docs: DataFrame, broadcast_words: int = 500_000) -> DataFrame:
-        """For each row: `doc_id`, `n_tokens`, `n_known` (seen in training), `log10_probability`.
+        """The `n_tokens`, `n_known` (seen in training) and `log10_probability` of each row.
 
-        A null or empty text is just the end token. `broadcast_words` affects only the speed.
+        They come with its `doc_id` and `document` key. Rows are scored on their own, whatever their
+        ids. A null or empty text is just the end token. `broadcast_words` affects only the speed.
         """
         weights = self.counts.withColumn("value", F.log10(F.col("count") + 1))
         short = weights.where(F.octet_length("item") <= MAX_BROADCAST_WORD_BYTES)
