@@ -14,19 +14,23 @@ class Template(NamedTuple):
 
 # SPDX identifiers, and the names by which notices refer to these licenses.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0"],
-    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
-    "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.0": [
+        "GNU Lesser General Public License, version 2",
+        "GNU Library General Public License, version 2",
+    ],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0"],
 }
 
 # The conditions of the Creative Commons licenses, short and spelled out, and their versions.
@@ -82,6 +86,7 @@ _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
 }
@@ -101,8 +106,7 @@ def _templates() -> Iterator[Template]:
     for license_id, names in (_NAMES | commons).items():
         yield Template(license_id, f"SPDX-License-Identifier: {license_id}", license_id)
         for name in names:
-            core = name.removeprefix("the ")
-            yield Template(license_id, core, core.lower().replace("version", ""))
+            yield Template(license_id, name, name.lower().replace("version", ""))
     for license_id, (name, version) in _GNU_LICENSES.items():
         header = _GNU_HEADER.format(name=name, version=version)
         yield Template(license_id, header, f"{name} {version}")
