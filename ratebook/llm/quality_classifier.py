@@ -38,6 +38,10 @@ _READINGS = tuple(
     for wanted in (True, False)
 )
 
+# In each reading, a word that repeats the one before is read as a ditto mark. What is learnt about
+# a text that stutters then holds whichever word it stutters on.
+_DITTO_MARKS = ("same word", "same punctuation")
+
 _INTERCEPT = 0
 
 
@@ -59,9 +63,10 @@ class Features:
         are alike in norm. Every text also has the intercept, with a value of one.
         """
         keys = [np.arange(len(texts)) << self.hash_bits | _INTERCEPT]
-        for reading in _READINGS:
+        for reading, ditto in zip(_READINGS, hash_words(pa.array(_DITTO_MARKS))):
             words, rows = split_words(texts, reading)
             hashes = hash_words(words)
+            hashes[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])] = ditto
             for size in range(1, self.max_ngram + 1):
                 starts, ngrams = hash_ngrams(hashes, rows, size)
                 slots = np.maximum((ngrams >> (64 - self.hash_bits)).view(np.int64), _INTERCEPT + 1)

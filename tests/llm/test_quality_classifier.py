@@ -50,6 +50,14 @@ def test_word_order_is_learnt_across_shards_and_survives_saving(spark, target):
     assert len(scores) == 100 and all((score > 0.5) == doc_id % 2 for doc_id, score in scores)
 
 
+def test_stuttering_is_recognised_on_a_word_never_seen(spark):
+    rows = [(n, prose(n) if n % 8 else f"word{n} " * 80) for n in range(80)]
+    labels = label_table(spark, ((n, int(n % 8 > 0)) for n in range(72)))
+    docs = documents(spark, rows)
+    scores = dict(QualityClassifier.train(docs, labels).score(docs).collect())
+    assert scores[72] < 0.1 and scores[73] > 0.9
+
+
 def test_partitioning_repeats_and_unusable_labels_do_not_change_the_model(spark):
     rows = [(doc_id, prose(doc_id, 20)) for doc_id in range(40)]
     marks = [(doc_id, doc_id % 2) for doc_id in range(30)]
