@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,16 +41,27 @@ class CodeProfiles:
 
     def allows(self, profile: str, dimension: str) -> Column:
         """True where the profile lists the fact's code in one dimension; never for a null code."""
+        return self._is_listed([profile], dimension)
+
+    def passes(self, profile: str, dimensions: Iterable[str] = CODES) -> Column:
+        """True where the profile lists each of the fact's codes."""
+        return all_of(self.allows(profile, dimension) for dimension in dimensions)
+
+    def may_pass(self, *profiles: str) -> Column:
+        """True at least where a fact passes one of the profiles, at the cost of testing one."""
+        return all_of(self._is_listed(profiles, dimension) for dimension in CODES)
+
+    def _is_listed(self, profiles: Sequence[str], dimension: str) -> Column:
         if not self._inline:
-            listed = (F.col("profile") == profile) & (F.col("dimension") == dimension)
+            listed = F.col("profile").isin(*profiles) & (F.col("dimension") == dimension)
             return F.col(dimension).isin(self._entries.where(listed).select("code"))
-        codes = sorted(self._codes.get((profile, dimension), ()))
+        codes = sorted(
+            {code for name in profiles for code in self._codes.get((name, dimension), ())}
+        )
         if not codes:
-            log.warning("profile %r lists no %s, so no fact passes it", profile, dimension)
+            log.warning(
+                "profile %r lists no %s, so no fact passes it", "/".join(profiles), dimension
+            )
             return F.lit(False)
         # One parsed expression spares the call into the JVM that `isin` makes for every value.
         return F.expr(f"{dimension} IN ({', '.join(f'{code:d}' for code in codes)})")
-
-    def passes(self, profile: str, dimensions: Iterable[str] = CODES) -> Column:
-        """True where the profile lists each of the fact's codes."""
-        return all_of(self.allows(profile, dimension) for dimension in dimensions)

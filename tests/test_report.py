@@ -33,7 +33,11 @@ from tests.builders import (
 from tests.compare import assert_matches_sql, bag, duckdb_over
 
 
-def test_stored_blocks_hold_the_extracts_of_valid_requests(spark, awkward_source, target):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_stored_blocks_hold_the_extracts_of_valid_requests(
+    spark, awkward_source, target, configure, broadcast_threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
     consolidated_report(spark, awkward_source, target)
     report = Report(spark, target)
     valid = f"SELECT request_id FROM ({definition('request_validation')}) WHERE status = 'valid'"

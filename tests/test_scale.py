@@ -114,7 +114,9 @@ def test_hundreds_of_real_periods_still_narrow_the_scan(spark, source_of):
     assert bag(rows, "amount") == {(1,): 1}
 
 
-def test_report_scans_the_facts_once(spark, small_source, fact_passes):
+def test_report_scans_a_large_fact_table_once(spark, small_source, configure, fact_passes):
+    half_of_the_facts = (small_source / "facts.parquet").stat().st_size // 2
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(half_of_the_facts)})
     consolidated_report(spark, small_source).collect()
     assert len(fact_passes) == 1
 
