@@ -14,8 +14,12 @@ from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How a text is cut into the pieces within which bytes are merged.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a text is cut into the pieces within which bytes are merged. The group of 256 spaces changes
+# no match. Without it, the matcher remembers every place in a run of white space, and fails on a
+# run of a million.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"
+)
 
 
 class Tokenizer:

@@ -1,8 +1,10 @@
 import base64
+import os
 import random
 from collections import Counter, defaultdict
 
 import pytest
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -79,6 +81,17 @@ def test_sequences_give_back_every_odd_row(spark, byte_tokenizer):
     assert bag(packed.where("doc_id IN (1, 2)"), "doc_id") == {(1,): 1, (2,): 2}
 
 
+def test_runs_of_white_space_of_any_length_get_the_usual_tokens(spark):
+    lengths = (1, 2, 255, 256, 257, 258, 512, 513)
+    texts = [f"a{space * n}{end}" for space in " \n" for n in lengths for end in ("", "word")]
+    texts.append("a" + "\n" * 1_100_001 + " word")
+    other = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    encoded = Tokenizer().encode(documents(spark, enumerate(texts))).collect()
+    assert len(encoded) == len(texts)
+    for document, tokens in encoded:
+        assert tokens[:-1] == other.encode(texts[document.doc_id], add_special_tokens=False).ids
+
+
 def test_ties_are_packed_alike_however_the_input_is_partitioned(spark, byte_tokenizer):
     docs = documents(spark, [(n, prose(n % 3, 2)) for n in range(60)])
     one, other = (
