@@ -40,8 +40,11 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
-# A class such as "has-sidebar" describes the layout around the content.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S+")
+# A class such as "has-sidebar" or "comments-open" describes what lies around the content.
+_LAYOUT_CLASS = re.compile(
+    r"\b(?:has|with|without|no|category|tag)[-_]\S+"
+    r"|(?<!\S)\S+[-_](?:open|closed|enabled|disabled)(?!\S)"
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -156,6 +159,9 @@ class _BlockReader:
         if marks:
             # What declares itself the main content is so, whatever its wrappers are called.
             within = marks | (within & Within.UNSEEN if Within.MAIN in marks else within)
+        if tag == "article":
+            # A form around an article is a web framework's wrapper of the page.
+            within &= ~Within.FORM
         if tag in _INLINE or outer.block in _UNSEEN:
             return _Element(tag, within, outer.block, outer.number, outer.container)
         return _Element(tag, within, tag, next(self._numbers), outer.number)

@@ -23,6 +23,14 @@ CASES = {
         f"{LINKS}<div>Log in</div>{LINKS}<p>{FIRST}<p>Indeed.<p>{SECOND}<p>Print{LINKS}<p>2020",
         [FIRST, "Indeed.", SECOND],
     ),
+    "a class that tells the state of the comments does not make an article one": (
+        f"<article class='post comments-open'><p>{FIRST}<div class=comments>{SECOND}</article>",
+        [FIRST],
+    ),
+    "a form around an article is a wrapper, and one within it is not": (
+        f"{LINKS}<form><article><p>{FIRST}</p><form><p>{SECOND}</p></form></article></form>",
+        [FIRST],
+    ),
     "a heading belongs to the content after it": (
         f"<h2>Menu</h2>{LINKS}<h1>Title</h1><p>Subtitle</p><p>{FIRST}</p><h3>More</h3>{LINKS}",
         ["Title", "Subtitle", FIRST],
