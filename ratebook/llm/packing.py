@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.expressions import indexes
 from ratebook.llm.tokens import Tokenizer
+from ratebook.session import shuffle_partitions
 from ratebook.storage.scratch import materialize
 
 # The cost of a training step by sequence length, in tokens: a fixed overhead, the tokens
@@ -48,7 +48,7 @@ def pack_documents(
     if not costs or min(costs) < 1 or min(costs.values()) <= 0 or shard_pieces < 1:
         raise ValueError("sequence lengths, their costs and shard_pieces must be positive")
     costs = dict(costs)
-    pieces = materialize(_pieces(tokenizer.count(docs), max(costs)))
+    pieces = materialize(_pieces(tokenizer.count(docs), max(costs), shard_pieces))
     shards = max(math.ceil(pieces.count() / shard_pieces), 1)
     identity = ["doc_id", "text_hash", "copy", "token_start"]
 
@@ -126,13 +126,18 @@ def _cheapest_length(costs: Mapping[int, float], needed: int, available: int) ->
     return min(fitting, key=lambda length: costs[length] / min(length, available))
 
 
-def _pieces(counts: DataFrame, longest: int) -> DataFrame:
+def _pieces(counts: DataFrame, longest: int, copies_at_once: int) -> DataFrame:
+    """The pieces of every row. Copies of one row are numbered in runs that go to many tasks."""
+    first, last = F.col("first_copy"), F.col("count") - 1
+    copies = F.sequence(first, F.least(first + copies_at_once - 1, last))
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))
     return (
         counts.groupBy("document.doc_id", "document.text_hash", "n_tokens")
         .count()
-        .withColumn("copy", F.explode(indexes(F.col("count"))))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(copies_at_once))))
+        .repartition(shuffle_partitions(counts.sparkSession), "doc_id", "text_hash", first)
+        .withColumn("copy", F.explode(copies))
         .withColumn("token_start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
-        .drop("count")
+        .drop("count", "first_copy")
     )

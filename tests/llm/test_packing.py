@@ -106,6 +106,7 @@ def test_copies_of_one_row_are_spread_over_the_shards(spark, byte_tokenizer):
         documents(spark, [(1, "ab")] * 900), byte_tokenizer, COSTS, shard_pieces=100
     )
     assert max(bag(packed.selectExpr("shiftright(sequence_id, 32)")).values()) < 150
+    assert bag(packed, "copy") == Counter((copy,) for copy in range(900))
 
 
 def test_empty_table_and_bad_settings(spark, byte_tokenizer):
