@@ -99,25 +99,7 @@ class LineIndex:
         A document counts once per key, however often it is inserted and however many rows have its
         id. Rows without an id are not counted. To replace a text, delete the document first.
         """
-        added = materialize(
-            _keyed_lines(docs.where(doc_id().isNotNull()), self.min_chars)
-            .select("line_key", "document.doc_id")
-            .distinct()
-            .join(self.references, ["line_key", "doc_id"], "left_anti")
-        )
-        gains = added.groupBy("line_key").agg(
-            F.count("*").alias("gained"), F.max("doc_id").alias("largest")
-        )
-        before = F.coalesce("documents", F.lit(0))
-        changes = gains.join(self.counts, "line_key", "left").select(
-            "line_key",
-            before.alias("before"),
-            (before + F.col("gained")).alias("documents"),
-            F.greatest("keeper", "largest").alias("keeper"),
-        )
-        shards = self.shards or max(MIN_SHARDS, math.ceil(added.count() / REFERENCES_PER_SHARD))
-        grown = replace(self, references=self.references.unionByName(added), shards=shards)
-        return grown._with_counts(changes)
+        return self._with_lines(_keyed_lines(docs, self.min_chars))
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Forget the documents named in the column `doc_id`. Unknown and null ids are ignored."""
@@ -144,18 +126,45 @@ class LineIndex:
         line. A row that loses every line stays, with an empty text. A row without an id keeps no
         repeated line. Repeated rows are all returned.
         """
-        rows, parts = self._with_parts(docs.select(doc_id(), "text"))
-        return rows.select("doc_id", F.inline(F.array(parts)))
+        return self._deduplicated(docs, materialize(_keyed_lines(docs, self.min_chars)))
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs`, with all its columns and the `text` that `deduplicate` leaves."""
-        rows, parts = self._with_parts(docs)
+        return self._filtered(docs, materialize(_keyed_lines(docs, self.min_chars)))
+
+    def _with_lines(self, lines: DataFrame) -> "LineIndex":
+        """Add the references among these keyed lines that the index does not have yet."""
+        added = materialize(
+            lines.select("line_key", "document.doc_id")
+            .dropna()
+            .distinct()
+            .join(self.references, ["line_key", "doc_id"], "left_anti")
+        )
+        gains = added.groupBy("line_key").agg(
+            F.count("*").alias("gained"), F.max("doc_id").alias("largest")
+        )
+        before = F.coalesce("documents", F.lit(0))
+        changes = gains.join(self.counts, "line_key", "left").select(
+            "line_key",
+            before.alias("before"),
+            (before + F.col("gained")).alias("documents"),
+            F.greatest("keeper", "largest").alias("keeper"),
+        )
+        shards = self.shards or max(MIN_SHARDS, math.ceil(added.count() / REFERENCES_PER_SHARD))
+        grown = replace(self, references=self.references.unionByName(added), shards=shards)
+        return grown._with_counts(changes)
+
+    def _deduplicated(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
+        rows, parts = self._with_parts(docs.select(doc_id(), "text"), lines)
+        return rows.select("doc_id", F.inline(F.array(parts)))
+
+    def _filtered(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
+        rows, parts = self._with_parts(docs, lines)
         return rows.withColumn("text", F.col(parts)["text"]).drop(parts)
 
-    def _with_parts(self, docs: DataFrame) -> tuple[DataFrame, str]:
+    def _with_parts(self, docs: DataFrame, lines: DataFrame) -> tuple[DataFrame, str]:
         """`docs` with one more column, and its name: a struct of what stays and what goes."""
         key, parts = unused_name(docs, "document"), unused_name(docs, "parts")
-        lines = materialize(_keyed_lines(docs, self.min_chars))
         suspects = self._probe(lines.select("line_key").distinct())
         repeated = materialize(self._repeated().join(suspects, "line_key").drop("documents"))
         drops = (
@@ -212,8 +221,16 @@ class LineIndex:
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
     """Index `docs` and deduplicate them against each other; see `LineIndex.deduplicate`."""
-    index = LineIndex.empty(docs.sparkSession, min_chars, min_documents)
-    return index.insert(docs).deduplicate(docs)
+    index, lines = _own_index(docs, min_chars, min_documents)
+    return index._deduplicated(docs, lines)
+
+
+def without_repeated_lines(
+    docs: DataFrame, min_chars: int = 20, min_documents: int = 3
+) -> DataFrame:
+    """Each row of `docs`, with all its columns and the `text` that `deduplicate_lines` leaves."""
+    index, lines = _own_index(docs, min_chars, min_documents)
+    return index._filtered(docs, lines)
 
 
 def restore_lines(deduplicated: DataFrame) -> DataFrame:
@@ -227,6 +244,13 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
     return deduplicated.withColumn("text", text).drop("n_lines", "dropped")
 
 
+def _own_index(docs: DataFrame, min_chars: int, min_documents: int) -> tuple[LineIndex, DataFrame]:
+    """An index of just `docs`, and their keyed lines. One pass over the texts yields both."""
+    index = LineIndex.empty(docs.sparkSession, min_chars, min_documents)
+    lines = materialize(_keyed_lines(docs, min_chars))
+    return index._with_lines(lines), lines
+
+
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The `document`, `number` and `line_key` of every line whose key is long enough."""
 
