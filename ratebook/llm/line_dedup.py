@@ -39,7 +39,7 @@ from ratebook.storage.scratch import materialize
 # chance of about 1e-15.
 KEY_BYTES = 16
 
-# Unless the caller chooses, the first insertion sets the number of shards by its size.
+# An index that outgrows this is split into more shards, so a task can always hold a whole one.
 REFERENCES_PER_SHARD = 1 << 22
 MIN_SHARDS = 64
 
@@ -64,7 +64,7 @@ class LineIndex:
     filters: DataFrame
     min_chars: int
     min_documents: int
-    shards: int | None
+    shards: int
 
     @classmethod
     def empty(
@@ -72,10 +72,10 @@ class LineIndex:
         spark: SparkSession,
         min_chars: int = 20,
         min_documents: int = 3,
-        shards: int | None = None,
+        shards: int = MIN_SHARDS,
     ) -> "LineIndex":
         """An index for keys of at least `min_chars` code points in at least `min_documents`."""
-        if min_documents < 1 or (shards is not None and shards < 1):
+        if min_documents < 1 or shards < 1:
             raise ValueError("min_documents and shards must be positive")
         tables = (spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values())
         return cls(*tables, min_chars, min_documents, shards)
@@ -103,8 +103,6 @@ class LineIndex:
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Forget the documents named in the column `doc_id`. Unknown and null ids are ignored."""
-        if self.shards is None:
-            return self
         leaving = materialize(doc_ids.select(doc_id()).distinct())
         staying = self.references.join(leaving, "doc_id", "left_anti").select("line_key", "doc_id")
         lost = self.references.join(leaving, "doc_id", "left_semi").select("line_key").distinct()
@@ -116,7 +114,7 @@ class LineIndex:
             .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         )
         changes = touched.join(recount, "line_key", "left").fillna(0, ["documents"])
-        return replace(self, references=staying)._with_counts(changes)
+        return replace(self, references=staying)._with_counts(changes, self.shards)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs` without the repeated lines of which it is not the keeper.
@@ -150,9 +148,9 @@ class LineIndex:
             (before + F.col("gained")).alias("documents"),
             F.greatest("keeper", "largest").alias("keeper"),
         )
-        shards = self.shards or max(MIN_SHARDS, math.ceil(added.count() / REFERENCES_PER_SHARD))
-        grown = replace(self, references=self.references.unionByName(added), shards=shards)
-        return grown._with_counts(changes)
+        grown = replace(self, references=self.references.unionByName(added))
+        needed = math.ceil(grown.references.count() / REFERENCES_PER_SHARD)
+        return grown._with_counts(changes, 2 * needed if needed > self.shards else self.shards)
 
     def _deduplicated(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         rows, parts = self._with_parts(docs.select(doc_id(), "text"), lines)
@@ -183,16 +181,22 @@ class LineIndex:
 
     def _addressed(self, keys: DataFrame, *others: str | Column) -> DataFrame:
         """The `shard` of each key, and its `hash` within the shard's filter."""
-        shard = F.pmod(F.hash("line_key"), F.lit(self.shards or 1))
+        shard = F.pmod(F.hash("line_key"), F.lit(self.shards))
         return keys.select(shard.alias("shard"), F.xxhash64("line_key").alias("hash"), *others)
 
-    def _with_counts(self, changes: DataFrame) -> "LineIndex":
-        """Take over new counts, and tell the filters of the keys that cross the threshold."""
+    def _with_counts(self, changes: DataFrame, shards: int) -> "LineIndex":
+        """Take over new counts, and tell the filters of the keys that cross the threshold.
+
+        With another number of `shards`, all filters are built anew from the counts.
+        """
         changes = materialize(changes)
         counts = self.counts.join(changes, "line_key", "left_anti").unionByName(
             changes.where(F.col("documents") > 0).drop("before")
         )
-        counted = replace(self, counts=counts)
+        counted = replace(self, counts=counts, shards=shards)
+        members = counted._addressed(counted._repeated())
+        if shards != self.shards:
+            return replace(counted, filters=_built_filters(members))
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
         crossings = self._addressed(changes.where(was != now), now.alias("enters"))
         affected = self.filters.join(crossings.select("shard").distinct(), "shard", "left_semi")
@@ -203,9 +207,8 @@ class LineIndex:
         )
         overflowing = updated.where(F.col("slots").isNull())
         if not overflowing.isEmpty():
-            members = self._addressed(counted._repeated()).join(overflowing, "shard", "left_semi")
-            rebuilt = members.groupBy("shard").applyInArrow(_built_filter, _TABLES["filters"])
-            updated = updated.where(F.col("slots").isNotNull()).unionByName(materialize(rebuilt))
+            rebuilt = _built_filters(members.join(overflowing, "shard", "left_semi"))
+            updated = updated.where(F.col("slots").isNotNull()).unionByName(rebuilt)
         untouched = self.filters.join(updated, "shard", "left_anti")
         return replace(counted, filters=untouched.unionByName(updated))
 
@@ -283,6 +286,10 @@ def _filter_row(keys: pa.Table, slots: bytes | None) -> pa.Table:
     return pa.table({"shard": keys["shard"][:1], "slots": pa.array([slots], pa.binary())})
 
 
+def _built_filters(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy("shard").applyInArrow(_built_filter, _TABLES["filters"]))
+
+
 def _built_filter(members: pa.Table) -> pa.Table:
     return _filter_row(members, CuckooFilter.holding(members["hash"].to_numpy()).to_bytes())
 

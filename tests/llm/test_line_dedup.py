@@ -120,6 +120,16 @@ def test_insertions_and_deletions_equal_an_index_built_afresh(spark, tmp_path):
     assert bag(shrunk.counts) == bag(small.counts)
 
 
+def test_index_that_outgrows_its_shards_gets_more(spark, monkeypatch):
+    monkeypatch.setattr("ratebook.llm.line_dedup.REFERENCES_PER_SHARD", 10)
+    rows = [(doc_id, prose(doc_id // 3, 8)) for doc_id in range(60)]
+    small = LineIndex.empty(spark, shards=1).insert(documents(spark, rows[:10]))
+    large = small.insert(documents(spark, rows[10:]))
+    assert (small.shards, large.shards) == (1, 12)
+    shortened = large.deduplicate(documents(spark, rows))
+    assert bag(shortened, "doc_id", "text") == expected_texts(rows, rows)
+
+
 def test_exact_counts_overrule_a_false_positive(spark, monkeypatch):
     monkeypatch.setattr(LineIndex, "_probe", lambda _, keys: keys)
     rows = [(1, FOOTER), (2, FOOTER)]
