@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.corpus import read_table
 from ratebook.llm.decontamination import Decontaminator
-from ratebook.llm.line_dedup import LineIndex
+from ratebook.llm.line_dedup import without_repeated_lines
 from ratebook.llm.packing import pack_documents
 from ratebook.llm.quality_rules import QualityRules
 from ratebook.llm.simhash import drop_near_duplicates
@@ -24,8 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that many documents share. Every row stays, a null text as an empty one."""
-    shortened = LineIndex.empty(spark).insert(docs).filter(docs)
-    return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
+    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
