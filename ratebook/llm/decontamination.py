@@ -6,8 +6,9 @@ stretch of a document, as long as the window, that holds a given share of those
 
 A stretch that holds that many cannot miss all of the window's rarest few shingles, its prefix. So
 only prefixes are joined with the corpus. Bounds on length and position discard most candidates, and
-the rest are verified on their words. Before any of this, a Bloom filter of fixed size lets each
-task drop the shingles that no item has, so that the bulk of the corpus is never shuffled.
+the rest are verified on their words, once for each distinct passage however often the corpus
+repeats it. Before any of this, a Bloom filter of fixed size lets each task drop the shingles that
+no item has, so that the bulk of the corpus is never shuffled.
 """
 
 from dataclasses import dataclass
@@ -43,6 +44,9 @@ _WORD_BYTES = bytes(
 SCREEN_BITS_PER_WORD = 1024
 MAX_SCREEN_BITS = 1 << 28
 
+# A shingle, the words around it, and its place among them. They decide which windows it is part of.
+_PASSAGE = ("shingle", "context", "offset")
+
 
 class _Search(NamedTuple):
     """The words per row, the stretches with the window found in each, and the windows' items."""
@@ -115,18 +119,25 @@ class Decontaminator:
     def _search(self, docs: DataFrame) -> _Search:
         windows = materialize(self._windows())
         scanned = materialize(self._scan(docs, windows))
-        sightings = scanned.where(F.col("position").isNotNull())
+        sightings = scanned.where(F.col("shingle").isNotNull()).drop("n_words")
         prefixes = materialize(self._prefixes(windows, sightings))
         needed = F.col("needed")
         candidates = (
-            salted_join(sightings, prefixes, ["shingle"])
-            # The document must be long enough for the shingles needed, and that many screened ones
+            salted_join(sightings.select(*_PASSAGE, "nearby"), prefixes, ["shingle"])
+            .withColumn("context_size", F.size(F.split("context", " ")))
+            # The passage must be long enough for the shingles needed, and that many screened ones
             # must lie close enough to this one to share a stretch with it.
-            .where(F.col("n_words") - F.col("shingle_size") + 1 >= needed)
+            .where(F.col("context_size") - F.col("shingle_size") + 1 >= needed)
             .where(F.col("nearby") >= needed)
+            .distinct()
+        )
+        verified = materialize(self._verified(candidates))
+        start = (F.col("context_start") + F.col("start")).alias("start")
+        stretches = salted_join(sightings, verified, _PASSAGE).select(
+            "document", "window", start, "length", "containment"
         )
-        sizes = scanned.where(F.col("position").isNull()).select("document", "n_words")
-        return _Search(sizes, self._verified(candidates), windows)
+        sizes = scanned.where(F.col("shingle").isNull()).select("document", "n_words")
+        return _Search(sizes, stretches, windows)
 
     def _windows(self) -> DataFrame:
         """Each `item_id` and `window`, with the `window_size` and `shingle_size` in words."""
@@ -147,10 +158,10 @@ class Decontaminator:
         )
 
     def _scan(self, docs: DataFrame, windows: DataFrame) -> DataFrame:
-        """One row without a `position` per document, and one for each shingle that is screened in.
+        """One row without a `shingle` per document, and one for each shingle that is screened in.
 
         A shingle comes with its `context`, the words from `context_start` that a stretch around it
-        could cover, and the number of screened shingles that start there (`nearby`).
+        could cover, its `offset` there, and the number of screened shingles there (`nearby`).
         """
         sizes = windows.groupBy("shingle_size").agg(F.max("window_size"), F.sum("window_size"))
         sizes = sizes.collect()
@@ -158,7 +169,7 @@ class Decontaminator:
         bits = min(SCREEN_BITS_PER_WORD * sum(words for *_, words in sizes), MAX_SCREEN_BITS)
         screen = docs.sparkSession.sparkContext.broadcast(_build_screen(windows, bits))
         schema = (
-            f"{DOCUMENT_KEY}, n_words bigint, position int, shingle string, nearby int,"
+            f"{DOCUMENT_KEY}, n_words bigint, offset int, shingle string, nearby int,"
             " context_start int, context string"
         )
         texts = docs.select(document_key(), whole_text())
@@ -184,11 +195,11 @@ class Decontaminator:
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """Every stretch around a candidate shingle that really holds enough of the window."""
-        position, size, shingle_size = map(F.col, ("position", "window_size", "shingle_size"))
-        first = F.greatest(position - size + shingle_size, F.lit(0))
-        last = F.least(position, F.greatest(F.col("n_words") - size, F.lit(0))).cast("int")
-        words = F.slice(F.split("context", " "), F.col("start") - F.col("context_start") + 1, size)
+        """Every stretch of a passage that covers its shingle and holds enough of the window."""
+        offset, size, shingle_size = map(F.col, ("offset", "window_size", "shingle_size"))
+        first = F.greatest(offset - size + shingle_size, F.lit(0))
+        last = F.least(offset, F.greatest(F.col("context_size") - size, F.lit(0)))
+        words = F.slice(F.split("context", " "), F.col("start") + 1, size)
         wanted = _shingles(F.split("window", " "), shingle_size)
         shared = F.size(F.array_intersect(_shingles(F.col("words"), shingle_size), wanted))
         stretches = candidates.withColumn("start", F.explode(F.sequence(first, last)))
@@ -196,7 +207,7 @@ class Decontaminator:
         if self.verbatim:
             stretches = stretches.where(F.concat_ws(" ", "words") == F.col("window"))
         return stretches.where(shared >= F.col("needed")).select(
-            "document",
+            *_PASSAGE,
             "window",
             "start",
             F.size("words").alias("length"),
@@ -260,6 +271,6 @@ def _sightings(chunk: pa.RecordBatch, screen: np.ndarray, reaches: dict[int, int
         high = np.minimum(starts + reach, bounds[row + 1] - size)
         nearby = np.searchsorted(starts, high, side="right") - np.searchsorted(starts, low)
         shingle, context = joined(starts, starts + size), joined(low, high + size)
-        parts.append((row, starts - bounds[row], shingle, nearby, low - bounds[row], context))
+        parts.append((row, starts - low, shingle, nearby, low - bounds[row], context))
     row, *details = (pa.concat_arrays(list(map(pa.array, column))) for column in zip(*parts))
     return [chunk["document"].take(row), n_words[row.to_numpy()], *details]

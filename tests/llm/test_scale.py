@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook.llm import line_dedup
 from ratebook.llm.decontamination import Decontaminator
 from ratebook.llm.frequencies import most_common
 from ratebook.llm.line_dedup import LineIndex
@@ -58,6 +59,35 @@ def test_only_benchmark_shingles_leave_the_scan(spark, docs):
     assert search._scan(docs, search._windows()).count() == ROWS
 
 
+def test_leak_in_a_third_of_the_corpus_is_verified_once(spark, docs, monkeypatch):
+    candidates, verify = [], Decontaminator._verified
+    monkeypatch.setattr(
+        Decontaminator, "_verified", lambda own, rows: candidates.append(rows) or verify(own, rows)
+    )
+    search = Decontaminator(frame(spark, [(1, COPIED)], id_name="item_id"), containment=1.0)
+    assert search.filter(docs).count() == ROWS * 2 / 3
+    # Twelve words are three windows, each with a prefix of one shingle.
+    assert [rows.count() for rows in candidates] == [3]
+
+
+def test_long_text_that_is_one_leak_from_end_to_end(spark):
+    search = Decontaminator(frame(spark, [(1, "0 " * 30)], id_name="item_id"))
+    report = search.report(frame(spark, [(1, "0 " * 300_000)])).first()
+    assert report.hit_words == list(range(300_000))
+
+
+def test_lines_are_keyed_once_to_index_and_shorten_the_same_texts(docs, monkeypatch):
+    split, rows_read = line_dedup.map_chunks, docs.sparkSession.sparkContext.accumulator(0)
+
+    def counting(rows, work, schema):
+        return split(rows, lambda chunk: rows_read.add(len(chunk)) or work(chunk), schema)
+
+    monkeypatch.setattr(line_dedup, "map_chunks", counting)
+    shortened = line_dedup.without_repeated_lines(docs.where("doc_id < 300"))
+    assert shortened.where("text = ''").count() == 99
+    assert rows_read.value == 300
+
+
 def test_broadcast_vocabulary_stays_within_its_limit(spark):
     table = spark.range(1, 100).selectExpr("id AS item", "id AS count", "0.0D AS value")
     assert [len(most_common(table, limit)) for limit in (35, 36, 70, 1000)] == [0, 36, 68, 99]
