@@ -10,6 +10,7 @@ them and shows exactly where a notice departs from the standard wording.
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from hashlib import sha256
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ from ratebook.llm.license_templates import CUES, TEMPLATES, Template
 # A template wins if it saves at least this share of what the best one saves.
 WINNING_SHARE = 0.5
 
+# A task remembers its verdicts on this many passages, so that copies are not judged again.
+REMEMBERED_PASSAGES = 4096
+
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _LONGEST_WORD = 64
 
@@ -86,6 +90,11 @@ class _Wording(NamedTuple):
     essential: set[str]
     compressor: zstandard.ZstdCompressor
 
+    @property
+    def reach(self) -> int:
+        """How far from a cue this wording could extend, rounded up so that blocks are shared."""
+        return 1 << len(self.words).bit_length()
+
 
 class _Match(NamedTuple):
     merit: int
@@ -95,6 +104,12 @@ class _Match(NamedTuple):
     differences: list[tuple[str, str]]
 
 
+class _Verdict(NamedTuple):
+    license: str
+    bytes_saved: int
+    match: _Match
+
+
 class LicenseMatcher:
     """The work of `scan_licenses` on one text at a time."""
 
@@ -106,6 +121,8 @@ class LicenseMatcher:
             for each, words in ((each, _words(each.text)) for each in templates)
         ]
         self._plain = _compressor([])
+        self._reach = max(wording.reach for wording in self._wordings)
+        self._verdicts: dict[tuple[bytes, int], _Verdict | None] = {}
 
     def find(self, text: str) -> list[Finding]:
         """The findings of a text, in order."""
@@ -115,22 +132,31 @@ class LicenseMatcher:
         cues = np.searchsorted([token.end() for token in tokens], cue_starts, side="right")
         findings, done = [], 0
         for cue in dict.fromkeys(cues.tolist()):
-            found = self._best_around(words, cue, done) if done <= cue < len(words) else None
-            if found:
-                name, saved, match = found
-                span = tokens[match.start].start(), tokens[match.stop - 1].end()
+            if not done <= cue < len(words):
+                continue
+            low = max(cue - self._reach, done)
+            if verdict := self._verdict(words[low : cue + self._reach + 1], cue - low):
+                name, saved, match = verdict
+                done = low + match.stop
+                span = tokens[low + match.start].start(), tokens[done - 1].end()
                 findings.append(Finding(name, *span, saved, match.similarity, match.differences))
-                done = match.stop
         return findings
 
-    def _best_around(self, words: list[str], cue: int, done: int) -> tuple[str, int, _Match] | None:
-        """The best confirmed notice that covers the word at `cue` and none before `done`."""
+    def _verdict(self, words: list[str], cue: int) -> _Verdict | None:
+        passage = sha256(" ".join(words).encode()).digest(), cue
+        if passage not in self._verdicts:
+            if len(self._verdicts) >= REMEMBERED_PASSAGES:
+                self._verdicts.clear()
+            self._verdicts[passage] = self._best_around(words, cue)
+        return self._verdicts[passage]
+
+    def _best_around(self, words: list[str], cue: int) -> _Verdict | None:
+        """The best confirmed notice that covers the word at `cue`."""
         blocks, savings = {}, []
         for wording in self._wordings:
-            # A block reaches as far as the template could, rounded up so that blocks are shared.
-            reach = 1 << len(wording.words).bit_length()
+            reach = wording.reach
             if reach not in blocks:
-                low = max(cue - reach, done)
+                low = max(cue - reach, 0)
                 block = _spelled(words[low : cue + reach + 1])
                 blocks[reach] = low, block, len(self._plain.compress(block))
             low, block, plain_size = blocks[reach]
@@ -148,7 +174,7 @@ class LicenseMatcher:
         if not confirmed:
             return None
         _, number, saved, match = min(confirmed)
-        return self._wordings[number].license, saved, match
+        return _Verdict(self._wordings[number].license, saved, match)
 
     def _compare(self, wording: _Wording, block: list[str], low: int, cue: int) -> _Match | None:
         """Align a template with the block outwards from the cue, and list what differs."""
