@@ -1,7 +1,8 @@
 """Joining and stacking frames."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,13 @@ from pyspark.sql import functions as F
 from ratebook.session import shuffle_partitions, will_be_broadcast
 
 # Hot keys are found in a sample, which only decides where rows go. A key must be seen often enough
-# to rule out chance. Keys after the hottest hold under one percent each and are left to Spark.
+# to rule out chance.
 HOT_KEY_SAMPLE = 0.001
 MIN_SIGHTINGS = 10
-MAX_HOT_KEYS = 128
 
-# A key is hot if it fills this part of an even partition. Its pieces are far smaller, because they
-# are placed by hash and several of them will share a task.
-HOT_SIZE = 1 / 4
-PIECE_SIZE = 1 / 32
+# An even partition holds this many pieces, and a key is hot if it is larger than one of them. So
+# there are fewer hot keys per partition than this, and none of them is ever passed over.
+PIECES_PER_PARTITION = 4
 
 
 def skew_join(
@@ -47,25 +46,40 @@ def salted_join(
     """A `skew_join` for `rows` in which a hot key may consist of copies of one row.
 
     Spark detects skew by compressed size, and copies compress to almost nothing. So unless `lookup`
-    is small enough to be broadcast, hot keys are found by counting rows. Their rows are spread over
-    several salts, and their `lookup` rows repeated for each. Unmatched `lookup` rows are not kept.
-    A caller that has already counted `rows` by `keys` saves a scan by passing each key's `count`.
+    is small enough to be broadcast, hot keys are found by counting rows. They are cut into pieces,
+    which are dealt to the partitions in turn, each with a copy of the key's `lookup` rows. An inner
+    join then also cuts the hot keys of `lookup`. Unmatched `lookup` rows are not kept. A caller
+    that has already counted `rows` by `keys` saves a scan by passing each key's `count`.
     """
     if will_be_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    if key_counts is None:
-        key_counts = rows.select(*keys, F.lit(1).alias("count")).sample(HOT_KEY_SAMPLE, seed=1)
-    pieces = _pieces_of_hot_keys(key_counts, keys)
+    pieces = _pieces_of_hot_keys(rows, keys, key_counts)
     if not pieces:
         return skew_join(rows, lookup, keys, how)
-    by_hash = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
-    salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
-    # Content tells different rows apart and the partition tells copies apart. Unlike a random
-    # number, both are the same when a lost task runs again.
-    variety = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-    spread = rows.withColumn("_salt", F.when(salts > 1, F.pmod(variety, salts)).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    lookup_pieces = _pieces_of_hot_keys(lookup, keys) if how == "inner" else {}
+    partitions = shuffle_partitions(rows.sparkSession)
+    rows, lookup = (
+        side.repartitionById(partitions, "_part")
+        for side in _dealt(rows, lookup, keys, pieces, lookup_pieces)
+    )
+    return rows.join(lookup, ["_part", "_piece", *keys], how).drop("_part", "_piece")
+
+
+def stack_by_key(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Both frames in one, laid out for a task that holds a key's `lookup` while its `rows` pass.
+
+    Within a partition, the `lookup` rows of a key come directly before its `rows`. Hot keys are cut
+    as in `salted_join`, so their `lookup` rows come once in each of several partitions.
+    """
+    rows, lookup = _dealt(rows, lookup, keys, _pieces_of_hot_keys(rows, keys, key_counts), {})
+    return (
+        union_all([lookup, rows.withColumn("_follows", F.lit(True))])
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_part")
+        .sortWithinPartitions(*keys, "_follows")
+        .drop("_part", "_piece", "_follows")
+    )
 
 
 def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
@@ -89,12 +103,57 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _pieces_of_hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _pieces_of_hot_keys(
+    rows: DataFrame, keys: Sequence[str], key_counts: DataFrame | None = None
+) -> dict[int, int]:
     """Into how many pieces each hot key should be cut, by the key's hash."""
-    hashed = key_counts.select(F.xxhash64(*keys).alias("hash"), "count")
-    sightings = hashed.rollup("hash").agg(F.sum("count").alias("count"))
-    hottest = sightings.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count"))
-    counts = dict(hottest.take(MAX_HOT_KEYS + 1))
-    even_partition = counts.pop(None, 0) / shuffle_partitions(key_counts.sparkSession)
-    hot, piece = (max(size * even_partition, 1) for size in (HOT_SIZE, PIECE_SIZE))
-    return {key: math.ceil(count / piece) for key, count in counts.items() if count > hot}
+    if key_counts is None:
+        key_counts = rows.select(*keys, F.lit(1).alias("count")).sample(HOT_KEY_SAMPLE, seed=1)
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = key_counts.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum("count").alias("count"))
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = (
+        counts.where(F.col("count") >= MIN_SIGHTINGS)
+        .select("hash", (share * partitions * PIECES_PER_PARTITION).alias("pieces"))
+        .where(F.col("pieces") > 1)
+    )
+    return {key: min(math.ceil(pieces), partitions) for key, pieces in hot.collect()}
+
+
+def _dealt(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_pieces: Mapping[int, int],
+    right_pieces: Mapping[int, int],
+) -> tuple[DataFrame, DataFrame]:
+    """Add the `_piece` of its key, and that piece's partition `_part`, to the rows of both sides.
+
+    The pieces of a key form a grid. A left row joins one line of it and a right row one column, so
+    every two rows of a key meet in exactly one piece. An ordinary key is a grid of one piece.
+    """
+    spark, grids, dealt = left.sparkSession, [], 0
+    for key in sorted({*left_pieces, *right_pieces}):
+        lines, columns = left_pieces.get(key, 1), right_pieces.get(key, 1)
+        grids.append({"_hash": key, "_first": dealt, "_lines": lines, "_columns": columns})
+        dealt += lines * columns
+    layout = "array<struct<_hash: bigint, _first: bigint, _lines: bigint, _columns: bigint>>"
+    hot_keys = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(grids)), layout)))
+
+    def deal(side: DataFrame, chosen: str, repeated: str) -> DataFrame:
+        # Content tells different rows apart and the partition tells copies apart. Unlike a random
+        # number, both are the same when a lost task runs again.
+        variety = F.hash(*side.columns).cast("bigint") + F.spark_partition_id()
+        choices, repeats = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (chosen, repeated))
+        piece = F.col("_line") * F.coalesce("_columns", F.lit(1)) + F.col("_column")
+        first = F.coalesce("_first", F.shiftrightunsigned("_hash", 1))
+        part = ((first + piece) % shuffle_partitions(spark)).cast("int")
+        return (
+            side.withColumn("_hash", F.xxhash64(*keys))
+            .join(F.broadcast(hot_keys), "_hash", "left")
+            .withColumn(chosen, F.when(choices > 1, F.pmod(variety, choices)).otherwise(0))
+            .withColumn(repeated, F.explode(F.sequence(F.lit(0), repeats - 1)))
+            .select(*side.columns, piece.alias("_piece"), part.alias("_part"))
+        )
+
+    return deal(left, "_line", "_column"), deal(right, "_column", "_line")

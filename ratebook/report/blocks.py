@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ratebook.functions.numbers import AMOUNT_TYPE
 from ratebook.plans import extracts
-from ratebook.session import run_for_each, will_be_broadcast
+from ratebook.session import run_for_each
 from ratebook.sources.schemas import CODE_COLUMNS, Table
 from ratebook.sources.tables import Tables
 from ratebook.storage.scratch import materialize
@@ -113,12 +113,7 @@ def build_block(tables: Tables, name: str, served: DataFrame | None = None) -> D
 
 
 def build_blocks(tables: Tables, served: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All seven blocks, by name.
-
-    The three that show facts share one scan, unless the table is so small that reading it three
-    times is quicker than storing what they need.
-    """
+    """All seven blocks, by name. The three that show facts share one scan."""
     tables = tables.checked().with_filters_loaded()
-    if not will_be_broadcast(tables["facts"]):
-        tables = tables.replacing(facts=materialize(extracts.reported_facts(tables)))
+    tables = tables.replacing(facts=materialize(extracts.reported_facts(tables)))
     return run_for_each(tables.spark, BLOCKS, lambda name: build_block(tables, name, served))

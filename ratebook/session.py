@@ -1,5 +1,6 @@
 """Creating a Spark session, asking how it is sized, and running independent actions on it."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,9 +19,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch is held several times over, outside the executor's heap, on its way to a Python task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
 }
 
+_SIZE = re.compile(r"(-?[\d.]+(?:E\+\d+)?) *([KMGTPE]?)", re.IGNORECASE)
+_SIZE_PREFIXES = ("", "K", "M", "G", "T", "P", "E")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,8 +45,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a frame's size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    spark = rows.sparkSession
+    ((plan,),) = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()
+    estimate = re.search(r"Statistics\(sizeInBytes=(.*)", plan)[1]
+    return _in_bytes(estimate) <= _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def run_for_each(
@@ -55,3 +63,9 @@ def run_for_each(
             name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def _in_bytes(size: str) -> float:
+    """A size as Spark spells it in settings and plans, such as `10m` or `1.5 GiB`."""
+    number, prefix = _SIZE.search(size).groups()
+    return float(number) * 1024 ** _SIZE_PREFIXES.index(prefix.upper())

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from ratebook.catalog import all_jobs
 from ratebook.loading.current_facts import upsert_current_facts
 from ratebook.operators import ordered
-from ratebook.operators.joins import salted_join, skew_join
+from ratebook.operators.joins import salted_join, skew_join, stack_by_key
 from ratebook.operators.latest import latest_per_group
 from ratebook.operators.ordered import with_total_before
 from ratebook.plans import extracts, progress
 from ratebook.plans.requests import for_each_slot
 from ratebook.plans.uploads import facts_with_versions
 from ratebook.report.stored import consolidated_report
+from ratebook.session import will_be_broadcast
 from ratebook.sources.schemas import Table
 from ratebook.sources.tables import open_tables
 from ratebook.storage.store import Change, TableStore
@@ -121,6 +122,11 @@ def test_report_scans_a_large_fact_table_once(spark, small_source, configure, fa
     assert len(fact_passes) == 1
 
 
+def test_report_scans_a_small_fact_table_once_too(spark, small_source, fact_passes):
+    consolidated_report(spark, small_source).collect()
+    assert len(fact_passes) == 1
+
+
 def test_versions_of_a_hot_process_take_two_fact_scans(spark, source_of, hot_rows, fact_passes):
     facts = [fact(registered_at=at(10, 0, max(n, 10_000))) for n in range(30_000)]
     rows = facts_with_versions(
@@ -208,6 +214,47 @@ def test_salted_join_splits_a_hot_key_that_comes_from_one_file(spark, hot_rows):
     assert largest_task_share(salted_join(hot_rows.coalesce(1), lookup, ["key"])) < 0.15
 
 
+def test_pieces_of_a_hot_key_fill_the_partitions_evenly_with_one_shuffle(spark, hot_rows):
+    joined = salted_join(hot_rows, spark.range(5000).toDF("key"), ["key"])
+    assert largest_task_share(joined) < 1.15 / 16
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(joined), re.MULTILINE)) == 2
+
+
+def test_hundreds_of_hot_keys_are_all_split_on_a_large_cluster(spark, hot_rows, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    rows, lookup = hot_rows.selectExpr("id % 300 AS key", "id"), spark.range(300).toDF("key")
+    joined = salted_join(rows, lookup, ["key"], "left", key_counts=rows.groupBy("key").count())
+    assert largest_task_share(joined) < 1.3 / 400
+
+
+def test_key_that_is_hot_in_the_lookup_is_split_too(spark, hot_rows):
+    others = spark.range(ROWS, numPartitions=16)
+    lookup = others.selectExpr("IF(id % 3 = 1, -1, id) AS key", "id AS partner")
+    rows = hot_rows.select("key").unionByName(spark.range(-1, 0).toDF("key"))
+    assert largest_task_share(salted_join(rows, lookup, ["key"])) < 0.08
+
+
+def test_stacked_rows_follow_their_lookup_in_every_partition(spark, hot_rows):
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS held")
+    stacked = stack_by_key(hot_rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+    rows = stacked.toArrow().to_pylist()
+    for (_, key), run in groupby(rows, lambda row: (row["task"], row["key"])):
+        first, *others = (row["held"] for row in run)
+        assert first == -key and set(others) <= {None}
+    assert sorted(row["id"] for row in rows if row["held"] is None) == list(range(ROWS))
+    assert max(Counter(row["task"] for row in rows).values()) < 1.15 * len(rows) / 16
+
+
+@pytest.mark.parametrize(
+    ("threshold", "expected"), [("-1", False), ("7k", False), ("8KB", True), ("1g", True)]
+)
+def test_estimate_is_held_against_the_broadcast_threshold(spark, configure, threshold, expected):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert will_be_broadcast(spark.range(1000)) is expected
+    vast = spark.range(10**15)
+    assert not will_be_broadcast(vast.join(vast.toDF("other"), F.expr("id = other")))
+
+
 def test_hot_agent_is_split_when_matched_to_requests(spark, hot_rows):
     offered = hot_rows.selectExpr("key AS listed_agent", "int(2020 + key % 2) AS req_year", "*")
     requests = spark.range(5000).selectExpr(
