@@ -182,9 +182,13 @@ def petitions_between(
     first_day: dt.date = dt.date(2023, 1, 1),
     last_day: dt.date = dt.date(2023, 12, 31),
 ) -> DataFrame:
-    """List the petitions for the processes of a span of days, which is bound as two values."""
+    """List the petitions for the processes of a span of days, which is bound as two values.
+
+    The span includes the whole of its last day, whatever time of day a process has.
+    """
     return spark.sql(
-        "SELECT * FROM {petitions} WHERE process_date >= :first_day AND process_date <= :last_day",
+        """SELECT * FROM {petitions}
+        WHERE process_date >= :first_day AND process_date < date_add(:last_day, 1)""",
         args={"first_day": first_day, "last_day": last_day},
         petitions=open_tables(spark, source)["petitions"],
     )

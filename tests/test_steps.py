@@ -112,3 +112,16 @@ def test_step(spark, tables, name):
 def test_impossible_month_is_refused(spark, tables):
     with pytest.raises(ValueError, match="month"):
         steps.facts_of_period(spark, tables, 2023, 13)
+
+
+def test_span_of_days_includes_all_of_its_last_day(spark):
+    petitions = spark.sql(
+        """SELECT 7L AS agent_id, moment AS process_date, letter, '' AS process_type
+        FROM VALUES
+            (TIMESTAMP_NTZ '2022-12-31 23:59:59.999999', 'before'),
+            (TIMESTAMP_NTZ '2023-01-01 00:00:00', 'first'),
+            (TIMESTAMP_NTZ '2023-12-31 23:59:59.999999', 'last'),
+            (TIMESTAMP_NTZ '2024-01-01 00:00:00', 'after') AS rows(moment, letter)"""
+    )
+    found = steps.petitions_between(spark, {"petitions": petitions})
+    assert bag(found, "letter") == {("first",): 1, ("last",): 1}
