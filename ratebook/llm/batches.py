@@ -1,5 +1,10 @@
-"""Vectorised work on texts inside a task, a few megabytes at a time."""
+"""Vectorised work on texts inside a task, about a megabyte at a time.
 
+Short texts are gathered into chunks, and a long one is worked through in slices. So a task needs
+little more memory than its longest text takes, and nothing is cut off.
+"""
+
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Working arrays take some tens of bytes for each byte of text.
-CHUNK_BYTES = 2 << 20
+# Working arrays take some tens of bytes for each byte of text. Most chunks are a single slice.
+CHUNK_BYTES = 768 << 10
+SLICE_BYTES = 1 << 20
 
-# A batch is held several times over, outside the executor's heap, on its way to a task.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+# For `bytes.translate`: lower-cases A-Z and changes nothing else.
+LOWER_CASE = bytes(range(256)).lower()
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,16 +34,18 @@ class Items(NamedTuple):
     rows: np.ndarray
 
 
+class WordSlice(NamedTuple):
+    """Consecutive words and the row of each. The first `carried` ended the slice before."""
+
+    words: pa.Array
+    rows: np.ndarray
+    carried: int
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields lists of columns, which are cast to `schema`.
-
-    A session that has not chosen a size for its Arrow batches is given a small one.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    """`mapInArrow` for a function that yields lists of columns, which are cast to `schema`."""
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -71,20 +79,53 @@ def cut_by_weight(
         yield batch.slice(start, stop - start)
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each run of rows within a batch that share the integer `key`, with its value."""
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        cuts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        for start, stop in pairwise([*cuts, batch.num_rows]):
+            yield int(keys[start]), batch.slice(start, stop - start)
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """The UTF-8 bytes of each text."""
     return texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
+def joined_bytes(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, not copied, and the offsets of the texts in them."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return memoryview(data)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def split_words(texts: pa.Array, translation: bytes | None = None) -> Items:
     """The runs between ASCII white space, after mapping bytes as `bytes.translate` does."""
-    if translation:
-        mapped = [text.translate(translation) for text in as_bytes(texts)]
-        texts = pa.array(mapped, pa.binary()).view(pa.string())
-    lists = pc.ascii_split_whitespace(texts)
-    words = lists.flatten()
-    filled = pc.greater(pc.binary_length(words), 0)
-    return Items(words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy())
+    return _split(*joined_bytes(texts), translation)
+
+
+def word_slices(texts: pa.Array, translation: bytes, overlap: int = 0) -> Iterator[WordSlice]:
+    """The words of `split_words`, from about `SLICE_BYTES` of text at a time.
+
+    There is at least one slice, and no word is cut. Each slice begins with the `overlap` words
+    before it, so that every run of `overlap` + 1 words lies whole in exactly one slice.
+    """
+    data, offsets = joined_bytes(texts)
+    separators = bytes(byte for byte in range(256) if translation[byte : byte + 1].isspace())
+    word_end = re.compile(rb"[%b]|\Z" % re.escape(separators))
+    start, words, rows = 0, pa.array([], pa.string()), np.empty(0, np.int64)
+    while True:
+        stop = word_end.search(data, start + SLICE_BYTES).start()
+        fresh = _split(data[start:stop], np.clip(offsets, start, stop) - start, translation)
+        carried = min(overlap, len(words))
+        words = pa.concat_arrays([words[len(words) - carried :], fresh.values])
+        rows = np.concatenate([rows[len(rows) - carried :], fresh.rows])
+        yield WordSlice(words, rows, carried)
+        if stop == len(data):
+            return
+        start = stop
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
@@ -118,3 +159,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of `values` as one list each."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _split(data: memoryview, offsets: np.ndarray, translation: bytes | None) -> Items:
+    buffers = offsets.astype(np.int32), data.tobytes().translate(translation)
+    texts = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, buffers))
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    return Items(words.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy())

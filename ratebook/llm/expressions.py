@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STATES_AT_ONCE = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once.
@@ -18,3 +20,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def indexes(count: Column) -> Column:
     """The integers from 0 to `count` - 1, or none if `count` is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division, which is exact where `/` would round to a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Like `aggregate`, but with every state: `start`, and then the one after each item.
+
+    Appending to an array copies it, so the states are gathered in blocks. `items` is read many
+    times and should be a lambda variable.
+    """
+
+    def add_state(states: Column, item: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), item))
+
+    def add_block(blocks: Column, number: Column) -> Column:
+        block = F.slice(items, number * _STATES_AT_ONCE + 1, _STATES_AT_ONCE)
+        states = F.aggregate(block, F.slice(F.element_at(blocks, -1), -1, 1), add_state)
+        return F.array_append(blocks, F.slice(states, 2, _STATES_AT_ONCE))
+
+    numbers = indexes(F.ceil(F.size(items) / _STATES_AT_ONCE).cast("int"))
+    return F.flatten(F.aggregate(numbers, F.array(F.array(start)), add_block))

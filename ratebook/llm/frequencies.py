@@ -1,10 +1,12 @@
 """Counting the items of a corpus, and summing a value per item over each document.
 
 A few items make up most of any text. Those are looked up inside the task, in a broadcast table of
-bounded size, so that only the rare items of a document have to be shuffled for an exact join.
+bounded size. Only the rare items of a document are shuffled for an exact join, each one once and
+with its count.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +14,81 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import Items, as_lists, chunks, map_batches, map_chunks
+from ratebook.llm.batches import Items, as_lists, chunks, hash_words, map_batches
 from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text
+from ratebook.operators.joins import salted_join, union_all
 from ratebook.storage.scratch import materialize
 
-# A task merges and hands on its counts whenever it holds this many.
-PENDING_COUNTS = 1 << 20
-
-
-def count_items(docs: DataFrame, split: Callable[[pa.Array], Items], item_type: str) -> DataFrame:
+# A task merges and hands on its counts whenever it holds this many, in batches of the second size.
+PENDING_COUNTS = 1 << 19
+COUNTS_PER_BATCH = 1 << 15
+
+# Yields the items of some texts, a bounded number at a time.
+Splitter = Callable[[pa.Array], Iterable[Items]]
+
+
+class ItemSums(NamedTuple):
+    """What `sum_common_items` found, in one or more `parts` for each row of the documents."""
+
+    parts: DataFrame
+
+    def rare(self) -> DataFrame:
+        """Each `item` that is still to be looked up for a `row`, and its `occurrences` there."""
+        return self.parts.select("row", F.inline("rare"))
+
+    def totals(self, values: DataFrame, rare_counts: DataFrame | None = None) -> DataFrame:
+        """Each row's `document`, `n_items`, `n_found` and `sum`, given the rare items' `value`.
+
+        `rare_counts` may say how many rows of `rare` each `item` has.
+        """
+        rare = salted_join(self.rare(), values, ["item"], "left", rare_counts).where(
+            F.col("value").isNotNull()
+        )
+        found = F.col("occurrences")
+        gains = rare.select("row", found.alias("n_found"), (found * F.col("value")).alias("sum"))
+        # With the key taken apart, all aggregates are numbers and need no sort.
+        return (
+            union_all([self.parts.select("*", "document.*").drop("document", "rare"), gains])
+            .groupBy("row")
+            .agg(
+                F.struct(*(F.max(c).alias(c) for c in ("doc_id", "text_hash"))).alias("document"),
+                *(F.sum(name).alias(name) for name in ("n_items", "n_found", "sum")),
+            )
+            .drop("row")
+        )
+
+
+def summed(tallies: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Add up the other columns by `keys`, as far as a task can in bounded memory."""
+
+    def merged(pending: list[pa.Table]) -> list[pa.RecordBatch]:
+        table = pa.concat_tables(pending)
+        sums = {f"{name}_sum": name for name in table.column_names if name not in keys}
+        groups = table.group_by(keys, use_threads=False)
+        totals = groups.aggregate([(name, "sum") for name in sums.values()]).rename_columns(sums)
+        return totals.select(table.column_names).to_batches(COUNTS_PER_BATCH)
+
+    pending, held = [], 0
+    for tally in tallies:
+        pending.append(tally)
+        held += len(tally)
+        if held >= PENDING_COUNTS:
+            yield from merged(pending)
+            pending, held = [], 0
+    if held:
+        yield from merged(pending)
+
+
+def count_items(docs: DataFrame, split: Splitter, item_type: str) -> DataFrame:
     """Each `item` that `split` finds in the texts, with its `count` over all of them."""
 
-    def merged(pending: list[pa.StructArray]) -> list[pa.Array]:
-        table = pa.Table.from_struct_array(pa.chunked_array(pending))
-        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return [totals[name].combine_chunks() for name in ("values", "counts_sum")]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-        pending = []
-        for chunk in chunks(batches):
-            pending.append(pc.value_counts(split(chunk["text"]).values))
-            if sum(map(len, pending)) >= PENDING_COUNTS:
-                yield merged(pending)
-                pending = []
-        if pending:
-            yield merged(pending)
+        tallies = (
+            pa.Table.from_struct_array(pc.value_counts(items))
+            for chunk in chunks(batches)
+            for items, _ in split(chunk["text"])
+        )
+        return (totals.columns for totals in summed(tallies, ["values"]))
 
     partial = map_batches(docs.select(whole_text()), count, f"item {item_type}, count bigint")
     return partial.groupBy("item").agg(F.sum("count").alias("count"))
@@ -55,29 +107,61 @@ def most_common(table: DataFrame, limit: int) -> pa.Table:
 
 
 def sum_common_items(
-    docs: DataFrame, split: Callable[[pa.Array], Items], item_type: str, common: pa.Table
-) -> DataFrame:
-    """For each row of `docs`, what `common` says about its items, and the items left to look up.
-
-    The columns are a unique `row`, `document`, `n_items`, `common_sum` (of the values of the items
-    found) and `rare` (the others, with repeats).
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (common["item"].combine_chunks(), common["value"].to_numpy())
-    )
+    docs: DataFrame, split: Splitter, item_type: str, common: pa.Table
+) -> ItemSums:
+    """For each row of `docs`, add up the values that `common` has, and count the other items."""
+    shared = docs.sparkSession.sparkContext.broadcast(_Lookup.of(common))
 
-    def look_up(chunk: pa.RecordBatch) -> list:
-        known_items, values = shared.value
-        items, rows = split(chunk["text"])
-        places = pc.index_in(items, known_items).fill_null(len(values)).to_numpy()
-        rare = np.flatnonzero(places == len(values))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in chunks(batches):
+            for items, rows in split(chunk["text"]):
+                present, *sums = shared.value.sum_by_row(items, rows)
+                yield [chunk["row"].take(present), chunk["document"].take(present), *sums]
+
+    schema = (
+        f"row bigint, {DOCUMENT_KEY}, n_items bigint, n_found bigint, sum double,"
+        f" rare array<struct<item: {item_type}, occurrences: bigint>>"
+    )
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), document_key(), whole_text())
+    return ItemSums(materialize(map_batches(texts, look_up, schema)))
+
+
+class _Lookup(NamedTuple):
+    """Items in the order of their hashes. It is sorted once, so tasks have nothing to build."""
+
+    hashes: np.ndarray
+    items: pa.Array
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Lookup":
+        hashes = _hashes(table["item"].combine_chunks())
+        ordered = table.take(np.argsort(hashes))
+        # One more entry, which equals no item, takes the searches that run past the end.
+        items = pa.concat_arrays([*ordered["item"].chunks, pa.nulls(1, table["item"].type)])
+        return cls(np.sort(hashes), items, np.append(ordered["value"].to_numpy(), 0.0))
+
+    def sum_by_row(self, items: pa.Array, rows: np.ndarray) -> list:
+        """The rows that have items, and their `n_items`, `n_found`, `sum` and `rare`."""
+        encoded = items.dictionary_encode()
+        distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
+        places = np.searchsorted(self.hashes, _hashes(distinct))
+        known = np.asarray(pc.equal(self.items.take(places), distinct).fill_null(False))
+        missed = np.flatnonzero(~known[numbers])
+        pairs, counts = np.unique(rows[missed] << 32 | numbers[missed], return_counts=True)
+        rare = pa.StructArray.from_arrays(
+            [distinct.take(pairs & 0xFFFFFFFF), counts], ["item", "occurrences"]
+        )
+        n_items = np.bincount(rows)
+        present = np.flatnonzero(n_items)
         return [
-            chunk["document"],
-            np.bincount(rows, minlength=len(chunk)),
-            np.bincount(rows, np.append(values, 0.0)[places], len(chunk)),
-            as_lists(items.take(rare), np.bincount(rows[rare], minlength=len(chunk))),
+            present,
+            n_items[present],
+            (n_items - np.bincount(rows[missed], minlength=len(n_items)))[present],
+            np.bincount(rows, np.where(known, self.values[places], 0.0)[numbers])[present],
+            as_lists(rare, np.bincount(pairs >> 32, minlength=len(n_items))[present]),
         ]
 
-    schema = f"{DOCUMENT_KEY}, n_items bigint, common_sum double, rare array<{item_type}>"
-    sums = map_chunks(docs.select(document_key(), whole_text()), look_up, schema)
-    return materialize(sums.withColumn("row", F.monotonically_increasing_id()))
+
+def _hashes(items: pa.Array) -> np.ndarray:
+    return items.to_numpy() if pa.types.is_integer(items.type) else hash_words(items)

@@ -12,15 +12,17 @@ uniform one plus, for every node on its path, the gain if the node has the symbo
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import Items, as_bytes
+from ratebook.llm.batches import Items, joined_bytes, ranges
 from ratebook.llm.frequencies import count_items, most_common, sum_common_items
 from ratebook.operators.joins import salted_join
 from ratebook.storage.scratch import materialize
@@ -34,6 +36,9 @@ BOUNDARY = b"\xff"
 # A context and its symbol are packed into one positive 64-bit integer, a gram.
 MAX_ORDER = 6
 
+# A task holds this many grams at a time, however long a text is.
+GRAMS_AT_ONCE = 1 << 20
+
 # Per escape method: what a symbol's count is lowered by, and the weight of the escape as a constant
 # and per distinct symbol of the context.
 ESCAPE_METHODS = {"A": (0.0, 1.0, 0.0), "C": (0.0, 0.0, 1.0), "D": (0.5, 0.0, 0.5)}
@@ -74,24 +79,20 @@ class PpmModel:
 
         They come with its `doc_id` and `document` key. The symbols are the bytes of the text and
         its end, so a null or empty text has one. Rows are scored on their own, whatever their ids.
+        A long text is read in slices, and an empty table gives an empty result.
         `broadcast_grams` affects only the speed: it bounds how many of the trie's commonest leaves
         the tasks look up without a join.
         """
         leaves = self._leaves()
         common = most_common(leaves, broadcast_grams)
         sums = sum_common_items(docs, partial(_grams, order=self.order), "bigint", common)
-        rare = sums.select("row", F.explode("rare").alias("item"))
         # Each distinct rare gram is valued once, and only one that is no leaf needs the walk.
-        grams = materialize(rare.groupBy("item").count().join(leaves.drop("count"), "item", "left"))
+        rare = sums.rare().groupBy("item").count()
+        grams = materialize(rare.join(leaves.drop("count"), "item", "left"))
         escaping = grams.where(F.col("value").isNull()).select("item")
         values = grams.dropna().drop("count").unionByName(self._walked(escaping))
-        rare_sums = (
-            salted_join(rare, values, ["item"], key_counts=grams)
-            .groupBy("row")
-            .agg(F.sum("value").alias("rare_sum"))
-        )
-        totals = sums.join(rare_sums, "row", "left")
-        log10_probability = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0))
+        totals = sums.totals(values, rare_counts=grams)
+        log10_probability = F.col("sum")
         code_bits = log10_probability * -math.log2(10)
         return totals.select(
             "document",
@@ -122,12 +123,24 @@ class PpmModel:
         )
 
 
-def _grams(texts: pa.Array, order: int) -> Items:
+def _grams(texts: pa.Array, order: int) -> Iterator[Items]:
     """Every symbol of the texts in the lowest byte of an integer, with its context above it."""
-    padded = [BOUNDARY * 7 + text.lower() + BOUNDARY for text in as_bytes(texts)]
-    windows = [np.ndarray(len(text) - 7, ">i8", text, strides=1) for text in padded]
-    grams = np.concatenate(windows, dtype=np.int64) & (ALPHABET ** (order + 1) - 1)
-    return Items(pa.array(grams), np.repeat(np.arange(len(texts)), list(map(len, windows))))
+    data, offsets = joined_bytes(texts)
+    # In the stream, a text has seven boundary bytes before it and one after it. So the eight bytes
+    # that end at any of its symbols lie within its own stretch.
+    lead, stream = BOUNDARY * 7, bytearray()
+    for start, stop in pairwise(offsets):
+        stream += lead
+        stream += data[start:stop]
+        stream += BOUNDARY
+    stretches = offsets + 8 * np.arange(len(offsets))
+    windows = len(stream) - 7
+    for start in range(0, windows, GRAMS_AT_ONCE):
+        stop = min(start + GRAMS_AT_ONCE, windows)
+        grams = np.ndarray(stop - start, ">i8", stream[start : stop + 7].lower(), strides=1)
+        firsts, ends = (np.clip(at, start, stop) for at in (stretches[:-1], stretches[1:] - 7))
+        grams = grams[ranges(firsts - start, ends - firsts)] & (ALPHABET ** (order + 1) - 1)
+        yield Items(pa.array(grams), np.repeat(np.arange(len(texts)), ends - firsts))
 
 
 def _with_contexts(grams: DataFrame, order: int) -> DataFrame:

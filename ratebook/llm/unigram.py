@@ -3,17 +3,16 @@
 The tokens of a text are its words, with A-Z lower-cased, followed by one end token.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import Items, split_words
+from ratebook.llm.batches import LOWER_CASE, Items, word_slices
 from ratebook.llm.frequencies import count_items, most_common, sum_common_items
-from ratebook.operators.joins import salted_join
 from ratebook.storage.scratch import materialize
 
 # No word is empty, so the end of a text cannot be mistaken for one.
@@ -42,35 +41,25 @@ class UnigramModel:
         """The `n_tokens`, `n_known` (seen in training) and `log10_probability` of each row.
 
         They come with its `doc_id` and `document` key. Rows are scored on their own, whatever their
-        ids. A null or empty text is just the end token. `broadcast_words` affects only the speed.
+        ids. A null or empty text is just the end token. A long text is read in slices, and an empty
+        table gives an empty result. `broadcast_words` affects only the speed.
         """
         weights = self.counts.withColumn("value", F.log10(F.col("count") + 1))
         short = weights.where(F.octet_length("item") <= MAX_BROADCAST_WORD_BYTES)
         sums = sum_common_items(docs, _tokens, "string", most_common(short, broadcast_words))
-        rare_words = sums.select("row", F.explode("rare").alias("item"))
-        rare_sums = (
-            salted_join(rare_words, weights.select("item", "value"), ["item"])
-            .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum("value").alias("rare_sum"))
-        )
-        totals = (
-            sums.withColumn("common_known", F.col("n_items") - F.size("rare"))
-            .join(rare_sums, "row", "left")
-            .fillna(0, ["rare_known", "rare_sum"])
-        )
         normaliser = F.col("n_items") * F.log10(F.lit(self.tokens + self.distinct_tokens + 1))
-        return totals.select(
+        return sums.totals(weights.select("item", "value")).select(
             "document",
             "document.doc_id",
             F.col("n_items").alias("n_tokens"),
-            (F.col("common_known") + F.col("rare_known")).alias("n_known"),
-            (F.col("common_sum") + F.col("rare_sum") - normaliser).alias("log10_probability"),
+            F.col("n_found").alias("n_known"),
+            (F.col("sum") - normaliser).alias("log10_probability"),
         )
 
 
-def _tokens(texts: pa.Array) -> Items:
-    words, rows = split_words(pc.ascii_lower(texts))
-    tokens = pa.concat_arrays([words, pa.array([END_TOKEN] * len(texts), words.type)])
-    rows = np.concatenate([rows, np.arange(len(texts))])
-    by_text = np.argsort(rows, kind="stable")
-    return Items(tokens.take(by_text), rows[by_text])
+def _tokens(texts: pa.Array) -> Iterator[Items]:
+    """The words of the texts, slice by slice. All their ends go with the first slice."""
+    ends = Items(pa.repeat(END_TOKEN, len(texts)), np.arange(len(texts)))
+    for words, rows, _ in word_slices(texts, LOWER_CASE):
+        yield Items(pa.concat_arrays([words, ends.values]), np.concatenate([rows, ends.rows]))
+        ends = Items(ends.values[:0], ends.rows[:0])
