@@ -18,6 +18,9 @@ JOBS = (
     queries.simhash_groups,
     queries.benchmark_overlap,
     queries.packed_documents,
+    queries.source_divergence,
+    queries.document_proofs,
+    queries.nearest_vectors,
 )
 
 

@@ -1,4 +1,4 @@
-"""Each operator applied to a corpus folder with its standard settings, as a report per document."""
+"""Each operator applied to a corpus folder with its standard settings."""
 
 import logging
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.corpus import read_table
 from ratebook.llm.decontamination import Decontaminator
+from ratebook.llm.divergence import SourceAudit
 from ratebook.llm.html_text import extract_main_text
 from ratebook.llm.licenses import scan_licenses
 from ratebook.llm.line_dedup import deduplicate_lines
+from ratebook.llm.manifest import Manifest, verify
 from ratebook.llm.packing import pack_documents
 from ratebook.llm.ppm import PpmModel
 from ratebook.llm.pseudonyms import pseudonymise
@@ -17,6 +19,7 @@ from ratebook.llm.quality_classifier import QualityClassifier
 from ratebook.llm.quality_rules import QualityRules
 from ratebook.llm.simhash import near_duplicate_groups
 from ratebook.llm.tokens import Tokenizer
+from ratebook.llm.top_k import quantise, top_k
 from ratebook.llm.unigram import UnigramModel
 
 log = logging.getLogger(__name__)
@@ -128,6 +131,30 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rules")
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and which terms set it apart."""
+    audit = SourceAudit.of(read_table(spark, folder, "documents"))
+    pairs = audit.divergences().select(
+        "stratum", "source", F.lit("pair"), "peer", "divergence", "rank"
+    )
+    terms = audit.distinctive_terms().select(
+        "stratum", "source", F.lit("term"), "term", "contribution", "rank"
+    )
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest, with the proof that it belongs to the digest of the whole corpus."""
+    proofs = Manifest.build(read_table(spark, folder, "documents")).proofs()
+    return verify(proofs).withColumnsRenamed({"key": "doc_id", "section": "lang"})
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with which it has the greatest inner product."""
+    vectors = quantise(read_table(spark, folder, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
