@@ -1,12 +1,11 @@
-"""Cutting a web page into blocks of text, with what its markup says about each."""
+"""Cutting a web page into blocks of text, and noting the regions that they lie in."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from enum import IntFlag, auto
 from itertools import count
 from typing import NamedTuple
 
+from ratebook.llm.html_markup import Block, Region, Role, roles_of
 from ratebook.llm.html_tokens import tokens
 
 # The container of the blocks that stand directly in the page.
@@ -26,61 +25,12 @@ _UNSEEN = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Elements, roles and words in classes and ids that mark the furniture of a page.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
-    search""".split()
-)
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
-)
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-
-# A class such as "has-sidebar" or "comments-open" describes what lies around the content.
-_LAYOUT_CLASS = re.compile(
-    r"\b(?:has|with|without|no|category|tag)[-_]\S+"
-    r"|(?<!\S)\S+[-_](?:open|closed|enabled|disabled)(?!\S)"
-)
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
 # Elements that the next one of their kind closes, if they are the innermost open block.
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 
 
-class Within(IntFlag):
-    """What surrounds a piece of text."""
-
-    ARTICLE = auto()
-    FORM = auto()
-    FURNITURE = auto()
-    HEADER = auto()
-    HEADING = auto()
-    LINK = auto()
-    MAIN = auto()
-    UNSEEN = auto()
-
-
-@dataclass(frozen=True)
-class Block:
-    """The text between two block boundaries, and the share of its letters that lie in links.
-
-    Blocks whose elements are children of the same element have the same `container`.
-    """
-
-    text: str
-    link_density: float
-    within: Within
-    container: int
-
-
-def split_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order. Broken and unclosed markup is tolerated."""
+def split_blocks(html: str) -> tuple[list[Block], list[Region]]:
+    """The visible blocks of a page in order, and its regions. Broken markup is tolerated."""
     reader = _BlockReader()
     for token in tokens(html):
         if isinstance(token, str):
@@ -90,14 +40,17 @@ def split_blocks(html: str) -> list[Block]:
         else:
             reader.open(*token)
     reader.end_block()
-    return reader.blocks
+    return reader.blocks, reader.regions
 
 
 class _Element(NamedTuple):
     """An open element. The last three fields describe the innermost block element at that place."""
 
     tag: str
-    within: Within
+    region: int
+    unseen: bool
+    linked: bool
+    inserted: bool
     block: str
     number: int
     container: int
@@ -106,10 +59,11 @@ class _Element(NamedTuple):
 class _BlockReader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [_Element("", Within(0), "", PAGE, PAGE)]
+        self.regions = [Region(Role.PAGE, 0)]
+        self._open = [_Element("", 0, False, False, False, "", PAGE, PAGE)]
         self._open_count = Counter()
         self._numbers = count(PAGE + 1)
-        self._pieces: list[tuple[str, Within]] = []
+        self._pieces: list[tuple[str, _Element]] = []
 
     def open(self, tag: str, attributes: dict[str, str]) -> None:
         if self._is_block(tag):
@@ -123,7 +77,7 @@ class _BlockReader:
         elif tag == "br":
             self.add_text(" ")
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open.append(self._inside(self._open[-1], tag, _marks(tag, attributes)))
+            self._open.append(self._inside(self._open[-1], tag, attributes))
             self._open_count[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -135,36 +89,38 @@ class _BlockReader:
             self._open_count[closed] -= 1
 
     def add_text(self, data: str) -> None:
-        within = self._open[-1].within
-        if Within.UNSEEN not in within:
-            self._pieces.append((data, within))
+        if not self._open[-1].unseen:
+            self._pieces.append((data, self._open[-1]))
 
     def end_block(self) -> None:
         if not self._pieces:
             return
         pieces, self._pieces = self._pieces, []
         # Furniture in the middle of a block, such as an advert in a span, is cut out of it.
-        content = [piece for piece in pieces if Within.FURNITURE not in piece[1]]
+        content = [(data, element) for data, element in pieces if not element.inserted]
         if any(data.strip() for data, _ in content):
             pieces = content
         text = " ".join("".join(data for data, _ in pieces).split())
         if text:
-            linked = sum(_letters(data) for data, within in pieces if Within.LINK in within)
-            within = next(within for data, within in pieces if data.strip())
+            linked = sum(_letters(data) for data, element in pieces if element.linked)
+            first = next(element for data, element in pieces if data.strip())
             link_density = linked and linked / _letters(text)
-            self.blocks.append(Block(text, link_density, within, self._open[-1].container))
-
-    def _inside(self, outer: _Element, tag: str, marks: Within | None) -> _Element:
-        within = outer.within
-        if marks:
-            # What declares itself the main content is so, whatever its wrappers are called.
-            within = marks | (within & Within.UNSEEN if Within.MAIN in marks else within)
-        if tag == "article":
-            # A form around an article is a web framework's wrapper of the page.
-            within &= ~Within.FORM
+            self.blocks.append(Block(text, link_density, *first[-3:], first.region))
+
+    def _inside(self, outer: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+        roles, region = list(roles_of(tag, attributes)), outer.region
+        if tag in _INLINE:
+            # In a listing, a class such as "comment" only picks a colour.
+            in_listing = self._open_count["pre"] or self._open_count["code"]
+            roles = [role for role in roles if role is Role.FIRM_NAME and not in_listing]
+        for role in roles:
+            self.regions.append(Region(role, region))
+            region = len(self.regions) - 1
+        unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
+        linked = outer.linked or (tag == "a" and "href" in attributes)
         if tag in _INLINE or outer.block in _UNSEEN:
-            return _Element(tag, within, outer.block, outer.number, outer.container)
-        return _Element(tag, within, tag, next(self._numbers), outer.number)
+            return _Element(tag, region, unseen, linked, outer.inserted or bool(roles), *outer[-3:])
+        return _Element(tag, region, unseen, linked, False, tag, next(self._numbers), outer.number)
 
     def _is_block(self, tag: str) -> bool:
         """Whether a tag interrupts the text. None does within a drawing, a button or the like."""
@@ -175,36 +131,5 @@ def _letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _marks(tag: str, attributes: dict[str, str]) -> Within | None:
-    """What an element says about its content."""
-    role = attributes.get("role")
-    if tag in _UNSEEN or (attributes and _is_hidden(attributes)):
-        return Within.UNSEEN
-    if tag == "main" or role == "main" or attributes.get("itemprop") == "articleBody":
-        return Within.MAIN | Within.ARTICLE
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
-        return Within.FURNITURE
-    names = _names(attributes)
-    if not _FURNITURE_NAMES.isdisjoint(names):
-        return Within.FURNITURE
-    if tag == "form":
-        return Within.FORM
-    if tag in _HEADINGS:
-        return Within.HEADING
-    if tag == "header" or "header" in names:
-        return Within.HEADER
-    if tag in _INLINE:
-        return Within.LINK if tag == "a" and "href" in attributes else None
-    is_article = "article" in (tag, role) or not _ARTICLE_NAMES.isdisjoint(names)
-    return Within.ARTICLE if is_article else None
-
-
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-
-
-def _names(attributes: dict[str, str]) -> list[str]:
-    if "class" not in attributes and "id" not in attributes:
-        return []
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    return [part.lower() for part in _NAME_PARTS.findall(_LAYOUT_CLASS.sub("", names))]

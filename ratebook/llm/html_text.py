@@ -1,16 +1,14 @@
 """Extracting the main text of web pages with two passes of block rules (Pomikálek, 2011).
 
-The first pass judges each block alone, by its link density, its length and its share of stop words.
-That settles long prose and lists of links, but not headings, short paragraphs or captions. Content
-and boilerplate both come in runs, so the second pass gives each undecided block the label of its
-nearest decided neighbours.
-
-Markup is used as evidence where a page has it. Blocks in menus, footers, adverts and the like are
-boilerplate, and the edges of an article element count as content for the blocks between them.
+The first pass judges each block alone. Its stop words, length, punctuation and link density each
+add or take away some evidence, and so does the markup around it. That settles long prose and lists
+of links, but not headings, short paragraphs or captions. Content and boilerplate both come in runs,
+so the second pass gives each undecided block the label of its nearest decided neighbours.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from enum import Enum, auto
 
 import pyarrow as pa
@@ -20,9 +18,28 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ratebook.llm.batches import map_chunks
 from ratebook.llm.corpus import whole_text
-from ratebook.llm.html_blocks import PAGE, Block, Within, split_blocks
+from ratebook.llm.html_blocks import PAGE, split_blocks
+from ratebook.llm.html_markup import HEADINGS, SET_APART, Block, Setting, weigh_markup
 from ratebook.llm.stop_words import STOP_WORDS
 
+# This much evidence, for or against, decides a block in the first pass.
+DECISIVE = 3
+
+# Function words and sentences each weigh one. These are the other weights.
+LONG_PROSE = 2
+LONG_WITHOUT_PROSE = -3
+MANY_LINKS = -3
+COPYRIGHT_LINE = -5
+
+# In any language, the commonest words are the shortest. They stand in where there is no list.
+LONGEST_FUNCTION_WORD = 3
+
+# Thai, Lao, Burmese, Khmer, kana and Han have no spaces, so each character is taken for a word.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff"
+_WORD = re.compile(rf"[^\W\d_{_UNSPACED}]+|[{_UNSPACED}]")
+_IDEOGRAPH = re.compile(r"[\u3400-\u9fff]")
+_SENTENCE_END = re.compile(r"""[.!?…؟।](?<=[^\s\d.]{2}.)["'»”’)]*(?!\S)|[。！？]""")
+
 
 class Label(Enum):
     """The first pass's verdicts. The last two are undecided."""
@@ -33,85 +50,77 @@ class Label(Enum):
     UNCLEAR = auto()
 
 
+@dataclass(slots=True)
+class Judged:
+    """A block with its setting, the sum of the evidence on it, and its label so far."""
+
+    block: Block
+    setting: Setting
+    evidence: int
+    label: Label
+
+
 @dataclass(frozen=True)
 class BlockRules:
-    """The thresholds of the first pass. Lengths are in characters."""
+    """The thresholds of the first pass. A length is in characters, an ideograph counting three."""
 
-    short_below: int = 70
     long_from: int = 200
-    hardly_any_stop_words: float = 0.03
-    some_stop_words: float = 0.1
-    many_stop_words: float = 0.18
-    max_link_density: float = 0.33
-    max_article_link_density: float = 0.75
+    min_words: int = 6
+    stop_word_density: float = 0.1
+    many_links: float = 0.33
+    only_links: float = 0.75
     stop_words: frozenset[str] = STOP_WORDS
 
     def main_blocks(self, html: str) -> list[str]:
         """The texts of a page's content blocks, in page order."""
-        blocks = split_blocks(html)
-        if all(Within.FORM in block.within for block in blocks):
-            # Some web frameworks wrap the whole page in one form.
-            blocks = [replace(block, within=block.within & ~Within.FORM) for block in blocks]
-        article = [block for block in blocks if Within.ARTICLE in block.within]
-        article = [block for block in article if not _is_furniture(block)]
-        if article:
-            kept = self._content(article, edge=Label.CONTENT)
-            # An article element may hold just a teaser, with the real text outside it.
-            rest = [block for block in blocks if Within.ARTICLE not in block.within]
-            outside = self._content(rest, edge=Label.BOILERPLATE)
-            is_teaser = _length(kept) < self.long_from <= _length(outside)
-            return outside if is_teaser or not kept else kept
-        return self._content(blocks, edge=Label.BOILERPLATE)
-
-    def label(self, block: Block) -> Label:
-        """The first pass."""
-        in_article = Within.ARTICLE in block.within
-        most_links = self.max_article_link_density if in_article else self.max_link_density
-        if _is_furniture(block):
-            return Label.BOILERPLATE
-        if block.link_density > most_links:
-            is_title = in_article and Within.HEADING in block.within
-            return Label.UNCLEAR if is_title else Label.BOILERPLATE
-        if len(block.text) < self.short_below:
-            return Label.UNCLEAR
-        words = block.text.lower().replace(",", "").replace(".", "").split()
-        density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
-        is_long = len(block.text) >= self.long_from
-        if density >= self.many_stop_words and is_long:
-            return Label.CONTENT
-        if density >= self.some_stop_words:
-            return Label.PROMISING
-        # In an article, such a block is rather a table, a listing or in an unlisted language.
-        is_keywords = is_long and density < self.hardly_any_stop_words
-        return Label.BOILERPLATE if is_keywords and not in_article else Label.UNCLEAR
-
-    def _content(self, blocks: Sequence[Block], edge: Label) -> list[str]:
-        """Both passes. `edge` is what lies before the first block and after the last."""
-        labels = [self.label(block) for block in blocks]
-        if Label.CONTENT not in labels and Label.PROMISING in labels:
-            # A page of short paragraphs only is anchored at its longest promising one.
-            promising = (at for at, label in enumerate(labels) if label is Label.PROMISING)
-            labels[max(promising, key=lambda at: len(blocks[at].text))] = Label.CONTENT
-
-        homes = {block.container for block, label in zip(blocks, labels) if label is Label.CONTENT}
-
-        # A block follows its neighbours. Where they disagree, it needs content among its siblings.
-        # Promising blocks go first, with the headings that content follows, and then count as
-        # decided.
-        for at, (before, after) in enumerate(_decided_neighbours(labels, edge)):
-            if labels[at] is Label.PROMISING:
-                at_border = Label.CONTENT if blocks[at].container in homes else edge
-                labels[at] = before if before is after else at_border
-            elif labels[at] is Label.UNCLEAR and Within.HEADING in blocks[at].within:
-                labels[at] = after if after is Label.CONTENT else Label.UNCLEAR
-
-        # For the rest, it is no evidence to share just the page with content.
-        homes.discard(PAGE)
-        for at, (before, after) in enumerate(_decided_neighbours(labels, edge)):
-            if labels[at] is Label.UNCLEAR:
-                at_border = Label.CONTENT if blocks[at].container in homes else edge
-                labels[at] = before if before is after else at_border
-        return [block.text for block, label in zip(blocks, labels) if label is Label.CONTENT]
+        judged = self.first_pass(html)
+        # An advert or a menu interrupts a text without ending it, so it is nobody's neighbour.
+        _second_pass([each for each in judged if each.setting.weight > SET_APART])
+        return [each.block.text for each in judged if each.label is Label.CONTENT]
+
+    def first_pass(self, html: str) -> list[Judged]:
+        """Every visible block of a page, labelled by its own evidence."""
+        blocks, regions = split_blocks(html)
+        prose = list(map(self._prose_evidence, blocks, self._have_function_words(blocks)))
+        settings = weigh_markup(blocks, regions, [evidence > 0 for evidence in prose])
+        return list(map(self._judge, blocks, settings, prose))
+
+    def _have_function_words(self, blocks: Sequence[Block]) -> list[bool]:
+        words = [_WORD.findall(block.text.lower()) for block in blocks]
+        listed = [list(filter(self.stop_words.__contains__, some)) for some in words]
+        page_is_listed = sum(map(len, listed)) >= self.stop_word_density * sum(map(len, words))
+
+        def has_enough(some: list[str], found: list[str]) -> bool:
+            needed = self.stop_word_density * len(some)
+            is_latin = 2 * sum(map(str.isascii, some)) > len(some)
+            if len(found) < needed and not (page_is_listed and is_latin):
+                found = [word for word in some if len(word) <= LONGEST_FUNCTION_WORD]
+            return len(some) >= self.min_words and len(found) >= needed and len(set(found)) > 1
+
+        return list(map(has_enough, words, listed))
+
+    def _prose_evidence(self, block: Block, has_function_words: bool) -> int:
+        signs = has_function_words + bool(_SENTENCE_END.search(block.text))
+        if self._is_long(block.text):
+            return signs + LONG_PROSE if signs else LONG_WITHOUT_PROSE
+        return signs
+
+    def _is_long(self, text: str) -> bool:
+        missing = self.long_from - len(text)
+        return missing <= 0 or 2 * len(_IDEOGRAPH.findall(text)) >= missing
+
+    def _judge(self, block: Block, setting: Setting, prose: int) -> Judged:
+        evidence = prose + setting.weight
+        # The title of an article often links to the article itself.
+        if block.link_density > self.many_links and not (setting.article and block.tag in HEADINGS):
+            evidence += SET_APART if block.link_density > self.only_links else MANY_LINKS
+        if "©" in block.text and not setting.article and not self._is_long(block.text):
+            evidence += COPYRIGHT_LINE
+        if abs(evidence) >= DECISIVE:
+            label = Label.CONTENT if evidence > 0 else Label.BOILERPLATE
+        else:
+            label = Label.PROMISING if evidence == DECISIVE - 1 else Label.UNCLEAR
+        return Judged(block, setting, evidence, label)
 
 
 def extract_main_text(
@@ -124,7 +133,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by `separator`. A null or empty page, or one without content, has an empty text. Rows are
-    independent of each other, so repeated rows and null ids pass through.
+    independent of each other, so repeated rows and null ids pass through, and an empty table gives
+    an empty result. A page of any length is read whole, in time proportional to it.
     """
     rows = pages.select(*carry, whole_text("html"))
 
@@ -137,26 +147,67 @@ def extract_main_text(
     )
 
 
-def _is_furniture(block: Block) -> bool:
-    """Of a header, only the heading of an article is content."""
-    if Within.HEADER in block.within and (Within.ARTICLE | Within.HEADING) not in block.within:
-        return True
-    return Within.FURNITURE in block.within or Within.FORM in block.within
-
-
-def _length(texts: Sequence[str]) -> int:
-    return sum(map(len, texts))
+def _second_pass(judged: Sequence[Judged]) -> None:
+    """Decide the undecided blocks, in place. Promising ones go first, and then count as decided."""
+    _anchor(judged)
+    _inherit(judged, Label.PROMISING)
+    _inherit(judged, Label.UNCLEAR)
 
 
-def _decided_neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Label, Label]]:
-    """The nearest decided label before and after each block."""
+def _inherit(judged: Sequence[Judged], turn: Label) -> None:
+    """Let blocks follow their neighbours. Where those disagree, a block needs content as its kin.
 
-    def preceding(ordered: Sequence[Label]) -> list[Label]:
-        found, last = [], edge
-        for label in ordered:
-            found.append(last)
-            if label is Label.CONTENT or label is Label.BOILERPLATE:
-                last = label
-        return found
-
-    return list(zip(preceding(labels), preceding(labels[::-1])[::-1]))
+    A heading belongs to the content after it, and a promising block to the rest of its article.
+    """
+    content = [each for each in judged if each.label is Label.CONTENT]
+    articles = {each.setting.article for each in content} - {0}
+    containers = {each.block.container for each in content} - {PAGE}
+    shapes = {(each.block.container, each.block.tag) for each in content}
+
+    def has_kin(each: Judged) -> bool:
+        block = each.block
+        if each.setting.article in articles or containers & {block.container, block.element}:
+            return True
+        # To share just the page with content says little, so the tag must be the same as well.
+        return each.evidence > 0 and (block.container, block.tag) in shapes
+
+    befores = _follow_content(judged, articles)
+    afters = _follow_content(reversed(judged), articles)[::-1]
+    for each, before, after in zip(judged, befores, afters):
+        if each.block.tag in HEADINGS and after and each.label is not Label.BOILERPLATE:
+            each.label = Label.CONTENT
+        elif each.label is turn:
+            stays = before if before == after else has_kin(each)
+            stays |= turn is Label.PROMISING and each.setting.article in articles
+            each.label = Label.CONTENT if stays else Label.BOILERPLATE
+
+
+def _anchor(judged: Sequence[Judged]) -> None:
+    """Make the best block of each article, or else of the page, content for the others to follow.
+
+    Without this, a text of only short blocks would be lost. An article that does not lead the page
+    needs a promising block, since a mere label may be all that it holds.
+    """
+    candidates = [each for each in judged if each.label is not Label.BOILERPLATE]
+    candidates.sort(key=lambda each: (each.evidence, len(each.block.text)))
+    for article, best in {each.setting.article: each for each in candidates}.items():
+        if article and (best.setting.leads or best.label is Label.PROMISING):
+            best.label = Label.CONTENT
+    likely = [each for each in candidates if each.evidence > 0 or each.setting.article]
+    if likely and all(each.label is not Label.CONTENT for each in likely):
+        titled = {each.block.container for each in candidates if each.block.tag in HEADINGS}
+        likely.sort(key=lambda each: (each.block.container in titled, each.block.tag == "p"))
+        likely[-1].label = Label.CONTENT
+
+
+def _follow_content(judged: Iterable[Judged], articles: set[int]) -> list[bool]:
+    """Whether the last decided block before each is content. So is the edge of these `articles`."""
+    found, last, article = [], False, 0
+    for each in judged:
+        if each.setting.article != article:
+            article = each.setting.article
+            last = last or article in articles
+        found.append(last)
+        if each.label is Label.CONTENT or each.label is Label.BOILERPLATE:
+            last = each.label is Label.CONTENT
+    return found

@@ -3,13 +3,14 @@
 import html
 import re
 import time
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratebook.llm.html_text import BlockRules, extract_main_text
+from ratebook.llm.html_text import BlockRules, Label, extract_main_text
 from ratebook.llm.queries import html_main_text
 from tests.llm.texts import documents, prose
 
@@ -17,6 +18,19 @@ FIRST, SECOND, THIRD = prose(1), prose(2), prose(3)
 MEDIUM = "This is the one sentence of the page that has a middling length and is worth a look."
 LINKS = "<div><a href=/a>Home</a> | <a href=/b>News</a> | <a href=/c>Contact</a></div>"
 KEYWORDS = " ".join(f"keyword{number}" for number in range(30))
+NEWS = "The old bridge reopens on Monday after two years of repairs."
+RUSSIAN = (
+    "Вчера вечером городской совет утвердил новый план развития набережной, который обсуждался "
+    "почти два года. Жители района получат парк, велосипедные дорожки и небольшую пристань, а "
+    "старые склады превратятся в мастерские."
+)
+FINNISH = (
+    "Kaupunginvaltuusto hyväksyi eilen illalla rantakadun uuden kehittämissuunnitelman. Alueen "
+    "asukkaat saavat puiston, pyöräteitä sekä pienen laiturin. Vanhat varastot muutetaan "
+    "työpajoiksi seuraavien vuosien aikana."
+)
+CHINESE = "市议会昨晚通过了讨论近两年的滨河发展新规划。" + "当地居民将拥有一座公园、自行车道和一个小码头，旧仓库将改建为工作室。" * 2
+THAI = "สภาเมืองอนุมัติแผนพัฒนาริมแม่น้ำฉบับใหม่เมื่อคืนนี้ ชาวบ้านจะได้สวนสาธารณะและทางจักรยาน " * 3
 
 CASES = {
     "short blocks take the label of their neighbours": (
@@ -94,6 +108,54 @@ CASES = {
         "<MAIN><P title='a>b' CLASS = lead>One<BR/>two<svg/> three<!--></p><DIV Class=AD>Buy</DIV>",
         ["One two three"],
     ),
+    "a short article outlasts a long comment": (
+        f"<article><p>{NEWS}</p></article><div id=disqus_thread><p>{FIRST}</p></div>",
+        [NEWS],
+    ),
+    "a short article with the title outlasts unmarked prose": (
+        f"<article><h1>Bridge</h1><p>Open again</p></article><div><p>{FIRST}.</p></div>",
+        ["Bridge", "Open again"],
+    ),
+    "a short article without the title stays beside unmarked prose": (
+        f"<article><p>{NEWS}</p></article><div><p>{FIRST}</p></div>",
+        [NEWS, FIRST],
+    ),
+    "comments in the main element go, whatever they are called": (
+        f"<main><article><h1>T</h1><p>{FIRST}</article><div id=disqus_thread><p>{SECOND}</div>"
+        f"<div id=voices><p>{THIRD}.</div></main>",
+        ["T", FIRST],
+    ),
+    "sections and headings may be named like furniture": (
+        f"<article><p>{FIRST}<h2 id=social-policy>Social policy</h2><h2 id=cookies>Cookies</h2>"
+        f"<p class=social-history>Brief.<section id=related-work><h2>Work</h2><p>{SECOND}</article>",
+        [FIRST, "Social policy", "Cookies", "Brief.", "Work", SECOND],
+    ),
+    "a hint leaves prose to its neighbours": (
+        f"<p>{FIRST}<div class=share-prices><p>{SECOND}</div><p>{THIRD}"
+        f"<div class=cookie-law><p>{SECOND}.</div>",
+        [FIRST, SECOND, THIRD],
+    ),
+    "a sidebar stays one however long it is": (
+        f"<div><p>{MEDIUM}</div><div class=sidebar><p>{FIRST}<p>{SECOND}</div>",
+        [MEDIUM],
+    ),
+    "a form does not become the frame of a short article": (
+        f"<article><p>{NEWS}</p><form><p>{FIRST}</p></form></article>",
+        [NEWS],
+    ),
+    "a line between two adverts belongs to the text around them": (
+        f"<p>{FIRST}<div class=ad>Buy</div><p>Aha<div class=ad>Buy</div><p>{SECOND}",
+        [FIRST, "Aha", SECOND],
+    ),
+    "the comments of a listing are part of it": (
+        f"<article><p>{FIRST}<pre>x = 1 <span class=comment># one</span></pre></article>",
+        [FIRST, "x = 1 # one"],
+    ),
+    "a copyright line ends the content": (
+        f"<div><p>{FIRST}<p>© 2020 The makers of this page. All of it.</div>",
+        [FIRST],
+    ),
+    "a notice alone is no content": (f"{LINKS}<div id=cookie-consent>{FIRST}</div>", []),
     "nothing but menus": (f"<nav>{LINKS}</nav><footer>Legal</footer>", []),
 }
 
@@ -104,6 +166,42 @@ def test_main_blocks(case):
     assert BlockRules().main_blocks(page) == expected
 
 
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    "name", ["content-sidebar-wrap", "site right-sidebar", "page social-theme", "site top-header"]
+)
+def test_frame_that_is_named_like_furniture_keeps_its_text(name, body):
+    text = body.format(f"<h1>Title</h1><p>{FIRST}</p><p>End.</p>")
+    page = f"<div class='{name}'>{text}<div class=sidebar>{SECOND}</div></div><div>{MEDIUM}</div>"
+    assert BlockRules().main_blocks(page) == ["Title", FIRST, "End."]
+
+
+@pytest.mark.parametrize("name", ["sidebar", "comments", "ad-container"])
+def test_only_article_stays_whatever_its_frame_is_called(name):
+    page = f"{LINKS}<div class={name}><article><p>{NEWS}</p></article></div>"
+    assert BlockRules().main_blocks(page) == [NEWS]
+
+
+@pytest.mark.parametrize("text", [RUSSIAN, RUSSIAN.replace(".", ""), FINNISH, CHINESE, THAI.strip()])
+def test_language_without_a_list_of_stop_words(text):
+    page = f"{LINKS}<div>{text}</div><div>***</div><div>{text}</div>{LINKS}<div>{KEYWORDS}</div>"
+    assert BlockRules().main_blocks(page) == [text, "***", text]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([FIRST, LINKS, KEYWORDS, "Aha"]), max_size=12))
+def test_undecided_blocks_equal_a_search_for_their_neighbours(texts):
+    def nearest_decided(others):
+        return next((text for text in others if text != "Aha"), None)
+
+    expected = [
+        text
+        for at, text in enumerate(texts)
+        if nearest_decided(texts[at::-1]) == nearest_decided(texts[at:]) == FIRST
+    ]
+    assert BlockRules().main_blocks("".join(f"<div>{text}</div>" for text in texts)) == expected
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.sampled_from("<p> </p> <a <![ <!-- & &# < > x <article> </b> <nav> ' \0".split()))
@@ -113,7 +211,7 @@ def test_no_markup_is_too_broken(pieces):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", "<a b='", "<!--", "&a", "<b></i>", "<br>x", "<style>"]
+    "piece", ["<", "<a ", "<a b='", "<!--", "&a", "<b></i>", "<br>x", "<style>", "<nav>x"]
 )
 def test_long_run_of_broken_markup_takes_linear_time(piece):
     start = time.process_time()
@@ -139,11 +237,44 @@ def test_odd_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_sample_pages_yield_their_articles(spark, sample_source):
-    def article(page):
-        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+def article(page: str) -> str:
+    markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
+@pytest.fixture(scope="module")
+def sample_pages(sample_source) -> list[str]:
+    return pq.read_table(sample_source / "pages.parquet")["html"].to_pylist()
 
+
+@pytest.mark.parametrize(
+    ("tags", "replacement"),
+    [
+        ("article|nav|footer", r"<\1div>"),
+        ("article|nav|footer", ""),
+        ("article|nav|footer|h1|p|ul|li", r"<\1div>"),
+    ],
+)
+def test_sample_pages_without_semantic_markup(sample_pages, tags, replacement):
+    right = found = wanted = 0
+    for page in sample_pages:
+        bare = re.sub(f"<(/?)(?:{tags})>", replacement, re.sub(' class="[^"]*"', "", page))
+        words = Counter(" ".join(BlockRules().main_blocks(bare)).split())
+        expected = Counter(article(page).split())
+        right += (words & expected).total()
+        found, wanted = found + words.total(), wanted + expected.total()
+    assert right / wanted >= 0.97 and right / found >= 0.97
+
+
+def test_second_pass_decides_blocks_on_most_sample_pages(sample_pages):
+    def needs_it(page):
+        settled = [each for each in BlockRules().first_pass(page) if each.label is Label.CONTENT]
+        return len(settled) < len(BlockRules().main_blocks(page))
+
+    assert sum(map(needs_it, sample_pages)) > len(sample_pages) / 2
+
+
+def test_sample_pages_yield_their_articles(spark, sample_source):
     pages = pq.read_table(sample_source / "pages.parquet").to_pylist()
     texts = {page["page_id"]: (page["url"], article(page["html"])) for page in pages}
     expected = [(page_id, url, text, len(text)) for page_id, (url, text) in sorted(texts.items())]
