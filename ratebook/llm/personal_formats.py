@@ -16,7 +16,10 @@ from ratebook.llm.expressions import let
 
 @dataclass(frozen=True)
 class Format(ABC):
-    """A `kind` of value, and a Java regular expression for one spelling of it."""
+    """A `kind` of value, and a Java regular expression for one spelling of it.
+
+    The expression sets the value's boundaries. It may look two characters back and a few ahead.
+    """
 
     kind: str
     pattern: str
@@ -25,6 +28,10 @@ class Format(ABC):
         """Whether a match of the pattern passes the checks that a pattern cannot make."""
         return F.lit(True)
 
+    def gives_way(self, value: Column) -> Column:
+        """Whether a valid value is doubtful enough to yield to one that begins within it."""
+        return F.lit(False)
+
     def allows(self, digits: Column) -> Column:
         """Whether these digits stand for a value of the format. If not, they are permuted again."""
         return F.lit(True)
@@ -39,16 +46,19 @@ class Format(ABC):
 
 
 class Card(Format):
-    """A payment card number that passes the Luhn check. Its first digit, the network, stays."""
+    """A payment card number that passes the Luhn check. The network's two digits stay."""
 
     def is_valid(self, value):
         return _luhn_remainder(_decimals(value)) == 0
 
+    def gives_way(self, value):
+        return ~value.rlike("^(?:2[2-7]|[3-6])")
+
     def read(self, value):
-        return _decimal_places(_decimals(value), 2, _count_decimals(value) - 2)
+        return _decimal_places(_decimals(value), 3, _count_decimals(value) - 3)
 
     def write(self, value, digits):
-        body = F.concat(F.slice(_decimals(value), 1, 1), digits)
+        body = F.concat(F.slice(_decimals(value), 1, 2), digits)
         check = (10 - _luhn_remainder(F.array_append(body, 0))) % 10
         return _with_decimals(value, F.array_append(body, check))
 
@@ -84,7 +94,9 @@ class Phone(Format):
         return _with_decimals(value, F.concat(prefix, digits))
 
     def _changing(self, value: Column) -> Column:
-        return F.least(_count_decimals(value) - self.prefix_digits, F.lit(10))
+        # A trunk zero after the country code is spelled out or not, and so must not count.
+        dialled = _count_decimals(value) - value.rlike(r"^\+\d\d[ .-]?\(?0").cast("int")
+        return F.least(dialled - self.prefix_digits, F.lit(10))
 
 
 class SocialSecurityNumber(Format):
@@ -155,7 +167,8 @@ class Email(Format):
     """An e-mail address.
 
     Up to its top-level domain, digits become digits and letters become letters of the same alphabet
-    and case. Letters of other alphabets than those listed here stay.
+    and case. The alphabet of a letter that is not listed here is its kind of letter among the 64
+    code points around it, which keeps it in or beside its script.
     """
 
     _ALPHABETS = (
@@ -164,7 +177,12 @@ class Email(Format):
         string.ascii_uppercase,
         "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
         "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
+        "αβγδεζηθικλμνξοπρςστυφχψω",
+        "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+        "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+        "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
     )
+    _KINDS, _ROW = (r"\p{Ll}", r"\p{Lu}", r"\p{Lo}", r"\p{Mn}", r"\p{Mc}"), 64
 
     def read(self, value):
         characters = self._characters(value)
@@ -184,7 +202,12 @@ class Email(Format):
 
     def _alphabet(self, char: Column) -> Column:
         listed = (F.when(F.lit(letters).contains(char), letters) for letters in self._ALPHABETS)
-        return F.coalesce(*listed, char)
+        first = F.ascii(char) - F.ascii(char) % self._ROW
+        codes = F.transform(F.sequence(first, first + self._ROW - 1), lambda code: F.hex(code))
+        spelled = F.concat_ws("", F.transform(codes, lambda code: F.lpad(code, 8, "0")))
+        row = F.translate(F.decode(F.unhex(spelled), "UTF-32"), "".join(self._ALPHABETS), "")
+        nearby = (F.when(char.rlike(k), F.regexp_replace(row, f"[^{k}]", "")) for k in self._KINDS)
+        return F.coalesce(*listed, *nearby, char)
 
 
 _MONTH = (
@@ -214,22 +237,65 @@ _IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 
+# The calling codes of the countries whose national numbers have at most so many digits.
+_CALLING_CODES = {
+    8: "45|47|65|852",
+    9: "27|31|32|33|34|36|40|41|46|48|51|56|61|66|351|353|380|420|971|972",
+    10: "7|20|30|44|52|57|63|64|81|82|84|90|91|92",
+    11: "39|49|54|55|86",
+}
+
+# One more digit of a telephone number. Once the number is long enough, it does not take in what
+# looks like the next thing in the text: a lone digit, two digits after a long group, a date or time.
+_DIGIT = r"(?:\)?[ .-]?\(?\d)"
+_LATE_DIGIT = rf"(?:(?! \d(?!\d)|(?<=\d{{4}}) \d\d(?!\d)| \d\d[:/.]\d| \d{{4}}-\d\d-\d){_DIGIT})"
+_INTERNATIONAL = "|".join(
+    rf"(?:{codes})(?:(?<=\+\d\d)[ .-]?\(?0)?{_DIGIT}{{7}}{_LATE_DIGIT}{{0,{longest - 7}}}"
+    for longest, codes in _CALLING_CODES.items()
+)
+
+# Text in Thai, Lao, Burmese, Khmer, Japanese, Chinese and Korean runs up to an address without a
+# space, so an address's name is either all in these scripts or not at all.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u107f\u1780-\u17ff\u3000-\u9fff\uac00-\ud7ff\x{20000}-\x{3ffff}"
+_SPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_UNSPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[{_UNSPACED}]]"
+_EMAIL = (
+    rf"(?:(?<![\d_{_SPACED_LETTER}])[\d_{_SPACED_LETTER}][\d._%+\-{_SPACED_LETTER}]{{0,63}}+"
+    rf"|{_UNSPACED_LETTER}{{1,64}}+)@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}+\.){{1,8}}"
+    rf"(?:{_SPACED_LETTER}{{2,24}}|{_UNSPACED_LETTER}{{2,24}})"
+)
+
+# A group of four that reads as a year is no network's prefix.
+_GROUPED_CARD = r"(?!1[89]|2[01])[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})"
+
+
+def _number(pattern: str) -> str:
+    """A value that is no part of a longer number, or of one with a decimal point."""
+    return rf"(?<!\d)(?<!\d\.)(?:{pattern})(?!\.?\d)"
+
+
+def _word(pattern: str) -> str:
+    """A number that is no part of a code or a hash either. Other scripts may touch it."""
+    return rf"(?<![A-Za-z]){_number(pattern)}(?![A-Za-z])"
+
+
 # Where several patterns match at one place, the first valid one counts.
 FORMATS = (
-    Email("email", r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Iban("iban", _IBAN),
-    Card("card", r"[1-9]\d{12,18}|[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
-    IpAddress("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}"),
-    SocialSecurityNumber("social_security_number", r"\d{3}-\d\d-\d{4}"),
-    Phone("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"),
-    Phone("phone", r"(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
-    Phone("phone", r"\+[2-9](?:\)?[ .-]?\(?\d){8,14}", prefix_digits=3),
-    Date("date", r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
-    Date("date", r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    Date("date", r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    DayFirstDate("date", r"\d\d/\d\d/\d{4}", "dd/MM/yyyy"),
-    Date("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
-    Date("date", rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    Email("email", _EMAIL),
+    Iban("iban", _word(_IBAN)),
+    Card("card", _word(rf"[1-9]\d{{12,18}}|{_GROUPED_CARD}")),
+    IpAddress("ip_address", _word(r"\d{1,3}(?:\.\d{1,3}){3}")),
+    SocialSecurityNumber("social_security_number", _number(r"\d{3}-\d\d-\d{4}")),
+    Phone("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    Phone("phone", _number(r"(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}")),
+    Phone("phone", rf"\+(?:{_INTERNATIONAL})(?!\d)", prefix_digits=3),
+    Phone("phone", rf"\+[2-9]{_DIGIT}{{8}}{_LATE_DIGIT}{{0,6}}(?!\d)", prefix_digits=3),
+    Date("date", _number(r"\d{4}-\d\d-\d\d"), "yyyy-MM-dd"),
+    Date("date", _number(r"\d\d\.\d\d\.\d{4}"), "dd.MM.yyyy"),
+    Date("date", _number(r"\d\d/\d\d/\d{4}"), "MM/dd/yyyy"),
+    DayFirstDate("date", _number(r"\d\d/\d\d/\d{4}"), "dd/MM/yyyy"),
+    Date("date", _word(rf"{_MONTH} [1-9]\d?, \d{{4}}"), "MMMM d, yyyy"),
+    Date("date", _word(rf"[1-9]\d? {_MONTH} \d{{4}}"), "d MMMM yyyy"),
 )
 
 

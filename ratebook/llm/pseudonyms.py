@@ -5,35 +5,41 @@ equal values get equal pseudonyms in every document and every run, and different
 different ones. No table of values is kept and nothing is shuffled: it is one expression of Spark's
 own functions. Whoever holds the key can undo it, so the result is pseudonymous, not anonymous.
 
-A secret derived from the key appears in query plans. Set `spark.sql.redaction.string.regex` to
-`secret:[0-9a-f]+` to keep it out of logs.
+Candidates may overlap, as a card number does with a number just before it. So a line is cut into
+segments at every place where a candidate begins, and all candidates are validated. Only then are
+values chosen, from left to right, which keeps an invalid candidate from hiding a valid one.
 """
 
 from collections.abc import Callable, Sequence
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm.expressions import let
+from ratebook.llm.expressions import let, running
 from ratebook.llm.feistel import permute_within
 from ratebook.llm.personal_formats import FORMATS, Format
 
-# A value stands alone: it is no part of a longer word, or of a number with a decimal point.
-_START = r"(?<![\p{L}\d_])"
-_NOT_AFTER_POINT = r"(?<!\d\.)"
-_END = r"(?![\p{L}\d_]|\.\d)"
+REDACTION_SETTING, _SECRET_PATTERN = "spark.sql.redaction.string.regex", "secret:[0-9a-f]+"
 
 # Every format has one of these, so a line without any need not be searched.
 _TELLTALE = r"[\d@]"
 
+# A candidate is examined with this margin before it and this many characters after it.
+_MARGIN, _LOOK_AHEAD = "  ", 48
+
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """For each row: `doc_id`, the new `text`, and `replacements` (`kind` and `pseudonym`) in order.
 
-    A value that fails its format's validation stays, like all other text. A null text stays null
-    and has no replacements. Rows are independent of each other, so repeated rows and null ids pass
-    through. A value must have a digit or an @, and lie within one line.
+    A value that fails its format's validation stays, like all other text. Of two valid values that
+    overlap, the first is replaced unless its format gives way. A value must have a digit or an @,
+    and lie within one line. A null text stays null and an empty one empty, and long texts are
+    searched to their end. Rows are independent of each other, so repeated rows and null ids pass
+    through, and an empty table gives an empty result.
+
+    The expression holds a secret derived from `key`. Its pattern is added to the session's
+    `REDACTION_SETTING`, so that Spark blanks it out of the plans that it prints.
     """
     return _rewrite(docs, key, formats, inverse=False)
 
@@ -41,7 +47,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """The `doc_id` and original `text` of rows that `pseudonymise` made with the same key.
 
-    Only the leading zeros of an IP address's numbers are not restored.
+    The leading zeros of an IP address's numbers are not restored. Nor is a card whose pseudonym
+    happens to form another valid number with a network's prefix that stands just before it.
     """
     return _rewrite(docs, key, formats, inverse=True).drop("replacements")
 
@@ -49,63 +56,130 @@ def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -
 def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
     if not key or not formats:
         raise ValueError("a key and at least one format are needed")
+    _redact_secrets(docs.sparkSession)
     secret = f"secret:{sha256(key.encode()).hexdigest()}"
-    spellings = "|".join(f"(?:{spelling.pattern})" for spelling in formats)
-    pattern = f"{_START}{_NOT_AFTER_POINT}(?:{spellings}){_END}"
+    # No value begins in the middle of a Latin word, and saying so first spares most of the search.
+    spellings = "|".join(each.pattern for each in formats)
+    candidate = f"(?<![A-Za-z](?=[A-Za-z]))(?:{spellings})"
+    window = f"(?s)(?=(.{{{len(_MARGIN)}}}{candidate}.{{0,{_LOOK_AHEAD}}}))."
+
+    def replace(found: Column) -> Column:
+        return _replacement(found, formats, secret, inverse)
 
     def rewrite_line(line: Column) -> Column:
-        def spliced(changes: Column) -> Column:
-            gaps, values = F.split(line, pattern), changes["pseudonym"]
-            pieces = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
-            text = F.when(F.size(changes) == 0, line).otherwise(F.concat_ws("", pieces))
-            replaced = F.filter(changes, lambda change: change["kind"].isNotNull())
-            return F.struct(text.alias("text"), replaced.alias("replacements"))
-
-        found = F.regexp_extract_all(line, F.lit(pattern), 0)
-        matches = F.when(line.rlike(_TELLTALE), found).otherwise(F.array())
-        changes = F.transform(matches, lambda match: _replacement(match, formats, secret, inverse))
-        return let(changes, spliced)
-
-    def joined(lines: Column) -> Column:
-        return F.struct(
-            F.array_join(lines["text"], "\n").alias("text"),
-            F.coalesce(F.flatten(lines["replacements"]), F.array()).alias("replacements"),
+        padded = F.concat(F.lit(_MARGIN), line)
+        # The first segment holds the margin and whatever precedes the first candidate.
+        segments = F.zip_with(
+            F.split(padded, f"(?={candidate})"),
+            F.array_prepend(F.regexp_extract_all(padded, F.lit(window), 1), ""),
+            lambda text, seen: _segment(text, _first_valid(seen, formats)),
         )
+        pieces = let(let(segments, _after_giving_way), lambda left: _spliced(left, replace))
+        has_candidate = line.rlike(_TELLTALE) & line.rlike(candidate)
+        rewritten = let(pieces, lambda parts: _joined(parts, "", skip=len(_MARGIN)))
+        return F.when(has_candidate, rewritten).otherwise(_piece(line, F.array()))
 
-    rewritten = let(F.transform(F.split("text", "\n"), rewrite_line), joined)
+    lines = F.transform(F.split("text", "\n"), rewrite_line)
     # Unlike a projection, a generator is never computed again for a later filter or field.
-    return docs.select("doc_id", F.inline(F.array(rewritten)))
+    return docs.select("doc_id", F.inline(F.array(let(lines, lambda parts: _joined(parts, "\n")))))
 
 
-def _replacement(value: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
-    """The `kind` and `pseudonym` of a match. An invalid one has no kind and stands for itself."""
-    first_valid = F.coalesce(
-        *(
-            F.when(value.rlike(f"^(?:{each.pattern})$"), F.when(each.is_valid(value), number))
-            for number, each in enumerate(formats)
-        )
-    )
+def _redact_secrets(spark: SparkSession) -> None:
+    redacted = spark.conf.get(REDACTION_SETTING, None)
+    if _SECRET_PATTERN not in (redacted or ""):
+        spark.conf.set(REDACTION_SETTING, "|".join(filter(None, (redacted, _SECRET_PATTERN))))
+
+
+def _segment(text: Column, found: Column) -> Column:
+    return F.struct(text.alias("text"), found.alias("found"))
+
 
-    def replace(chosen: Column) -> Column:
-        def by_format(build: Callable[[Format], Column]) -> Column:
-            return F.coalesce(*(F.when(chosen == n, build(each)) for n, each in enumerate(formats)))
+def _piece(text: Column, replacements: Column) -> Column:
+    return F.struct(text.alias("text"), replacements.alias("replacements"))
 
-        def read(spelling: Format) -> Column:
-            digits, radices = (part.cast("array<bigint>") for part in spelling.read(value))
-            return F.struct(
-                F.lit(spelling.kind).alias("kind"), digits.alias("digits"), radices.alias("radices")
+
+def _joined(pieces: Column, separator: str, skip: int = 0) -> Column:
+    text = F.array_join(pieces["text"], separator)
+    replacements = F.coalesce(F.flatten(pieces["replacements"]), F.array())
+    return _piece(F.substr(text, F.lit(skip + 1)) if skip else text, replacements)
+
+
+def _first_valid(window: Column, formats: Sequence[Format]) -> Column:
+    """The `value` that begins after the window's margin, its `format` and whether it `gives_way`."""
+
+    def attempt(number: int, spelling: Format) -> Column:
+        def validated(value: Column) -> Column:
+            found = F.struct(
+                value.alias("value"),
+                F.lit(number).alias("format"),
+                spelling.gives_way(value).alias("gives_way"),
             )
+            return F.when(value != "", F.when(spelling.is_valid(value), found))
+
+        pattern = f"(?s)^.{{{len(_MARGIN)}}}({spelling.pattern})"
+        return let(F.regexp_extract(window, pattern, 1), validated)
+
+    return F.coalesce(*(attempt(number, spelling) for number, spelling in enumerate(formats)))
+
 
-        def allows(digits: Column) -> Column:
-            return by_format(lambda each: each.allows(digits))
+def _after_giving_way(segments: Column) -> Column:
+    """The segments without each doubtful value within which a certain one begins."""
+
+    def step_back(room: Column, segment: Column) -> Column:
+        is_certain = segment["found"]["gives_way"].eqNullSafe(False)
+        return F.when(is_certain, 0).otherwise(room + F.length(segment["text"]))
+
+    def if_room(segment: Column, room: Column) -> Column:
+        found = segment["found"]
+        fits = ~found["gives_way"] | (F.length(found["value"]) <= room)
+        return _segment(segment["text"], F.when(fits, found))
+
+    rooms = let(F.reverse(segments), lambda backwards: running(backwards, F.lit(2**32), step_back))
+    return F.zip_with(segments, F.slice(F.reverse(rooms), 1, F.size(segments)), if_room)
+
+
+def _spliced(segments: Column, replace: Callable[[Column], Column]) -> Column:
+    """The segments with their values replaced, unless they begin within a value that was."""
+
+    def reach(covered: Column, segment: Column) -> Column:
+        """How many characters from the start of the segment belong to a replaced value."""
+        own = F.coalesce(F.length(segment["found"]["value"]), F.lit(0))
+        return F.when(covered > 0, covered).otherwise(own)
+
+    def advance(covered: Column, segment: Column) -> Column:
+        return F.greatest(reach(covered, segment) - F.length(segment["text"]), F.lit(0))
+
+    def rewrite(segment: Column, covered: Column) -> Column:
+        rest = F.substr(segment["text"], reach(covered, segment) + 1)
+        chosen = F.filter(F.array(segment["found"]), lambda one: one.isNotNull() & (covered == 0))
+        changes = F.transform(chosen, replace)
+        return let(changes, lambda made: _piece(F.concat_ws("", made["pseudonym"], rest), made))
+
+    covers = F.slice(running(segments, F.lit(0), advance), 1, F.size(segments))
+    return F.zip_with(segments, covers, rewrite)
+
+
+def _replacement(found: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
+    """The `kind` and `pseudonym` of a valid value."""
+    value = found["value"]
+
+    def by_format(build: Callable[[Format], Column]) -> Column:
+        cases = (F.when(found["format"] == n, build(each)) for n, each in enumerate(formats))
+        return F.coalesce(*cases)
+
+    def read(spelling: Format) -> Column:
+        digits, radices = (part.cast("array<bigint>") for part in spelling.read(value))
+        return F.struct(
+            F.lit(spelling.kind).alias("kind"), digits.alias("digits"), radices.alias("radices")
+        )
 
-        def write(number: Column) -> Column:
-            key = F.concat_ws("|", F.lit(secret), number["kind"])
-            permuted = permute_within(number["digits"], number["radices"], key, allows, inverse)
-            written = let(permuted, lambda new: by_format(lambda each: each.write(value, new)))
-            pseudonym = F.when(chosen.isNull(), value).otherwise(written).alias("pseudonym")
-            return F.struct(number["kind"].alias("kind"), pseudonym)
+    def allows(digits: Column) -> Column:
+        return by_format(lambda each: each.allows(digits))
 
-        return let(by_format(read), write)
+    def write(number: Column) -> Column:
+        key = F.concat_ws("|", F.lit(secret), number["kind"])
+        permuted = permute_within(number["digits"], number["radices"], key, allows, inverse)
+        written = let(permuted, lambda new: by_format(lambda each: each.write(value, new)))
+        return F.struct(number["kind"].alias("kind"), written.alias("pseudonym"))
 
-    return let(first_valid, replace)
+    return let(by_format(read), write)

@@ -4,13 +4,15 @@ import datetime as dt
 import ipaddress
 import random
 import re
+import unicodedata
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ratebook.llm.feistel import permute
-from ratebook.llm.pseudonyms import pseudonymise, reidentify
+from ratebook.llm.pseudonyms import REDACTION_SETTING, pseudonymise, reidentify
 from ratebook.llm.queries import PSEUDONYM_KEY_SETTING, pseudonymised_texts
 from tests.llm.texts import ODD_ROWS, documents
 from tests.plan_text import plan_of
@@ -51,6 +53,33 @@ def shape(value: str) -> str:
     return re.sub("[a-zà-þ]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", value)))
 
 
+def plain_network(kind: str, digits: list[int], radix: int) -> list[int]:
+    def digest(*parts) -> str:
+        return sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+    for step in range(10):
+        mixed = digest(f"secret:{digest(KEY)}", kind, step, len(digits), *digits[1 - step % 2 :: 2])
+        for place in range(step % 2, len(digits), 2):
+            digits[place] = (digits[place] + int(digest(mixed, place)[:15], 16)) % radix
+    return digits
+
+
+def plain_cards(groups: list[str]) -> str:
+    """Tries every four consecutive groups of a line as a card number."""
+    starts = range(len(groups) - 3)
+    valid = [at for at in starts if not luhn("".join(groups[at : at + 4]))]
+    valid = [at for at in valid if not 1800 <= int(groups[at]) < 2200]
+    certain = {at for at in valid if 2200 <= int(groups[at]) < 2800 or groups[at][0] in "3456"}
+    groups, free = list(groups), 0
+    for at in valid:
+        if at >= free and (at in certain or certain.isdisjoint(range(at, at + 4))):
+            digits = list(map(int, "".join(groups[at : at + 4])))
+            body = "".join(map(str, digits[:2] + plain_network("card", digits[2:-1], 10)))
+            groups[at : at + 4] = re.findall("....", f"{body}{-luhn(body + '0') % 10}")
+            free = at + 4
+    return " ".join(groups)
+
+
 @pytest.fixture(scope="module")
 def pseudonyms(spark) -> dict:
     rows = pseudonymise(documents(spark, enumerate(f"See ({value})." for value in VALID)), KEY)
@@ -121,11 +150,75 @@ def test_day_first_dates_stay_unambiguous_and_an_account_ends_at_its_length(spar
     assert reidentify(documents(spark, replaced), KEY).collect() == rows
 
 
+def test_what_stands_beside_a_value_changes_nothing(spark, pseudonyms):
+    settings = [
+        ("paid in 2024 {}", "4111 1111 1111 1111"),
+        *((f"{number} {{}} 2024", "4111 1111 1111 1111") for number in range(1995, 2030)),
+        *((f"PIN {number} {{}}", "4111 1111 1111 1111") for number in range(7000, 7020)),
+        ("卡号{}。", "4111111111111111"),
+        ("\U0001f4b3\U0001f4b3{}\U0001f4b3 card_{}.pdf", "4111111111111111"),
+        ("{}T10:00:00Z, born{}", "2020-02-29"),
+        ("{} 24 hours, {} 7 days, tel{}x12", "+44 20 7946 0958"),
+        ("{} {}", "+1 (017) 555-0113"),
+        ("请联系{}获取帮助", "José.Ruiz7@mail.example.com"),
+    ]
+    rows = [(n, form.replace("{}", value)) for n, (form, value) in enumerate(settings)]
+    replaced = pseudonymise(documents(spark, rows), KEY).collect()
+    new = {value: row.replacements[0].pseudonym for value, row in pseudonyms.items()}
+    assert [row.text for row in replaced] == [form.replace("{}", new[v]) for form, v in settings]
+    assert reidentify(documents(spark, replaced), KEY).collect() == rows
+
+
+def test_international_numbers_end_where_they_should(spark):
+    numbers = ["+33 1 23 45 67 89", "+49 30 1234567", "+41 44 668 18 00", "+998 71 1234567"]
+    endings = ["", " 24 hours", " 7 days", " 10:30"]
+    texts = [number + ending for number in numbers for ending in endings]
+    texts += ["+33 (0)1 23 45 67 89", "+33123456789"]
+    replaced = [row.text for row in pseudonymise(documents(spark, enumerate(texts)), KEY).collect()]
+    alone = replaced[: -2 : len(endings)]
+    assert all(new[-7:] != old[-7:] for new, old in zip(alone, numbers, strict=True))
+    assert replaced[:-2] == [number + ending for number in alone for ending in endings]
+    assert {re.sub(r"\(0\)| ", "", text) for text in replaced[-2:]} == {alone[0].replace(" ", "")}
+
+
+def test_overlapping_candidates_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    lines = [[str(rng.randrange(1000, 10_000)) for _ in range(n)] for n in (*range(40), 1500)]
+    docs = documents(spark, enumerate(map(" ".join, lines)))
+    assert [row.text for row in pseudonymise(docs, KEY).collect()] == list(map(plain_cards, lines))
+
+
+def test_addresses_in_any_script_are_changed_and_restored(spark):
+    addresses = [
+        "иван.петров@пример.рф",
+        "Δοκιμή@παράδειγμα.ελ",
+        "张三丰@例子.中国",
+        "やまだタロウ@れい.jp",
+        "मोहन@उदाहरण.भारत",
+        "مستخدم@مثال.مصر",
+        "Łukasz.Żółć@example.pl",
+        "\U00020000\U00020001@example.org",
+    ]
+    rows = list(enumerate(addresses))
+    replaced = pseudonymise(documents(spark, rows), KEY).collect()
+    for address, row in zip(addresses, replaced):
+        assert row.replacements == [("email", row.text)]
+        assert all(old != new for old, new in zip(address.split("@"), row.text.split("@")))
+        assert list(map(unicodedata.category, row.text)) == list(map(unicodedata.category, address))
+    assert reidentify(documents(spark, replaced), KEY).collect() == rows
+
+
+def test_secret_is_kept_out_of_plans_beside_what_was_redacted_before(spark, configure):
+    configure({REDACTION_SETTING: "hidden-word"})
+    replaced = pseudonymise(documents(spark, [(1, "a")]), KEY).withColumn("x", F.lit("hidden-word"))
+    assert not re.search(f"{sha256(KEY.encode()).hexdigest()[:16]}|hidden-word", plan_of(replaced))
+
+
 def test_harmless_and_odd_rows_are_left_alone(spark):
     rows = ODD_ROWS + [(1, HARMLESS), (2, "7" * 100_000), (3, "a.b-" * 20_000 + "@")]
     replaced = pseudonymise(documents(spark, rows), KEY)
     assert replaced.collect() == [(doc_id, text, []) for doc_id, text in rows]
-    assert replaced.limit(0).count() == 0
+    assert pseudonymise(documents(spark, []), KEY).collect() == []
     assert not re.search("Python|Pandas|InArrow|Exchange", plan_of(replaced))
 
 
