@@ -5,13 +5,15 @@ This is best-fit decreasing for bins of variable size (Friesen and Langston, 198
 tightly, whatever that sequence's length. If none has room, the length with the least cost per token
 is opened. In the end, each sequence is downsized to the cheapest length that holds its contents.
 
-A document is cut only if it exceeds the greatest length. Only token counts are shuffled: the pieces
-are dealt by hash into shards of bounded size, which are packed independently.
+A document is cut only if it exceeds the greatest length. Its pieces are dealt by hash into shards of
+bounded size, which are packed independently. Texts are encoded once and their tokens shuffled once,
+in the fewest bytes that the vocabulary allows.
 """
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from types import MappingProxyType
 
 import numpy as np
@@ -19,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.llm.batches import as_lists, chunks, joined_bytes, map_batches, offsets_of, ranges
+from ratebook.llm.corpus import document_key, whole_text
 from ratebook.llm.tokens import Tokenizer
 from ratebook.session import shuffle_partitions
 from ratebook.storage.scratch import materialize
@@ -29,8 +33,19 @@ SEQUENCE_COSTS = MappingProxyType(
     {length: 512 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)}
 )
 
+# A task lays out about this many tokens at a time.
+TOKENS_AT_ONCE = 1 << 19
+
 _SEQUENCES_PER_SHARD = 1 << 32
 
+# What tells a piece from all others, and what a sequence says about each of its pieces.
+_IDENTITY = ("doc_id", "text_hash", "copy", "token_start")
+_PIECE = (*_IDENTITY, "n_tokens", "offset")
+_SEQUENCES = (
+    "sequence_id bigint, sequence_length bigint, n_tokens bigint, tokens array<int>,"
+    f" pieces array<struct<{', '.join(f'{name}: bigint' for name in _PIECE)}>>"
+)
+
 
 def pack_documents(
     docs: DataFrame,
@@ -38,64 +53,59 @@ def pack_documents(
     costs: Mapping[int, float] = SEQUENCE_COSTS,
     shard_pieces: int = 4096,
 ) -> DataFrame:
-    """Give every token of every row a place in a sequence whose length is a key of `costs`.
+    """Put every token of every row into a sequence whose length is a key of `costs`.
+
+    There is one row per sequence, ready for training. Its `tokens` are padded from `n_tokens` to
+    `sequence_length` with the end token. `pieces` says in order whose tokens they are (`doc_id`,
+    `text_hash`, `copy`), which ones (`token_start`, `n_tokens`) and at what `offset`, so that
+    attention can be masked between them.
 
-    There is one row per piece. `document`, `doc_id`, `copy`, `token_start` and `n_tokens` say what
-    it is; `sequence_id`, `offset` and `sequence_length` where it goes. A null or empty text is just
-    the end token. Repeated rows are all packed, as `copy` 0, 1 and so on. Ties are broken by id, so
-    the result does not depend on how the input is partitioned.
+    A null or empty text is just the end token, and a long one is several pieces. Repeated rows are
+    all packed, as `copy` 0, 1 and so on. Ties are broken by id, so the result does not depend on
+    how the input is partitioned. An empty table gives no sequences.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0 or shard_pieces < 1:
         raise ValueError("sequence lengths, their costs and shard_pieces must be positive")
-    costs = dict(costs)
-    pieces = materialize(_pieces(tokenizer.count(docs), max(costs), shard_pieces))
-    shards = max(math.ceil(pieces.count() / shard_pieces), 1)
-    identity = ["doc_id", "text_hash", "copy", "token_start"]
-
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), *((c, "ascending") for c in identity)])
-        sequences, offsets, lengths = best_fit(shard["n_tokens"].to_pylist(), costs)
-        first_id = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD
-        return (
-            shard.drop_columns("shard")
-            .append_column("sequence_id", [first_id + np.array(sequences)])
-            .append_column("offset", [offsets])
-            .append_column("sequence_length", [np.array(lengths)[sequences]])
-        )
-
-    place = ["sequence_id", "offset", "sequence_length"]
-    packed = (
-        pieces.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards)))
+    costs, longest, end_token = dict(costs), max(costs), tokenizer.end_token
+    texts = docs.select(document_key(), whole_text())
+    # No token is shorter than a byte, which bounds the pieces without encoding anything.
+    most_pieces = F.sum(F.floor(F.octet_length("text") / longest) + 1).alias("pieces")
+    census = materialize(texts.groupBy("document").agg(F.count("*").alias("copies"), most_pieces))
+    n_pieces, most_copies = census.agg(F.sum("pieces"), F.max("copies")).first()
+    shards = math.ceil((n_pieces or 1) / shard_pieces)
+    numbered = texts.withColumn("copy", F.lit(0))
+    if (most_copies or 0) > 1:
+        repeated = materialize(census.where(F.col("copies") > 1).drop("pieces"))
+        others = numbered.join(repeated, "document", "left_anti")
+        numbered = others.unionByName(_numbered_copies(texts, repeated, shard_pieces))
+
+    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sequences(pa.Table.from_batches(batches), costs, end_token)
+
+    shard = F.pmod(F.xxhash64(*_IDENTITY), F.lit(shards)).cast("int")
+    return (
+        _pieces(numbered, tokenizer, longest)
+        .withColumn("shard", shard)
+        .repartitionById(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInArrow(pack_shard, ", ".join(f"{name} bigint" for name in pieces.columns + place))
+        .applyInArrow(pack_shard, _SEQUENCES)
     )
-    document = F.struct("doc_id", "text_hash").alias("document")
-    return packed.select("doc_id", "copy", "token_start", "n_tokens", *place, document)
 
 
-def token_sequences(docs: DataFrame, tokenizer: Tokenizer, packed: DataFrame) -> DataFrame:
-    """The sequences that `pack_documents` planned for `docs`, ready for training.
+def placements(sequences: DataFrame) -> DataFrame:
+    """One row per piece: what it is, its `sequence_id` and `sequence_length`, and its `tokens`."""
+    tokens = F.slice("tokens", F.col("piece.offset") + 1, F.col("piece.n_tokens")).alias("tokens")
+    pieces = sequences.withColumn("piece", F.explode("pieces"))
+    return pieces.select("piece.*", "sequence_id", "sequence_length", tokens)
 
-    `tokens` is padded to `sequence_length` with the end token. `doc_ids` and `piece_lengths`
-    describe the pieces in order, for masking attention across them and for leaving the padding out
-    of the loss.
-    """
-    encoded = tokenizer.encode(docs).dropDuplicates(["document"])
-    tokens = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "n_tokens", tokens)))
-    sequences = (
-        packed.join(encoded, "document")
-        .groupBy("sequence_id", "sequence_length")
-        .agg(pieces.alias("pieces"), F.sum("n_tokens").alias("n_tokens"))
-    )
-    unused = (F.col("sequence_length") - F.col("n_tokens")).cast("int")
-    padding = F.array_repeat(F.lit(tokenizer.end_token), unused)
-    return sequences.select(
-        "sequence_id",
-        "sequence_length",
-        F.concat(F.flatten("pieces.tokens"), padding).alias("tokens"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.n_tokens").alias("piece_lengths"),
+
+def unpack_documents(sequences: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The `doc_id` and `text` of each row that was packed. A null text returns as an empty one."""
+    in_order = F.sort_array(F.collect_list(F.struct("token_start", "tokens")))
+    return tokenizer.decode(
+        placements(sequences)
+        .groupBy(F.struct("doc_id", "text_hash").alias("document"), "copy")
+        .agg(F.flatten(in_order["tokens"]).alias("tokens"))
     )
 
 
@@ -126,18 +136,62 @@ def _cheapest_length(costs: Mapping[int, float], needed: int, available: int) ->
     return min(fitting, key=lambda length: costs[length] / min(length, available))
 
 
-def _pieces(counts: DataFrame, longest: int, copies_at_once: int) -> DataFrame:
-    """The pieces of every row. Copies of one row are numbered in runs that go to many tasks."""
-    first, last = F.col("first_copy"), F.col("count") - 1
-    copies = F.sequence(first, F.least(first + copies_at_once - 1, last))
-    starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))
+def _numbered_copies(texts: DataFrame, repeated: DataFrame, at_once: int) -> DataFrame:
+    """The `repeated` rows, each with its `copy`. They are made anew, in runs for many tasks."""
+    first, last = F.col("first_copy"), F.col("copies") - 1
     return (
-        counts.groupBy("document.doc_id", "document.text_hash", "n_tokens")
-        .count()
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(copies_at_once))))
-        .repartition(shuffle_partitions(counts.sparkSession), "doc_id", "text_hash", first)
-        .withColumn("copy", F.explode(copies))
-        .withColumn("token_start", F.explode(starts))
-        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
-        .drop("count", "first_copy")
+        texts.join(repeated, "document")
+        .distinct()
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(at_once))))
+        .repartition(shuffle_partitions(texts.sparkSession), "document", first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + at_once - 1, last))))
+        .drop("copies", "first_copy")
     )
+
+
+def _pieces(texts: DataFrame, tokenizer: Tokenizer, longest: int) -> DataFrame:
+    """The pieces of every text, with their `tokens` as bytes."""
+    new_codec = tokenizer.codecs(texts.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        codec = new_codec()
+        for chunk in chunks(batches):
+            pieces = [
+                (row, start, tokens[start : start + longest])
+                for row, tokens in enumerate(map(codec.encode, chunk["text"].to_pylist()))
+                for start in range(0, len(tokens), longest)
+            ]
+            rows, starts, tokens = map(list, zip(*pieces))
+            owners = chunk.drop_columns("text").take(rows).columns
+            yield [*owners, starts, list(map(len, tokens)), [piece.tobytes() for piece in tokens]]
+
+    schema = ", ".join(f"{name} bigint" for name in (*_IDENTITY, "n_tokens"))
+    return map_batches(texts.select("document.*", "copy", "text"), cut, f"{schema}, tokens binary")
+
+
+def _sequences(
+    shard: pa.Table, costs: Mapping[int, float], end_token: int
+) -> Iterator[pa.RecordBatch]:
+    """Pack the pieces of one shard, and lay out their tokens."""
+    shard = shard.sort_by([("n_tokens", "descending"), *((c, "ascending") for c in _IDENTITY)])
+    homes, offsets, lengths = map(np.array, best_fit(shard["n_tokens"].to_pylist(), costs))
+    shard, in_order = shard.append_column("offset", [offsets]), np.lexsort((offsets, homes))
+    first_id, counts = shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD, np.bincount(homes)
+    firsts, at_once = offsets_of(counts), max(TOKENS_AT_ONCE // max(costs), 1)
+
+    for low, high in pairwise([*range(0, len(lengths), at_once), len(lengths)]):
+        pieces = shard.take(in_order[firsts[low] : firsts[high]]).combine_chunks().to_batches()[0]
+        filled = np.add.reduceat(pieces["n_tokens"].to_numpy(), firsts[low:high] - firsts[low])
+        starts = offsets_of(lengths[low:high])
+        tokens = np.full(starts[-1], end_token, np.int32)
+        given, _ = joined_bytes(pieces["tokens"])
+        tokens[ranges(starts[:-1], filled)] = np.frombuffer(given, np.min_scalar_type(end_token))
+        yield pa.record_batch(
+            {
+                "sequence_id": first_id + np.arange(low, high),
+                "sequence_length": lengths[low:high],
+                "n_tokens": filled,
+                "tokens": as_lists(tokens, lengths[low:high]),
+                "pieces": as_lists(pieces.select(_PIECE).to_struct_array(), counts[low:high]),
+            }
+        )

@@ -110,8 +110,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of each document's tokens in the training sequences."""
-    return pack_documents(read_table(spark, folder, "documents"), Tokenizer()).drop("document")
+    """The training sequences that hold all documents, with their tokens and whose they are."""
+    return pack_documents(read_table(spark, folder, "documents"), Tokenizer())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

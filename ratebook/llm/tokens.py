@@ -2,12 +2,13 @@
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.llm.batches import chunks, map_batches
 from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text
@@ -22,6 +23,25 @@ SPLIT_PATTERN = (
 )
 
 
+class Codec:
+    """A task's own encoder and decoder. Tokens have the smallest type that holds them all."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str, end_token: int):
+        self._end = np.array([end_token], np.min_scalar_type(end_token))
+        self._encoding = tiktoken.Encoding(
+            "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={"<|end|>": end_token}
+        )
+
+    def encode(self, text: str) -> np.ndarray:
+        """The tokens of a text, and the end token. No text can spell that token."""
+        tokens = self._encoding.encode_to_numpy(text, disallowed_special=())
+        return np.concatenate([tokens.astype(self._end.dtype), self._end])
+
+    def decode(self, tokens: list[int]) -> str:
+        """The text that `encode` was given."""
+        return self._encoding.decode(tokens[:-1])
+
+
 class Tokenizer:
     """Encodes whole texts and ends each with `end_token`, the first id after the vocabulary.
 
@@ -30,32 +50,39 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | None = None, pattern: str = SPLIT_PATTERN):
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a path, or set TOKENIZER_DIR to find {DEFAULT_VOCABULARY}")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         entries = map(bytes.split, file.read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._pattern = pattern
         self.end_token = max(self._ranks.values()) + 1
 
-    def count(self, docs: DataFrame) -> DataFrame:
-        """The `document` key and `n_tokens` of each row."""
-        return self._map(docs, len, "n_tokens bigint")
+    def codecs(self, spark: SparkSession) -> Callable[[], Codec]:
+        """A function that makes a `Codec` in a task, from a broadcast of the vocabulary."""
+        settings = spark.sparkContext.broadcast((self._ranks, self._pattern, self.end_token))
+        return lambda: Codec(*settings.value)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """The `document` key and `tokens` of each row."""
-        return self._map(docs, list, "tokens array<int>")
-
-    def _map(self, docs: DataFrame, summarise, column: str) -> DataFrame:
-        ranks = docs.sparkSession.sparkContext.broadcast(self._ranks)
-        pattern, end = self._pattern, [self.end_token]
+        new_codec = self.codecs(docs.sparkSession)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            encoding = tiktoken.Encoding(
-                "corpus", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={}
-            )
+            codec = new_codec()
             for chunk in chunks(batches):
-                texts = chunk["text"].to_pylist()
-                encoded = (encoding.encode_ordinary(text) + end for text in texts)
-                yield [chunk["document"], list(map(summarise, encoded))]
+                yield [chunk["document"], list(map(codec.encode, chunk["text"].to_pylist()))]
 
         texts = docs.select(document_key(), whole_text())
-        return map_batches(texts, encode, f"{DOCUMENT_KEY}, {column}")
+        return map_batches(texts, encode, f"{DOCUMENT_KEY}, tokens array<int>")
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """The `doc_id` and `text` of each row of `document` and `tokens`."""
+        new_codec = self.codecs(encoded.sparkSession)
+
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            codec = new_codec()
+            for batch in batches:
+                yield [batch["doc_id"], [codec.decode(row.as_py()) for row in batch["tokens"]]]
+
+        rows = encoded.select("document.doc_id", "tokens")
+        return map_batches(rows, decode, "doc_id bigint, text string")

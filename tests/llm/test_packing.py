@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,11 +9,20 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratebook.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents, token_sequences
+from ratebook.llm import packing
+from ratebook.llm.packing import (
+    SEQUENCE_COSTS,
+    best_fit,
+    pack_documents,
+    placements,
+    unpack_documents,
+)
 from ratebook.llm.queries import packed_documents
 from ratebook.llm.tokens import Tokenizer
+from ratebook.storage.scratch import materialize
 from tests.compare import bag
 from tests.llm.texts import ODD_ROWS, documents, prose
+from tests.plan_text import plan_of
 
 END = 256
 
@@ -64,21 +74,56 @@ def test_several_lengths_cost_less_than_the_longest_alone():
     assert mixed < 0.98 * single
 
 
+def test_sequences_equal_a_search_through_all_open_ones(spark, byte_tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "TOKENS_AT_ONCE", 100)
+    rng = random.Random(2)
+    rows = [(doc_id, prose(doc_id)[: rng.randrange(45)]) for doc_id in range(150)]
+    encoded = [[*text.encode(), END] for _, text in rows]
+    pieces = [tokens[at : at + 20] for tokens in encoded for at in range(0, len(tokens), 20)]
+    pieces.sort(key=len, reverse=True)
+
+    opened = []
+    for done, piece in enumerate(pieces):
+        fitting = [(room, held) for room, held in opened if room - len(held) >= len(piece)]
+        if fitting:
+            min(fitting, key=lambda each: each[0] - len(each[1]))[1].extend(piece)
+        else:
+            left, lengths = sum(map(len, pieces[done:])), [n for n in COSTS if n >= len(piece)]
+            opened.append((min(lengths, key=lambda n: COSTS[n] / min(n, left)), piece))
+    padded = [
+        (held + [END] * 20)[: min(n for n in COSTS if n >= len(held))] for _, held in opened
+    ]
+    sequences = pack_documents(documents(spark, rows), byte_tokenizer, COSTS).collect()
+    assert [row.tokens for row in sequences] == padded
+    assert [row.n_tokens for row in sequences] == [len(held) for _, held in opened]
+
+
 def test_sequences_give_back_every_odd_row(spark, byte_tokenizer):
-    docs = documents(spark, ODD_ROWS + [(1, "x" * 8191), (2, "x" * 8192)])
-    packed = pack_documents(docs, byte_tokenizer, shard_pieces=30)
-    sequences = {
-        row.sequence_id: row for row in token_sequences(docs, byte_tokenizer, packed).collect()
-    }
+    rows = ODD_ROWS + [(1, "x" * 8191), (2, "x" * 8192), (3, "a <|end|> b")]
+    packed = materialize(pack_documents(documents(spark, rows), byte_tokenizer, shard_pieces=30))
+    sequences = {row.sequence_id: row for row in packed.collect()}
     assert all(len(row.tokens) == row.sequence_length for row in sequences.values())
     tokens = defaultdict(list)
-    for piece in packed.orderBy("token_start").collect():
-        held = sequences[piece.sequence_id].tokens
-        tokens[piece.document, piece["copy"]] += held[piece.offset : piece.offset + piece.n_tokens]
+    for piece in placements(packed).orderBy("token_start").collect():
+        held = sequences[piece.sequence_id].tokens[piece.offset : piece.offset + piece.n_tokens]
+        tokens[piece.doc_id, piece.text_hash, piece["copy"]] += held
     assert all(found[-1] == END for found in tokens.values())
-    texts = Counter((key.doc_id, bytes(found[:-1]).decode()) for (key, _), found in tokens.items())
-    assert texts == Counter((row.doc_id, row.text or "") for row in docs.collect())
-    assert bag(packed.where("doc_id IN (1, 2)"), "doc_id") == {(1,): 1, (2,): 2}
+    texts = Counter((key[0], bytes(found[:-1]).decode()) for key, found in tokens.items())
+    assert texts == Counter((doc_id, text or "") for doc_id, text in rows)
+    assert texts == bag(unpack_documents(packed, byte_tokenizer))
+    assert bag(placements(packed).where("doc_id IN (1, 2)"), "doc_id") == {(1,): 1, (2,): 2}
+
+
+def test_tokens_are_made_once_and_shuffled_once(spark, byte_tokenizer):
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(200)])
+    plan = plan_of(pack_documents(docs, byte_tokenizer, shard_pieces=10))
+    assert re.findall(r"^\(\d+\) (Exchange|MapInArrow)", plan, re.M) == ["MapInArrow", "Exchange"]
+
+
+def test_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        Tokenizer()
 
 
 def test_runs_of_white_space_of_any_length_get_the_usual_tokens(spark):
@@ -98,13 +143,12 @@ def test_ties_are_packed_alike_however_the_input_is_partitioned(spark, byte_toke
         pack_documents(rows, byte_tokenizer, COSTS, shard_pieces=16)
         for rows in (docs, docs.repartition(5))
     )
-    assert bag(one) == bag(other)
+    assert sorted(one.collect()) == sorted(other.collect())
 
 
 def test_copies_of_one_row_are_spread_over_the_shards(spark, byte_tokenizer):
-    packed = pack_documents(
-        documents(spark, [(1, "ab")] * 900), byte_tokenizer, COSTS, shard_pieces=100
-    )
+    docs = documents(spark, [(1, "ab")] * 900)
+    packed = placements(pack_documents(docs, byte_tokenizer, COSTS, shard_pieces=100))
     assert max(bag(packed.selectExpr("shiftright(sequence_id, 32)")).values()) < 150
     assert bag(packed, "copy") == Counter((copy,) for copy in range(900))
 
@@ -116,7 +160,7 @@ def test_empty_table_and_bad_settings(spark, byte_tokenizer):
 
 
 def test_sample_is_packed_with_little_padding(spark, sample_source):
-    pieces = packed_documents(spark, sample_source).collect()
+    pieces = placements(packed_documents(spark, sample_source)).drop("tokens").collect()
     room = sum({piece.sequence_id: piece.sequence_length for piece in pieces}.values())
     assert 0.99 < sum(piece.n_tokens for piece in pieces) / room <= 1
     documents_there = spark.read.parquet(f"{sample_source}/documents.parquet").count()

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ratebook.llm.packing import placements, unpack_documents
+from ratebook.llm.tokens import Tokenizer
 from ratebook.storage.scratch import materialize
 from tests.compare import bag
 from tests.llm.texts import ODD_ROWS, documents, frame, prose
@@ -50,7 +52,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, monkeypatch)
     assert lost == [{70, 71, 72, 76}, set(), {77}, {78}]
     assert [doc_id for doc_id, row in kept[-1].items() if FOOTER in row.text] == [75]
     assert all(row.n_chars == len(row.text) for row in kept[-1].values())
-    assert bag(packed, "doc_id") == Counter((doc_id,) for doc_id in kept[-1])
+    cleaned = Counter((doc_id, row.text) for doc_id, row in kept[-1].items())
+    assert bag(unpack_documents(packed, Tokenizer())) == cleaned
 
 
 @pytest.mark.parametrize(
@@ -67,7 +70,7 @@ def test_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, rows_out):
     stage, docs = dict(corpus_pipeline.STAGES)[name], described(documents(spark, ODD_ROWS))
     result = stage(spark, docs, folder)
     if name == "best_fit_packing":
-        result = result.where("token_start = 0")
+        result = placements(result).where("token_start = 0")
     else:
         assert result.dtypes == docs.dtypes
     assert result.count() == rows_out
