@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and all but the last return the same
-columns. A corpus folder holds the Parquet tables `documents`, `labels` and `benchmark`.
+columns, whatever extra ones there are. Every stage reads texts of any length whole, and gives an
+empty result for an empty table. A corpus folder holds the Parquet tables `documents`, `labels` and
+`benchmark`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +20,48 @@ from ratebook.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts.
+
+    A null language is a stratum of its own, and a signal that ties with its cutoff passes. Repeated
+    rows all stay or all go.
+    """
     return QualityRules().filter(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that many documents share. Every row stays, a null text as an empty one."""
+    """Take out lines that many documents share. Every row stays, a null text as an empty one.
+
+    Rows with the same id count as one document and keep or lose a line together. A row without an
+    id is not counted, and keeps no repeated line.
+    """
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group. Repeated rows, and texts without words, are groups."""
+    """Keep the smallest id of each group. Repeated rows, and texts without words, are groups.
+
+    A null text has no words. A null id loses to any other, and a hash of the text breaks ties.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop documents that quote ten consecutive words of a benchmark item, or a shorter item.
+
+    Null and empty texts stay. Each row is judged by its own text, so null or tied ids do not matter
+    and repeated rows all stay or all go.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return Decontaminator(benchmark, containment=1.0, verbatim=True).filter(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence. There is one result row per piece."""
-    return pack_documents(docs, Tokenizer()).drop("document")
+    """Encode every row and return one row per training sequence, with its `tokens` and `pieces`.
+
+    A null or empty text is just the end token, a null id stays null, and repeated rows are all
+    packed. Pieces of equal length are placed in the order of their ids.
+    """
+    return pack_documents(docs, Tokenizer())
 
 
 STAGES = [
