@@ -1,38 +1,53 @@
-"""The wordings that license scans look for: standard notices and the texts of short licenses."""
+"""The wordings that license scans look for: names, standard notices and the licenses' own texts."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. A match must have all `essential` words, which name the license."""
+    """One wording of a license.
+
+    A match must have all `essential` words, which name the license. An `exact` wording is too short
+    to allow any difference.
+    """
 
     license: str
     text: str
     essential: str = ""
+    exact: bool = False
 
 
 # SPDX identifiers, and the names by which notices refer to these licenses.
 _NAMES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC0-1.0": ["CC0 1.0"],
-    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
-    "ISC": ["ISC License"],
+    "AGPL-3.0": ["Affero General Public License, version 3", "AGPL v3", "Affero GPL v3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache Software License, Version 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSL-1.0": ["Boost Software License"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2", "GFDL 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3", "GFDL 1.3"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
     "LGPL-2.0": [
-        "GNU Lesser General Public License, version 2",
-        "GNU Library General Public License, version 2",
+        "Lesser General Public License, version 2",
+        "Library General Public License, version 2",
+        "LGPL v2",
     ],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "MIT": ["MIT License"],
-    "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "LGPL-2.1": ["Lesser General Public License, version 2.1", "LGPL v2.1", "Lesser GPL v2.1"],
+    "LGPL-3.0": ["Lesser General Public License, version 3", "LGPL v3", "Lesser GPL v3"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "MPL 2.0"],
+    "Unlicense": ["The Unlicense", "License: Unlicense"],
 }
 
+# Identifiers that name a license only in one of these phrases.
+_BARE_NAMES = "Apache-2.0 BSD-2-Clause BSD-3-Clause BSD-3-Clause-Clear ISC MIT MIT-0 Zlib".split()
+_PHRASES = ("{} License", "License: {}", "Licensed under {}", "Licensed under the {}")
+
 # The conditions of the Creative Commons licenses, short and spelled out, and their versions.
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -42,7 +57,7 @@ _COMMONS_TERMS = {
     "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike",
 }
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # The published texts and file headers, without their copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -96,17 +111,22 @@ v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_APPENDIX = r"END OF TERMS AND CONDITIONS|ADDENDUM: How to use|(?i:\nExhibit A -)"
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    yield from ((license_id, name) for license_id, names in _NAMES.items() for name in names)
+    yield from ((name, phrase.format(name)) for name in _BARE_NAMES for phrase in _PHRASES)
+    for short, spelled in _COMMONS_TERMS.items():
+        names = f"CC {short}", f"Creative Commons {spelled}", f"creativecommons.org/licenses/{short}"
+        for version in _COMMONS_VERSIONS:
+            yield from ((f"CC-{short}-{version}", f"{name} {version}") for name in names)
+        # SPDX has no identifier without a version. "CC by" alone is also said of mail.
+        yield from ((f"LicenseRef-CC-{short}", name) for name in names if name != "CC BY")
+
 
 def _templates() -> Iterator[Template]:
-    commons = {
-        f"CC-{short}-{version}": [f"CC {short} {version}", f"Creative Commons {spelled} {version}"]
-        for short, spelled in _COMMONS_TERMS.items()
-        for version in _COMMONS_VERSIONS
-    }
-    for license_id, names in (_NAMES | commons).items():
-        yield Template(license_id, f"SPDX-License-Identifier: {license_id}", license_id)
-        for name in names:
-            yield Template(license_id, name, name.lower().replace("version", ""))
+    yield from (Template(license_id, name, exact=True) for license_id, name in _names())
     for license_id, (name, version) in _GNU_LICENSES.items():
         header = _GNU_HEADER.format(name=name, version=version)
         yield Template(license_id, header, f"{name} {version}")
@@ -117,13 +137,22 @@ def _templates() -> Iterator[Template]:
     yield Template("MIT", _MIT)
     yield Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla")
     yield Template("Unlicense", _UNLICENSE, "unencumbered")
-    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved")
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved", exact=True)
+
+
+def _terms() -> Iterator[Template]:
+    """The published texts in `license_texts`, each named by its identifier."""
+    for file in sorted((files("ratebook.llm") / "license_texts").iterdir(), key=str):
+        # An appendix only shows the file header, which several licenses have in nearly one wording.
+        terms, *_ = re.split(_APPENDIX, file.read_text(encoding="utf-8"))
+        yield Template(file.name.removesuffix(".txt"), terms)
 
 
 TEMPLATES = tuple(_templates())
+TERMS = tuple(_terms())
 
 # Words of which every template has at least one. Only the text around them is examined.
 CUES = (
     r"licen[cs]e|copyright|rights\s+reserved|permission|redistribut|warrant|public\s+domain"
-    r"|creative\s+commons|\bcc[\s-]+by\b|\bcc0\b|\bgnu\b"
+    r"|creative\s*commons|\bcc[\s-]+by\b|\bcc0\b|\bgnu\b|\b[al]?gpl|\bgfdl|\bmpl"
 )

@@ -5,13 +5,15 @@ block is compressed with every template as a raw Zstandard dictionary, and the t
 by the bytes that they save. That is fast and indifferent to line wrapping and small edits, but it
 is only an estimate. The winners are therefore compared with the block word by word, which confirms
 them and shows exactly where a notice departs from the standard wording.
+
+SPDX tags need no estimate and are read first. Then come excerpts of the terms of long licenses, and
+in what is left of the text, names, file headers and short licenses.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
-from itertools import pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,19 +25,34 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.batches import chunks, map_batches
 from ratebook.llm.corpus import doc_id, whole_text
-from ratebook.llm.license_templates import CUES, TEMPLATES, Template
-
-# A template wins if it saves at least this share of what the best one saves.
-WINNING_SHARE = 0.5
+from ratebook.llm.license_excerpts import (
+    MIN_EXCERPT_WORDS,
+    WINNING_SHARE,
+    ExcerptMatcher,
+    QuotationScreen,
+)
+from ratebook.llm.license_templates import CUES, TEMPLATES, TERMS, Template
+from ratebook.llm.license_wording import (
+    Match,
+    Run,
+    Verdict,
+    Word,
+    compressor,
+    encoded,
+    equal_runs,
+    read_words,
+    spellings,
+)
+from ratebook.llm.spdx import read_tags
 
 # A task remembers its verdicts on this many passages, so that copies are not judged again.
 REMEMBERED_PASSAGES = 4096
 
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_LONGEST_WORD = 64
+# A long text is read this many words at a time, and on for as far as a license could reach.
+SLICE_WORDS = 1 << 16
 
-# The optimal parser with the shortest matches, so that a notice of two words still shows.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "search_log": 4}
+# After a notice, this shows that its last word is only the start of some other identifier.
+_LONGER_NAME = re.compile(r"-(?!only|or-later|licen[cs]e|style)[^\W_]", re.IGNORECASE)
 
 _FINDING = """struct<license: string, start: int, end: int, bytes_saved: int, similarity: double,
     differences: array<struct<expected: string, found: string>>>"""
@@ -46,25 +63,31 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     cues: str = CUES,
     min_similarity: float = 0.8,
+    terms: Sequence[Template] = TERMS,
 ) -> DataFrame:
     """For each row: `doc_id`, its distinct `licenses` in order of name, and its `findings`.
 
-    A finding has the `license`, its `start` and `end` in code points, the `bytes_saved`, the
-    `similarity` of the words, and their `differences`. Case and punctuation are ignored. Where
+    `templates` are looked for as a whole, around the `cues`. Of `terms`, an excerpt is enough. A
+    finding has the `license`, its `start` and `end` in code points, the `bytes_saved` (0 for a tag),
+    the `similarity` of the words, and their `differences`. Case and punctuation are ignored. Where
     templates compete for a passage, the one with the most equal words less differing ones gets it,
-    and the first listed on a tie. A null or empty text has no findings. Rows are independent of
-    each other, so repeated rows and null ids pass through.
+    and the first listed on a tie.
+
+    A null or empty text has no findings, and a long one is read in overlapping slices. Rows are
+    independent of each other, so repeated rows and null ids pass through, and an empty table gives
+    an empty result.
     """
     if not templates or not all(re.search(cues, each.text, re.IGNORECASE) for each in templates):
         raise ValueError("there must be templates, and each must contain a cue")
+    screen = QuotationScreen(terms)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        matcher = LicenseMatcher(templates, cues, min_similarity)
+        matcher = LicenseMatcher(templates, cues, min_similarity, terms)
         for chunk in chunks(batches):
-            findings = [[] for _ in range(len(chunk))]
-            cued = pc.match_substring_regex(chunk["text"], cues, ignore_case=True)
-            for row in np.flatnonzero(cued):
-                findings[row] = matcher.find(chunk["text"][row].as_py())
+            texts, findings = chunk["text"], [[] for _ in range(len(chunk))]
+            cued = pc.match_substring_regex(texts, f"spdx-|{cues}", ignore_case=True)
+            for row in np.flatnonzero(screen.passes(texts) | np.asarray(cued)):
+                findings[row] = matcher.find(texts[row].as_py())
             yield [chunk["doc_id"], findings]
 
     texts = docs.select(doc_id(), whole_text())
@@ -88,144 +111,132 @@ class _Wording(NamedTuple):
     license: str
     words: list[str]
     essential: set[str]
+    min_similarity: float
     compressor: zstandard.ZstdCompressor
-
-    @property
-    def reach(self) -> int:
-        """How far from a cue this wording could extend, rounded up so that blocks are shared."""
-        return 1 << len(self.words).bit_length()
-
-
-class _Match(NamedTuple):
-    merit: int
-    start: int
-    stop: int
-    similarity: float
-    differences: list[tuple[str, str]]
-
-
-class _Verdict(NamedTuple):
-    license: str
-    bytes_saved: int
-    match: _Match
+    # How far from a cue this wording could extend, rounded up so that blocks are shared.
+    reach: int
+
+    @classmethod
+    def of(cls, template: Template, min_similarity: float) -> "_Wording":
+        words, essential = spellings(template.text), set(spellings(template.essential))
+        least, reach = 1.0 if template.exact else min_similarity, 1 << len(words).bit_length()
+        return cls(template.license, words, essential, least, compressor(words), reach)
+
+    def compare(self, block: list[str], cue: int) -> Match | None:
+        """Align the words with the block outwards from the cue, and list what differs."""
+        best, present = None, set(block)
+        most_equal = sum(map(present.__contains__, self.words))
+        if most_equal / len(self.words) < self.min_similarity:
+            return None
+        for place in (place for place, word in enumerate(self.words) if word == block[cue]):
+            runs = _runs(self.words, block, place, cue)
+            equal = {word for first, _, size in runs for word in self.words[first : first + size]}
+            match = Match.of(self.words, block, runs)
+            if match.similarity >= self.min_similarity and self.essential <= equal:
+                best = max(best or match, match)
+        return best
 
 
 class LicenseMatcher:
     """The work of `scan_licenses` on one text at a time."""
 
-    def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float):
+    def __init__(
+        self,
+        templates: Sequence[Template],
+        cues: str,
+        min_similarity: float,
+        terms: Sequence[Template] = TERMS,
+    ):
         self._cues = re.compile(cues, re.IGNORECASE)
-        self._min_similarity = min_similarity
-        self._wordings = [
-            _Wording(each.license, words, set(_words(each.essential)), _compressor(words))
-            for each, words in ((each, _words(each.text)) for each in templates)
-        ]
-        self._plain = _compressor([])
+        self._wordings = [_Wording.of(template, min_similarity) for template in templates]
+        self._excerpts = ExcerptMatcher(terms, min_similarity)
+        self._names = {each.license.lower(): each.license for each in (*templates, *terms)}
+        self._plain = compressor([])
         self._reach = max(wording.reach for wording in self._wordings)
-        self._verdicts: dict[tuple[bytes, int], _Verdict | None] = {}
+        self._overlap = 2 * max([self._reach, *(len(each.text.split()) for each in terms)])
+        self._remembered: dict[tuple, list[Verdict]] = {}
 
     def find(self, text: str) -> list[Finding]:
         """The findings of a text, in order."""
-        tokens = list(_WORD.finditer(text))
-        words = [token[0].lower() for token in tokens]
-        cue_starts = [cue.start() for cue in self._cues.finditer(text)]
-        cues = np.searchsorted([token.end() for token in tokens], cue_starts, side="right")
         findings, done = [], 0
-        for cue in dict.fromkeys(cues.tolist()):
-            if not done <= cue < len(words):
-                continue
-            low = max(cue - self._reach, done)
-            if verdict := self._verdict(words[low : cue + self._reach + 1], cue - low):
-                name, saved, match = verdict
-                done = low + match.stop
-                span = tokens[low + match.start].start(), tokens[done - 1].end()
-                findings.append(Finding(name, *span, saved, match.similarity, match.differences))
-        return findings
-
-    def _verdict(self, words: list[str], cue: int) -> _Verdict | None:
-        passage = sha256(" ".join(words).encode()).digest(), cue
-        if passage not in self._verdicts:
-            if len(self._verdicts) >= REMEMBERED_PASSAGES:
-                self._verdicts.clear()
-            self._verdicts[passage] = self._best_around(words, cue)
-        return self._verdicts[passage]
-
-    def _best_around(self, words: list[str], cue: int) -> _Verdict | None:
-        """The best confirmed notice that covers the word at `cue`."""
+        for tag_start, terms in read_tags(text):
+            findings += self._worded(text, done, tag_start)
+            for name, exception, start, done in terms:
+                parts = self._names.get(name.lower(), name), exception
+                findings.append(Finding(" WITH ".join(filter(None, parts)), start, done, 0, 1.0, []))
+        return [*findings, *self._worded(text, done, len(text))]
+
+    def _worded(self, text: str, start: int, end: int) -> Iterator[Finding]:
+        """The findings in a stretch of text that has no tag."""
+        while words := list(islice(read_words(text, start, end), SLICE_WORDS + self._overlap)):
+            # The next slice begins early enough for its first cues to have their whole blocks.
+            done = max(SLICE_WORDS - self._reach, 1)
+            for name, saved, match in self._verdicts(text, words):
+                if match.start >= SLICE_WORDS:
+                    break
+                done = max(done, match.stop)
+                span = words[match.start].start, words[match.stop - 1].end
+                is_brief = match.stop - match.start < MIN_EXCERPT_WORDS
+                if not (is_brief and _LONGER_NAME.match(text, span[1])):
+                    yield Finding(name, *span, saved, match.similarity, match.differences)
+            start = words[done - 1].end if len(words) > SLICE_WORDS else end
+
+    def _verdicts(self, text: str, placed: list[Word]) -> Iterator[Verdict]:
+        """The excerpts among some words of the text, and the notices between them, in order."""
+        words = [word.spelling for word in placed]
+        cues = [cue.start() for cue in self._cues.finditer(text, placed[0].start, placed[-1].end)]
+        cues = np.unique(np.searchsorted([word.end for word in placed], cues, side="right"))
+        done = 0
+        for start, stop in self._excerpts.passages(words):
+            for verdict in self._once(self._excerpts.judge, words[start:stop]):
+                verdict = verdict.moved(start)
+                yield from self._notices(words, cues, done, verdict.match.start)
+                yield verdict
+                done = verdict.match.stop
+        yield from self._notices(words, cues, done, len(words))
+
+    def _notices(self, words: list[str], cues: np.ndarray, done: int, end: int) -> Iterator[Verdict]:
+        for cue in cues[slice(*np.searchsorted(cues, [done, end]))].tolist():
+            if cue >= done:
+                low, high = max(cue - self._reach, done), min(cue + self._reach + 1, end)
+                for verdict in self._once(self._best_around, words[low:high], cue - low):
+                    yield verdict.moved(low)
+                    done = low + verdict.match.stop
+
+    def _once(self, judge: Callable[..., list], words: list[str], *cue: int) -> list[Verdict]:
+        passage = sha256(" ".join(words).encode()).digest(), *cue
+        if passage not in self._remembered:
+            if len(self._remembered) >= REMEMBERED_PASSAGES:
+                self._remembered.clear()
+            self._remembered[passage] = judge(words, *cue)
+        return self._remembered[passage]
+
+    def _best_around(self, words: list[str], cue: int) -> list[Verdict]:
+        """The best confirmed notice that covers the word at `cue`, if there is one."""
         blocks, savings = {}, []
         for wording in self._wordings:
             reach = wording.reach
             if reach not in blocks:
-                low = max(cue - reach, 0)
-                block = _spelled(words[low : cue + reach + 1])
-                blocks[reach] = low, block, len(self._plain.compress(block))
-            low, block, plain_size = blocks[reach]
-            savings.append((plain_size - len(wording.compressor.compress(block)), low, reach))
+                block = encoded(words[max(cue - reach, 0) : cue + reach + 1])
+                blocks[reach] = block, len(self._plain.compress(block))
+            block, plain_size = blocks[reach]
+            savings.append(plain_size - len(wording.compressor.compress(block)))
 
         confirmed, best_saving = [], 0
-        for number in sorted(range(len(savings)), key=lambda n: -savings[n][0]):
-            saved, low, reach = savings[number]
+        for number in sorted(range(len(savings)), key=savings.__getitem__, reverse=True):
+            wording, saved = self._wordings[number], savings[number]
             if saved <= 0 or saved < WINNING_SHARE * best_saving:
                 break
-            match = self._compare(self._wordings[number], words[low : cue + reach + 1], low, cue)
-            if match:
-                confirmed.append((-match.merit, number, saved, match))
+            low = max(cue - wording.reach, 0)
+            if match := wording.compare(words[low : cue + wording.reach + 1], cue - low):
+                verdict = Verdict(wording.license, saved, match).moved(low)
+                confirmed.append((-match.merit, number, verdict))
                 best_saving = max(best_saving, saved)
-        if not confirmed:
-            return None
-        _, number, saved, match = min(confirmed)
-        return _Verdict(self._wordings[number].license, saved, match)
-
-    def _compare(self, wording: _Wording, block: list[str], low: int, cue: int) -> _Match | None:
-        """Align a template with the block outwards from the cue, and list what differs."""
-        expected, at = wording.words, cue - low
-        if not wording.essential <= set(block):
-            return None
-        anchors = [place for place, word in enumerate(expected) if word == block[at]]
-        matches = (self._judge(wording, block, _runs(expected, block, a, at), low) for a in anchors)
-        return max(filter(None, matches), default=None)
-
-    def _judge(
-        self, wording: _Wording, block: list[str], runs: list[tuple], low: int
-    ) -> _Match | None:
-        expected = wording.words
-        start, stop = runs[0][1], runs[-1][1] + runs[-1][2]
-        equal = [word for place, _, size in runs for word in expected[place : place + size]]
-        similarity = len(equal) / max(len(expected), stop - start)
-        if similarity < self._min_similarity or not wording.essential <= set(equal):
-            return None
-        gaps = (
-            (expected[place + size : next_place], block[at + size : next_at])
-            for (place, at, size), (next_place, next_at, _) in pairwise(
-                [(0, start, 0), *runs, (len(expected), stop, 0)]
-            )
-        )
-        differences = [(" ".join(lost), " ".join(added)) for lost, added in gaps if lost or added]
-        merit = 3 * len(equal) - len(expected) - (stop - start)
-        return _Match(merit, low + start, low + stop, similarity, differences)
-
-
-def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
-
-
-def _spelled(words: list[str]) -> bytes:
-    """What the compressor sees. An endless word would push the dictionary out of its window."""
-    text = " ".join(["", *(word if len(word) <= _LONGEST_WORD else "?" for word in words), ""])
-    # Zstandard stores very short inputs as they are, and finds no match in an input's last bytes.
-    return text.encode() + bytes(32)
-
-
-def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(_spelled(words), zstandard.DICT_TYPE_RAWCONTENT)
-    parameters = zstandard.ZstdCompressionParameters(
-        window_log=16, hash_log=12, chain_log=12, target_length=64, **_COMPRESSION
-    )
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        return [verdict for *_, verdict in sorted(confirmed)[:1]]
 
 
-def _runs(expected: list[str], block: list[str], place: int, at: int) -> list[tuple[int, int, int]]:
-    """The runs of equal words (start in each, size) if word `place` is the block's word `at`."""
+def _runs(expected: list[str], block: list[str], place: int, at: int) -> list[Run]:
+    """The runs of equal words, if the template's word `place` is the block's word `at`."""
     after = _leading_runs(expected[place + 1 :], block[at + 1 :])
     before = _leading_runs(expected[:place][::-1], block[:at][::-1])
     return [
@@ -235,11 +246,10 @@ def _runs(expected: list[str], block: list[str], place: int, at: int) -> list[tu
     ]
 
 
-def _leading_runs(expected: list[str], found: list[str]) -> list[tuple[int, int, int]]:
+def _leading_runs(expected: list[str], found: list[str]) -> list[Run]:
     """The equal runs from the start, until the rest would add more stray words than equal ones."""
-    found = found[: len(expected) + len(expected) // 2 + 2]
-    runs = SequenceMatcher(None, expected, found, autojunk=False).get_matching_blocks()[:-1]
-    equal = np.cumsum([0, *(run.size for run in runs)])
-    covered = np.array([0, *(run.b + run.size for run in runs)])
+    runs = equal_runs(expected, found[: len(expected) + len(expected) // 2 + 2])
+    equal = np.cumsum([0, *(size for *_, size in runs)])
+    covered = np.array([0, *(at + size for _, at, size in runs)])
     gains = 2 * equal - covered
     return runs[: np.flatnonzero(gains == gains.max())[-1]]
