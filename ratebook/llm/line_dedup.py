@@ -7,13 +7,16 @@ then stay only in its keeper, the document with the largest id.
 The index counts exactly which documents refer to which key. Sharded cuckoo filters hold the keys
 that are repeated right now, at about four bytes each, and keep all other lines away from the exact
 table. Unlike Bloom filters they can forget, so deleting a document undoes its insertion.
+
+All tables are stored by shard, and narrowed to the keys of a batch before anything is shuffled. So
+a change costs about as much as its own documents, whatever the size of the index.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import as_bytes, map_batches, map_chunks
+from ratebook.llm.batches import as_bytes, map_batches, map_chunks, runs_of
 from ratebook.llm.corpus import (
     DOCUMENT_KEY,
     as_lookup,
@@ -32,7 +35,8 @@ from ratebook.llm.corpus import (
 )
 from ratebook.llm.cuckoo import CuckooFilter
 from ratebook.llm.expressions import indexes, let
-from ratebook.operators.joins import salted_join, union_all
+from ratebook.llm.sharded_table import ShardedTable
+from ratebook.operators.joins import salted_join, stack_by_key
 from ratebook.storage.scratch import materialize
 
 # Keys are stored as this many bytes of their SHA-256. A collision among a trillion keys has a
@@ -43,12 +47,27 @@ KEY_BYTES = 16
 REFERENCES_PER_SHARD = 1 << 22
 MIN_SHARDS = 64
 
-_TABLES = {
-    "references": "line_key binary, doc_id bigint",
-    "counts": "line_key binary, documents bigint, keeper bigint",
-    "filters": "shard int, slots binary",
-}
-_SETTINGS = ("min_chars", "min_documents", "shards")
+_REFERENCES = "line_key binary, doc_id bigint"
+_FILTERS = "shard int, slots binary"
+_SETTINGS = ("min_chars", "min_documents", "shards", "n_references")
+
+
+class _Tables(NamedTuple):
+    """The references are kept twice: to find a line's documents, and a document's lines."""
+
+    holders: ShardedTable
+    holdings: ShardedTable
+    counts: ShardedTable
+    filters: ShardedTable
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "_Tables":
+        return cls(
+            ShardedTable.empty(spark, "line_key", _REFERENCES),
+            ShardedTable.empty(spark, "doc_id", _REFERENCES),
+            ShardedTable.empty(spark, "line_key", "line_key binary, documents bigint, keeper bigint"),
+            ShardedTable.empty(spark, "shard", _FILTERS),
+        )
 
 
 @dataclass(frozen=True)
@@ -56,15 +75,14 @@ class LineIndex:
     """Which documents hold which lines. A change returns a new index and leaves this one valid.
 
     A change writes only the keys and shards that it touches, on top of the earlier tables. `save`
-    folds these layers into plain tables.
+    folds these layers into plain tables, and is due after a large change or many small ones.
     """
 
-    references: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    tables: _Tables
     min_chars: int
     min_documents: int
     shards: int
+    n_references: int = 0
 
     @classmethod
     def empty(
@@ -77,22 +95,33 @@ class LineIndex:
         """An index for keys of at least `min_chars` code points in at least `min_documents`."""
         if min_documents < 1 or shards < 1:
             raise ValueError("min_documents and shards must be positive")
-        tables = (spark.createDataFrame([], schema).limit(0) for schema in _TABLES.values())
-        return cls(*tables, min_chars, min_documents, shards)
+        return cls(_Tables.empty(spark), min_chars, min_documents, shards)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LineIndex":
         """The index that `save` wrote."""
         settings = spark.read.parquet(f"{folder}/settings").first().asDict()
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), **settings)
+        tables = _Tables.empty(spark)._asdict().items()
+        loaded = (table.load(f"{folder}/{name}", settings["shards"]) for name, table in tables)
+        return cls(_Tables(*loaded), **settings)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder. It cannot be loaded until it is complete."""
-        for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = (F.lit(getattr(self, name)).cast("int").alias(name) for name in _SETTINGS)
+        for name, table in self.tables._asdict().items():
+            table.save(f"{folder}/{name}", self.shards)
+        settings = (F.lit(getattr(self, name)).cast("bigint").alias(name) for name in _SETTINGS)
         self.counts.sparkSession.range(1).select(*settings).write.parquet(f"{folder}/settings")
 
+    @property
+    def counts(self) -> DataFrame:
+        """The number of `documents`, and the `keeper`, of each `line_key`."""
+        return self.tables.counts.rows
+
+    @property
+    def filters(self) -> DataFrame:
+        """The `slots` of the cuckoo filter of each `shard` that has had a repeated key."""
+        return self.tables.filters.rows
+
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of `docs`.
 
@@ -104,17 +133,21 @@ class LineIndex:
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Forget the documents named in the column `doc_id`. Unknown and null ids are ignored."""
         leaving = materialize(doc_ids.select(doc_id()).distinct())
-        staying = self.references.join(leaving, "doc_id", "left_anti").select("line_key", "doc_id")
-        lost = self.references.join(leaving, "doc_id", "left_semi").select("line_key").distinct()
-        before = self.counts.select("line_key", F.col("documents").alias("before"))
-        touched = materialize(before.join(lost, "line_key"))
-        recount = (
-            salted_join(staying, touched, ["line_key"], "left_semi")
-            .groupBy("line_key")
-            .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        losses = materialize(_tallied(self.tables.holdings.matching(leaving)))
+        touched = materialize(self.tables.counts.matching(losses).join(losses, "line_key"))
+        holders, holdings = (table.without(leaving, "doc_id") for table in self.tables[:2])
+        # Only a line that loses its keeper has to look through its other holders.
+        left, is_orphaned = F.col("documents") - F.col("count"), F.col("keeper") == F.col("largest")
+        heirs = _tallied(holders.matching(touched.where(is_orphaned & (left > 0))))
+        heirs = heirs.select("line_key", F.col("largest").alias("heir"))
+        changes = touched.join(heirs, "line_key", "left").select(
+            "line_key",
+            F.col("documents").alias("before"),
+            left.alias("documents"),
+            F.coalesce("heir", "keeper").alias("keeper"),
         )
-        changes = touched.join(recount, "line_key", "left").fillna(0, ["documents"])
-        return replace(self, references=staying)._with_counts(changes, self.shards)
+        n_references = self.n_references - (losses.agg(F.sum("count")).first()[0] or 0)
+        return self._changed(holders, holdings, n_references, changes)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs` without the repeated lines of which it is not the keeper.
@@ -122,7 +155,8 @@ class LineIndex:
         The columns are `doc_id`, `text` (the lines that stay), `n_lines` (before) and `dropped`
         (the `number`, from 0, and `line` of each that went). A null or empty text is one empty
         line. A row that loses every line stays, with an empty text. A row without an id keeps no
-        repeated line. Repeated rows are all returned.
+        repeated line. Repeated rows are all returned, texts of any length are read whole, and an
+        empty table gives an empty result.
         """
         return self._deduplicated(docs, materialize(_keyed_lines(docs, self.min_chars)))
 
@@ -132,25 +166,19 @@ class LineIndex:
 
     def _with_lines(self, lines: DataFrame) -> "LineIndex":
         """Add the references among these keyed lines that the index does not have yet."""
-        added = materialize(
-            lines.select("line_key", "document.doc_id")
-            .dropna()
-            .distinct()
-            .join(self.references, ["line_key", "doc_id"], "left_anti")
-        )
-        gains = added.groupBy("line_key").agg(
-            F.count("*").alias("gained"), F.max("doc_id").alias("largest")
-        )
+        offered = lines.select("line_key", "document.doc_id").dropna()
+        known = self.tables.holdings.matching(offered)
+        added = materialize(offered.distinct().join(known, ["line_key", "doc_id"], "left_anti"))
         before = F.coalesce("documents", F.lit(0))
-        changes = gains.join(self.counts, "line_key", "left").select(
+        changes = _tallied(added).join(self.tables.counts.matching(added), "line_key", "left")
+        changes = changes.select(
             "line_key",
             before.alias("before"),
-            (before + F.col("gained")).alias("documents"),
+            (before + F.col("count")).alias("documents"),
             F.greatest("keeper", "largest").alias("keeper"),
         )
-        grown = replace(self, references=self.references.unionByName(added))
-        needed = math.ceil(grown.references.count() / REFERENCES_PER_SHARD)
-        return grown._with_counts(changes, 2 * needed if needed > self.shards else self.shards)
+        holders, holdings = (table.plus(added) for table in self.tables[:2])
+        return self._changed(holders, holdings, self.n_references + added.count(), changes)
 
     def _deduplicated(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         rows, parts = self._with_parts(docs.select(doc_id(), "text"), lines)
@@ -163,10 +191,11 @@ class LineIndex:
     def _with_parts(self, docs: DataFrame, lines: DataFrame) -> tuple[DataFrame, str]:
         """`docs` with one more column, and its name: a struct of what stays and what goes."""
         key, parts = unused_name(docs, "document"), unused_name(docs, "parts")
-        suspects = self._probe(lines.select("line_key").distinct())
-        repeated = materialize(self._repeated().join(suspects, "line_key").drop("documents"))
+        suspects = materialize(self._probe(lines))
+        exact = self._repeated(self.tables.counts.near(suspects)).drop("documents")
+        confirmed = materialize(suspects.groupBy("line_key").count().join(exact, "line_key"))
         drops = (
-            salted_join(lines, repeated, ["line_key"])
+            salted_join(suspects, confirmed.drop("count"), ["line_key"], key_counts=confirmed)
             .where(~F.col("document.doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(F.col("document").alias(key))
             .agg(F.sort_array(F.collect_set("number")).alias(parts))
@@ -176,50 +205,37 @@ class LineIndex:
         joined = docs.withColumn(key, document_key()).join(as_lookup(drops), key, "left").drop(key)
         return joined.withColumn(parts, taken_out), parts
 
-    def _repeated(self) -> DataFrame:
-        return self.counts.where(F.col("documents") >= self.min_documents)
+    def _repeated(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("documents") >= self.min_documents)
 
-    def _addressed(self, keys: DataFrame, *others: str | Column) -> DataFrame:
-        """The `shard` of each key, and its `hash` within the shard's filter."""
-        shard = F.pmod(F.hash("line_key"), F.lit(self.shards))
-        return keys.select(shard.alias("shard"), F.xxhash64("line_key").alias("hash"), *others)
-
-    def _with_counts(self, changes: DataFrame, shards: int) -> "LineIndex":
+    def _changed(
+        self, holders: ShardedTable, holdings: ShardedTable, n_references: int, changes: DataFrame
+    ) -> "LineIndex":
         """Take over new counts, and tell the filters of the keys that cross the threshold.
 
-        With another number of `shards`, all filters are built anew from the counts.
+        If the index has outgrown its shards, all filters are built anew from the counts instead.
         """
         changes = materialize(changes)
-        counts = self.counts.join(changes, "line_key", "left_anti").unionByName(
-            changes.where(F.col("documents") > 0).drop("before")
-        )
-        counted = replace(self, counts=counts, shards=shards)
-        members = counted._addressed(counted._repeated())
-        if shards != self.shards:
-            return replace(counted, filters=_built_filters(members))
-        was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
-        crossings = self._addressed(changes.where(was != now), now.alias("enters"))
-        affected = self.filters.join(crossings.select("shard").distinct(), "shard", "left_semi")
-        updated = materialize(
-            crossings.groupBy("shard")
-            .cogroup(affected.groupBy("shard"))
-            .applyInArrow(_updated_filter, _TABLES["filters"])
-        )
-        overflowing = updated.where(F.col("slots").isNull())
-        if not overflowing.isEmpty():
-            rebuilt = _built_filters(members.join(overflowing, "shard", "left_semi"))
-            updated = updated.where(F.col("slots").isNotNull()).unionByName(rebuilt)
-        untouched = self.filters.join(updated, "shard", "left_anti")
-        return replace(counted, filters=untouched.unionByName(updated))
-
-    def _probe(self, keys: DataFrame) -> DataFrame:
-        """The keys that may be repeated. Each shard's keys stream past its filter."""
-        stream = (
-            union_all([self.filters, self._addressed(keys, "line_key")])
-            .repartition("shard")
-            .sortWithinPartitions("shard", F.col("slots").isNull())
-        )
-        return map_batches(stream, _passing_keys, "line_key binary")
+        remaining = changes.where(F.col("documents") > 0).drop("before")
+        counts = self.tables.counts.without(changes, "line_key").plus(remaining)
+        needed = math.ceil(n_references / REFERENCES_PER_SHARD)
+        shards = 2 * needed if needed > self.shards else self.shards
+        members = _addressed(self._repeated(counts.rows), shards)
+        if shards == self.shards:
+            was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
+            crossings = _addressed(changes.where(was != now), shards, now.alias("enters"))
+            filters = _updated_filters(self.tables.filters, crossings, members)
+        else:
+            filters = _Tables.empty(changes.sparkSession).filters.plus(_built_filters(members))
+        tables = _Tables(holders, holdings, counts, filters)
+        return replace(self, tables=tables, shards=shards, n_references=n_references)
+
+    def _probe(self, lines: DataFrame) -> DataFrame:
+        """The rows whose `line_key` may be repeated. Each shard's rows stream past its filter."""
+        addressed = _addressed(lines, self.shards, "*")
+        sizes = materialize(addressed.groupBy("shard").count())
+        stream = stack_by_key(addressed, self.tables.filters.near(sizes), ["shard"], sizes)
+        return map_batches(stream, _passing_rows, lines.schema.toDDL())
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
@@ -282,12 +298,38 @@ def _take_out(lines: Column, numbers: Column) -> Column:
     )
 
 
+def _tallied(references: DataFrame) -> DataFrame:
+    """The `count` of the references to each `line_key`, and the `largest` id among them."""
+    tallies = F.count("*").alias("count"), F.max("doc_id").alias("largest")
+    return references.groupBy("line_key").agg(*tallies)
+
+
+def _addressed(keys: DataFrame, shards: int, *others: str | Column) -> DataFrame:
+    """The `shard` of each key, and its `hash` within the shard's filter."""
+    shard = F.pmod(F.hash("line_key"), F.lit(shards))
+    return keys.select(shard.alias("shard"), F.xxhash64("line_key").alias("hash"), *others)
+
+
+def _updated_filters(filters: ShardedTable, crossings: DataFrame, members: DataFrame) -> ShardedTable:
+    """The filters after these keys have crossed. One that overflows is rebuilt from `members`."""
+    updated = materialize(
+        crossings.groupBy("shard")
+        .cogroup(filters.matching(crossings).groupBy("shard"))
+        .applyInArrow(_updated_filter, _FILTERS)
+    )
+    filters = filters.without(updated, "shard").plus(updated.where(F.col("slots").isNotNull()))
+    overflowing = updated.where(F.col("slots").isNull())
+    if overflowing.isEmpty():
+        return filters
+    return filters.plus(_built_filters(members.join(materialize(overflowing), "shard", "left_semi")))
+
+
 def _filter_row(keys: pa.Table, slots: bytes | None) -> pa.Table:
     return pa.table({"shard": keys["shard"][:1], "slots": pa.array([slots], pa.binary())})
 
 
 def _built_filters(members: DataFrame) -> DataFrame:
-    return materialize(members.groupBy("shard").applyInArrow(_built_filter, _TABLES["filters"]))
+    return materialize(members.groupBy("shard").applyInArrow(_built_filter, _FILTERS))
 
 
 def _built_filter(members: pa.Table) -> pa.Table:
@@ -304,14 +346,12 @@ def _updated_filter(crossings: pa.Table, stored: pa.Table) -> pa.Table:
     return _filter_row(crossings, shard.to_bytes() if shard.insert(hashes[enters]) else None)
 
 
-def _passing_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _passing_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     loaded_shard, loaded = None, None
-    for batch in batches:
-        shards = batch["shard"].to_numpy()
-        for start, stop in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(batch)]):
-            run = batch.slice(start, stop - start)
-            if run["slots"][0].is_valid:
-                loaded_shard, loaded = shards[start], CuckooFilter(run["slots"][0].as_py())
-                run = run.slice(1)
-            if shards[start] == loaded_shard:
-                yield [run["line_key"].filter(loaded.contains(run["hash"].to_numpy()))]
+    for shard, run in runs_of(batches, "shard"):
+        if run["slots"][0].is_valid:
+            loaded_shard, loaded = shard, CuckooFilter(run["slots"][0].as_py())
+            run = run.slice(1)
+        if shard == loaded_shard:
+            passing = loaded.contains(run["hash"].to_numpy())
+            yield run.drop_columns(["shard", "slots", "hash"]).filter(passing).columns
