@@ -9,6 +9,9 @@ only prefixes are joined with the corpus. Bounds on length and position discard
 the rest are verified on their words, once for each distinct passage however often the corpus
 repeats it. Before any of this, a Bloom filter of fixed size lets each task drop the shingles that
 no item has, so that the bulk of the corpus is never shuffled.
+
+Benchmarks often open every item with the same instruction. Windows are therefore not joined with
+their items one by one. Each stands for its set of items, and a document meets each such set once.
 """
 
 from dataclasses import dataclass
@@ -31,7 +34,8 @@ from ratebook.llm.batches import (
 )
 from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text, without_documents
 from ratebook.llm.expressions import indexes, let
-from ratebook.operators.joins import salted_join, skew_join
+from ratebook.llm.screen import MAX_SCREEN_BITS, Screen
+from ratebook.operators.joins import salted_join, skew_join, union_all
 from ratebook.storage.scratch import materialize
 
 # Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
@@ -39,25 +43,18 @@ _WORD_BYTES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
 
-# The Bloom filter has this many bits per benchmark word, up to 32 MB. A fuller one only lets more
-# shingles through to the exact join.
 SCREEN_BITS_PER_WORD = 1024
-MAX_SCREEN_BITS = 1 << 28
 
 # A shingle, the words around it, and its place among them. They decide which windows it is part of.
 _PASSAGE = ("shingle", "context", "offset")
 
 
 class _Search(NamedTuple):
-    """The words per row, the stretches with the window found in each, and the windows' items."""
+    """The words per row, the stretches with their window's `owners`, and each such set's items."""
 
     sizes: DataFrame
     stretches: DataFrame
-    windows: DataFrame
-
-    def with_items(self) -> DataFrame:
-        owners = self.windows.select("window", "item_id").distinct()
-        return skew_join(self.stretches, owners, ["window"])
+    members: DataFrame
 
 
 @dataclass(frozen=True)
@@ -83,13 +80,16 @@ class Decontaminator:
     def report(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_words`, `hit_words` (positions from 0) and `item_ids`, sorted.
 
-        A null or empty text has no words. Repeated rows are all returned.
+        A null or empty text has no words, and a long one is searched to its end. Repeated rows are
+        all returned, and an empty table gives an empty result.
         """
         search = self._search(docs)
-        matches = search.with_items()
-        stretch = F.struct("start", "length")
-        findings = matches.groupBy("document").agg(
-            F.collect_set(stretch).alias("stretches"), F.collect_set("item_id").alias("item_ids")
+        stretches = materialize(search.stretches.drop("containment"))
+        hits = stretches.select("document", F.struct("start", "length").alias("stretch"))
+        met = stretches.select("document", "owners").distinct()
+        items = skew_join(met, search.members, ["owners"]).drop("owners")
+        findings = union_all([hits, items]).groupBy("document").agg(
+            F.collect_set("stretch").alias("stretches"), F.collect_set("item_id").alias("item_ids")
         )
         positions = F.transform(
             "stretches", lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1)
@@ -104,9 +104,9 @@ class Decontaminator:
 
     def matches(self, docs: DataFrame) -> DataFrame:
         """Each stretch (`doc_id`, `start`, `length` in words), `item_id` and `containment`."""
+        search = self._search(docs)
         return (
-            self._search(docs)
-            .with_items()
+            skew_join(search.stretches, search.members, ["owners"])
             .groupBy("document.doc_id", "start", "length", "item_id")
             .agg(F.max("containment").alias("containment"))
         )
@@ -117,7 +117,12 @@ class Decontaminator:
         return without_documents(docs, materialize(leaks))
 
     def _search(self, docs: DataFrame) -> _Search:
-        windows = materialize(self._windows())
+        owned = materialize(self._windows().distinct())
+        # Two sums of hashes name a set of items by 128 bits, without ever gathering it.
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("a", "b"))
+        distinct = owned.groupBy("window", "window_size", "shingle_size")
+        windows = materialize(distinct.agg(F.struct(*halves).alias("owners")))
+        members = skew_join(owned, windows.select("window", "owners"), ["window"])
         scanned = materialize(self._scan(docs, windows))
         sightings = scanned.where(F.col("shingle").isNotNull()).drop("n_words")
         prefixes = materialize(self._prefixes(windows, sightings))
@@ -134,10 +139,10 @@ class Decontaminator:
         verified = materialize(self._verified(candidates))
         start = (F.col("context_start") + F.col("start")).alias("start")
         stretches = salted_join(sightings, verified, _PASSAGE).select(
-            "document", "window", start, "length", "containment"
+            "document", "owners", start, "length", "containment"
         )
         sizes = scanned.where(F.col("shingle").isNull()).select("document", "n_words")
-        return _Search(sizes, stretches, windows)
+        return _Search(sizes, stretches, members.select("owners", "item_id").distinct())
 
     def _windows(self) -> DataFrame:
         """Each `item_id` and `window`, with the `window_size` and `shingle_size` in words."""
@@ -167,13 +172,13 @@ class Decontaminator:
         sizes = sizes.collect()
         reaches = {size: longest - size for size, longest, _ in sizes}
         bits = min(SCREEN_BITS_PER_WORD * sum(words for *_, words in sizes), MAX_SCREEN_BITS)
-        screen = docs.sparkSession.sparkContext.broadcast(_build_screen(windows, bits))
+        screen = Screen.of(windows.select("window", "shingle_size"), "window", _hashes, bits)
         schema = (
             f"{DOCUMENT_KEY}, n_words bigint, offset int, shingle string, nearby int,"
             " context_start int, context string"
         )
         texts = docs.select(document_key(), whole_text())
-        return map_chunks(texts, lambda chunk: _sightings(chunk, screen.value, reaches), schema)
+        return map_chunks(texts, lambda chunk: _sightings(chunk, screen, reaches), schema)
 
     def _prefixes(self, windows: DataFrame, sightings: DataFrame) -> DataFrame:
         """Each window's rarest shingles in the corpus: one more than a stretch may lack."""
@@ -182,16 +187,14 @@ class Decontaminator:
         needed = F.greatest(F.ceil(F.size("shingles") * self.containment - 1e-9), F.lit(1))
         by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle")
         return (
-            windows.drop("item_id")
-            .distinct()
-            .withColumn("shingles", shingles)
+            windows.withColumn("shingles", shingles)
             .withColumns({"n_shingles": F.size("shingles"), "needed": needed})
             .withColumn("shingle", F.explode("shingles"))
             .join(sightings.groupBy("shingle").count(), "shingle", "left")
             .withColumn("rarer", F.row_number().over(by_rarity) - 1)
             .where(F.col("n_shingles") - F.col("rarer") >= F.col("needed"))
             .where(F.col("count").isNotNull())
-            .select("shingle", "window", "window_size", "shingle_size", "n_shingles", "needed")
+            .select("shingle", *windows.columns, "n_shingles", "needed")
         )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
@@ -208,7 +211,7 @@ class Decontaminator:
             stretches = stretches.where(F.concat_ws(" ", "words") == F.col("window"))
         return stretches.where(shared >= F.col("needed")).select(
             *_PASSAGE,
-            "window",
+            "owners",
             "start",
             F.size("words").alias("length"),
             (shared / F.col("n_shingles")).alias("containment"),
@@ -225,32 +228,18 @@ def _shingles(words: Column, size: Column) -> Column:
     return F.array_distinct(let(words, runs))
 
 
-def _screen_places(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit cell of the Bloom filter that each hash belongs to, and its two bits there."""
-    bits = (np.uint64(1) << (hashes >> 20 & 63)) | (np.uint64(1) << (hashes >> 26 & 63))
-    return ((hashes >> 32) * cells >> 32).view(np.int64), bits.view(np.int64)
-
-
-def _build_screen(windows: DataFrame, bits: int) -> np.ndarray:
-    cells = bits // 64
-
-    def places(chunk: pa.RecordBatch) -> tuple:
-        words, rows = split_words(chunk["window"])
-        hashes, sizes = hash_words(words), chunk["shingle_size"].to_numpy()
-        wanted = []
-        for size in np.unique(sizes).tolist():
-            starts, shingles = hash_ngrams(hashes, rows, size)
-            wanted.append(shingles[sizes[rows[starts]] == size])
-        return _screen_places(np.unique(np.concatenate(wanted)), cells)
-
-    placed = map_chunks(windows, places, "cell bigint, bits bigint", text="window")
-    filled = placed.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    screen = np.zeros(cells, np.int64)
-    screen[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return screen
+def _hashes(windows: pa.RecordBatch) -> np.ndarray:
+    """The hashes of the shingles of some windows."""
+    words, rows = split_words(windows["window"])
+    hashes, sizes = hash_words(words), windows["shingle_size"].to_numpy()
+    wanted = []
+    for size in np.unique(sizes).tolist():
+        starts, shingles = hash_ngrams(hashes, rows, size)
+        wanted.append(shingles[sizes[rows[starts]] == size])
+    return np.concatenate(wanted)
 
 
-def _sightings(chunk: pa.RecordBatch, screen: np.ndarray, reaches: dict[int, int]) -> list:
+def _sightings(chunk: pa.RecordBatch, screen: Screen, reaches: dict[int, int]) -> list:
     words, rows = split_words(chunk["text"], _WORD_BYTES)
     hashes = hash_words(words)
     n_words = np.bincount(rows, minlength=len(chunk))
@@ -264,8 +253,7 @@ def _sightings(chunk: pa.RecordBatch, screen: np.ndarray, reaches: dict[int, int
     parts = [(np.arange(len(chunk)), number, text, number, number, text)]
     for size, reach in reaches.items():
         starts, shingles = hash_ngrams(hashes, rows, size)
-        cell, bits = _screen_places(shingles, len(screen))
-        starts = starts[screen[cell] & bits == bits]
+        starts = starts[screen.passes(shingles)]
         row = rows[starts]
         low = np.maximum(starts - reach, bounds[row])
         high = np.minimum(starts + reach, bounds[row + 1] - size)
