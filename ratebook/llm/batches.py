@@ -114,18 +114,22 @@ def word_slices(texts: pa.Array, translation: bytes, overlap: int = 0) -> Iterat
     """
     data, offsets = joined_bytes(texts)
     separators = bytes(byte for byte in range(256) if translation[byte : byte + 1].isspace())
-    word_end = re.compile(rb"[%b]|\Z" % re.escape(separators))
-    start, words, rows = 0, pa.array([], pa.string()), np.empty(0, np.int64)
-    while True:
-        stop = word_end.search(data, start + SLICE_BYTES).start()
+    words, rows = pa.array([], pa.string()), np.empty(0, np.int64)
+    for start, stop in slice_bounds(data, re.compile(b"[%b]" % re.escape(separators))):
         fresh = _split(data[start:stop], np.clip(offsets, start, stop) - start, translation)
         carried = min(overlap, len(words))
         words = pa.concat_arrays([words[len(words) - carried :], fresh.values])
         rows = np.concatenate([rows[len(rows) - carried :], fresh.rows])
         yield WordSlice(words, rows, carried)
-        if stop == len(data):
-            return
-        start = stop
+
+
+def slice_bounds(data: bytes | memoryview, separator: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Where each slice starts and stops: at the first separator after `SLICE_BYTES`."""
+    start = 0
+    while found := separator.search(data, start + SLICE_BYTES):
+        yield start, found.start()
+        start = found.start()
+    yield start, len(data)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

@@ -37,7 +37,7 @@ BOUNDARY = b"\xff"
 MAX_ORDER = 6
 
 # A task holds this many grams at a time, however long a text is.
-GRAMS_AT_ONCE = 1 << 20
+GRAMS_AT_ONCE = 1 << 19
 
 # Per escape method: what a symbol's count is lowered by, and the weight of the escape as a constant
 # and per distinct symbol of the context.
@@ -139,7 +139,8 @@ def _grams(texts: pa.Array, order: int) -> Iterator[Items]:
         stop = min(start + GRAMS_AT_ONCE, windows)
         grams = np.ndarray(stop - start, ">i8", stream[start : stop + 7].lower(), strides=1)
         firsts, ends = (np.clip(at, start, stop) for at in (stretches[:-1], stretches[1:] - 7))
-        grams = grams[ranges(firsts - start, ends - firsts)] & (ALPHABET ** (order + 1) - 1)
+        grams = grams[ranges(firsts - start, ends - firsts)].astype(np.int64)
+        grams &= ALPHABET ** (order + 1) - 1
         yield Items(pa.array(grams), np.repeat(np.arange(len(texts)), ends - firsts))
 
 

@@ -23,7 +23,7 @@ from ratebook.llm.batches import (
     hash_words,
     map_batches,
     map_chunks,
-    split_words,
+    word_slices,
 )
 from ratebook.llm.corpus import doc_id, whole_text
 
@@ -62,20 +62,32 @@ class Features:
         A value is the square root of the feature's share of the text, so that short and long texts
         are alike in norm. Every text also has the intercept, with a value of one.
         """
-        keys = [np.arange(len(texts)) << self.hash_bits | _INTERCEPT]
-        for reading, ditto in zip(_READINGS, hash_words(pa.array(_DITTO_MARKS))):
-            words, rows = split_words(texts, reading)
-            hashes = hash_words(words)
-            hashes[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])] = ditto
-            for size in range(1, self.max_ngram + 1):
-                starts, ngrams = hash_ngrams(hashes, rows, size)
-                slots = np.maximum((ngrams >> (64 - self.hash_bits)).view(np.int64), _INTERCEPT + 1)
-                keys.append(rows[starts] << self.hash_bits | slots)
-        entries, counts = np.unique(np.concatenate(keys), return_counts=True)
+        entries = np.arange(len(texts)) << self.hash_bits | _INTERCEPT
+        counts = np.ones(len(texts), np.int64)
+        for keys in self._occurrences(texts):
+            found = np.unique(keys, return_counts=True)
+            entries, counts = map(np.concatenate, zip((entries, counts), found))
+            order = np.argsort(entries, kind="stable")
+            firsts = np.flatnonzero(np.diff(entries[order], prepend=-1))
+            entries, counts = entries[order[firsts]], np.add.reduceat(counts[order], firsts)
         rows, features = entries >> self.hash_bits, entries & ((1 << self.hash_bits) - 1)
         values = np.sqrt(counts / np.bincount(rows, counts)[rows])
         return rows, features, np.where(features == _INTERCEPT, 1.0, values)
 
+    def _occurrences(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Every n-gram as one integer of its row and feature, a slice of the texts at a time."""
+        for reading, ditto in zip(_READINGS, hash_words(pa.array(_DITTO_MARKS))):
+            # One word more than an n-gram needs tells whether its first word is a repetition.
+            for words, rows, carried in word_slices(texts, reading, overlap=self.max_ngram):
+                hashes, keys = hash_words(words), []
+                hashes[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])] = ditto
+                for size in range(1, self.max_ngram + 1):
+                    starts, ngrams = hash_ngrams(hashes, rows, size)
+                    slots = (ngrams >> (64 - self.hash_bits)).view(np.int64)
+                    found = rows[starts] << self.hash_bits | np.maximum(slots, _INTERCEPT + 1)
+                    keys.append(found[starts + size > carried])
+                yield np.concatenate(keys)
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -164,7 +176,9 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id` and `score`, the modelled chance that the text is good.
 
-        Only the text counts. A null or empty one gets the score of the intercept alone.
+        Only the text counts. A null or empty one gets the score of the intercept alone, and a long
+        one is read in overlapping slices. Repeated rows and null ids pass through, and an empty
+        table gives an empty result.
         """
         weights, features = docs.sparkSession.sparkContext.broadcast(self.weights), self.features
 

@@ -12,7 +12,8 @@ and every two blocks form a tile, so no task sees more than two blocks and no pa
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -22,7 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import as_bytes, cut_by_weight, map_batches, map_chunks, ranges
+from ratebook.llm.batches import (
+    as_bytes,
+    cut_by_weight,
+    map_batches,
+    map_chunks,
+    ranges,
+    slice_bounds,
+)
 from ratebook.llm.corpus import DOCUMENT_KEY, as_lookup, document_key, unused_name, whole_text
 from ratebook.operators.graph import connected_components
 from ratebook.operators.joins import salted_join, skew_join
@@ -35,6 +43,8 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 18
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_size: int = 384
@@ -44,7 +54,8 @@ def near_duplicate_groups(
     Rows are linked if their fingerprints differ in at most `max_distance` bits, and `component_id`
     is the smallest id that a row reaches through links, itself included. It is null only if none of
     those rows has an id. Texts without words have the fingerprint zero and so form one group.
-    Repeated rows are all returned. `block_size` affects only the speed and memory.
+    Repeated rows are all returned, a long text is read in overlapping slices, and an empty table
+    gives an empty result. `block_size` affects only the speed and memory.
     """
     groups = _grouped(docs, shingle_words, max_distance, block_size)
     return groups.select("document.doc_id", "fingerprint", "component_id")
@@ -79,15 +90,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Words are runs between ASCII white space, with A-Z lower-cased. Shingles are joined by spaces
     and count as often as they occur. A text with too few words is a single shingle.
     """
-    words = text.lower().split()
-    size = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(size))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        count += len(hashes)
+        for start in range(0, len(hashes), SHINGLES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > count), "little", signed=True)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
@@ -116,6 +126,17 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: in
     return map_batches(tiles, link, "source bigint, target bigint")
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of a text, slice by slice."""
+    words, n_words = [], 0
+    for start, stop in slice_bounds(text, _WHITE_SPACE):
+        fresh = text[start:stop].lower().split()
+        words, n_words = words[max(len(words) - size + 1, 0) :] + fresh, n_words + len(fresh)
+        yield map(b" ".join, zip(*(words[offset:] for offset in range(size))))
+    if 0 < n_words < size:
+        yield [b" ".join(words)]
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     """Each row's `document`, `fingerprint`, `component_id` and `group`, which is never null."""
     if not 0 <= max_distance <= FINGERPRINT_BYTES - 2:
@@ -129,9 +150,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
 
     texts = docs.select(document_key(), whole_text())
     signed = materialize(map_chunks(texts, sign, f"{DOCUMENT_KEY}, fingerprint bigint"))
-    distinct = materialize(
-        signed.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first"))
-    )
+    first, count = F.min("document.doc_id").alias("first"), F.count("*").alias("count")
+    counted = materialize(signed.groupBy("fingerprint").agg(first, count))
+    distinct = counted.drop("count")
     links = materialize(link_fingerprints(distinct, max_distance, block_size))
     components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
     linked = materialize(distinct.join(components, "fingerprint"))
@@ -142,7 +163,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
         F.coalesce("component", "fingerprint").alias("group"),
         F.coalesce("smallest", "first").alias("component_id"),
     )
-    return salted_join(signed, labels, ["fingerprint"])
+    return salted_join(signed, labels, ["fingerprint"], "left", key_counts=counted)
 
 
 def _tiles(fingerprints: DataFrame, shard_bytes: int, block_size: int) -> DataFrame:
