@@ -48,6 +48,7 @@ REFERENCES_PER_SHARD = 1 << 22
 MIN_SHARDS = 64
 
 _REFERENCES = "line_key binary, doc_id bigint"
+_COUNTS = "line_key binary, documents bigint, keeper bigint"
 _FILTERS = "shard int, slots binary"
 _SETTINGS = ("min_chars", "min_documents", "shards", "n_references")
 
@@ -65,7 +66,7 @@ class _Tables(NamedTuple):
         return cls(
             ShardedTable.empty(spark, "line_key", _REFERENCES),
             ShardedTable.empty(spark, "doc_id", _REFERENCES),
-            ShardedTable.empty(spark, "line_key", "line_key binary, documents bigint, keeper bigint"),
+            ShardedTable.empty(spark, "line_key", _COUNTS),
             ShardedTable.empty(spark, "shard", _FILTERS),
         )
 
@@ -128,7 +129,7 @@ class LineIndex:
         A document counts once per key, however often it is inserted and however many rows have its
         id. Rows without an id are not counted. To replace a text, delete the document first.
         """
-        return self._with_lines(_keyed_lines(docs, self.min_chars))
+        return self._with_lines(materialize(_keyed_lines(docs, self.min_chars)))
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Forget the documents named in the column `doc_id`. Unknown and null ids are ignored."""
@@ -310,7 +311,9 @@ def _addressed(keys: DataFrame, shards: int, *others: str | Column) -> DataFrame
     return keys.select(shard.alias("shard"), F.xxhash64("line_key").alias("hash"), *others)
 
 
-def _updated_filters(filters: ShardedTable, crossings: DataFrame, members: DataFrame) -> ShardedTable:
+def _updated_filters(
+    filters: ShardedTable, crossings: DataFrame, members: DataFrame
+) -> ShardedTable:
     """The filters after these keys have crossed. One that overflows is rebuilt from `members`."""
     updated = materialize(
         crossings.groupBy("shard")
@@ -321,7 +324,8 @@ def _updated_filters(filters: ShardedTable, crossings: DataFrame, members: DataF
     overflowing = updated.where(F.col("slots").isNull())
     if overflowing.isEmpty():
         return filters
-    return filters.plus(_built_filters(members.join(materialize(overflowing), "shard", "left_semi")))
+    crowded = members.join(materialize(overflowing), "shard", "left_semi")
+    return filters.plus(_built_filters(crowded))
 
 
 def _filter_row(keys: pa.Table, slots: bytes | None) -> pa.Table:

@@ -35,9 +35,11 @@ class ShardedTable:
     def save(self, path: str, folders: int) -> None:
         """Write all rows to a new path. Those that are in the right folder are not shuffled."""
         in_place = folders == self.folders
-        moving = (self.recent if in_place else self.rows).withColumn("folder", self._folder(folders))
-        rows = moving.hint("rebalance", "folder")
-        (rows.unionByName(self.stored) if in_place else rows).write.partitionBy("folder").parquet(path)
+        rows = (self.recent if in_place else self.rows).withColumn("folder", self._folder(folders))
+        rows = rows.hint("rebalance", "folder")
+        if in_place:
+            rows = rows.unionByName(self.stored)
+        rows.write.partitionBy("folder").parquet(path)
 
     @property
     def rows(self) -> DataFrame:
@@ -48,13 +50,14 @@ class ShardedTable:
         """At least the rows that have one of these keys. Other folders are not read."""
         if not self.folders:
             return self.rows
-        wanted = [-1, *(row[0] for row in keys.select(self._folder(self.folders)).distinct().collect())]
-        stored = self.stored.where(f"folder IN ({', '.join(map(str, wanted))})")
-        return replace(self, stored=stored).rows
+        wanted = keys.select(self._folder(self.folders)).distinct().collect()
+        listed = ", ".join(str(folder) for (folder,) in wanted) or "NULL"
+        return replace(self, stored=self.stored.where(f"folder IN ({listed})")).rows
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """Exactly the rows that have one of these keys."""
-        return salted_join(self.near(keys), keys.select(self.key).distinct(), [self.key], "left_semi")
+        wanted = keys.select(self.key).distinct()
+        return salted_join(self.near(keys), wanted, [self.key], "left_semi")
 
     def plus(self, rows: DataFrame) -> "ShardedTable":
         """The table with more rows."""
