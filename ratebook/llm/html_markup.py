@@ -222,7 +222,8 @@ def _frames(
     is_marked = [bool(place.article or place.main) for place in places]
     marked = [at for at in visible if is_marked[blocks[at].region]]
     running = [at for at in visible if is_running_text[at]]
-    bodies = [[at for at in body if not places[blocks[at].region].firm] for body in (marked, running)]
+    is_firm = [places[block.region].firm for block in blocks]
+    bodies = [[at for at in body if not is_firm[at]] for body in (marked, running)]
 
     frames = set()
     # A firm name is doubted only if it holds the page's article, and nothing else could be one.

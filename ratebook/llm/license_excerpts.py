@@ -95,7 +95,7 @@ class ExcerptMatcher:
                 yield int(starts[0]), int(starts[-1]) + SEED_WORDS
 
     def judge(self, passage: list[str]) -> list[Verdict]:
-        """The excerpts in a passage. The best take their words first, and the rest is judged anew."""
+        """The excerpts in a passage. The best take their words, and the rest is judged anew."""
         verdicts, unjudged = [], [(0, len(passage))]
         while unjudged:
             start, stop = unjudged.pop()
@@ -122,7 +122,8 @@ class ExcerptMatcher:
         verdicts = []
         for number in np.flatnonzero(wins):
             terms = self._terms[number]
-            for match in filter(None, (self._best_part(terms, words, c) for c in _chains(terms, words))):
+            matches = (self._best_part(terms, words, chain) for chain in _chains(terms, words))
+            for match in filter(None, matches):
                 covering = slice(match.start // BLOCK_WORDS, (match.stop - 1) // BLOCK_WORDS + 1)
                 verdicts.append(Verdict(terms.license, int(savings[covering, number].sum()), match))
         return sorted(verdicts, key=lambda verdict: -verdict.match.merit)
@@ -143,7 +144,8 @@ class ExcerptMatcher:
         if sum(size for *_, size in runs) < MIN_EXCERPT_WORDS:
             return None
         low, high = runs[0][0], runs[-1][0] + runs[-1][2]
-        return Match.of(terms.words[low:high], words, [(place - low, *rest) for place, *rest in runs])
+        runs = [(place - low, at, size) for place, at, size in runs]
+        return Match.of(terms.words[low:high], words, runs)
 
 
 def _seeds(words: list[str]) -> Iterator[tuple[str, ...]]:

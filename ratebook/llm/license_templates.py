@@ -118,7 +118,8 @@ def _names() -> Iterator[tuple[str, str]]:
     yield from ((license_id, name) for license_id, names in _NAMES.items() for name in names)
     yield from ((name, phrase.format(name)) for name in _BARE_NAMES for phrase in _PHRASES)
     for short, spelled in _COMMONS_TERMS.items():
-        names = f"CC {short}", f"Creative Commons {spelled}", f"creativecommons.org/licenses/{short}"
+        address = f"creativecommons.org/licenses/{short}"
+        names = f"CC {short}", f"Creative Commons {spelled}", address
         for version in _COMMONS_VERSIONS:
             yield from ((f"CC-{short}-{version}", f"{name} {version}") for name in names)
         # SPDX has no identifier without a version. "CC by" alone is also said of mail.

@@ -81,7 +81,7 @@ def spellings(text: str) -> list[str]:
 
 
 def encoded(words: Sequence[str]) -> bytes:
-    """What the compressor sees: eight bytes for each word, so that short words count like long ones."""
+    """What the compressor sees: eight bytes per word, so that short words count like long ones."""
     # Zstandard stores very short inputs as they are, and finds no match in an input's last bytes.
     return b"".join(map(xxhash.xxh3_64_digest, words)) + bytes(32)
 

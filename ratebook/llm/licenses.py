@@ -68,10 +68,10 @@ def scan_licenses(
     """For each row: `doc_id`, its distinct `licenses` in order of name, and its `findings`.
 
     `templates` are looked for as a whole, around the `cues`. Of `terms`, an excerpt is enough. A
-    finding has the `license`, its `start` and `end` in code points, the `bytes_saved` (0 for a tag),
-    the `similarity` of the words, and their `differences`. Case and punctuation are ignored. Where
-    templates compete for a passage, the one with the most equal words less differing ones gets it,
-    and the first listed on a tie.
+    finding has the `license`, its `start` and `end` in code points, the `bytes_saved` (none for a
+    tag), the `similarity` of the words, and their `differences`. Case and punctuation are ignored.
+    Where templates compete for a passage, the one with the most equal words less differing ones
+    gets it, and the first listed on a tie.
 
     A null or empty text has no findings, and a long one is read in overlapping slices. Rows are
     independent of each other, so repeated rows and null ids pass through, and an empty table gives
@@ -162,8 +162,8 @@ class LicenseMatcher:
         for tag_start, terms in read_tags(text):
             findings += self._worded(text, done, tag_start)
             for name, exception, start, done in terms:
-                parts = self._names.get(name.lower(), name), exception
-                findings.append(Finding(" WITH ".join(filter(None, parts)), start, done, 0, 1.0, []))
+                name = " WITH ".join(filter(None, (self._names.get(name.lower(), name), exception)))
+                findings.append(Finding(name, start, done, 0, 1.0, []))
         return [*findings, *self._worded(text, done, len(text))]
 
     def _worded(self, text: str, start: int, end: int) -> Iterator[Finding]:
@@ -195,7 +195,9 @@ class LicenseMatcher:
                 done = verdict.match.stop
         yield from self._notices(words, cues, done, len(words))
 
-    def _notices(self, words: list[str], cues: np.ndarray, done: int, end: int) -> Iterator[Verdict]:
+    def _notices(
+        self, words: list[str], cues: np.ndarray, done: int, end: int
+    ) -> Iterator[Verdict]:
         for cue in cues[slice(*np.searchsorted(cues, [done, end]))].tolist():
             if cue >= done:
                 low, high = max(cue - self._reach, done), min(cue + self._reach + 1, end)

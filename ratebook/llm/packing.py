@@ -5,9 +5,9 @@ This is best-fit decreasing for bins of variable size (Friesen and Langston, 198
 tightly, whatever that sequence's length. If none has room, the length with the least cost per token
 is opened. In the end, each sequence is downsized to the cheapest length that holds its contents.
 
-A document is cut only if it exceeds the greatest length. Its pieces are dealt by hash into shards of
-bounded size, which are packed independently. Texts are encoded once and their tokens shuffled once,
-in the fewest bytes that the vocabulary allows.
+A document is cut only if it exceeds the greatest length. Its pieces are dealt by hash into shards
+of bounded size, which are packed independently. Texts are encoded once and their tokens shuffled
+once, in the fewest bytes that the vocabulary allows.
 """
 
 import math

@@ -246,7 +246,7 @@ _CALLING_CODES = {
 }
 
 # One more digit of a telephone number. Once the number is long enough, it does not take in what
-# looks like the next thing in the text: a lone digit, two digits after a long group, a date or time.
+# looks like something else: a lone digit, two digits after a long group, a date or a time.
 _DIGIT = r"(?:\)?[ .-]?\(?\d)"
 _LATE_DIGIT = rf"(?:(?! \d(?!\d)|(?<=\d{{4}}) \d\d(?!\d)| \d\d[:/.]\d| \d{{4}}-\d\d-\d){_DIGIT})"
 _INTERNATIONAL = "|".join(

@@ -105,7 +105,7 @@ def _joined(pieces: Column, separator: str, skip: int = 0) -> Column:
 
 
 def _first_valid(window: Column, formats: Sequence[Format]) -> Column:
-    """The `value` that begins after the window's margin, its `format` and whether it `gives_way`."""
+    """The `value` that follows the window's margin, its `format` and whether it `gives_way`."""
 
     def attempt(number: int, spelling: Format) -> Column:
         def validated(value: Column) -> Column:

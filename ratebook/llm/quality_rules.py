@@ -85,7 +85,8 @@ class QualityRules:
         """For each row: `doc_id`, `stratum`, the measures, `base_failed`, `failed_rules`, `kept`.
 
         A null or empty text has no words and fails the base rules. A signal that equals its cutoff
-        passes. Repeated rows are all returned, but count once in the calibration.
+        passes. Repeated rows are all returned, but count once in the calibration. Texts of any
+        length are measured whole, and an empty table gives an empty result.
         """
         return self._verdicts(docs, labels).drop("document")
 

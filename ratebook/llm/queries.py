@@ -150,7 +150,7 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth embedding, the five others with which it has the greatest inner product."""
+    """For every fiftieth embedding, the five others with the greatest inner product."""
     vectors = quantise(read_table(spark, folder, "embeddings"))
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 

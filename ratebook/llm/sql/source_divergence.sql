@@ -16,7 +16,8 @@ WITH texts AS (
     SELECT DISTINCT lang, source FROM texts
 ), shares AS (
     SELECT lang, source, term, q, coalesce(uses, 0) AS count,
-        1 + 1000000000 * (count::HUGEINT + 2) // sum(count + 2) OVER (PARTITION BY lang, source) AS p
+        1 + 1000000000 * (count::HUGEINT + 2) // sum(count + 2) OVER (PARTITION BY lang, source)
+            AS p
     FROM sources JOIN vocabulary USING (lang)
     LEFT JOIN (SELECT lang, source, term, count(*) AS uses FROM occurrences GROUP BY ALL)
         USING (lang, source, term)

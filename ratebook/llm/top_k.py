@@ -226,7 +226,7 @@ def _each(count: int) -> Column:
 def _packed(block: pa.Table, dimensions: int, lists: int) -> pa.Table:
     """One row per list, with a `_Block` in the smallest integer type that holds its values."""
     block = block.sort_by("vec_id")
-    vectors, first = block["vector"].combine_chunks(), block.drop_columns("vector")[:1].to_pylist()[0]
+    (first,), vectors = block[:1].to_pylist(), block["vector"].combine_chunks()
     components = vectors.flatten().to_numpy()
     kind = np.min_scalar_type(-int(np.abs(components).max(initial=0)) - 1)
     values = np.zeros((len(block), dimensions), kind)
@@ -240,7 +240,8 @@ def _packed(block: pa.Table, dimensions: int, lists: int) -> pa.Table:
         return file.getvalue()
 
     place = {"is_query": first["is_query"], "block": first["block"]}
-    return pa.Table.from_pylist([{**place, "list": n, "packed": serialised(n)} for n in range(lists)])
+    rows = [{**place, "list": number, "packed": serialised(number)} for number in range(lists)]
+    return pa.Table.from_pylist(rows)
 
 
 def _serve(batches: Iterator[pa.RecordBatch], work: _Work, last_turn: int) -> Iterator[list]:

@@ -30,7 +30,7 @@ FINNISH = (
     "työpajoiksi seuraavien vuosien aikana."
 )
 CHINESE = "市议会昨晚通过了讨论近两年的滨河发展新规划。" + "当地居民将拥有一座公园、自行车道和一个小码头，旧仓库将改建为工作室。" * 2
-THAI = "สภาเมืองอนุมัติแผนพัฒนาริมแม่น้ำฉบับใหม่เมื่อคืนนี้ ชาวบ้านจะได้สวนสาธารณะและทางจักรยาน " * 3
+THAI = "สภาเมืองอนุมัติแผนพัฒนาริมแม่น้ำฉบับใหม่เมื่อคืนนี้ ชาวบ้านจะได้สวนสาธารณะและทางจักรยาน" * 3
 
 CASES = {
     "short blocks take the label of their neighbours": (
@@ -127,7 +127,7 @@ CASES = {
     ),
     "sections and headings may be named like furniture": (
         f"<article><p>{FIRST}<h2 id=social-policy>Social policy</h2><h2 id=cookies>Cookies</h2>"
-        f"<p class=social-history>Brief.<section id=related-work><h2>Work</h2><p>{SECOND}</article>",
+        f"<p class=social-life>Brief.<section id=related-work><h2>Work</h2><p>{SECOND}</article>",
         [FIRST, "Social policy", "Cookies", "Brief.", "Work", SECOND],
     ),
     "a hint leaves prose to its neighbours": (
@@ -182,7 +182,7 @@ def test_only_article_stays_whatever_its_frame_is_called(name):
     assert BlockRules().main_blocks(page) == [NEWS]
 
 
-@pytest.mark.parametrize("text", [RUSSIAN, RUSSIAN.replace(".", ""), FINNISH, CHINESE, THAI.strip()])
+@pytest.mark.parametrize("text", [RUSSIAN, RUSSIAN.replace(".", ""), FINNISH, CHINESE, THAI])
 def test_language_without_a_list_of_stop_words(text):
     page = f"{LINKS}<div>{text}</div><div>***</div><div>{text}</div>{LINKS}<div>{KEYWORDS}</div>"
     assert BlockRules().main_blocks(page) == [text, "***", text]

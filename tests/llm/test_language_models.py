@@ -132,6 +132,16 @@ def test_untrained_word_model_knows_nothing(spark):
     assert_scores(scored, [(1, 3, 0, 0.0)], "n_tokens", "n_known")
 
 
+@pytest.mark.parametrize("rows", [TRAINING + ODD_ROWS, []])
+def test_report_has_both_scores_for_every_odd_row(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    learnt = [text for i, text in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    textbook = TextbookPpm(learnt, 4, "D")
+    expected = [(i, len(words_of(text)) + 1, textbook.score(text)) for i, text in rows]
+    report = language_model_scores(spark, tmp_path).withColumnRenamed("score", "log10_probability")
+    assert_scores(report, expected, "n_tokens")
+
+
 def test_sample_scores_match_sql_and_held_out_documents_are_not_learnt(spark, sample_source):
     table = pq.read_table(sample_source / "documents.parquet")
     learnt = [zlib.crc32(str(doc_id).encode()) % 7 != 2 for doc_id in table["doc_id"].to_pylist()]

@@ -1,12 +1,15 @@
 import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
-from ratebook.llm.quality_classifier import Features, Ftrl, QualityClassifier
+from ratebook.llm.quality_classifier import Ftrl, QualityClassifier
 from ratebook.llm.queries import quality_scores
 from tests.llm.texts import ODD_ROWS, documents, prose
 
@@ -22,6 +25,17 @@ def ordered_or_not(doc_id: int) -> str:
     return " ".join(word for pair in pairs for word in (pair if doc_id % 2 else pair[::-1]))
 
 
+def plain_features(text: str | None) -> dict[int, float]:
+    slots, word = Counter(), "0-9A-Za-z\x80-\U0010ffff"
+    for pattern, ditto in ((f"[{word}]+", "same word"), (f"[^{word} \t-\r]+", "same punctuation")):
+        words = pairwise([None, *re.findall(pattern, text or "")])
+        hashes = [xxhash.xxh3_64_intdigest(ditto if last == own else own) for last, own in words]
+        pairs = [(one * 0x9E3779B97F4A7C15 + other) % 2**64 for one, other in pairwise(hashes)]
+        slots.update(max(value >> 46, 1) for value in hashes + pairs)
+    total = slots.total() + 1
+    return {0: 1.0} | {slot: math.sqrt(count / total) for slot, count in slots.items()}
+
+
 def test_updates_follow_the_published_algorithm():
     ftrl, rng = Ftrl(alpha=0.5, beta=1.0, l1=0.3, l2=0.2), random.Random(1)
     state, z, n = np.zeros((6, 2)), [0.0] * 6, [0.0] * 6
@@ -75,8 +89,8 @@ def test_scores_of_odd_rows_are_dot_products_of_their_texts_alone(spark):
     model = QualityClassifier.train(docs, label_table(spark, marks), epochs=1)
 
     def alone(text):
-        _, features, values = Features().of(pa.array([text or ""]))
-        return 1 / (1 + math.exp(-model.weights[features] @ values))
+        margin = sum(model.weights[slot] * value for slot, value in plain_features(text).items())
+        return 1 / (1 + math.exp(-margin))
 
     scores = model.score(docs).collect()
     assert scores == [(doc_id, pytest.approx(alone(text))) for doc_id, text in ODD_ROWS]

@@ -112,6 +112,48 @@ def test_each_stratum_gets_its_own_cutoff(spark):
     assert rejected == {doc_id: ["symbols"] for doc_id in range(80, 100)}
 
 
+def test_cutoffs_and_verdicts_equal_testing_every_candidate(spark):
+    rng, limits = random.Random(3), (0.1, 10.0, 1 / 3, 0.3, 0.3)
+    quality = {n: int(n % 5 > 0) for n in range(330)}
+    langs = {n: "few" if n % 11 == 0 else "ab"[n % 2] for n in range(400)}
+
+    def noisy(n):
+        share = rng.expovariate(12 if quality.get(n, n % 5) else 4)
+        words = prose(n, 45 + n % 40).split()
+        return " ".join(word + "#" * (rng.random() < share) for word in words)
+
+    def rejected(n, step):
+        words, chars, symbols, lines, duplicates, repeats, _ = measures[n]
+        signals = symbols / words, chars / words, words / chars, duplicates / lines, repeats / words
+        return any(signal > limit * 2 ** (step / 8) for signal, limit in zip(signals, limits))
+
+    def chosen_step(lang):
+        labelled = [n for n in quality if langs[n] == lang and not measures[n][-1]]
+        good, misjudged = [n for n in labelled if quality[n]], {}
+        for step in range(64, -17, -1):
+            lost, trials = sum(rejected(n, step) for n in good), len(good)
+            tail = sum(math.comb(trials, k) * 0.2**k * 0.8 ** (trials - k) for k in range(lost + 1))
+            if tail > 0.005 / 3:
+                break
+            misjudged[step] = sum(rejected(n, step) == quality[n] for n in labelled)
+        best = sorted(step for step in misjudged if misjudged[step] == min(misjudged.values()))
+        return best[(len(best) - 1) // 2] if best else None
+
+    rows = [(n, noisy(n), lang) for n, lang in langs.items()]
+    measures = {n: plain_measures(text) for n, text, _ in rows}
+    steps = {lang: step for lang in ("a", "b", "few") if (step := chosen_step(lang)) is not None}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    rules, labels = QualityRules("lang", 0.2, 0.005), label_table(spark, quality.items())
+    cutoffs = rules.calibrate(rules.measure(docs), labels).select("stratum", "cutoffs.symbols")
+    assert steps.keys() == {"a", "b"}
+    expected = {lang: 0.1 * 2 ** (step / 8) for lang, step in steps.items()}
+    assert dict(cutoffs.collect()) == pytest.approx(expected)
+    assert dict(rules.judge(docs, labels).select("doc_id", "kept").collect()) == {
+        n: not (measures[n][-1] or lang in steps and rejected(n, steps[lang]))
+        for n, lang in langs.items()
+    }
+
+
 def test_without_labels_only_the_base_rules_filter_odd_rows(spark):
     docs = in_english(spark, ODD_ROWS + [(908, "short under a shared id")])
     kept = QualityRules().filter(docs, label_table(spark, []))

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm import line_dedup
+from ratebook.llm import decontamination, line_dedup
 from ratebook.llm.decontamination import Decontaminator
-from ratebook.llm.frequencies import most_common
+from ratebook.llm.frequencies import most_common, sum_common_items
 from ratebook.llm.line_dedup import LineIndex
 from ratebook.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from ratebook.llm.unigram import _tokens
 from tests.compare import bag
 from tests.llm.texts import frame, prose
 from tests.plan_text import plan_of
@@ -54,6 +55,40 @@ def test_filters_keep_unrepeated_lines_away_from_the_exact_table(spark, docs):
     assert 1 <= index._probe(index.counts).count() < 10
 
 
+def test_only_lines_that_pass_the_filters_reach_the_exact_join(docs, monkeypatch):
+    joined, join = [], line_dedup.salted_join
+
+    def recording(rows, *others, **options):
+        joined.append(rows)
+        return join(rows, *others, **options)
+
+    monkeypatch.setattr(line_dedup, "salted_join", recording)
+    assert line_dedup.deduplicate_lines(docs).where("text = ''").count() == ROWS / 3 - 1
+    (lines,) = joined
+    assert ROWS / 3 <= lines.count() < ROWS / 3 + 10
+
+
+def test_instruction_that_all_items_share_is_joined_once_per_document(spark, monkeypatch):
+    instruction, joined, join = prose(3, 23), {}, decontamination.skew_join
+
+    def recording(rows, lookup, keys):
+        joined[keys[0]] = join(rows, lookup, keys)
+        return joined[keys[0]]
+
+    monkeypatch.setattr(decontamination, "skew_join", recording)
+    items = frame(spark, ((n, f"{instruction} q{n}") for n in range(2000)), id_name="item_id")
+    docs = frame(spark, ((n, f"{instruction} d{n} " * 5) for n in range(100)))
+    report = Decontaminator(items, containment=1.0, verbatim=True).report(docs)
+    assert bag(report.selectExpr("size(hit_words)", "size(item_ids)")) == {(5 * 23, 2000): 100}
+    assert joined["owners"].count() == 100 * 2000
+
+
+def test_rare_word_leaves_its_task_once_per_document(spark):
+    nothing = most_common(spark.sql("SELECT '' AS item, 1 AS count, 0.0D AS value"), 0)
+    sums = sum_common_items(frame(spark, [(1, "rare " * 1000)]), _tokens, "string", nothing)
+    assert bag(sums.rare(), "item", "occurrences") == {("rare", 1000): 1, ("", 1): 1}
+
+
 def test_only_benchmark_shingles_leave_the_scan(spark, docs):
     search = Decontaminator(frame(spark, [(1, prose(2, 40))], id_name="item_id"))
     assert search._scan(docs, search._windows()).count() == ROWS

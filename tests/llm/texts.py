@@ -69,8 +69,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
-    """A connection with the documents and the benchmark of a corpus folder as views."""
+    """A connection with the tables of a corpus folder as views."""
     connection = duckdb.connect(config={"temp_directory": ""})
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "embeddings"):
         connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
     return connection
