@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import count
 from typing import NamedTuple
 
-from ratebook.llm.html_markup import Block, Region, Role, roles_of
+from ratebook.llm.html_markup import HEADINGS, Block, Region, Role, roles_of
 from ratebook.llm.html_tokens import tokens
 
 # The container of the blocks that stand directly in the page.
@@ -25,6 +25,13 @@ _UNSEEN = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings after which their element holds only what readers wrote. "Comments" alone may be a topic.
+_DISCUSSION = re.compile(
+    r"(?:\d+|no|one|readers?'?|user) (?:comments?|repl(?:y|ies)|responses?)"
+    r"|\d+ (?:comentarios?|commentaires?|kommentare?)|comments \(\d+\)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 # Elements that the next one of their kind closes, if they are the innermost open block.
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 
@@ -64,6 +71,7 @@ class _BlockReader:
         self._open_count = Counter()
         self._numbers = count(PAGE + 1)
         self._pieces: list[tuple[str, _Element]] = []
+        self._after_sentence = False
 
     def open(self, tag: str, attributes: dict[str, str]) -> None:
         if self._is_block(tag):
@@ -87,6 +95,11 @@ class _BlockReader:
         while closed != tag and self._open_count[tag]:
             closed = self._open.pop().tag
             self._open_count[closed] -= 1
+        if closed == tag and tag in HEADINGS:
+            # Without a sentence since the heading before, it could be a count beside the title.
+            if self._after_sentence:
+                self._set_discussion_apart()
+            self._after_sentence = False
 
     def add_text(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -106,13 +119,23 @@ class _BlockReader:
             first = next(element for data, element in pieces if data.strip())
             link_density = linked and linked / _letters(text)
             self.blocks.append(Block(text, link_density, *first[-3:], first.region))
+            self._after_sentence |= text.endswith((".", "!", "?"))
+
+    def _set_discussion_apart(self) -> None:
+        """If the last block opens a discussion, make a region of it and the rest of its element."""
+        outer, heading = self._open[-1], self.blocks[-1]
+        if not heading.link_density and _DISCUSSION.fullmatch(heading.text):
+            self.blocks[-1] = heading._replace(region=len(self.regions))
+            self._open[-1] = outer._replace(region=len(self.regions))
+            self.regions.append(Region(Role.FIRM_NAME, outer.region))
 
     def _inside(self, outer: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         roles, region = list(roles_of(tag, attributes)), outer.region
         if tag in _INLINE:
-            # In a listing, a class such as "comment" only picks a colour.
-            in_listing = self._open_count["pre"] or self._open_count["code"]
-            roles = [role for role in roles if role is Role.FIRM_NAME and not in_listing]
+            # In a listing, a name such as "comment" picks a colour. In a heading it is an anchor.
+            is_quoted = self._open_count["pre"] or self._open_count["code"]
+            is_insert = Role.FIRM_NAME in roles and not is_quoted and outer.block not in HEADINGS
+            roles = [Role.FIRM_NAME] if is_insert else []
         for role in roles:
             self.regions.append(Region(role, region))
             region = len(self.regions) - 1

@@ -28,26 +28,33 @@ _FURNITURE_ROLES = frozenset(
     search""".split()
 )
 
-# Words in classes and ids: for the content, for the parts of a layout, for things put into a page,
-# and those that add nothing to a name.
+# Words in classes and ids: for the content, for the frame of a page, for the parts of a layout, and
+# for things put into a page. Of those, the unmistakable ones are seldom used in another sense.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_FRAME_WORDS = frozenset("content layout main page site".split())
 _LAYOUT_WORDS = frozenset(
     """banner breadcrumb breadcrumbs footer masthead menu modal nav navbar navigation pagination
     popup sidebar toolbar widget widgets""".split()
 )
-_INSERT_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts comentarios comment commentaires
-    commentlist comments consent cookie cookies disqus gdpr kommentare newsletter notice outbrain
-    promo related replies reply respond share sharing signup social sponsor sponsored subscribe
+_UNMISTAKABLE_WORDS = frozenset(
+    """ad ads adsense advert advertisement adverts comentarios comment commentaires commentlist
+    comments disqus kommentare newsletter outbrain promo signup sponsored subscribe
     taboola""".split()
 )
-_FILLER_WORDS = _ARTICLE_WORDS | frozenset(
-    """area articles author bar block body bottom box button buttons col column container content
-    form global group holder icons info inner item items layout left link links list main media
-    message meta module outer page panel posts primary reader region right row secondary section
-    site slot stories text thread top unit user wrap wrapper zone""".split()
+_INSERT_WORDS = _UNMISTAKABLE_WORDS | frozenset(
+    """advertising consent cookie cookies feedback gdpr notice related replies reply respond share
+    sharing social sponsor""".split()
 )
 
+# Words that add nothing to a name.
+_FILLER_WORDS = frozenset(
+    """area articles author bar block body bottom box button buttons col column container form
+    global group header holder icons info inner item items left link links list media message meta
+    module outer panel posts primary reader region right row secondary section slot stories text
+    thread top unit user wrap wrapper zone""".split()
+)
+_LISTED_WORDS = _ARTICLE_WORDS | _FRAME_WORDS | _LAYOUT_WORDS | _INSERT_WORDS | _FILLER_WORDS
+
 # A class such as "has-sidebar" or "comments-open" describes what lies around the content.
 _STATE_CLASS = re.compile(
     r"(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled)"
@@ -151,11 +158,15 @@ def weigh_markup(
     if any(place.main and kept for place, kept in zip(places, is_open)):
         # By its definition, the main element has all that is particular to the page.
         is_open = [bool(place.main) and kept for place, kept in zip(places, is_open)]
-    leading = _leading_articles([pair for *pair, kept in zip(blocks, places, is_open) if kept])
+    placed = [(block, place) for block, place, kept in zip(blocks, places, is_open) if kept]
+    leading = _leading_articles(placed)
+    # Any other article whose heading is a link is a teaser of another page.
+    linked = (place for block, place in placed if block.tag in HEADINGS and block.link_density == 1)
+    teasers = {place.article for place in linked} - {0}
 
     def setting(block: Block, place: _Place, kept: bool) -> Setting:
         leads = place.article in leading
-        beside = bool(leading) and not leads
+        beside = not leads and (bool(leading) or place.article in teasers)
         article = place.article or (0 if beside else place.named_article or place.main)
         if not kept or (place.header and not article):
             return Setting(SET_APART, 0, False)
@@ -167,23 +178,26 @@ def weigh_markup(
     return list(map(setting, blocks, places, is_open))
 
 
-def _named_roles(tag: str, classes: str, element_id: str) -> tuple[Role, ...]:
+def _named_roles(tag: str, classes: str, element_id: str) -> Iterator[Role]:
     names = [_words(name) for name in classes.split() if not _STATE_CLASS.fullmatch(name)]
     # The id of a heading or a section is mostly made from its title, and may be any words.
-    id_words = _words(element_id)
-    if id_words and tag not in HEADINGS and (tag != "section" or _is_plain(id_words)):
+    id_words, title = _words(element_id), frozenset()
+    if tag == "section" and _is_plain(id_words) and not id_words & _UNMISTAKABLE_WORDS:
+        title = id_words
+    elif tag not in HEADINGS and (tag != "section" or _is_plain(id_words)):
         names.append(id_words)
-    words = frozenset().union(*names)
-    plain = frozenset().union(*filter(_is_plain, names))
-    if plain & _INSERT_WORDS or (len(words) == 1 and words <= _LAYOUT_WORDS):
-        roles = [Role.FIRM_NAME]
-    elif plain & _LAYOUT_WORDS:
-        roles = [Role.LOOSE_NAME]
-    elif words & _INSERT_WORDS or words & _LAYOUT_WORDS:
-        roles = [Role.HINT]
-    else:
-        roles = [Role.NAMED_ARTICLE] if words & _ARTICLE_WORDS else []
-    return (*roles, Role.HEADER) if "header" in plain and tag not in HEADINGS else tuple(roles)
+    words, plain = title.union(*names), frozenset().union(*filter(_is_plain, names))
+    is_bare = len(words) == 1 and plain & _LAYOUT_WORDS
+    if is_bare or (plain & _INSERT_WORDS and not words & _FRAME_WORDS):
+        yield Role.FIRM_NAME
+    elif plain & _LAYOUT_WORDS or plain & _INSERT_WORDS or words & _UNMISTAKABLE_WORDS:
+        yield Role.LOOSE_NAME
+    elif words & _LAYOUT_WORDS or words & _INSERT_WORDS:
+        yield Role.HINT
+    elif words & _ARTICLE_WORDS:
+        yield Role.NAMED_ARTICLE
+    if "header" in plain and tag not in HEADINGS:
+        yield Role.HEADER
 
 
 def _words(name: str) -> frozenset[str]:
@@ -192,8 +206,7 @@ def _words(name: str) -> frozenset[str]:
 
 def _is_plain(name: frozenset[str]) -> bool:
     """Whether a name has only listed words, apart from prefixes such as "js" or "wp"."""
-    unlisted = name - _INSERT_WORDS - _LAYOUT_WORDS - _FILLER_WORDS - {"header"}
-    return all(len(word) <= 2 for word in unlisted)
+    return all(len(word) <= 2 for word in name - _LISTED_WORDS)
 
 
 def _places(regions: Sequence[Region], frames: frozenset[int] = frozenset()) -> list[_Place]:
@@ -225,15 +238,18 @@ def _frames(
     is_firm = [places[block.region].firm for block in blocks]
     bodies = [[at for at in body if not is_firm[at]] for body in (marked, running)]
 
-    frames = set()
-    # A firm name is doubted only if it holds the page's article, and nothing else could be one.
-    for body in bodies if any(bodies) else [marked]:
+    def holding_most_of(body: Sequence[int]) -> set[int]:
         held = [0.0] * len(regions)
         for at in body:
             held[blocks[at].region] += _unlinked_length(blocks[at])
         for number in range(len(regions) - 1, 0, -1):
             held[regions[number].outer] += held[number]
-        frames.update(number for number, size in enumerate(held) if size > FRAME_SHARE * held[0])
+        return {number for number, size in enumerate(held) if size > FRAME_SHARE * held[0]}
+
+    # A firm name is doubted only if it holds the title too, or the one text that may be an article.
+    titles = [at for at in visible if blocks[at].tag == "h1"]
+    frames = holding_most_of(running) & holding_most_of(titles)
+    frames.update(*map(holding_most_of, bodies if any(bodies) else [marked]))
     # Some web frameworks wrap the page in a form, but none wraps just the text of an article.
     return frozenset(n for n in frames if not (regions[n].role is Role.FORM and places[n].article))
 

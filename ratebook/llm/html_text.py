@@ -174,11 +174,14 @@ def _inherit(judged: Sequence[Judged], turn: Label) -> None:
     befores = _follow_content(judged, articles)
     afters = _follow_content(reversed(judged), articles)[::-1]
     for each, before, after in zip(judged, befores, afters):
-        if each.block.tag in HEADINGS and after and each.label is not Label.BOILERPLATE:
+        is_heading = each.block.tag in HEADINGS
+        if is_heading and after and each.label is not Label.BOILERPLATE:
             each.label = Label.CONTENT
         elif each.label is turn:
-            stays = before if before == after else has_kin(each)
+            stays = after if is_heading or before == after else has_kin(each)
             stays |= turn is Label.PROMISING and each.setting.article in articles
+            # Only a byline or a row of links can lie between an article's title and its text.
+            stays |= each.block.tag == "h1" and has_kin(each)
             each.label = Label.CONTENT if stays else Label.BOILERPLATE
 
 

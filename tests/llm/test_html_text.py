@@ -155,6 +155,25 @@ CASES = {
         f"<div><p>{FIRST}<p>© 2020 The makers of this page. All of it.</div>",
         [FIRST],
     ),
+    "a section may be about furniture": (
+        f"<article><p>{FIRST}<section id=navigation><h2><span id=Social>Ships</span></h2>"
+        f"<p>{SECOND}</section><section id=comments><p>{THIRD}</section></article>",
+        [FIRST, "Ships", SECOND],
+    ),
+    "an unmistakable word counts among unknown ones": (
+        f"<article><p>{FIRST}<div class=acme-ad-leaderboard>{MEDIUM}</div><p>{SECOND}"
+        f"<div class=coral-comment-stream><p>{THIRD}.</div></article>",
+        [FIRST, SECOND],
+    ),
+    "a count of comments opens them only after the text": (
+        f"<div><h1>T</h1><h4>2 comments</h4>{LINKS}<p>{FIRST}<h2>Comments</h2><p>{NEWS}"
+        f"<h3>2 Comments</h3><p>{THIRD}</div>",
+        ["T", FIRST, "Comments", NEWS],
+    ),
+    "teasers in article elements go": (
+        f"<div><h1>T</h1><p>{FIRST}</div><article><h3><a href=/x>Next</a></h3><p>{NEWS}</article>",
+        ["T", FIRST],
+    ),
     "a notice alone is no content": (f"{LINKS}<div id=cookie-consent>{FIRST}</div>", []),
     "nothing but menus": (f"<nav>{LINKS}</nav><footer>Legal</footer>", []),
 }
@@ -168,7 +187,8 @@ def test_main_blocks(case):
 
 @pytest.mark.parametrize("body", ["<article>{}</article>", "<div>{}</div>"])
 @pytest.mark.parametrize(
-    "name", ["content-sidebar-wrap", "site right-sidebar", "page social-theme", "site top-header"]
+    "name",
+    ["content-sidebar-wrap", "site right-sidebar", "social-theme", "top-header", "ads-wrapper"],
 )
 def test_frame_that_is_named_like_furniture_keeps_its_text(name, body):
     text = body.format(f"<h1>Title</h1><p>{FIRST}</p><p>End.</p>")
