@@ -24,6 +24,8 @@ _NAMES = {
     "AGPL-3.0": ["Affero General Public License, version 3", "AGPL v3", "Affero GPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache Software License, Version 2.0"],
     "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["3-Clause BSD License", "New BSD License", "Modified BSD License"],
     "BSL-1.0": ["Boost Software License"],
     "CC0-1.0": ["CC0", "CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"],
     "EPL-1.0": ["Eclipse Public License 1.0"],
@@ -39,6 +41,7 @@ _NAMES = {
     ],
     "LGPL-2.1": ["Lesser General Public License, version 2.1", "LGPL v2.1", "Lesser GPL v2.1"],
     "LGPL-3.0": ["Lesser General Public License, version 3", "LGPL v3", "Lesser GPL v3"],
+    "LicenseRef-BSD": ["BSD License"],
     "MPL-1.1": ["Mozilla Public License, Version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "MPL 2.0"],
     "Unlicense": ["The Unlicense", "License: Unlicense"],
@@ -97,6 +100,10 @@ language governing permissions and limitations under the License."""
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
 GNU {name} Public License as published by the Free Software Foundation, either version {version} of
 the License, or (at your option) any later version."""
+_GNU_PHRASES = (
+    "version {version} of the GNU {name} Public License",
+    "GNU {name} Public License as published by the Free Software Foundation, version {version}",
+)
 _GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
     "GPL-2.0": ("General", "2"),
@@ -117,6 +124,8 @@ _APPENDIX = r"END OF TERMS AND CONDITIONS|ADDENDUM: How to use|(?i:\nExhibit A -
 def _names() -> Iterator[tuple[str, str]]:
     yield from ((license_id, name) for license_id, names in _NAMES.items() for name in names)
     yield from ((name, phrase.format(name)) for name in _BARE_NAMES for phrase in _PHRASES)
+    for license_id, (name, version) in _GNU_LICENSES.items():
+        yield from ((license_id, form.format(name=name, version=version)) for form in _GNU_PHRASES)
     for short, spelled in _COMMONS_TERMS.items():
         address = f"creativecommons.org/licenses/{short}"
         names = f"CC {short}", f"Creative Commons {spelled}", address

@@ -266,7 +266,7 @@ _EMAIL = (
 )
 
 # A group of four that reads as a year is no network's prefix.
-_GROUPED_CARD = r"(?!1[89]|2[01])[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})"
+_GROUPED_CARD = r"(?!1[89]|2[01])[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 
 
 def _number(pattern: str) -> str:
