@@ -143,7 +143,8 @@ def _dealt(
     def deal(side: DataFrame, chosen: str, repeated: str) -> DataFrame:
         # Content tells different rows apart and the partition tells copies apart. Unlike a random
         # number, both are the same when a lost task runs again.
-        variety = F.hash(*side.columns).cast("bigint") + F.spark_partition_id()
+        hashable = [name for name, kind in side.dtypes if "map<" not in kind]
+        variety = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
         choices, repeats = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (chosen, repeated))
         piece = F.col("_line") * F.coalesce("_columns", F.lit(1)) + F.col("_column")
         first = F.coalesce("_first", F.shiftrightunsigned("_hash", 1))

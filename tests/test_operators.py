@@ -85,6 +85,15 @@ def test_join_for_hot_keys_equals_a_plain_join(lopsided, configure, monkeypatch,
     assert bag(join(lopsided, lookup, ["key"], how)) == bag(lopsided.join(lookup, "key", how))
 
 
+def test_hot_keys_on_both_sides_meet_once_and_may_carry_maps(lopsided, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    rows = lopsided.where("id < 200").selectExpr("key", "id", "map(1, id) AS own")
+    lookup = rows.toDF("key", "partner", "other")
+    found = joins.salted_join(rows, lookup, ["key"])
+    assert bag(found, "id", "partner") == bag(rows.join(lookup, "key"), "id", "partner")
+
+
 def test_running_total_equals_a_window(lopsided):
     found = ordered.with_total_before(lopsided, ["key"], ["time", "id"], F.col("rare"), "total")
     total = F.coalesce(F.sum("rare").over(earlier_rows()), F.lit(0))
