@@ -40,6 +40,7 @@ class WordSlice(NamedTuple):
     words: pa.Array
     rows: np.ndarray
     carried: int
+    is_last: bool
 
 
 def map_batches(
@@ -120,7 +121,7 @@ def word_slices(texts: pa.Array, translation: bytes, overlap: int = 0) -> Iterat
         carried = min(overlap, len(words))
         words = pa.concat_arrays([words[len(words) - carried :], fresh.values])
         rows = np.concatenate([rows[len(rows) - carried :], fresh.rows])
-        yield WordSlice(words, rows, carried)
+        yield WordSlice(words, rows, carried, stop == len(data))
 
 
 def slice_bounds(data: bytes | memoryview, separator: re.Pattern) -> Iterator[tuple[int, int]]:

@@ -14,6 +14,7 @@ Benchmarks often open every item with the same instruction. Windows are therefor
 their items one by one. Each stands for its set of items, and a document meets each such set once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,12 +26,15 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.batches import (
     as_lists,
+    chunks,
     hash_ngrams,
     hash_words,
+    map_batches,
     map_chunks,
     offsets_of,
     ranges,
     split_words,
+    word_slices,
 )
 from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text, without_documents
 from ratebook.llm.expressions import indexes, let
@@ -80,8 +84,8 @@ class Decontaminator:
     def report(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_words`, `hit_words` (positions from 0) and `item_ids`, sorted.
 
-        A null or empty text has no words, and a long one is searched to its end. Repeated rows are
-        all returned, and an empty table gives an empty result.
+        A null or empty text has no words, and a long one is read in overlapping slices. Repeated
+        rows are all returned, and an empty table gives an empty result.
         """
         search = self._search(docs)
         stretches = materialize(search.stretches.drop("containment"))
@@ -177,8 +181,12 @@ class Decontaminator:
             f"{DOCUMENT_KEY}, n_words bigint, offset int, shingle string, nearby int,"
             " context_start int, context string"
         )
-        texts = docs.select(document_key(), whole_text())
-        return map_chunks(texts, lambda chunk: _sightings(chunk, screen, reaches), schema)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for chunk in chunks(batches):
+                yield from _sightings(chunk, screen, reaches)
+
+        return map_batches(docs.select(document_key(), whole_text()), scan, schema)
 
     def _prefixes(self, windows: DataFrame, sightings: DataFrame) -> DataFrame:
         """Each window's rarest shingles in the corpus: one more than a stretch may lack."""
@@ -239,26 +247,33 @@ def _hashes(windows: pa.RecordBatch) -> np.ndarray:
     return np.concatenate(wanted)
 
 
-def _sightings(chunk: pa.RecordBatch, screen: Screen, reaches: dict[int, int]) -> list:
-    words, rows = split_words(chunk["text"], _WORD_BYTES)
-    hashes = hash_words(words)
-    n_words = np.bincount(rows, minlength=len(chunk))
-    bounds = offsets_of(n_words)
-
-    def joined(starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        lengths = stops - starts
-        return pc.binary_join(as_lists(words.take(ranges(starts, lengths)), lengths), " ")
-
-    number, text = pa.nulls(len(chunk), pa.int64()), pa.nulls(len(chunk), pa.string())
-    parts = [(np.arange(len(chunk)), number, text, number, number, text)]
-    for size, reach in reaches.items():
-        starts, shingles = hash_ngrams(hashes, rows, size)
-        starts = starts[screen.passes(shingles)]
-        row = rows[starts]
-        low = np.maximum(starts - reach, bounds[row])
-        high = np.minimum(starts + reach, bounds[row + 1] - size)
-        nearby = np.searchsorted(starts, high, side="right") - np.searchsorted(starts, low)
-        shingle, context = joined(starts, starts + size), joined(low, high + size)
-        parts.append((row, starts - low, shingle, nearby, low - bounds[row], context))
-    row, *details = (pa.concat_arrays(list(map(pa.array, column))) for column in zip(*parts))
-    return [chunk["document"].take(row), n_words[row.to_numpy()], *details]
+def _joined(words: pa.Array, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    lengths = stops - starts
+    return pc.binary_join(as_lists(words.take(ranges(starts, lengths)), lengths), " ")
+
+
+def _sightings(chunk: pa.RecordBatch, screen: Screen, reaches: dict[int, int]) -> Iterator[list]:
+    """The rows of `_scan`. A shingle is left to the slice that has this `margin` on either side."""
+    margin = max((size + reach for size, reach in reaches.items()), default=0)
+    n_words = np.zeros(len(chunk), np.int64)
+    for words, rows, carried, is_last in word_slices(chunk["text"], _WORD_BYTES, 2 * margin):
+        hashes, bounds = hash_words(words), offsets_of(np.bincount(rows, minlength=len(chunk)))
+        n_words += np.bincount(rows[carried:], minlength=len(chunk))
+        for size, reach in reaches.items():
+            screened, shingles = hash_ngrams(hashes, rows, size)
+            screened = screened[screen.passes(shingles)]
+            own = carried - margin, len(words) if is_last else len(words) - margin
+            starts = screened[slice(*np.searchsorted(screened, own))]
+            row = rows[starts]
+            low = np.maximum(starts - reach, bounds[row])
+            high = np.minimum(starts + reach, bounds[row + 1] - size)
+            yield [
+                chunk["document"].take(row),
+                pa.nulls(len(row)),
+                starts - low,
+                _joined(words, starts, starts + size),
+                np.searchsorted(screened, high, side="right") - np.searchsorted(screened, low),
+                n_words[row] - (bounds[row + 1] - low),
+                _joined(words, low, high + size),
+            ]
+    yield [chunk["document"], n_words, *[pa.nulls(len(chunk))] * 5]

@@ -275,7 +275,7 @@ def _count_terms(texts: DataFrame, keys: Sequence[str], screen: Screen | None =
             pa.table({"row": rows, "term": terms})
             .group_by(["row", "term"], use_threads=False)
             .aggregate([([], "count_all")])
-            for terms, rows, _ in word_slices(chunk["text"], _TERM_BYTES)
+            for terms, rows, *_ in word_slices(chunk["text"], _TERM_BYTES)
         )
         for key in keys:
             by_row = by_row.append_column(key, chunk[key].take(by_row["row"]))

@@ -25,6 +25,9 @@ _UNSEEN = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Any white space but a single blank.
+_ODD_SPACE = re.compile(r"\s(?:\s+|(?<! ))")
+
 # Headings after which their element holds only what readers wrote. "Comments" alone may be a topic.
 _DISCUSSION = re.compile(
     r"(?:\d+|no|one|readers?'?|user) (?:comments?|repl(?:y|ies)|responses?)"
@@ -113,7 +116,7 @@ class _BlockReader:
         content = [(data, element) for data, element in pieces if not element.inserted]
         if any(data.strip() for data, _ in content):
             pieces = content
-        text = " ".join("".join(data for data, _ in pieces).split())
+        text = _ODD_SPACE.sub(" ", "".join(data for data, _ in pieces)).strip()
         if text:
             linked = sum(_letters(data) for data, element in pieces if element.linked)
             first = next(element for data, element in pieces if data.strip())

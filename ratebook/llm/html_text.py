@@ -10,6 +10,8 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from operator import add
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +39,7 @@ LONGEST_FUNCTION_WORD = 3
 # Thai, Lao, Burmese, Khmer, kana and Han have no spaces, so each character is taken for a word.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff"
 _WORD = re.compile(rf"[^\W\d_{_UNSPACED}]+|[{_UNSPACED}]")
+_STRETCH = re.compile(r".{1,65536}\S{0,64}")
 _IDEOGRAPH = re.compile(r"[\u3400-\u9fff]")
 _SENTENCE_END = re.compile(r"""[.!?…؟।](?<=[^\s\d.]{2}.)["'»”’)]*(?!\S)|[。！？]""")
 
@@ -60,6 +63,13 @@ class Judged:
     label: Label
 
 
+class _WordCounts(NamedTuple):
+    total: int
+    ascii: int
+    listed: int
+    short: int
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass. A length is in characters, an ideograph counting three."""
@@ -86,18 +96,27 @@ class BlockRules:
         return list(map(self._judge, blocks, settings, prose))
 
     def _have_function_words(self, blocks: Sequence[Block]) -> list[bool]:
-        words = [_WORD.findall(block.text.lower()) for block in blocks]
-        listed = [list(filter(self.stop_words.__contains__, some)) for some in words]
-        page_is_listed = sum(map(len, listed)) >= self.stop_word_density * sum(map(len, words))
-
-        def has_enough(some: list[str], found: list[str]) -> bool:
-            needed = self.stop_word_density * len(some)
-            is_latin = 2 * sum(map(str.isascii, some)) > len(some)
-            if len(found) < needed and not (page_is_listed and is_latin):
-                found = [word for word in some if len(word) <= LONGEST_FUNCTION_WORD]
-            return len(some) >= self.min_words and len(found) >= needed and len(set(found)) > 1
-
-        return list(map(has_enough, words, listed))
+        counts = [self._count_words(block.text) for block in blocks]
+        density = self.stop_word_density
+        page_is_listed = sum(each.listed - density * each.total for each in counts) >= 0
+
+        def has_enough(words: _WordCounts) -> bool:
+            is_listed = page_is_listed and 2 * words.ascii > words.total
+            found = words.listed if is_listed else max(words.listed, words.short)
+            return words.total >= self.min_words and found >= density * words.total
+
+        return list(map(has_enough, counts))
+
+    def _count_words(self, text: str) -> _WordCounts:
+        counts = [0] * len(_WordCounts._fields)
+        for stretch in _STRETCH.finditer(text):
+            words = _WORD.findall(stretch[0].lower())
+            listed = list(filter(self.stop_words.__contains__, words))
+            short = [word for word in words if len(word) <= LONGEST_FUNCTION_WORD]
+            # One word over and over is no grammar.
+            varied = (len(found) if len(set(found)) > 1 else 0 for found in (listed, short))
+            counts = list(map(add, counts, (len(words), sum(map(str.isascii, words)), *varied)))
+        return _WordCounts(*counts)
 
     def _prose_evidence(self, block: Block, has_function_words: bool) -> int:
         signs = has_function_words + bool(_SENTENCE_END.search(block.text))

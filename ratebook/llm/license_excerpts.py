@@ -53,7 +53,7 @@ class QuotationScreen:
     def passes(self, texts: pa.Array) -> np.ndarray:
         """Whether each text may quote the terms."""
         passing = np.zeros(len(texts), bool)
-        for words, rows, _ in word_slices(texts, _LETTERS, MIN_EXCERPT_WORDS + SEED_WORDS):
+        for words, rows, *_ in word_slices(texts, _LETTERS, MIN_EXCERPT_WORDS + SEED_WORDS):
             # Only the words of the terms need a hash, and a seed is a run of those.
             known = np.flatnonzero(pc.is_in(words, self._vocabulary))
             run = known - np.arange(len(known)) + rows[known]

@@ -78,7 +78,7 @@ class Features:
         """Every n-gram as one integer of its row and feature, a slice of the texts at a time."""
         for reading, ditto in zip(_READINGS, hash_words(pa.array(_DITTO_MARKS))):
             # One word more than an n-gram needs tells whether its first word is a repetition.
-            for words, rows, carried in word_slices(texts, reading, overlap=self.max_ngram):
+            for words, rows, carried, _ in word_slices(texts, reading, overlap=self.max_ngram):
                 hashes, keys = hash_words(words), []
                 hashes[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])] = ditto
                 for size in range(1, self.max_ngram + 1):

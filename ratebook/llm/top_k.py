@@ -43,8 +43,8 @@ SCORES_AT_ONCE = 1 << 21
 # Blocks are made smaller to occupy all partitions, but hold at least this many vectors.
 MIN_BLOCK_VECTORS = 1024
 
-# With squared lengths below this, every score and partial score fits a 64-bit integer.
-MAX_SQUARED_LENGTH = 2.0**62
+# If two vectors' lengths multiply to less, their score and its parts fit a 64-bit integer.
+MAX_SCORE = 2.0**62
 
 MAX_LISTS = 62
 
@@ -128,13 +128,13 @@ class _Grid:
             )
         )
         squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        n_queries, n_candidates, dimensions, longest = vectors.agg(
-            F.count_if(is_query), F.count_if(~is_query), F.max(F.size("vector")), F.max(squared)
-        ).first()
-        if (longest or 0) >= MAX_SQUARED_LENGTH:
-            raise ValueError("scores would not fit 64 bits; quantise with a smaller scale")
+        figures = F.count("*"), F.max(F.size("vector")), F.max(squared)
+        found = {side: rest for side, *rest in vectors.groupBy(is_query).agg(*figures).collect()}
+        counts, sizes, squares = zip(*(found.get(side, (0, 0, 0)) for side in (True, False)))
+        if math.prod(max(square, 1) for square in squares) >= MAX_SCORE**2:
+            raise ValueError("scores might not fit 64 bits; quantise with a smaller scale")
 
-        dimensions = max(dimensions or 0, lists)
+        (n_queries, n_candidates), dimensions = counts, max(*sizes, lists)
         per_block = max(BLOCK_VALUES // dimensions, 1)
         query_blocks = max(math.ceil(n_queries / per_block), 1)
         to_occupy = shuffle_partitions(vectors.sparkSession) // (lists * query_blocks)

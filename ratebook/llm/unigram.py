@@ -58,8 +58,8 @@ class UnigramModel:
 
 
 def _tokens(texts: pa.Array) -> Iterator[Items]:
-    """The words of the texts, slice by slice. All their ends go with the first slice."""
-    ends = Items(pa.repeat(END_TOKEN, len(texts)), np.arange(len(texts)))
-    for words, rows, _ in word_slices(texts, LOWER_CASE):
-        yield Items(pa.concat_arrays([words, ends.values]), np.concatenate([rows, ends.rows]))
-        ends = Items(ends.values[:0], ends.rows[:0])
+    """The words of the texts, slice by slice. All their ends go with the last slice."""
+    for words, rows, _, is_last in word_slices(texts, LOWER_CASE):
+        ended = np.arange(len(texts) if is_last else 0)
+        tokens = pa.concat_arrays([words, pa.repeat(END_TOKEN, len(ended))])
+        yield Items(tokens, np.concatenate([rows, ended]))
