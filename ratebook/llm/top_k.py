@@ -7,7 +7,8 @@ partial scores:
 1. Every list names its best candidates for a query. The k-th best score among them is a cutoff
    that the true winners must reach.
 2. A candidate that reaches the cutoff has at least an even share of it in some list. That share is
-   sent to all lists as their threshold, and they return every entry that meets it.
+   broadcast to all lists as their threshold. They return every entry that meets it, unless the
+   vectors' lengths show that the other lists cannot make up the rest.
 3. The partial scores that those candidates still lack are looked up, and the sums are ranked.
 
 Partial scores can be negative, so a sum of some of them bounds nothing. The nominees of the first
@@ -15,7 +16,7 @@ phase are therefore scored in full. Their cutoff is then close to the final one,
 
 Queries and candidates are packed into blocks of bounded size. A task holds one list of a query
 block and of a candidate block at a time, and only the entries that a phase asks for leave it.
-Neither vectors nor cutoffs pass through a single machine.
+The cutoffs reach those tasks by a shuffle, since there is no bound on the number of queries.
 """
 
 import io
@@ -98,11 +99,12 @@ def top_k(
 
 
 class _Block(NamedTuple):
-    """One list's components of some vectors, in the order of their ids."""
+    """One list's `values` of some vectors, in the order of their ids, and the rest's length."""
 
     numbers: np.ndarray
     ids: np.ndarray
     values: np.ndarray
+    rest: np.ndarray
 
 
 # Yields places in the query block, places in the candidate block, and their partial scores.
@@ -234,8 +236,9 @@ def _packed(block: pa.Table, dimensions: int, lists: int) -> pa.Table:
     numbers = np.arange(len(block)) * first["blocks"] + first["block"]
 
     def serialised(list_number: int) -> bytes:
-        file = io.BytesIO()
-        for array in _Block(numbers, block["vec_id"].to_numpy(), values[:, list_number::lists]):
+        own, file = np.arange(dimensions) % lists == list_number, io.BytesIO()
+        rest = np.linalg.norm(values[:, ~own], axis=1)
+        for array in _Block(numbers, block["vec_id"].to_numpy(), values[:, own], rest):
             np.save(file, array)
         return file.getvalue()
 
@@ -309,7 +312,12 @@ def _sufficient(
     for some, scores in _score_lists(queries, candidates, places):
         threshold = np.where(candidates.ids <= last_id[some], to_tie[some], to_beat[some])
         row, candidate = np.nonzero(scores >= threshold)
-        yield some[row], candidate, scores[row, candidate]
+        query, met = some[row], scores[row, candidate]
+        # Near copies of a query all meet the threshold of its heaviest list, but for them the bound
+        # of Cauchy and Schwarz is tight. The margin covers the rounding of the lengths.
+        most_to_come = queries.rest[query] * candidates.rest[candidate] * (1 + 1e-9)
+        hopeful = cutoff[query, 0] - met <= most_to_come
+        yield query[hopeful], candidate[hopeful], met[hopeful]
 
 
 def _looked_up(queries: _Block, candidates: _Block, pairs: pa.RecordBatch) -> Iterator[tuple]:
