@@ -213,6 +213,7 @@ class Email(Format):
 _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 # The countries that have bank account numbers of each length.
 _IBAN_COUNTRIES = {
@@ -233,7 +234,7 @@ _IBAN_COUNTRIES = {
     31: "MT",
 }
 _IBAN = "|".join(
-    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    rf"(?:{countries})\d\d(?:\h?[A-Z\d]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
 
@@ -261,17 +262,23 @@ _SPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _UNSPACED_LETTER = rf"[\p{{L}}\p{{M}}&&[{_UNSPACED}]]"
 _EMAIL = (
     rf"(?:(?<![\d_{_SPACED_LETTER}])[\d_{_SPACED_LETTER}][\d._%+\-{_SPACED_LETTER}]{{0,63}}+"
-    rf"|{_UNSPACED_LETTER}{{1,64}}+)@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}+\.){{1,8}}"
+    rf"|(?<!{_UNSPACED_LETTER}){_UNSPACED_LETTER}{{1,256}}+)"
+    r"@(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}"
     rf"(?:{_SPACED_LETTER}{{2,24}}|{_UNSPACED_LETTER}{{2,24}})"
 )
 
 # A group of four that reads as a year is no network's prefix.
-_GROUPED_CARD = r"(?!1[89]|2[01])[1-9]\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+_GROUPED_CARD = r"(?!1[89]|2[01])[1-9]\d{3}(?:(?:[\h-]\d{4}){3}|[\h-]\d{6}[\h-]\d{4,5})"
+
+
+def _marked(pattern: str) -> str:
+    """A value that its own separators give away, so that anything but a digit may touch it."""
+    return rf"(?<!\d)(?:{pattern})(?!\d)"
 
 
 def _number(pattern: str) -> str:
-    """A value that is no part of a longer number, or of one with a decimal point."""
-    return rf"(?<!\d)(?<!\d\.)(?:{pattern})(?!\.?\d)"
+    """A value that is no part of a number with a decimal point either."""
+    return rf"(?<!\d\.){_marked(pattern)}(?!\.\d)"
 
 
 def _word(pattern: str) -> str:
@@ -285,17 +292,23 @@ FORMATS = (
     Iban("iban", _word(_IBAN)),
     Card("card", _word(rf"[1-9]\d{{12,18}}|{_GROUPED_CARD}")),
     IpAddress("ip_address", _word(r"\d{1,3}(?:\.\d{1,3}){3}")),
-    SocialSecurityNumber("social_security_number", _number(r"\d{3}-\d\d-\d{4}")),
+    SocialSecurityNumber("social_security_number", _marked(r"\d{3}-\d\d-\d{4}")),
     Phone("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
     Phone("phone", _number(r"(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}")),
     Phone("phone", rf"\+(?:{_INTERNATIONAL})(?!\d)", prefix_digits=3),
     Phone("phone", rf"\+[2-9]{_DIGIT}{{8}}{_LATE_DIGIT}{{0,6}}(?!\d)", prefix_digits=3),
-    Date("date", _number(r"\d{4}-\d\d-\d\d"), "yyyy-MM-dd"),
+    Date("date", _marked(r"\d{4}-\d\d-\d\d"), "yyyy-MM-dd"),
+    Date("date", _marked(r"\d{4}/\d\d/\d\d"), "yyyy/MM/dd"),
     Date("date", _number(r"\d\d\.\d\d\.\d{4}"), "dd.MM.yyyy"),
-    Date("date", _number(r"\d\d/\d\d/\d{4}"), "MM/dd/yyyy"),
-    DayFirstDate("date", _number(r"\d\d/\d\d/\d{4}"), "dd/MM/yyyy"),
-    Date("date", _word(rf"{_MONTH} [1-9]\d?, \d{{4}}"), "MMMM d, yyyy"),
-    Date("date", _word(rf"[1-9]\d? {_MONTH} \d{{4}}"), "d MMMM yyyy"),
+    Date("date", _word(r"\d\d?\.\d\d?\.\d{4}"), "d.M.yyyy"),
+    Date("date", _marked(r"\d\d/\d\d/\d{4}"), "MM/dd/yyyy"),
+    DayFirstDate("date", _marked(r"\d\d/\d\d/\d{4}"), "dd/MM/yyyy"),
+    Date("date", _marked(r"\d\d?/\d\d?/\d{4}"), "M/d/yyyy"),
+    DayFirstDate("date", _marked(r"\d\d/\d/\d{4}"), "d/M/yyyy"),
+    Date("date", _word(rf"{_MONTH} \d\d?, \d{{4}}"), "MMMM d, yyyy"),
+    Date("date", _word(rf"\d\d? {_MONTH} \d{{4}}"), "d MMMM yyyy"),
+    Date("date", _word(rf"{_SHORT_MONTH} \d\d?, \d{{4}}"), "MMM d, yyyy"),
+    Date("date", _word(rf"\d\d? {_SHORT_MONTH} \d{{4}}"), "d MMM yyyy"),
 )
 
 

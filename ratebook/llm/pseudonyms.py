@@ -47,7 +47,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """The `doc_id` and original `text` of rows that `pseudonymise` made with the same key.
 
-    The leading zeros of an IP address's numbers are not restored. Nor is a card whose pseudonym
+    A pseudonym cannot always show how its value was spelled, so an address or a date may return
+    with other leading zeros, and a month's name in full. A card is not restored if its pseudonym
     happens to form another valid number with a network's prefix that stands just before it.
     """
     return _rewrite(docs, key, formats, inverse=True).drop("replacements")

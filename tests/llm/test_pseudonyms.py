@@ -22,7 +22,9 @@ KEY = "a key for tests"
 VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
+    "4111\u00a01111\u00a01111\u00a01111": "card",
     "3782-822463-10005": "card",
+    "3056 930902 5904": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "192.0.2.17": "ip_address",
@@ -169,6 +171,13 @@ def test_what_stands_beside_a_value_changes_nothing(spark, pseudonyms):
     assert reidentify(documents(spark, replaced), KEY).collect() == rows
 
 
+def test_short_spellings_of_a_day_stay_linked(spark, pseudonyms):
+    layouts = ["%Y/%m/%d", "%-d.%-m.%Y", "%-m/%-d/%Y", "%b %-d, %Y", "%-d %b %Y", "3.%Y-%m-%d"]
+    new = dt.date.fromisoformat(pseudonyms["2020-02-29"].replacements[0].pseudonym)
+    docs = documents(spark, enumerate(map(dt.date(2020, 2, 29).strftime, layouts)))
+    assert [row.text for row in pseudonymise(docs, KEY).collect()] == [*map(new.strftime, layouts)]
+
+
 def test_international_numbers_end_where_they_should(spark):
     numbers = ["+33 1 23 45 67 89", "+49 30 1234567", "+41 44 668 18 00", "+998 71 1234567"]
     endings = ["", " 24 hours", " 7 days", " 10:30"]
