@@ -6,7 +6,7 @@ it says, and for nothing if its element turns out to hold the bulk of the page.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
 
@@ -118,6 +118,7 @@ class _Place(NamedTuple):
     declared: bool = False
     firm: bool = False
     loose: bool = False
+    form: bool = False
     hinted: bool = False
     header: bool = False
 
@@ -126,7 +127,7 @@ _SUSPICIONS = {
     Role.FURNITURE: "declared",
     Role.FIRM_NAME: "firm",
     Role.LOOSE_NAME: "loose",
-    Role.FORM: "loose",
+    Role.FORM: "form",
     Role.HINT: "hinted",
     Role.HEADER: "header",
 }
@@ -154,7 +155,7 @@ def weigh_markup(
     """The setting of each block."""
     places = _places(regions, _frames(blocks, regions, is_running_text))
     places = [places[block.region] for block in blocks]
-    is_open = [not (place.declared or place.firm or place.loose) for place in places]
+    is_open = [not (place.declared or place.firm or place.loose or place.form) for place in places]
     if any(place.main and kept for place, kept in zip(places, is_open)):
         # By its definition, the main element has all that is particular to the page.
         is_open = [bool(place.main) and kept for place, kept in zip(places, is_open)]
@@ -231,14 +232,11 @@ def _frames(
 ) -> frozenset[int]:
     """The regions that look like furniture, but hold too much of the page to be it."""
     places = _places(regions)
-    visible = [at for at, block in enumerate(blocks) if not places[block.region].declared]
-    is_marked = [bool(place.article or place.main) for place in places]
-    marked = [at for at in visible if is_marked[blocks[at].region]]
-    running = [at for at in visible if is_running_text[at]]
-    is_firm = [places[block.region].firm for block in blocks]
-    bodies = [[at for at in body if not is_firm[at]] for body in (marked, running)]
-
-    def holding_most_of(body: Sequence[int]) -> set[int]:
+
+    def where(test: Callable[[_Place], object]) -> set[int]:
+        return {at for at, block in enumerate(blocks) if test(places[block.region])}
+
+    def holding_most_of(body: set[int]) -> set[int]:
         held = [0.0] * len(regions)
         for at in body:
             held[blocks[at].region] += _unlinked_length(blocks[at])
@@ -246,10 +244,15 @@ def _frames(
             held[regions[number].outer] += held[number]
         return {number for number, size in enumerate(held) if size > FRAME_SHARE * held[0]}
 
-    # A firm name is doubted only if it holds the title too, or the one text that may be an article.
-    titles = [at for at in visible if blocks[at].tag == "h1"]
-    frames = holding_most_of(running) & holding_most_of(titles)
-    frames.update(*map(holding_most_of, bodies if any(bodies) else [marked]))
+    visible, firm = where(lambda place: not place.declared), where(lambda place: place.firm)
+    marked = visible & where(lambda place: place.article or place.main)
+    running = {at for at in visible if is_running_text[at]}
+    titles = {at for at in visible if blocks[at].tag == "h1"}
+    frames = holding_most_of(marked - firm) | (holding_most_of(running) & holding_most_of(titles))
+    if not running & (marked - firm):
+        # No article says where the text is, so the least suspect text stands in for one.
+        stand_ins = running - firm - where(lambda place: place.form), marked, running - firm
+        frames |= holding_most_of(next(filter(None, stand_ins), set()))
     # Some web frameworks wrap the page in a form, but none wraps just the text of an article.
     return frozenset(n for n in frames if not (regions[n].role is Role.FORM and places[n].article))
 

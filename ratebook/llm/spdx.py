@@ -10,10 +10,14 @@ from typing import NamedTuple
 
 _SPACE = r"[^\S\n]"
 _IDENTIFIER = r"(?:DocumentRef-[\w.-]+:)?[A-Za-z\d](?:[A-Za-z\d.-]*[A-Za-z\d])?\+?"
-_LICENSE = rf"(?:{_SPACE}|\()*(({_IDENTIFIER})(?:{_SPACE}+(?:WITH|with){_SPACE}+({_IDENTIFIER}))?)"
+
+# An operator in lower case counts only if no ordinary word follows it.
+_NO_PROSE = rf"(?!{_SPACE}+[a-z]+(?![\w-]))"
+_EXCEPTION = rf"{_SPACE}+(?:WITH|with{_NO_PROSE}){_SPACE}+({_IDENTIFIER})"
+_LICENSE = rf"(?:{_SPACE}|\()*(({_IDENTIFIER})(?:{_EXCEPTION})?)"
 
 _FIRST = re.compile(rf"(?i:SPDX-Licen[cs]e-Identifier){_SPACE}*:{_LICENSE}")
-_NEXT = re.compile(rf"(?:{_SPACE}|\))+(?:AND|OR|and|or)(?={_SPACE}|\(){_LICENSE}")
+_NEXT = re.compile(rf"(?:{_SPACE}|\))+(?:AND|OR|(?:and|or){_NO_PROSE})(?={_SPACE}|\(){_LICENSE}")
 
 
 class Term(NamedTuple):

@@ -196,6 +196,14 @@ def test_frame_that_is_named_like_furniture_keeps_its_text(name, body):
     assert BlockRules().main_blocks(page) == ["Title", FIRST, "End."]
 
 
+@pytest.mark.parametrize(
+    "tag", ["form", "header", "div class='sidebar right'", "div class=acme-comment-stream"]
+)
+def test_long_furniture_is_no_frame_beside_a_short_article(tag):
+    page = f"<article><p>{NEWS}</p></article><{tag}><p>{FIRST}.<p>{SECOND}."
+    assert BlockRules().main_blocks(page) == [NEWS]
+
+
 @pytest.mark.parametrize("name", ["sidebar", "comments", "ad-container"])
 def test_only_article_stays_whatever_its_frame_is_called(name):
     page = f"{LINKS}<div class={name}><article><p>{NEWS}</p></article></div>"
