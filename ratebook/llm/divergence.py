@@ -28,10 +28,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import chunks, hash_words, map_batches, ranges, word_slices
+from ratebook.llm.batches import cut_by_weight, hash_words, map_batches, ranges, word_slices
 from ratebook.llm.corpus import whole_text
 from ratebook.llm.expressions import quotient
-from ratebook.llm.frequencies import summed
+from ratebook.llm.frequencies import COUNTS_PER_BATCH
 from ratebook.llm.screen import Screen
 from ratebook.operators.joins import salted_join, skew_join
 from ratebook.session import shuffle_partitions
@@ -40,6 +40,10 @@ from ratebook.storage.scratch import materialize
 # The square of a share fits a 64-bit integer.
 WHOLE = 1_000_000_000
 
+# A task counts this much text, and the text that crosses the limit, in one go. That takes about six
+# bytes of memory per byte.
+BYTES_AT_ONCE = 16 << 20
+
 POSTINGS_PER_TILE = 1 << 19
 SCREEN_BITS_PER_TERM = 32
 
@@ -78,7 +82,7 @@ class SourceAudit:
         vocabulary is the terms in at least `min_documents` of its rows, and `smoothing` is added to
         every count. Null texts, strata and sources are empty ones. Ids are not read, so repeated
         rows count as often as they occur. A source without terms has the even distribution. Long
-        texts are read in slices, and an empty table gives empty reports.
+        texts are counted whole, and an empty table gives empty reports.
         """
         if min_documents < 1 or smoothing < 1:
             raise ValueError("min_documents and smoothing must be positive")
@@ -270,25 +274,11 @@ def _accumulate(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
 def _count_terms(texts: DataFrame, keys: Sequence[str], screen: Screen | None = None) -> DataFrame:
     """Each `term` under each value of `keys`, with its `count` and its number of `documents`."""
 
-    def tally(chunk: pa.RecordBatch) -> pa.Table:
-        by_row = pa.concat_tables(
-            pa.table({"row": rows, "term": terms})
-            .group_by(["row", "term"], use_threads=False)
-            .aggregate([([], "count_all")])
-            for terms, rows, *_ in word_slices(chunk["text"], _TERM_BYTES)
-        )
-        for key in keys:
-            by_row = by_row.append_column(key, chunk[key].take(by_row["row"]))
-        totals = by_row.group_by([*keys, "term"], use_threads=False).aggregate(
-            [("count_all", "sum"), ("row", "count_distinct")]
-        )
-        return totals.rename_columns({"count_all_sum": "count", "row_count_distinct": "documents"})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for totals in summed(map(tally, chunks(batches)), [*keys, "term"]):
-            if screen:
-                totals = totals.filter(screen.passes(hash_words(totals["term"])))
-            yield totals.select([*keys, "term", "count", "documents"]).columns
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            for rows in cut_by_weight(batch, sizes, BYTES_AT_ONCE):
+                yield from _tally(rows, keys, screen)
 
     names = ", ".join(f"{name} string" for name in (*keys, "term"))
     return (
@@ -298,5 +288,38 @@ def _count_terms(texts: DataFrame, keys: Sequence[str], screen: Screen | None =
     )
 
 
+def _tally(rows: pa.RecordBatch, keys: Sequence[str], screen: Screen | None) -> Iterator[list]:
+    """Count the terms of some rows by sorting one integer per occurrence."""
+    codes = np.column_stack([rows[key].dictionary_encode().indices for key in keys])
+    groups = np.unique(codes, axis=0, return_inverse=True)[1].ravel().astype(np.int32)
+    by_group = np.argsort(groups)
+    terms, occurrences = _sorted_occurrences(rows["text"], np.argsort(by_group).astype(np.int32))
+    place, term = occurrences.T
+    is_first = np.ones((2, len(term)), bool)
+    is_first[:, 1:] = [np.diff(values) != 0 for values in (groups[by_group][place], place)]
+    is_first[:, 1:] |= term[1:] != term[:-1]
+    firsts, firsts_of_texts = map(np.flatnonzero, is_first)
+    counts = np.diff(firsts, append=len(term))
+    documents = np.diff(np.flatnonzero(is_first[0, firsts_of_texts]), append=len(firsts_of_texts))
+
+    passes = screen.passes(hash_words(terms)) if screen else np.ones(len(terms), bool)
+    wanted = np.flatnonzero(passes[term[firsts]])
+    for start in range(0, len(wanted), COUNTS_PER_BATCH):
+        some = wanted[start : start + COUNTS_PER_BATCH]
+        owners = rows.select(keys).take(by_group[place[firsts[some]]])
+        yield [*owners.columns, terms.take(term[firsts[some]]), counts[some], documents[some]]
+
+
+def _sorted_occurrences(texts: pa.Array, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms, and each occurrence as the place of its text and its term's number."""
+    slices = ((words, places[rows]) for words, rows, *_ in word_slices(texts, _TERM_BYTES))
+    words, owners = zip(*slices)
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    occurrences = np.stack([np.concatenate(owners), encoded.indices], axis=1, dtype="<i4")
+    # Read as one integer, a pair sorts by its term and then by its place.
+    occurrences.view("<i8").ravel().sort()
+    return encoded.dictionary, occurrences
+
+
 def _rank(value: str, name: str) -> Column:
     return F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc(value), name))

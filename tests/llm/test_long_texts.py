@@ -5,15 +5,19 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratebook.llm import batches, frequencies, ppm, unigram
+from ratebook.llm import batches, decontamination, divergence, frequencies, ppm, unigram
+from ratebook.llm.html_text import BlockRules
 from ratebook.llm.license_excerpts import QuotationScreen
 from ratebook.llm.license_templates import CUES, TEMPLATES, TERMS
 from ratebook.llm.licenses import LicenseMatcher
 from ratebook.llm.quality_classifier import Features
+from ratebook.llm.screen import Screen
 from ratebook.llm.simhash import fingerprint
 from tests.llm.texts import prose
 
@@ -30,11 +34,20 @@ def look_up_all(slices, item_type):
         frequencies._Lookup.of(nothing).sum_by_row(items, rows)
 
 
+def as_rows(texts):
+    return pa.record_batch({"document": ["only"], "text": texts})
+
+
+NO_SHINGLES = Screen(SimpleNamespace(value=np.zeros(1, np.int64)))
+
 WORK = {
     "licenses": scan_for_licenses,
     "grams": lambda texts: look_up_all(ppm._grams(texts, 4), pa.int64()),
     "words": lambda texts: look_up_all(unigram._tokens(texts), pa.string()),
     "fingerprint": lambda texts: fingerprint(batches.as_bytes(texts)[0], 3),
+    "leaks": lambda texts: list(decontamination._sightings(as_rows(texts), NO_SHINGLES, {5: 5})),
+    "terms": lambda texts: list(divergence._tally(as_rows(texts), ["document"], None)),
+    "page": lambda texts: BlockRules().main_blocks(texts[0].as_py()),
     "features": lambda texts: Features().of(texts),
 }
 
