@@ -24,6 +24,15 @@ def in_months(date: str, months: Iterable[tuple[int, int]]) -> Column:
     return _in_month_runs(date, _runs(_month_numbers(months)))
 
 
+def among_months(date: str, months: Iterable[tuple[int, int]]) -> Column:
+    """`in_months` as one lookup in a set, for a place where a scan could skip nothing by it.
+
+    Dozens of ranges make the code that Spark generates too long for the JVM to compile.
+    """
+    numbers = ", ".join(map(str, sorted(_month_numbers(months)))) or "-1"
+    return F.expr(f"12 * year({date}) + month({date}) - 1 IN ({numbers})")
+
+
 def in_years(date: str, years: Iterable[int]) -> Column:
     """True for dates in any of the years."""
     return in_months(date, whole_years(years))

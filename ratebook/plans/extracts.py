@@ -109,10 +109,11 @@ def reported_facts(tables: Tables) -> DataFrame:
     """From one scan, at least the facts that the two fact blocks and the B1 list need."""
     facts = (
         tables.in_requested_years("facts", THIS_OR_LAST_YEAR)
-        .where(tables.may_be_requested("facts") | tariffs.is_on_b1_list())
+        .where(tables.is_requested("facts") | tariffs.is_on_b1_list())
         .where(tables.profiles.may_pass(rules.GENERAL, rules.FINANCIAL, rules.B1))
     )
-    for_b1_list = tariffs.is_on_b1_list() & tables.profiles.passes(rules.B1)
+    # Two codes rule out nearly as much as twelve, and keep this stage small enough to be compiled.
+    for_b1_list = tariffs.is_on_b1_list() & tables.profiles.passes(rules.B1, ("nature", "det1"))
     listed = listed_slots(tables["requests"]).select(*AGENT_MONTH, F.lit(True).alias("is_listed"))
     matched = salted_join(
         facts.select("*", *process_month_keys()), listed.distinct(), AGENT_MONTH, "left"

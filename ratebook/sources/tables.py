@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.logic import filled
-from ratebook.functions.periods import around_months, around_years, in_months, whole_years
+from ratebook.functions.periods import (
+    among_months,
+    around_months,
+    around_years,
+    in_months,
+    whole_years,
+)
 from ratebook.session import run_for_each
 from ratebook.sources.profiles import CodeProfiles
 from ratebook.sources.schemas import INPUT_TABLES, REPORT_INPUTS, YEAR_FOLDER
@@ -101,11 +107,12 @@ class Tables:
     def in_requested_months(self, name: str) -> DataFrame:
         """At least the rows of the requested months."""
         years = {year for year, month in self._requested_periods if month}
-        return self._year_folders(name, years).where(self.may_be_requested(name))
+        may_be_requested = around_months(INPUT_TABLES[name].period, self._requested_periods)
+        return self._year_folders(name, years).where(may_be_requested)
 
-    def may_be_requested(self, name: str) -> Column:
-        """True at least for a table's rows of the requested months, in a form that scans apply."""
-        return around_months(INPUT_TABLES[name].period, self._requested_periods)
+    def is_requested(self, name: str) -> Column:
+        """True for a table's rows of the requested months."""
+        return among_months(INPUT_TABLES[name].period, self._requested_periods)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the given streaming frame, or the files arriving at its path."""

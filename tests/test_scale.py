@@ -127,6 +127,12 @@ def test_report_scans_a_small_fact_table_once_too(spark, small_source, fact_pass
     assert len(fact_passes) == 1
 
 
+def test_shared_scan_is_short_enough_for_the_jvm_to_compile(spark, small_tables, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    extracts.reported_facts(small_tables).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_versions_of_a_hot_process_take_two_fact_scans(spark, source_of, hot_rows, fact_passes):
     facts = [fact(registered_at=at(10, 0, max(n, 10_000))) for n in range(30_000)]
     rows = facts_with_versions(
