@@ -1,8 +1,8 @@
 """Preparing text corpora for the training of language models.
 
-The operators take a DataFrame with the columns `doc_id` (an integer) and `text`. They read no other
-column unless they say so, which means that extra columns may have any name. A null text is an empty
-one. Texts are always processed whole.
+Most operators take a DataFrame with the columns `doc_id` (an integer) and `text`. They read no
+other column unless they say so, which means that extra columns may have any name. A null text is an
+empty one. Texts are always processed whole.
 
 Nothing else in the library depends on this package.
 """

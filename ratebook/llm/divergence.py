@@ -82,7 +82,7 @@ class SourceAudit:
         vocabulary is the terms in at least `min_documents` of its rows, and `smoothing` is added to
         every count. Null texts, strata and sources are empty ones. Ids are not read, so repeated
         rows count as often as they occur. A source without terms has the even distribution. Long
-        texts are counted whole, and an empty table gives empty reports.
+        texts are counted whole, other columns are ignored, and an empty table gives empty reports.
         """
         if min_documents < 1 or smoothing < 1:
             raise ValueError("min_documents and smoothing must be positive")

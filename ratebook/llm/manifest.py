@@ -67,8 +67,8 @@ class Manifest:
         A null key or section comes first, and sections are in the order of their bytes. Rows with
         equal keys are in the order of their digests, and each of several repeated rows is a leaf.
         A null text and an empty one have different digests, and texts of any length are hashed
-        whole. An empty table has no root and no proofs. `note` is kept with each leaf without being
-        committed to: the place where the row is stored, say.
+        whole. An empty table has no root and no proofs. Other columns are ignored, but `note` is
+        kept with each leaf without being committed to: the place where the row is stored, say.
         """
         leaves = rows.select(
             F.col(key).alias("key"),

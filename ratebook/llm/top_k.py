@@ -80,7 +80,7 @@ def top_k(
     Rows with a null id or vector take no part, and repeated rows count once. Different vectors
     under one id are different queries or candidates. Missing and null components count as zero, so
     an empty vector scores 0. If either table is empty, so is the result. Vectors whose scores
-    might not fit 64 bits are refused.
+    might not fit 64 bits are refused. Other columns are ignored.
 
     `lists` and the number of `nominees` per query affect only the speed.
     """
