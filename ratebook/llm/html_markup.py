@@ -160,10 +160,10 @@ def weigh_markup(
         # By its definition, the main element has all that is particular to the page.
         is_open = [bool(place.main) and kept for place, kept in zip(places, is_open)]
     placed = [(block, place) for block, place, kept in zip(blocks, places, is_open) if kept]
-    leading = _leading_articles(placed)
-    # Any other article whose heading is a link is a teaser of another page.
+    # Unless it has the page's title, an article whose heading is a link is a teaser.
     linked = (place for block, place in placed if block.tag in HEADINGS and block.link_density == 1)
     teasers = {place.article for place in linked} - {0}
+    leading = _leading_articles(placed, teasers)
 
     def setting(block: Block, place: _Place, kept: bool) -> Setting:
         leads = place.article in leading
@@ -257,9 +257,11 @@ def _frames(
     return frozenset(n for n in frames if not (regions[n].role is Role.FORM and places[n].article))
 
 
-def _leading_articles(placed: Sequence[tuple[Block, _Place]]) -> set[int]:
+def _leading_articles(placed: Sequence[tuple[Block, _Place]], teasers: set[int]) -> set[int]:
     """The articles that the page is about: those with its title, or all if they are most of it."""
     titled = {place.article for block, place in placed if block.tag == "h1"}
+    teasers = teasers - titled
+    placed = [(block, place) for block, place in placed if place.article not in teasers]
     filled = {place.article for block, place in placed if block.tag not in HEADINGS} - {0}
     surplus = sum(_unlinked_length(block) * (1 if place.article else -1) for block, place in placed)
     return titled & filled or (filled if surplus > 0 else set())

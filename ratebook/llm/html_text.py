@@ -215,11 +215,14 @@ def _anchor(judged: Sequence[Judged]) -> None:
     for article, best in {each.setting.article: each for each in candidates}.items():
         if article and (best.setting.leads or best.label is Label.PROMISING):
             best.label = Label.CONTENT
+    titled = {each.block.container for each in candidates if each.block.tag in HEADINGS}
+
+    def looks(each: Judged) -> tuple[bool, ...]:
+        return each.setting.weight >= 0, each.block.container in titled, each.block.tag == "p"
+
     likely = [each for each in candidates if each.evidence > 0 or each.setting.article]
     if likely and all(each.label is not Label.CONTENT for each in likely):
-        titled = {each.block.container for each in candidates if each.block.tag in HEADINGS}
-        likely.sort(key=lambda each: (each.block.container in titled, each.block.tag == "p"))
-        likely[-1].label = Label.CONTENT
+        max(reversed(likely), key=looks).label = Label.CONTENT
 
 
 def _follow_content(judged: Iterable[Judged], articles: set[int]) -> list[bool]:

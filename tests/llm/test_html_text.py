@@ -174,6 +174,10 @@ CASES = {
         f"<div><h1>T</h1><p>{FIRST}</div><article><h3><a href=/x>Next</a></h3><p>{NEWS}</article>",
         ["T", FIRST],
     ),
+    "teasers do not displace a shorter text": (
+        f"<div><p>{NEWS}</div>" + f"<article><h3><a href=/x>Next</a></h3><p>{NEWS}</article>" * 5,
+        [NEWS],
+    ),
     "a notice alone is no content": (f"{LINKS}<div id=cookie-consent>{FIRST}</div>", []),
     "nothing but menus": (f"<nav>{LINKS}</nav><footer>Legal</footer>", []),
 }
