@@ -41,7 +41,8 @@ _NAMES = {
     ],
     "LGPL-2.1": ["Lesser General Public License, version 2.1", "LGPL v2.1", "Lesser GPL v2.1"],
     "LGPL-3.0": ["Lesser General Public License, version 3", "LGPL v3", "Lesser GPL v3"],
-    "LicenseRef-BSD": ["BSD License"],
+    "LicenseRef-BSD": ["BSD License", "BSD-style License"],
+    "MIT": ["MIT/X11 License", "MIT-style License"],
     "MPL-1.1": ["Mozilla Public License, Version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "MPL 2.0"],
     "Unlicense": ["The Unlicense", "License: Unlicense"],

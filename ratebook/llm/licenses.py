@@ -159,7 +159,7 @@ class LicenseMatcher:
     def find(self, text: str) -> list[Finding]:
         """The findings of a text, in order."""
         findings, done = [], 0
-        for tag_start, terms in read_tags(text):
+        for tag_start, terms in read_tags(text, self._names):
             findings += self._worded(text, done, tag_start)
             for name, exception, start, done in terms:
                 name = " WITH ".join(filter(None, (self._names.get(name.lower(), name), exception)))

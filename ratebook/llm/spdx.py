@@ -1,11 +1,12 @@
 """Reading SPDX tags, such as `SPDX-License-Identifier: MIT AND (GPL-3.0-only OR Apache-2.0)`.
 
 A tag is made for machines, so it is read by its grammar and never matched approximately. Any
-identifier is accepted, whether or not there is a template of its license.
+identifier is accepted, whether or not there is a template of its license. Package descriptions put
+the same expressions into a field that is just called "license".
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 _SPACE = r"[^\S\n]"
@@ -16,7 +17,9 @@ _NO_PROSE = rf"(?!{_SPACE}+[a-z]+(?![\w-]))"
 _EXCEPTION = rf"{_SPACE}+(?:WITH|with{_NO_PROSE}){_SPACE}+({_IDENTIFIER})"
 _LICENSE = rf"(?:{_SPACE}|\()*(({_IDENTIFIER})(?:{_EXCEPTION})?)"
 
-_FIRST = re.compile(rf"(?i:SPDX-Licen[cs]e-Identifier){_SPACE}*:{_LICENSE}")
+_TAG = rf"(?i:SPDX-Licen[cs]e-Identifier){_SPACE}*:"
+_FIELD = rf"""(?i:licen[cs]e(?:-expression)?)["']?{_SPACE}*[:=](?:{_SPACE}*["'])?"""
+_FIRST = re.compile(f"(?:{_TAG}|{_FIELD}){_LICENSE}")
 _NEXT = re.compile(rf"(?:{_SPACE}|\))+(?:AND|OR|(?:and|or){_NO_PROSE})(?={_SPACE}|\(){_LICENSE}")
 
 
@@ -29,13 +32,20 @@ class Term(NamedTuple):
     end: int
 
 
-def read_tags(text: str) -> Iterator[tuple[int, list[Term]]]:
-    """Where each tag of a text begins, and every license that its expression names."""
+def read_tags(text: str, known: Container[str]) -> Iterator[tuple[int, list[Term]]]:
+    """Where each tag of a text begins, and every license that its expression names.
+
+    A mere field may hold prose. It counts only with several licenses, one of them `known` by its
+    identifier in lower case.
+    """
     done = 0
     while found := _FIRST.search(text, done):
-        start, terms = found.start(), []
+        start, is_tag, terms = found.start(), found[0].upper().startswith("SPDX"), []
         while found:
             terms.append(Term(found[2], found[3], *found.span(1)))
             done = found.end()
             found = _NEXT.match(text, done)
-        yield start, terms
+        if is_tag or (len(terms) > 1 and any(term.license.lower() in known for term in terms)):
+            yield start, terms
+        else:
+            done = terms[-1].start
