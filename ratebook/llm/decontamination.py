@@ -91,7 +91,8 @@ class Decontaminator:
         stretches = materialize(search.stretches.drop("containment"))
         hits = stretches.select("document", F.struct("start", "length").alias("stretch"))
         met = stretches.select("document", "owners").distinct()
-        items = skew_join(met, search.members, ["owners"]).drop("owners")
+        members, counts = materialize(search.members), stretches.groupBy("owners").count()
+        items = salted_join(met, members, ["owners"], key_counts=counts).drop("owners")
         findings = union_all([hits, items]).groupBy("document").agg(
             F.collect_set("stretch").alias("stretches"), F.collect_set("item_id").alias("item_ids")
         )

@@ -69,13 +69,13 @@ def test_only_lines_that_pass_the_filters_reach_the_exact_join(docs, monkeypatch
 
 
 def test_instruction_that_all_items_share_is_joined_once_per_document(spark, monkeypatch):
-    instruction, joined, join = prose(3, 23), {}, decontamination.skew_join
+    instruction, joined, join = prose(3, 23), {}, decontamination.salted_join
 
-    def recording(rows, lookup, keys):
-        joined[keys[0]] = join(rows, lookup, keys)
+    def recording(rows, lookup, keys, **options):
+        joined[keys[0]] = join(rows, lookup, keys, **options)
         return joined[keys[0]]
 
-    monkeypatch.setattr(decontamination, "skew_join", recording)
+    monkeypatch.setattr(decontamination, "salted_join", recording)
     items = frame(spark, ((n, f"{instruction} q{n}") for n in range(2000)), id_name="item_id")
     docs = frame(spark, ((n, f"{instruction} d{n} " * 5) for n in range(100)))
     report = Decontaminator(items, containment=1.0, verbatim=True).report(docs)
