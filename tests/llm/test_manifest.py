@@ -1,3 +1,5 @@
+"""The rows here are made up, and some rows and proofs are forged on purpose."""
+
 from collections import Counter, defaultdict
 from hashlib import sha256
 
