@@ -33,8 +33,8 @@ def change_ten_documents(folder: Path) -> None:
 
     # The ten include the keeper of the line that a third of all documents hold.
     text = "md5(string(IF(id % 3 = 0, 0, id))) AS text"
-    docs = spark.range(ROWS).selectExpr("id AS doc_id", text)
-    ten, others = docs.where(f"doc_id >= {ROWS - 10}"), docs.where(f"doc_id < {ROWS - 10}")
+    spans = (0, ROWS), (0, ROWS - 10), (ROWS - 10, ROWS)
+    docs, others, ten = (spark.range(*span).selectExpr("id AS doc_id", text) for span in spans)
     LineIndex.empty(spark).insert(others).save(f"{folder}/without")
     without = LineIndex.load(spark, f"{folder}/without")
     grown = logged_as("insert", without.insert, ten)
