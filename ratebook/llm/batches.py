@@ -6,6 +6,7 @@ little more memory than its longest text takes, and nothing is cut off.
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,10 +22,13 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 768 << 10
 SLICE_BYTES = 1 << 20
 
+# A batch is held several times over, outside the executor's heap, on its way to a task.
+BATCH_SETTING, SMALL_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * CHUNK_BYTES
+
 # For `bytes.translate`: lower-cases A-Z and changes nothing else.
 LOWER_CASE = bytes(range(256)).lower()
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Items(NamedTuple):
@@ -58,6 +62,19 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand small batches to the jobs that run meanwhile, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_SETTING, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+
+
 def map_chunks(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, text: str = "text"
 ) -> DataFrame:
@@ -145,7 +162,7 @@ def hash_ngrams(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.nda
     count = max(len(hashes) - size + 1, 0)
     combined = hashes[:count]
     for offset in range(1, size):
-        combined = combined * _ODD_MULTIPLIER + hashes[offset : offset + count]
+        combined = combined * ODD_MULTIPLIER + hashes[offset : offset + count]
     starts = np.flatnonzero(rows[:count] == rows[size - 1 :])
     return starts, combined[starts]
 

@@ -5,7 +5,7 @@ bounded size. Only the rare items of a document are shuffled for an exact join,
 with its count.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import Items, as_lists, chunks, hash_words, map_batches
+from ratebook.llm.batches import (
+    ODD_MULTIPLIER,
+    Items,
+    as_lists,
+    chunks,
+    hash_words,
+    map_batches,
+    small_batches,
+)
 from ratebook.llm.corpus import DOCUMENT_KEY, document_key, whole_text
 from ratebook.operators.joins import salted_join, union_all
 from ratebook.storage.scratch import materialize
@@ -23,6 +31,8 @@ from ratebook.storage.scratch import materialize
 PENDING_COUNTS = 1 << 19
 COUNTS_PER_BATCH = 1 << 15
 
+_BUCKET_BITS = 20
+
 # Yields the items of some texts, a bounded number at a time.
 Splitter = Callable[[pa.Array], Iterable[Items]]
 
@@ -58,40 +68,28 @@ class ItemSums(NamedTuple):
         )
 
 
-def summed(tallies: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Add up the other columns by `keys`, as far as a task can in bounded memory."""
-
-    def merged(pending: list[pa.Table]) -> list[pa.RecordBatch]:
-        table = pa.concat_tables(pending)
-        sums = {f"{name}_sum": name for name in table.column_names if name not in keys}
-        groups = table.group_by(keys, use_threads=False)
-        totals = groups.aggregate([(name, "sum") for name in sums.values()]).rename_columns(sums)
-        return totals.select(table.column_names).to_batches(COUNTS_PER_BATCH)
-
-    pending, held = [], 0
-    for tally in tallies:
-        pending.append(tally)
-        held += len(tally)
-        if held >= PENDING_COUNTS:
-            yield from merged(pending)
-            pending, held = [], 0
-    if held:
-        yield from merged(pending)
-
-
 def count_items(docs: DataFrame, split: Splitter, item_type: str) -> DataFrame:
-    """Each `item` that `split` finds in the texts, with its `count` over all of them."""
+    """A stored table of each `item` that `split` finds in the texts, and its `count` in all."""
+
+    def merged(pending: list[pa.StructArray]) -> list[list[pa.Array]]:
+        table = pa.Table.from_struct_array(pa.chunked_array(pending))
+        totals = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        return [batch.columns for batch in totals.to_batches(COUNTS_PER_BATCH)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-        tallies = (
-            pa.Table.from_struct_array(pc.value_counts(items))
-            for chunk in chunks(batches)
-            for items, _ in split(chunk["text"])
-        )
-        return (totals.columns for totals in summed(tallies, ["values"]))
+        pending = []
+        for chunk in chunks(batches):
+            for items, _ in split(chunk["text"]):
+                pending.append(pc.value_counts(items))
+                if sum(map(len, pending)) >= PENDING_COUNTS:
+                    yield from merged(pending)
+                    pending = []
+        if pending:
+            yield from merged(pending)
 
     partial = map_batches(docs.select(whole_text()), count, f"item {item_type}, count bigint")
-    return partial.groupBy("item").agg(F.sum("count").alias("count"))
+    with small_batches(docs.sparkSession):
+        return materialize(partial.groupBy("item").agg(F.sum("count").alias("count")))
 
 
 def most_common(table: DataFrame, limit: int) -> pa.Table:
@@ -123,12 +121,17 @@ def sum_common_items(
         f" rare array<struct<item: {item_type}, occurrences: bigint>>"
     )
     texts = docs.select(F.monotonically_increasing_id().alias("row"), document_key(), whole_text())
-    return ItemSums(materialize(map_batches(texts, look_up, schema)))
+    with small_batches(docs.sparkSession):
+        return ItemSums(materialize(map_batches(texts, look_up, schema)))
 
 
 class _Lookup(NamedTuple):
-    """Items in the order of their hashes. It is sorted once, so tasks have nothing to build."""
+    """Items in the order of their hashes, and where each bucket of hashes begins.
+
+    It is a hash table in plain arrays, so tasks have nothing to build.
+    """
 
+    firsts: np.ndarray
     hashes: np.ndarray
     items: pa.Array
     values: np.ndarray
@@ -137,20 +140,22 @@ class _Lookup(NamedTuple):
     def of(cls, table: pa.Table) -> "_Lookup":
         hashes = _hashes(table["item"].combine_chunks())
         ordered = table.take(np.argsort(hashes))
-        # One more entry, which equals no item, takes the searches that run past the end.
+        # One more entry, which equals no item, ends every search.
+        hashes = np.append(np.sort(hashes), np.uint64(2**64 - 1))
         items = pa.concat_arrays([*ordered["item"].chunks, pa.nulls(1, table["item"].type)])
-        return cls(np.sort(hashes), items, np.append(ordered["value"].to_numpy(), 0.0))
+        firsts = np.searchsorted(_buckets(hashes), np.arange(1 << _BUCKET_BITS)).astype(np.int32)
+        return cls(firsts, hashes, items, np.append(ordered["value"].to_numpy(), 0.0))
 
     def sum_by_row(self, items: pa.Array, rows: np.ndarray) -> list:
         """The rows that have items, and their `n_items`, `n_found`, `sum` and `rare`."""
-        encoded = items.dictionary_encode()
-        distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
-        places = np.searchsorted(self.hashes, _hashes(distinct))
-        known = np.asarray(pc.equal(self.items.take(places), distinct).fill_null(False))
-        missed = np.flatnonzero(~known[numbers])
-        pairs, counts = np.unique(rows[missed] << 32 | numbers[missed], return_counts=True)
+        places = self._places(_hashes(items))
+        missed = np.flatnonzero(pc.not_equal(self.items.take(places), items).fill_null(True))
+        places[missed] = len(self.values) - 1
+        encoded = items.take(missed).dictionary_encode()
+        pairs = rows[missed] << 32 | encoded.indices.to_numpy()
+        pairs, counts = np.unique(pairs, return_counts=True)
         rare = pa.StructArray.from_arrays(
-            [distinct.take(pairs & 0xFFFFFFFF), counts], ["item", "occurrences"]
+            [encoded.dictionary.take(pairs & 0xFFFFFFFF), counts], ["item", "occurrences"]
         )
         n_items = np.bincount(rows)
         present = np.flatnonzero(n_items)
@@ -158,10 +163,24 @@ class _Lookup(NamedTuple):
             present,
             n_items[present],
             (n_items - np.bincount(rows[missed], minlength=len(n_items)))[present],
-            np.bincount(rows, np.where(known, self.values[places], 0.0)[numbers])[present],
+            np.bincount(rows, self.values[places])[present],
             as_lists(rare, np.bincount(pairs >> 32, minlength=len(n_items))[present]),
         ]
 
+    def _places(self, hashes: np.ndarray) -> np.ndarray:
+        places = self.firsts[_buckets(hashes)].astype(np.int64)
+        early = np.flatnonzero(self.hashes[places] < hashes)
+        while len(early):
+            places[early] += 1
+            early = early[self.hashes[places[early]] < hashes[early]]
+        return places
+
 
 def _hashes(items: pa.Array) -> np.ndarray:
-    return items.to_numpy() if pa.types.is_integer(items.type) else hash_words(items)
+    if pa.types.is_integer(items.type):
+        return items.to_numpy().view(np.uint64) * ODD_MULTIPLIER
+    return hash_words(items)
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _BUCKET_BITS)).view(np.int64)

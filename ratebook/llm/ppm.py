@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import Items, joined_bytes, ranges
+from ratebook.llm.batches import Items, joined_bytes
 from ratebook.llm.frequencies import count_items, most_common, sum_common_items
 from ratebook.operators.joins import salted_join
 from ratebook.storage.scratch import materialize
@@ -139,7 +139,8 @@ def _grams(texts: pa.Array, order: int) -> Iterator[Items]:
         stop = min(start + GRAMS_AT_ONCE, windows)
         grams = np.ndarray(stop - start, ">i8", stream[start : stop + 7].lower(), strides=1)
         firsts, ends = (np.clip(at, start, stop) for at in (stretches[:-1], stretches[1:] - 7))
-        grams = grams[ranges(firsts - start, ends - firsts)].astype(np.int64)
+        spans = zip((firsts - start).tolist(), (ends - start).tolist())
+        grams = np.concatenate([grams[first:end] for first, end in spans], dtype=np.int64)
         grams &= ALPHABET ** (order + 1) - 1
         yield Items(pa.array(grams), np.repeat(np.arange(len(texts)), ends - firsts))
 

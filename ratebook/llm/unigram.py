@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.batches import LOWER_CASE, Items, word_slices
 from ratebook.llm.frequencies import count_items, most_common, sum_common_items
-from ratebook.storage.scratch import materialize
 
 # No word is empty, so the end of a text cannot be mistaken for one.
 END_TOKEN = ""
@@ -33,7 +32,7 @@ class UnigramModel:
     @classmethod
     def train(cls, docs: DataFrame) -> "UnigramModel":
         """Count all tokens of all rows, repeated rows included."""
-        counts = materialize(count_items(docs, _tokens, "string"))
+        counts = count_items(docs, _tokens, "string")
         tokens, distinct_tokens = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, tokens or 0, distinct_tokens)
 

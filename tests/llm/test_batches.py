@@ -3,8 +3,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratebook.llm.batches import cut_by_weight, hash_ngrams, hash_words, ranges, split_words
-from tests.llm.texts import words_of
+from ratebook.llm.batches import (
+    BATCH_SETTING,
+    cut_by_weight,
+    hash_ngrams,
+    hash_words,
+    ranges,
+    split_words,
+)
+from ratebook.llm.unigram import UnigramModel
+from tests.llm.texts import frame, words_of
 
 TEXTS = st.lists(st.text("ab é\t\n\x0b\x0c\r\x1c\x85\xa0\x00", max_size=12), max_size=5)
 
@@ -39,3 +47,10 @@ def test_cutting_keeps_every_row_and_bounds_each_run(weights):
 
 def test_ranges_follow_each_other():
     assert ranges(np.array([5, 0, 2]), np.array([2, 0, 3])).tolist() == [5, 6, 2, 3, 4]
+
+
+def test_session_keeps_its_batch_size(spark, configure):
+    configure({BATCH_SETTING: "1m"})
+    spark.conf.unset(BATCH_SETTING)
+    assert UnigramModel.train(frame(spark, [(1, "a b a")])).distinct_tokens == 3
+    assert spark.conf.get(BATCH_SETTING, None) is None
