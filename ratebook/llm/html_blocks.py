@@ -6,6 +6,7 @@ from itertools import count
 from typing import NamedTuple
 
 from ratebook.llm.html_markup import HEADINGS, Block, Region, Role, roles_of
+from ratebook.llm.html_threads import ThreadFinder
 from ratebook.llm.html_tokens import tokens
 
 # The container of the blocks that stand directly in the page.
@@ -14,15 +15,24 @@ PAGE = 0
 # Elements that never have content, and elements that do not interrupt a block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    """a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt
-    ruby s samp small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark
+    meter nobr output picture progress q rb rp rt ruby s samp small source span strike strong sub
+    sup time tt u var wbr""".split()
 )
+_FORMULA = frozenset(
+    """math menclose mfenced mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt
+    mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split()
+)
+
+# Elements that hold a single run of text, so that a custom element within them is part of it.
+_PHRASE_HOLDERS = HEADINGS | {"p", "pre"}
 
 # Elements whose content a reader does not see as text.
 _UNSEEN = frozenset(
-    """audio button canvas datalist iframe noscript object script select style svg template
-    textarea title video""".split()
+    """annotation annotation-xml audio button canvas datalist iframe noscript object script select
+    style svg template textarea title video""".split()
 )
+_HIDING_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Any white space but a single blank.
@@ -49,7 +59,7 @@ def split_blocks(html: str) -> tuple[list[Block], list[Region]]:
             reader.close(token.name)
         else:
             reader.open(*token)
-    reader.end_block()
+    reader.end_page()
     return reader.blocks, reader.regions
 
 
@@ -73,6 +83,8 @@ class _BlockReader:
         self._open = [_Element("", 0, False, False, False, "", PAGE, PAGE)]
         self._open_count = Counter()
         self._numbers = count(PAGE + 1)
+        self._starts: dict[int, int] = {}
+        self._threads = ThreadFinder()
         self._pieces: list[tuple[str, _Element]] = []
         self._after_sentence = False
 
@@ -89,15 +101,16 @@ class _BlockReader:
             self.add_text(" ")
         if tag not in _VOID and tag not in ("html", "head", "body"):
             self._open.append(self._inside(self._open[-1], tag, attributes))
+            self._starts.setdefault(self._open[-1].number, len(self.blocks))
             self._open_count[tag] += 1
 
     def close(self, tag: str) -> None:
-        if self._is_block(tag):
+        # A custom element that was opened outside the paragraph ends that paragraph.
+        if self._is_block(tag) or ("-" in tag and self._open[-1].tag in _PHRASE_HOLDERS):
             self.end_block()
         closed = None
         while closed != tag and self._open_count[tag]:
-            closed = self._open.pop().tag
-            self._open_count[closed] -= 1
+            closed = self._pop()
         if closed == tag and tag in HEADINGS:
             # Without a sentence since the heading before, it could be a count beside the title.
             if self._after_sentence:
@@ -124,6 +137,22 @@ class _BlockReader:
             self.blocks.append(Block(text, link_density, *first[-3:], first.region))
             self._after_sentence |= text.endswith((".", "!", "?"))
 
+    def end_page(self) -> None:
+        self.end_block()
+        while len(self._open) > 1:
+            self._pop()
+        for at in self._threads.blocks_in_threads():
+            self.blocks[at] = self.blocks[at]._replace(in_thread=True)
+
+    def _pop(self) -> str:
+        """End the innermost open element, and give its tag."""
+        element = self._open.pop()
+        self._open_count[element.tag] -= 1
+        if element.number != self._open[-1].number:
+            start = self._starts.pop(element.number)
+            self._threads.examine(element.tag, element.container, self.blocks, start)
+        return element.tag
+
     def _set_discussion_apart(self) -> None:
         """If the last block opens a discussion, make a region of it and the rest of its element."""
         outer, heading = self._open[-1], self.blocks[-1]
@@ -134,23 +163,32 @@ class _BlockReader:
 
     def _inside(self, outer: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         roles, region = list(roles_of(tag, attributes)), outer.region
-        if tag in _INLINE:
+        is_inline = self._is_inline(tag)
+        if is_inline:
             # In a listing, a name such as "comment" picks a colour. In a heading it is an anchor.
             is_quoted = self._open_count["pre"] or self._open_count["code"]
             is_insert = Role.FIRM_NAME in roles and not is_quoted and outer.block not in HEADINGS
             roles = [Role.FIRM_NAME] if is_insert else []
+        elif tag == "footer" and outer.block in ("blockquote", "figure"):
+            # It says whose words are quoted.
+            roles = []
         for role in roles:
             self.regions.append(Region(role, region))
             region = len(self.regions) - 1
-        unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
+        unseen = outer.unseen or tag in _UNSEEN or (bool(attributes) and _is_hidden(attributes))
         linked = outer.linked or (tag == "a" and "href" in attributes)
-        if tag in _INLINE or outer.block in _UNSEEN:
+        if is_inline or outer.block in _UNSEEN:
             return _Element(tag, region, unseen, linked, outer.inserted or bool(roles), *outer[-3:])
         return _Element(tag, region, unseen, linked, False, tag, next(self._numbers), outer.number)
 
     def _is_block(self, tag: str) -> bool:
         """Whether a tag interrupts the text. None does within a drawing, a button or the like."""
-        return tag not in _INLINE and tag not in _UNSEEN and self._open[-1].block not in _UNSEEN
+        return not (self._is_inline(tag) or tag in _UNSEEN or self._open[-1].block in _UNSEEN)
+
+    def _is_inline(self, tag: str) -> bool:
+        if tag in _INLINE or tag in _FORMULA:
+            return True
+        return "-" in tag and tag not in _UNSEEN and self._open[-1].block in _PHRASE_HOLDERS
 
 
 def _letters(text: str) -> int:
@@ -158,4 +196,9 @@ def _letters(text: str) -> int:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    """A section that is hidden "until-found" is only folded up."""
+    return (
+        attributes.get("hidden", "until-found") != "until-found"
+        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        or not _HIDING_CLASSES.isdisjoint(attributes.get("class", "").split())
+    )

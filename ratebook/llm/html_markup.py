@@ -57,7 +57,7 @@ _LISTED_WORDS = _ARTICLE_WORDS | _FRAME_WORDS | _LAYOUT_WORDS | _INSERT_WORDS |
 
 # A class such as "has-sidebar" or "comments-open" describes what lies around the content.
 _STATE_CLASS = re.compile(
-    r"(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled)"
+    r"(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed|enabled|disabled|free|only)"
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -91,6 +91,7 @@ class Block(NamedTuple):
     """The text between two block boundaries, and the share of its letters that lie in links.
 
     `element` numbers the block element that the text stands in, and `container` the one around it.
+    A block is `in_thread` if it belongs to one of a series of elements that look like comments.
     """
 
     text: str
@@ -99,6 +100,7 @@ class Block(NamedTuple):
     element: int
     container: int
     region: int
+    in_thread: bool = False
 
 
 class Setting(NamedTuple):
@@ -159,6 +161,14 @@ def weigh_markup(
     if any(place.main and kept for place, kept in zip(places, is_open)):
         # By its definition, the main element has all that is particular to the page.
         is_open = [bool(place.main) and kept for place, kept in zip(places, is_open)]
+    paragraphs = (at for at, block in enumerate(blocks) if block.tag not in HEADINGS)
+    running = [at for at in paragraphs if is_open[at] and is_running_text[at]]
+    # A thread that comments on no text before it is what the page is about.
+    if running and not blocks[running[0]].in_thread:
+        is_open = [kept and not block.in_thread for block, kept in zip(blocks, is_open)]
+    # Site builders call every paragraph a widget. A hint that most of the text has is none.
+    sizes = [(len(blocks[at].text), places[at].hinted) for at in running if is_open[at]]
+    hint = 0 if sum(size * (hinted - FRAME_SHARE) for size, hinted in sizes) > 0 else HINTED
     placed = [(block, place) for block, place, kept in zip(blocks, places, is_open) if kept]
     # Unless it has the page's title, an article whose heading is a link is a teaser.
     linked = (place for block, place in placed if block.tag in HEADINGS and block.link_density == 1)
@@ -171,7 +181,7 @@ def weigh_markup(
         article = place.article or (0 if beside else place.named_article or place.main)
         if not kept or (place.header and not article):
             return Setting(SET_APART, 0, False)
-        weight = IN_ARTICLE * bool(article) + BESIDE_ARTICLE * beside + HINTED * place.hinted
+        weight = IN_ARTICLE * bool(article) + BESIDE_ARTICLE * beside + hint * place.hinted
         if place.header and block.tag not in HEADINGS:
             weight += IN_ARTICLE_HEADER
         return Setting(weight, article, leads)

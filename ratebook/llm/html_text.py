@@ -7,6 +7,7 @@ so the second pass gives each undecided block the label of its nearest decided n
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -31,6 +32,7 @@ DECISIVE = 3
 LONG_PROSE = 2
 LONG_WITHOUT_PROSE = -3
 MANY_LINKS = -3
+CONSENT_WORDING = -4
 COPYRIGHT_LINE = -5
 
 # In any language, the commonest words are the shortest. They stand in where there is no list.
@@ -43,6 +45,26 @@ _STRETCH = re.compile(r".{1,65536}\S{0,64}")
 _IDEOGRAPH = re.compile(r"[\u3400-\u9fff]")
 _SENTENCE_END = re.compile(r"""[.!?…؟।](?<=[^\s\d.]{2}.)["'»”’)]*(?!\S)|[。！？]""")
 
+# The set phrases of adverts, cookie notices and copyright lines.
+_ADVERT_LABEL = re.compile(
+    r"\W{0,4}(?:advertisement|sponsored(?: content| links?)?|anzeige|werbung|publicité|publicidade?"
+    r"|(?:article|story) continues below(?: this)?(?: ad| advertisement)?)\W{0,4}",
+    re.IGNORECASE,
+)
+_CONSENT = re.compile(
+    r"(?:we use|(?:this|our) (?:web)?site uses|wir (?:verwenden|nutzen)|nous utilisons|utilizamos"
+    r"|diese (?:web)?se?ite (?:verwendet|nutzt)|ce site utilise|este siti?[eo](?: web)? utiliza)"
+    r"(?: [\w-]{1,20}){0,4} cookies",
+    re.IGNORECASE,
+)
+_COPYRIGHT = re.compile(
+    r"©|^copyright (?:\(c\) )?\d{4}|all rights reserved|alle rechte vorbehalten"
+    r"|tous droits réservés|todos l?os d(?:erech|ireit)os reservados"
+)
+
+# The parts of lists and of table rows.
+_ITEMS = frozenset("dd dt li td th".split())
+
 
 class Label(Enum):
     """The first pass's verdicts. The last two are undecided."""
@@ -93,7 +115,8 @@ class BlockRules:
         blocks, regions = split_blocks(html)
         prose = list(map(self._prose_evidence, blocks, self._have_function_words(blocks)))
         settings = weigh_markup(blocks, regions, [evidence > 0 for evidence in prose])
-        return list(map(self._judge, blocks, settings, prose))
+        links = self._link_evidence(blocks, settings)
+        return list(map(self._judge, blocks, settings, map(add, prose, links)))
 
     def _have_function_words(self, blocks: Sequence[Block]) -> list[bool]:
         counts = [self._count_words(block.text) for block in blocks]
@@ -128,13 +151,33 @@ class BlockRules:
         missing = self.long_from - len(text)
         return missing <= 0 or 2 * len(_IDEOGRAPH.findall(text)) >= missing
 
-    def _judge(self, block: Block, setting: Setting, prose: int) -> Judged:
-        evidence = prose + setting.weight
-        # The title of an article often links to the article itself.
-        if block.link_density > self.many_links and not (setting.article and block.tag in HEADINGS):
-            evidence += SET_APART if block.link_density > self.only_links else MANY_LINKS
-        if "©" in block.text and not setting.article and not self._is_long(block.text):
-            evidence += COPYRIGHT_LINE
+    def _link_evidence(self, blocks: Sequence[Block], settings: Sequence[Setting]) -> list[int]:
+        """An article may link its title, most of a sentence, or some items of a list or row."""
+        excess = Counter()
+        for block in blocks:
+            if block.tag in _ITEMS:
+                excess[block.container] += len(block.text) * (block.link_density - self.only_links)
+
+        def weigh(block: Block, setting: Setting) -> int:
+            if block.link_density <= self.many_links or (setting.article and block.tag in HEADINGS):
+                return 0
+            is_sentence = block.tag == "p" and block.link_density < 1 and block.text.endswith(".")
+            is_item = block.tag in _ITEMS and excess[block.container] <= 0
+            is_text = setting.article and (is_sentence or is_item)
+            return MANY_LINKS if is_text or block.link_density <= self.only_links else SET_APART
+
+        return list(map(weigh, blocks, settings))
+
+    def _notice_evidence(self, text: str) -> int:
+        is_copyright_line = not self._is_long(text) and _COPYRIGHT.search(text.lower())
+        return COPYRIGHT_LINE if is_copyright_line else CONSENT_WORDING * bool(_CONSENT.match(text))
+
+    def _judge(self, block: Block, setting: Setting, own_evidence: int) -> Judged:
+        if block.tag in ("div", "p") and _ADVERT_LABEL.fullmatch(block.text):
+            setting = Setting(SET_APART, 0, False)
+        evidence = own_evidence + setting.weight
+        if not setting.article:
+            evidence += self._notice_evidence(block.text)
         if abs(evidence) >= DECISIVE:
             label = Label.CONTENT if evidence > 0 else Label.BOILERPLATE
         else:

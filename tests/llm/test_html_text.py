@@ -178,6 +178,42 @@ CASES = {
         f"<div><p>{NEWS}</div>" + f"<article><h3><a href=/x>Next</a></h3><p>{NEWS}</article>" * 5,
         [NEWS],
     ),
+    "paragraphs that are all called widgets stay": (
+        LINKS + "".join(f"<div class=acme-widget><p>{t}</div>" for t in (FIRST, SECOND, THIRD)),
+        [FIRST, SECOND, THIRD],
+    ),
+    "text for subscribers and a folded section belong to the article": (
+        f"<article><p>{FIRST}<div class=subscribe-only><p>{SECOND}</div>"
+        f"<section hidden=until-found><p>{THIRD}<span class=sr-only>(new window)</span></section>",
+        [FIRST, SECOND, THIRD],
+    ),
+    "an article may link some items and most of a sentence, but not a whole list": (
+        f"<article><p>{FIRST}<ul><li>oak<li><a href=/e>elm</a></ul>"
+        "<table><tr><td><a href=/o>Oslo</a><td>700,000</table>"
+        f"<p>See <a href=/r>the full report of the council</a>.<p>{SECOND}"
+        "<p>Also: <a href=/n>Ten bridges that you have to see</a>"
+        "<ul><li><a href=/1>One story</a><li><a href=/2>Another story</a></ul></article>",
+        [FIRST, "oak", "elm", "Oslo", "700,000", "See the full report of the council.", SECOND],
+    ),
+    "formulas and custom elements do not break a paragraph": (
+        "<main><x-card><p>H<x-sub>2</x-sub>O, <acronym>NGO</acronym>s and <math><semantics><mi>x"
+        "</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math>.</x-card>Next.",
+        ["H2O, NGOs and x=1.", "Next."],
+    ),
+    "the footer of a quotation is part of it": (
+        f"<article><blockquote><p>{FIRST}<footer>A poet</footer></blockquote><p>{SECOND}"
+        f"<footer>{MEDIUM}</footer></article>",
+        [FIRST, "A poet", SECOND],
+    ),
+    "unnamed notices and the labels of adverts go by their wording": (
+        f"<div><p>We use cookies {SECOND}.</div>{LINKS}<div><p>{FIRST}<p>- Advertisement -<p>Aha"
+        f"<p>{THIRD}<p>Copyright 2020 The makers. All rights reserved.</div>",
+        [FIRST, "Aha", THIRD],
+    ),
+    "a text may speak of cookies and adverts": (
+        f"<p>{FIRST}<p>We use cookies {SECOND}.<h2>Advertisement</h2><p>{THIRD}",
+        [FIRST, f"We use cookies {SECOND}.", "Advertisement", THIRD],
+    ),
     "a notice alone is no content": (f"{LINKS}<div id=cookie-consent>{FIRST}</div>", []),
     "nothing but menus": (f"<nav>{LINKS}</nav><footer>Legal</footer>", []),
 }
@@ -214,6 +250,42 @@ def test_only_article_stays_whatever_its_frame_is_called(name):
     assert BlockRules().main_blocks(page) == [NEWS]
 
 
+POSTS = [
+    "<div><div>anna wrote on 3 May 2020 at 10:15</div><p>{}</div>",
+    "<div><b>bob7</b> <i>2 hours ago</i><p>{}</div>",
+    "<div><h5>Jörg</h5><div>vor 3 Tagen</div><p>{}</div>",
+    "<li><div><b>bob</b> says:<p>{}</p><a href=#r>Reply</a></div>",
+]
+
+
+@pytest.mark.parametrize("page", ["<div>{}</div><div>{}</div>", "<article>{}<ol>{}"])
+@pytest.mark.parametrize("post", POSTS)
+def test_unnamed_comments_go_by_their_shape(page, post):
+    thread = post.format(SECOND) + post.format(THIRD)
+    assert BlockRules().main_blocks(page.format(f"<h1>T</h1><p>{NEWS}", thread)) == ["T", NEWS]
+
+
+@pytest.mark.parametrize("post", POSTS)
+def test_thread_stays_where_it_is_the_whole_text(post):
+    page = f"<nav>{MEDIUM}</nav><h1>{NEWS}</h1><div>{post.format(FIRST)}{post.format(SECOND)}</div>"
+    assert {FIRST, SECOND} <= set(BlockRules().main_blocks(page))
+
+
+@pytest.mark.parametrize(
+    "opening", ["2 hours ago", "Updated 2 hours ago", "Anna says:", "It began 2 years ago."]
+)
+def test_live_reports_and_interviews_are_no_threads(opening):
+    entries = "".join(f"<div><p>{opening}<p>{text}</div>" for text in (SECOND, THIRD))
+    expected = [FIRST, opening, SECOND, opening, THIRD]
+    assert BlockRules().main_blocks(f"<article><p>{FIRST}</p>{entries}</article>") == expected
+
+
+def test_signed_article_is_no_sibling_of_its_thread():
+    thread = POSTS[1].format(SECOND) + POSTS[1].format(THIRD)
+    found = BlockRules().main_blocks(f"<p>{NEWS}</p>{POSTS[1].format(FIRST)}<div>{thread}</div>")
+    assert {FIRST, SECOND, THIRD} & set(found) == {FIRST}
+
+
 @pytest.mark.parametrize("text", [RUSSIAN, RUSSIAN.replace(".", ""), FINNISH, CHINESE, THAI])
 def test_language_without_a_list_of_stop_words(text):
     page = f"{LINKS}<div>{text}</div><div>***</div><div>{text}</div>{LINKS}<div>{KEYWORDS}</div>"
