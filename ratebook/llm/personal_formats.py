@@ -128,6 +128,28 @@ class IpAddress(Format):
         return F.concat_ws(".", digits.cast("array<string>"))
 
 
+class Ipv6Address(Format):
+    """A public IPv6 address. Its first group stays, and all its spellings get one pseudonym."""
+
+    def is_valid(self, value):
+        return F.size(self._groups(value)) + value.contains("::").cast("int") <= 8
+
+    def read(self, value):
+        halves = F.substring_index(value, "::", 1), F.regexp_extract(value, "::(.*)", 1)
+        before, after = map(self._groups, halves)
+        left_out = F.array_repeat(F.lit(0), 8 - F.size(before) - F.size(after))
+        return F.slice(F.concat(before, left_out, after), 2, 7), F.lit([1 << 16] * 7)
+
+    def write(self, value, digits):
+        groups = F.transform(digits, lambda group: F.hex(group))
+        spelled = F.lower(F.concat_ws(":", F.substring(value, 1, 4), groups))
+        return F.regexp_replace(spelled, "^(.*?)(?::0){2,}(?::|$)", "$1::")
+
+    def _groups(self, text: Column) -> Column:
+        groups = F.regexp_extract_all(text, F.lit("[^:]+"), 0)
+        return F.transform(groups, lambda group: F.conv(group, 16, 10).cast("int"))
+
+
 @dataclass(frozen=True)
 class Date(Format):
     """A real day from 1900 to 2099, spelled by a Spark date `layout`.
@@ -156,8 +178,8 @@ class Date(Format):
         return F.date_add(F.lit(self._FIRST_DAY), day)
 
 
-class DayFirstDate(Date):
-    """A date whose first number is too large for a month. Its pseudonym is as unambiguous."""
+class LateDayDate(Date):
+    """A date whose day is too large to be taken for a month. Its pseudonym is as unambiguous."""
 
     def allows(self, digits):
         return F.day(self._date(digits)) > 12
@@ -219,19 +241,22 @@ _SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _IBAN_COUNTRIES = {
     15: "NO",
     16: "BE",
-    18: "DK|FI|NL",
-    19: "SI",
-    20: "AT|EE|LT|LU",
+    18: "DK|FI|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
     21: "CH|HR|LI|LV",
-    22: "BG|DE|GB|IE|RS",
-    23: "AE|IL",
-    24: "CZ|ES|RO|SA|SE|SK",
-    25: "PT",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
     26: "IS|TR",
-    27: "FR|GR|IT|MC",
-    28: "CY|HU|PL",
-    29: "BR|UA",
-    31: "MT",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
 }
 _IBAN = "|".join(
     rf"(?:{countries})\d\d(?:\h?[A-Z\d]){{{length - 4}}}"
@@ -270,6 +295,13 @@ _EMAIL = (
 # A group of four that reads as a year is no network's prefix.
 _GROUPED_CARD = r"(?!1[89]|2[01])[1-9]\d{3}(?:(?:[\h-]\d{4}){3}|[\h-]\d{6}[\h-]\d{4,5})"
 
+# Public addresses begin with 2 or 3, which tells them from names in program code.
+_GROUP = r"\p{XDigit}{1,4}"
+_IPV6 = (
+    rf"[23]\p{{XDigit}}{{3}}"
+    rf"(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{1,6}}::(?:{_GROUP}(?::{_GROUP}){{0,4}})?+)"
+)
+
 
 def _marked(pattern: str) -> str:
     """A value that its own separators give away, so that anything but a digit may touch it."""
@@ -289,9 +321,10 @@ def _word(pattern: str) -> str:
 # Where several patterns match at one place, the first valid one counts.
 FORMATS = (
     Email("email", _EMAIL),
-    Iban("iban", _word(_IBAN)),
+    Iban("iban", _word(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})")),
     Card("card", _word(rf"[1-9]\d{{12,18}}|{_GROUPED_CARD}")),
     IpAddress("ip_address", _word(r"\d{1,3}(?:\.\d{1,3}){3}")),
+    Ipv6Address("ipv6_address", _word(_IPV6)),
     SocialSecurityNumber("social_security_number", _marked(r"\d{3}-\d\d-\d{4}")),
     Phone("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
     Phone("phone", _number(r"(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}")),
@@ -301,14 +334,19 @@ FORMATS = (
     Date("date", _marked(r"\d{4}/\d\d/\d\d"), "yyyy/MM/dd"),
     Date("date", _number(r"\d\d\.\d\d\.\d{4}"), "dd.MM.yyyy"),
     Date("date", _word(r"\d\d?\.\d\d?\.\d{4}"), "d.M.yyyy"),
+    Date("date", _marked(r"\d\d-\d\d-\d{4}"), "dd-MM-yyyy"),
+    LateDayDate("date", _marked(r"\d\d-\d\d-\d{4}"), "MM-dd-yyyy"),
     Date("date", _marked(r"\d\d/\d\d/\d{4}"), "MM/dd/yyyy"),
-    DayFirstDate("date", _marked(r"\d\d/\d\d/\d{4}"), "dd/MM/yyyy"),
+    LateDayDate("date", _marked(r"\d\d/\d\d/\d{4}"), "dd/MM/yyyy"),
     Date("date", _marked(r"\d\d?/\d\d?/\d{4}"), "M/d/yyyy"),
-    DayFirstDate("date", _marked(r"\d\d/\d/\d{4}"), "d/M/yyyy"),
+    LateDayDate("date", _marked(r"\d\d/\d/\d{4}"), "d/M/yyyy"),
     Date("date", _word(rf"{_MONTH} \d\d?, \d{{4}}"), "MMMM d, yyyy"),
     Date("date", _word(rf"\d\d? {_MONTH} \d{{4}}"), "d MMMM yyyy"),
     Date("date", _word(rf"{_SHORT_MONTH} \d\d?, \d{{4}}"), "MMM d, yyyy"),
     Date("date", _word(rf"\d\d? {_SHORT_MONTH} \d{{4}}"), "d MMM yyyy"),
+    Date("date", _word(rf"\d\d-(?:{_SHORT_MONTH}|May)-\d{{4}}"), "dd-MMM-yyyy"),
+    Date("date", _word(rf"\d\d/(?:{_SHORT_MONTH}|May)/\d{{4}}"), "dd/MMM/yyyy"),
+    Date("date", r"(?<!\d)\d{4}年\d\d?月\d\d?日", "yyyy年M月d日"),
 )
 
 

@@ -178,6 +178,30 @@ def test_short_spellings_of_a_day_stay_linked(spark, pseudonyms):
     assert [row.text for row in pseudonymise(docs, KEY).collect()] == [*map(new.strftime, layouts)]
 
 
+def test_dates_of_forms_logs_and_east_asia_stay_linked(spark, pseudonyms):
+    layouts = ["%d-%m-%Y", "%d-%b-%Y", "[%d/%b/%Y:13:55:36]", "生于%Y年%-m月%-d日10时"]
+    new = dt.date.fromisoformat(pseudonyms["2020-02-29"].replacements[0].pseudonym)
+    rows = list(enumerate([*map(dt.date(2020, 2, 29).strftime, layouts), "02-29-2020"]))
+    replaced = pseudonymise(documents(spark, rows), KEY).collect()
+    assert [row.text for row in replaced[:-1]] == [*map(new.strftime, layouts)]
+    assert replaced[-1].replacements and int(replaced[-1].text[3:5]) > 12
+    assert reidentify(documents(spark, replaced), KEY).collect() == rows
+
+
+def test_ipv6_addresses_equal_a_plain_permutation_in_any_spelling(spark):
+    short = ["2001:db8::1", "2001:db8::", "2001:db8:1:2:3:4:5:ffff", "3fff:a:b::c:d"]
+    addresses = [*short, "2001:0DB8:0000:0000:0000:0000:0000:0001"]
+    rows = list(enumerate(f"from [{address}]:443." for address in addresses))
+    rows.append((9, "std::add ::1 fe80::1 2020:10:10 2001:1:2:3:4::5:6:7"))
+    replaced = pseudonymise(documents(spark, rows), KEY).collect()
+    for address, row in zip(addresses, replaced):
+        first, *groups = ipaddress.IPv6Address(address).exploded.split(":")
+        groups = plain_network("ipv6_address", [int(group, 16) for group in groups], 1 << 16)
+        assert row.text == f"from [{':'.join([first, *map('{:x}'.format, groups)])}]:443."
+    restored = reidentify(documents(spark, replaced), KEY).collect()
+    assert restored == [*rows[:4], (4, rows[0][1]), rows[5]] and not replaced[-1].replacements
+
+
 def test_international_numbers_end_where_they_should(spark):
     numbers = ["+33 1 23 45 67 89", "+49 30 1234567", "+41 44 668 18 00", "+998 71 1234567"]
     endings = ["", " 24 hours", " 7 days", " 10:30"]
