@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.corpus import as_lookup, doc_id, document_key, unused_name, whole_text
+from ratebook.llm.corpus import doc_id, document_key, whole_text
 from ratebook.llm.expressions import indexes, let
 from ratebook.operators.joins import salted_join
 from ratebook.storage.scratch import materialize
@@ -88,20 +88,21 @@ class QualityRules:
         passes. Repeated rows are all returned, but count once in the calibration. Texts of any
         length are measured whole, and an empty table gives an empty result.
         """
-        return self._verdicts(docs, labels).drop("document")
+        return self._verdicts(self.measure(docs), labels).drop("document")
 
     def filter(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """The rows of `docs` that `judge` keeps, with all their columns."""
-        key = unused_name(docs, "judged")
-        rejected = self._verdicts(docs, labels).where(~F.col("kept"))
-        keys = rejected.select(F.struct("document", "stratum").alias(key)).distinct()
-        keyed = docs.withColumn(key, F.struct(document_key(), self._stratum()))
-        return keyed.join(as_lookup(keys), key, "left_anti").drop(key)
-
-    def measure(self, docs: DataFrame) -> DataFrame:
-        """For each row: `document`, `doc_id`, `stratum`, the `MEASURES` and `base_failed`."""
+        """The rows of `docs` that `judge` keeps, with all their columns.
+
+        Rows that pass the base rules are stored with their measures. The calibration reads only the
+        measures, and its few cutoffs then come to the rows, so the texts need no shuffle.
+        """
+        measured = self.measure(docs, F.struct("*").alias("row")).where(~F.col("base_failed"))
+        return self._verdicts(measured, labels).where("kept").select("row.*")
+
+    def measure(self, docs: DataFrame, *carry: Column) -> DataFrame:
+        """Each row's `document`, `doc_id`, `stratum`, any `carry`, `MEASURES` and `base_failed`."""
         measures = F.inline(F.array(let(whole_text(), _measures)))
-        measured = docs.select(document_key(), doc_id(), self._stratum(), measures)
+        measured = docs.select(document_key(), doc_id(), self._stratum(), *carry, measures)
         repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
         return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
@@ -162,8 +163,8 @@ class QualityRules:
     def _stratum(self) -> Column:
         return F.col(self.stratum).alias("stratum")
 
-    def _verdicts(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        measured = materialize(self.measure(docs))
+    def _verdicts(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
+        measured = materialize(measured)
         return self.apply(measured, materialize(self.calibrate(measured, labels)))
 
     def _candidate_tallies(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
