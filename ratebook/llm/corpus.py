@@ -1,8 +1,17 @@
 """The tables of a corpus, and how results find their way back to its rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.storage.scratch import materialize
+
+# A Bloom filter of document keys is a broadcast table of 64-bit cells. At this load it mistakes
+# one stranger in a hundred. Once it has the most cells, more keys only make it mistake more.
+KEYS_PER_CELL, BITS_PER_KEY = 5, 4
+MAX_CELLS = 1 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` of a corpus folder."""
@@ -37,10 +46,18 @@ def as_lookup(verdicts: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose key is not a `document` of `unwanted`."""
-    name = unused_name(docs, "document")
-    keys = unwanted.select(F.col("document").alias(name))
-    return docs.withColumn(name, document_key()).join(keys, name, "left_anti").drop(name)
+    """The rows of `docs`, with all their columns, whose key is not a `document` of `unwanted`.
+
+    Rows that a Bloom filter of the keys clears stay in their task. A second scan finds the others,
+    and only those are shuffled for an exact join.
+    """
+    key, found = unused_name(docs, "document"), unused_name(docs, "found")
+    keys = materialize(unwanted.select("document").distinct())
+    cleared, suspects = _screened(docs, keys)
+    marks = keys.select(F.col("document").alias(key), F.lit(True).alias(found))
+    # The optimizer would move an anti join in front of the filter.
+    joined = suspects.withColumn(key, document_key()).join(as_lookup(marks), key, "left")
+    return cleared.union(joined.where(F.col(found).isNull()).drop(key, found))
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -49,3 +66,23 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted = f"_{wanted}"
     return wanted
+
+
+def _screened(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly no `document` of `keys`, and those whose key may be one."""
+    n_cells = min(keys.count() // KEYS_PER_CELL + 1, MAX_CELLS)
+    cell, bits = unused_name(docs, "cell"), unused_name(docs, "bits")
+
+    def place(key: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+        shifts = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(BITS_PER_KEY))
+        ones = (F.call_function("shiftleft", one, shift.cast("int")) for shift in shifts)
+        return F.shiftrightunsigned(hashed, 32) % n_cells, reduce(lambda a, b: a.bitwiseOR(b), ones)
+
+    number, pattern = place(F.col("document"))
+    cells = keys.groupBy(number.alias(cell)).agg(F.bit_or(pattern).alias(bits))
+    number, pattern = place(document_key())
+    own = unused_name(docs, "pattern")
+    probed = docs.withColumns({cell: number, own: pattern}).join(F.broadcast(cells), cell, "left")
+    is_suspect = F.col(bits).bitwiseAND(F.col(own)).eqNullSafe(F.col(own))
+    return tuple(probed.where(side).drop(cell, own, bits) for side in (~is_suspect, is_suspect))

@@ -31,7 +31,13 @@ from ratebook.llm.batches import (
     ranges,
     slice_bounds,
 )
-from ratebook.llm.corpus import DOCUMENT_KEY, as_lookup, document_key, unused_name, whole_text
+from ratebook.llm.corpus import (
+    DOCUMENT_KEY,
+    document_key,
+    unused_name,
+    whole_text,
+    without_documents,
+)
 from ratebook.operators.graph import connected_components
 from ratebook.operators.joins import salted_join, skew_join
 from ratebook.storage.scratch import materialize
@@ -66,22 +72,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of near copies, with all its columns: that of the smallest id.
 
-    Among different texts under that id, a hash of the text decides.
+    Among different texts under that id, a hash of the text decides. Few of the texts that stay are
+    shuffled.
     """
     key = unused_name(docs, "document")
-    keepers = materialize(
-        _grouped(docs, shingle_words, max_distance, block_size)
-        .where(F.col("document.doc_id").eqNullSafe(F.col("component_id")))
+    grouped = materialize(_grouped(docs, shingle_words, max_distance, block_size))
+    is_first = F.col("document.doc_id").eqNullSafe(F.col("component_id"))
+    tied = materialize(
+        grouped.where(is_first)
         .groupBy("group")
-        .agg(F.min("document").alias(key), (F.count("*") > 1).alias("is_tied"))
+        .agg(F.min("document").alias("keeper"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
-    keyed = docs.withColumn(key, document_key())
-    kept = keyed.join(as_lookup(keepers.where("NOT is_tied")), key, "left_semi")
-    tied = keepers.where("is_tied")
-    if not tied.isEmpty():
-        # Only where several rows have the smallest id can the one that stays be a repeated row.
-        kept = kept.unionByName(keyed.join(tied, key, "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+    losers = grouped.where(~is_first).select("document")
+    if tied.isEmpty():
+        return without_documents(docs, losers)
+    # Where several rows have the smallest id, the one that stays may be a repeated row. So all of
+    # them go, and one comes back.
+    rivals = skew_join(grouped.where(is_first), tied, ["group"]).select("document")
+    keepers = tied.select(F.col("keeper").alias(key))
+    chosen = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
+    others = without_documents(docs, losers.union(rivals))
+    return others.union(chosen.dropDuplicates([key]).drop(key))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

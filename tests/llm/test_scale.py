@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm import decontamination, line_dedup
+from ratebook.llm import corpus, decontamination, line_dedup
 from ratebook.llm.decontamination import Decontaminator
 from ratebook.llm.frequencies import most_common, sum_common_items
 from ratebook.llm.line_dedup import LineIndex
+from ratebook.llm.quality_rules import QualityRules
 from ratebook.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from ratebook.llm.unigram import _tokens
 from tests.compare import bag
-from tests.llm.texts import frame, prose
+from tests.llm.texts import ODD_ROWS, documents, frame, prose
 from tests.plan_text import plan_of
 
 ROWS = 90_000
@@ -47,6 +48,34 @@ def test_dropping_near_copies_shuffles_the_texts_once_and_never_sorts_them(docs)
     assert [move[1] for move in moves if move] == ["Exchange"]
 
 
+def test_hardly_any_text_that_stays_is_shuffled_to_remove_others(docs):
+    unwanted = docs.where("doc_id % 10 = 0").select(corpus.document_key())
+    _, suspects = corpus._screened(docs, unwanted)
+    assert 0.1 * ROWS <= suspects.count() < 0.12 * ROWS
+    kept = corpus.without_documents(docs, unwanted)
+    assert kept.count() == 0.9 * ROWS
+    tree = plan_of(kept).split("\n\n")[0]
+    assert re.search(r"ShuffledHashJoin.*Exchange.*BroadcastHashJoin", tree, re.DOTALL)
+
+
+@pytest.mark.parametrize("max_cells", [1, corpus.MAX_CELLS])
+def test_removal_is_exact_however_full_the_filter_is(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(corpus, "MAX_CELLS", max_cells)
+    rows = ODD_ROWS + [(n, f"text {n}") for n in range(400)]
+    extras = dict.fromkeys(["cell", "bits", "pattern", "found"], F.lit("extra"))
+    docs = documents(spark, rows).withColumns(extras)
+    kept = corpus.without_documents(docs, frame(spark, rows[::2]).select(corpus.document_key()))
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept, "doc_id", "text") == {row: 1 for row in rows if row not in rows[::2]}
+
+
+def test_quality_rules_filter_without_shuffling_the_texts(spark):
+    docs = frame(spark, ((n, prose(n)) for n in range(100))).withColumn("lang", F.lit("en"))
+    kept = QualityRules().filter(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert not re.search(r"\(\d+\) (Exchange|Sort)", plan_of(kept))
+    assert bag(kept) == bag(docs)
+
+
 def test_filters_keep_unrepeated_lines_away_from_the_exact_table(spark, docs):
     index = LineIndex.empty(spark).insert(docs)
     assert bag(
