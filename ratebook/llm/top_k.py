@@ -8,7 +8,8 @@ partial scores:
    that the true winners must reach.
 2. A candidate that reaches the cutoff has at least an even share of it in some list. That share is
    broadcast to all lists as their threshold. They return every entry that meets it, unless the
-   vectors' lengths show that the other lists cannot make up the rest.
+   other lists cannot make up the rest. That is bounded by the vectors' lengths, and by how close
+   the candidate lies to the centre of a large group of near copies.
 3. The partial scores that those candidates still lack are looked up, and the sums are ranked.
 
 Partial scores can be negative, so a sum of some of them bounds nothing. The nominees of the first
@@ -49,6 +50,10 @@ MAX_SCORE = 2.0**62
 
 MAX_LISTS = 62
 
+# Large groups of near copies are looked for among this many candidates, which only tightens a
+# bound. Two vectors are near if they differ by at most this share of the length of one.
+CENTRE_SAMPLE, NEAR = 128, 0.25
+
 # A vector's number tells its block, by the remainder, and its place there, by the quotient.
 _PAIR = ("query", "query_id", "candidate", "vec_id")
 _ENTRIES = ", ".join(f"{name} bigint" for name in (*_PAIR, "list", "score"))
@@ -99,12 +104,19 @@ def top_k(
 
 
 class _Block(NamedTuple):
-    """One list's `values` of some vectors, in the order of their ids, and the rest's length."""
+    """One list's `values` of some vectors, in the order of their ids, and the rest's length.
+
+    The rest of a query has its `products` with the centres. That of a candidate has its `nearest`
+    centre, and its `offset` from there.
+    """
 
     numbers: np.ndarray
     ids: np.ndarray
     values: np.ndarray
     rest: np.ndarray
+    products: np.ndarray = np.empty(0)
+    nearest: np.ndarray = np.empty(0)
+    offset: np.ndarray = np.empty(0)
 
 
 # Yields places in the query block, places in the candidate block, and their partial scores.
@@ -143,12 +155,13 @@ class _Grid:
         to_occupy = min(to_occupy, n_candidates // MIN_BLOCK_VECTORS)
         candidate_blocks = max(math.ceil(n_candidates / per_block), to_occupy, 1)
 
+        centres = _centres(vectors.where(~is_query), dimensions)
         blocks = F.when(is_query, query_blocks).otherwise(candidate_blocks)
         packed = materialize(
             vectors.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("*"), blocks)})
             .groupBy(is_query, "block")
             .applyInArrow(
-                lambda block: _packed(block, dimensions, lists),
+                lambda block: _packed(block, centres, lists),
                 "is_query boolean, block bigint, list bigint, packed binary",
             )
         )
@@ -156,9 +169,13 @@ class _Grid:
         return cls(*sides, query_blocks, candidate_blocks, lists)
 
     def nominate(self, k: int, nominees: int) -> DataFrame:
-        """The first phase: about `nominees` entries from the tops of each query's lists."""
-        depth = max(k, math.ceil(nominees / self.lists / self.candidate_blocks))
-        return _best(self._run(partial(_tops, depth=depth)), nominees).drop("rank")
+        """The first phase: about `nominees` entries from the tops of each query's lists.
+
+        Each list names its share, so near copies that lead one list cannot crowd out the others.
+        """
+        share = math.ceil(nominees / self.lists)
+        depth = max(k, math.ceil(share / self.candidate_blocks))
+        return _best(self._run(partial(_tops, depth=depth)), share, "list").drop("rank")
 
     def collect(self, cutoffs: DataFrame) -> DataFrame:
         """The second phase: the entries that meet their share of each `query`'s cutoff."""
@@ -216,18 +233,32 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.dropna().distinct()
 
 
-def _best(entries: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return entries.withColumn("rank", rank).where(F.col("rank") <= count)
+def _best(entries: DataFrame, count: int, *within: str) -> DataFrame:
+    order = Window.partitionBy("query", *within).orderBy(F.desc("score"), "vec_id")
+    return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
 def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
-def _packed(block: pa.Table, dimensions: int, lists: int) -> pa.Table:
+def _centres(candidates: DataFrame, dimensions: int) -> np.ndarray:
+    """The origin, and the mean of each group of near copies that a sample meets more than once."""
+    rows = candidates.orderBy(F.xxhash64("vec_id", "vector")).select("vector").take(CENTRE_SAMPLE)
+    sample, centres = np.zeros((len(rows), dimensions)), [np.zeros(dimensions)]
+    for padded, row in zip(sample, rows):
+        padded[: len(row.vector)] = row.vector
+    while len(sample):
+        near = np.linalg.norm(sample - sample[0], axis=1) <= NEAR * np.linalg.norm(sample[0])
+        if near.sum() > 1:
+            centres.append(sample[near].mean(axis=0))
+        sample = sample[~near]
+    return np.array(centres).astype(np.int64)
+
+
+def _packed(block: pa.Table, centres: np.ndarray, lists: int) -> pa.Table:
     """One row per list, with a `_Block` in the smallest integer type that holds its values."""
-    block = block.sort_by("vec_id")
+    block, dimensions = block.sort_by("vec_id"), centres.shape[1]
     (first,), vectors = block[:1].to_pylist(), block["vector"].combine_chunks()
     components = vectors.flatten().to_numpy()
     kind = np.min_scalar_type(-int(np.abs(components).max(initial=0)) - 1)
@@ -237,8 +268,14 @@ def _packed(block: pa.Table, dimensions: int, lists: int) -> pa.Table:
 
     def serialised(list_number: int) -> bytes:
         own, file = np.arange(dimensions) % lists == list_number, io.BytesIO()
-        rest = np.linalg.norm(values[:, ~own], axis=1)
-        for array in _Block(numbers, block["vec_id"].to_numpy(), values[:, own], rest):
+        rest, anchors = values[:, ~own].astype(np.int64), centres[:, ~own]
+        if first["is_query"]:
+            bounds = {"products": rest @ anchors.T}
+        else:
+            offsets = np.array([np.linalg.norm(rest - anchor, axis=1) for anchor in anchors])
+            bounds = {"nearest": offsets.argmin(axis=0).astype(np.uint8), "offset": offsets.min(0)}
+        ids, lengths = block["vec_id"].to_numpy(), np.linalg.norm(rest, axis=1)
+        for array in _Block(numbers, ids, values[:, own], lengths, **bounds):
             np.save(file, array)
         return file.getvalue()
 
@@ -313,10 +350,14 @@ def _sufficient(
         threshold = np.where(candidates.ids <= last_id[some], to_tie[some], to_beat[some])
         row, candidate = np.nonzero(scores >= threshold)
         query, met = some[row], scores[row, candidate]
-        # Near copies of a query all meet the threshold of its heaviest list, but for them the bound
-        # of Cauchy and Schwarz is tight. The margin covers the rounding of the lengths.
-        most_to_come = queries.rest[query] * candidates.rest[candidate] * (1 + 1e-9)
-        hopeful = cutoff[query, 0] - met <= most_to_come
+        # Near copies meet a threshold all together. The bound of Cauchy and Schwarz is tight from
+        # the origin if the query is one of them, and else from their centre. The margin covers the
+        # rounding of the lengths.
+        lacking = np.clip(cutoff[query, 0] - met, -int(MAX_SCORE), int(MAX_SCORE))
+        beyond_centre = lacking - queries.products[query, candidates.nearest[candidate]]
+        reach = queries.rest[query] * (1 + 1e-9)
+        hopeful = lacking <= reach * candidates.rest[candidate]
+        hopeful &= beyond_centre <= reach * candidates.offset[candidate]
         yield query[hopeful], candidate[hopeful], met[hopeful]
 
 
